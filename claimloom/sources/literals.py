@@ -1,0 +1,16 @@
+"""Small inline tables, such as band limits or the list of figures in a report."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A non-empty list of rows as part of the plan itself, so that Spark knows its size."""
+    fields = StructType.fromDDL(schema)
+    columns = [pa.array(values) for values in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, fields.names), fields)
