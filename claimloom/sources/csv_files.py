@@ -51,11 +51,11 @@ def read_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
-    """Replace the folder `path` with `df` as CSV part files, each with the header."""
+def write_csv(df: DataFrame, path: str, delimiter: str = ",", mode: str = "overwrite") -> None:
+    """Write `df` to the folder `path` as CSV part files, each with the header."""
     df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(
         path,
-        mode="overwrite",
+        mode=mode,
         sep=delimiter,
         header=True,
         escape='"',

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.sources.csv_files import read_options
 from claimloom.sources.exports import Export
+from claimloom.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -52,3 +53,6 @@ class Arrivals:
             query.awaitTermination()
         finally:
             query.stop()
+        if not Folder(stream.sparkSession, f"{progress}/commits").names():
+            # Nothing has ever arrived; an empty batch still gives the job its tables.
+            handle("no files", stream.sparkSession.createDataFrame([], stream.schema))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.sources import exports
 from claimloom.sources.exports import Export
+from claimloom.sources.files import Folder
 
 ALL_EXPORTS = [value for value in vars(exports).values() if isinstance(value, Export)]
 ARROW_TYPES = {
@@ -72,6 +77,24 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(result, tuples(expected))
 
 
+class Stop(Exception):
+    """Stands for a lost machine."""
+
+
+@contextmanager
+def stop_at_commit(commits: int) -> Iterator[None]:
+    """Let `commits` table changes finish; later ones write their files and are then cut short."""
+    create_text, attempts = Folder.create_text, itertools.count()
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if '"folders"' in text and next(attempts) >= commits:
+            raise Stop
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", create_or_stop):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
