@@ -26,18 +26,23 @@ def members_at(document: Column, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "map<string,variant>")
 
 
-def is_object(value: Column) -> Column:
-    """Whether `value` is an object. Only objects cast to a struct, and this one copies nothing."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+def is_object(document: Column, path: str = "$") -> Column:
+    """Whether an object stands at `path`. Only objects cast to a struct; this one copies nothing."""
+    return F.try_variant_get(document, path, "struct<>").isNotNull()
 
 
-def is_empty_array(value: Column) -> Column:
-    return F.array_size(elements_at(value)).eqNullSafe(0)
+def array_length(document: Column, path: str = "$") -> Column:
+    """The length of the array at `path`, found without copying; null if there is no array."""
+    return F.array_size(F.try_variant_get(document, path, "array<struct<>>"))
 
 
-def is_absent(value: Column) -> Column:
-    """Whether the key is missing or holds a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def is_empty_array(document: Column, path: str = "$") -> Column:
+    return array_length(document, path).eqNullSafe(0)
+
+
+def is_absent(document: Column, path: str = "$") -> Column:
+    """Whether `path` leads nowhere or to a JSON null."""
+    return text_at(document, path).isNull()
 
 
 def is_integer(value: Column) -> Column:
@@ -50,10 +55,12 @@ def is_string(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """One of object, array, string, boolean, null and number."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    """One of object, array, null, string, boolean and number."""
     return (
-        F.when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
-        .when(kind == "VOID", "null")
+        F.when(is_object(value), "object")
+        .when(array_length(value).isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(is_string(value), "string")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
         .otherwise("number")
     )

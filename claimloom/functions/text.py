@@ -28,6 +28,11 @@ def normal_code(code: Column) -> Column:
     return empty_to_null(F.translate(code, ascii_lowercase + ". ", ascii_uppercase))
 
 
+def code_category(code: Column) -> Column:
+    """The category of a normal diagnosis code, which its first three characters name."""
+    return F.substring(code, 1, 3)
+
+
 def shape(text: Column) -> Column:
     """The written format of a value: ``9`` for a digit, ``A`` and ``a`` for letters."""
     return F.translate(

@@ -11,8 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import normal_code
-from claimloom.plans.catalogs import CATEGORY_LENGTH
+from claimloom.functions.text import code_category, normal_code
 from claimloom.session import store
 from claimloom.sources.exports import CLAIMS
 
@@ -36,7 +35,7 @@ def expected_payments(
     years = F.zeroifnull(F.year("fecha_ocurrido") - train_before // 100)
     predictors = {
         "code": code,
-        "category": F.substring(code, 1, CATEGORY_LENGTH),
+        "category": code_category(code),
         "letter": F.substring(code, 1, 1),
         "provider": F.upper(F.trim("clasf_prov")),
         "cause": F.upper(F.trim("causa")),

@@ -8,99 +8,98 @@ model is a table of counts: it takes one pass to learn and assumes no distributi
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import normal_code
+from claimloom.functions.text import code_category, normal_code
 from claimloom.operators.balancing import balanced_join
-from claimloom.operators.columns import melt
-from claimloom.plans.catalogs import CATEGORY_LENGTH
-from claimloom.session import run_together, store
+from claimloom.operators.columns import rows_of
+from claimloom.session import store, store_together
 from claimloom.sources.exports import CLAIMS
 
 SHOWN_COLUMNS = ("siniestro", "cve_mes", "cie10", "clasf_prov", "pagos")
-OBSERVATION = "struct<context:bigint,value:bigint>"
+# Each signal with the context in which it is judged.
+SIGNALS = {
+    "payment_size": "category",
+    "paid_to_incurred": "anywhere",
+    "tax_share": "anywhere",
+    "payment_delay": "provider",
+    "first_expense_delay": "anywhere",
+    "booking_delay": "anywhere",
+    "code_for_diagnosis": "diagnosis",
+    "provider_for_state": "state",
+}
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every claim an ``anomaly_score`` in bits, its ``main_reason`` and its ``audit_rank``."""
-    signals = _signals()
-    claims = store(
-        CLAIMS.typed(spark, data_dir).select(
-            *SHOWN_COLUMNS, *(_observation(*signal).alias(name) for name, signal in signals.items())
-        )
-    ).frame
-    surprises = store(_surprises(melt(claims, list(signals), OBSERVATION))).frame
+    """Give every claim an anomaly score in bits, its main reason and its rank for audit."""
+    claims = store(_observe(CLAIMS.typed(spark, data_dir))).frame
+    surprises = store(_surprises(claims)).frame
     # Each signal's table is measured alone, so that a large one costs the others no broadcast.
-    tables = [
-        surprises.where(F.col("column_name") == name).drop("column_name").toDF(name, "bits")
-        for name in signals
+    lookups = [
+        surprises.where(F.col("signal") == name).drop("signal").toDF(context, name, "bits")
+        for name, context in SIGNALS.items()
     ]
-    for name, table in zip(signals, run_together(spark, *(partial(store, t) for t in tables))):
-        claims = balanced_join(claims, table, [name], "left")
+    for (name, context), lookup in zip(SIGNALS.items(), store_together(*lookups)):
+        claims = balanced_join(claims, lookup, [context, name], "left")
         claims = claims.withColumn(name, F.zeroifnull("bits")).drop("bits")
 
     strongest = F.greatest(
-        *(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in signals)
+        *(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in SIGNALS)
     )
     scored = claims.select(
         *SHOWN_COLUMNS,
-        F.round(sum(map(F.col, signals)), 2).alias("anomaly_score"),
-        F.when(strongest["bits"] > 0, strongest["name"]).alias("main_reason"),
+        F.round(sum(map(F.col, SIGNALS)), 2).alias("anomaly_score"),
+        F.when(F.greatest(*SIGNALS) > 0, strongest["name"]).alias("main_reason"),
     )
     return _with_rank(store(scored).frame)
 
 
-def _signals() -> dict[str, tuple[Column, Column]]:
-    """The value and the context of each signal."""
-    paid, incurred = F.col("pagos").cast("double"), F.col("ocurrido").cast("double")
-    category = F.substring(normal_code(F.col("cie10")), 1, CATEGORY_LENGTH)
-    provider, everywhere = F.upper(F.trim("clasf_prov")), F.lit(None)
-
-    def days_until(day: str) -> Column:
-        return _magnitude(F.datediff(day, "fecha_ocurrido"))
-
-    return {
-        "payment_size": (_magnitude(paid), category),
-        "paid_to_incurred": (F.round(F.log2(F.abs(F.try_divide(paid, incurred)))), everywhere),
-        "tax_share": (_magnitude(F.try_divide(F.col("ivarec") * 100.0, paid)), everywhere),
-        "payment_delay": (days_until("fecha_pago"), provider),
-        "first_expense_delay": (days_until("fecha_primergasto"), everywhere),
-        "booking_delay": (days_until("mes_cont"), everywhere),
-        "code_for_diagnosis": (category, F.upper("diagnosis")),
-        "provider_for_state": (provider, F.upper(F.trim("state"))),
+def _observe(claims: DataFrame) -> DataFrame:
+    """The shown columns with every signal and context as a number. A missing value stays null."""
+    paid = F.col("pagos").cast("double")
+    sizes = {
+        "payment_size": paid,
+        "tax_share": F.try_divide(F.col("ivarec") * 100.0, paid),
+        "payment_delay": F.datediff("fecha_pago", "fecha_ocurrido"),
+        "first_expense_delay": F.datediff("fecha_primergasto", "fecha_ocurrido"),
+        "booking_delay": F.datediff("mes_cont", "fecha_ocurrido"),
+    }
+    labels = {
+        "category": code_category(normal_code(F.col("cie10"))),
+        "provider": F.upper(F.trim("clasf_prov")),
+        "state": F.upper(F.trim("state")),
+        "diagnosis": F.col("diagnosis"),
+        "anywhere": F.lit(""),
     }
 
+    def doublings(name: str) -> Column:
+        return (F.signum(name) * F.ceil(F.log2(F.abs(name) + 1))).cast("long").alias(name)
 
-def _magnitude(number: Column) -> Column:
-    """The signed number of doublings in a value."""
-    return F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))
-
-
-def _observation(value: Column, context: Column) -> Column:
-    """Context and value in fixed width. A missing value is no observation and surprises no one."""
-    hashes = F.struct(F.xxhash64(context).alias("context"), F.xxhash64(value).alias("value"))
-    return F.when(value.isNotNull(), hashes).cast(OBSERVATION)
+    return claims.withColumns(sizes | labels).select(
+        *SHOWN_COLUMNS,
+        *map(doublings, sizes),
+        F.round(F.log2(F.abs(F.try_divide(paid, "ocurrido")))).cast("long").alias("paid_to_incurred"),
+        F.when(F.isnotnull("category"), F.xxhash64("category")).alias("code_for_diagnosis"),
+        F.when(F.isnotnull("provider"), F.xxhash64("provider")).alias("provider_for_state"),
+        *(F.xxhash64(name).alias(name) for name in labels),
+    )
 
 
-def _surprises(cells: DataFrame) -> DataFrame:
-    counts = cells.dropna(subset="value").groupBy("column_name", "value").count()
-    counts = store(counts.withColumn("context", F.col("value.context"))).frame
-    context = ["column_name", "context"]
-    usual = counts.groupBy(*context).agg(F.max("count").alias("commonest"))
-    return balanced_join(counts, usual, context, "left").select(
-        "column_name", "value", F.log2(F.col("commonest") / F.col("count"))
+def _surprises(claims: DataFrame) -> DataFrame:
+    """The bits of surprise for each signal, context and value."""
+    observations = [(name, claims[context], claims[name]) for name, context in SIGNALS.items()]
+    cells = claims.select(rows_of(("signal", "context", "value"), observations)).dropna()
+    counts = store(cells.groupBy(*cells.columns).count()).frame
+    usual = counts.groupBy("signal", "context").agg(F.max("count").alias("commonest"))
+    return balanced_join(counts, usual, ["signal", "context"], "left").select(
+        *cells.columns, F.log2(F.col("commonest") / F.col("count"))
     )
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank through the counts per score, of which two decimals allow only some thousands."""
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (
-        scored.groupBy("anomaly_score")
-        .count()
-        .select("anomaly_score", (F.zeroifnull(F.sum("count").over(higher)) + 1).alias("audit_rank"))
-    )
+    rank = F.zeroifnull(F.sum("count").over(higher)) + 1
+    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank.alias("audit_rank"))
     return balanced_join(scored, ranks, ["anomaly_score"], "left")

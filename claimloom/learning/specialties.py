@@ -49,7 +49,7 @@ def predict_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _terms() -> Column:
     """The words of the notes, and one term per diagnosis."""
-    notes = F.lower(F.concat_ws(" ", *map(closures.field, closures.NOTE_FIELDS)))
+    notes = F.concat_ws(" ", *map(closures.field, closures.NOTE_FIELDS))
     words = F.regexp_extract_all(notes, F.lit(r"\p{L}{3,}"), 0)
     diagnoses = F.coalesce(closures.distinct_diagnoses().cast("array<string>"), F.array())
     return F.concat(words, diagnoses)

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from claimloom.session import Stored, broadcast_limit, store, task_count
 
 SLICE_ROWS = 50_000
+# For joins in which each row meets many partners, so that even a modest key is much work.
+FAN_OUT_SLICE_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
+# Key sizes are estimated from about this many rows per slice. That only steers the splitting.
+PROBES_PER_SLICE = 50
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:
@@ -63,10 +67,12 @@ def _hot_keys(
     spark = left.sparkSession
     key = F.xxhash64(*on).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    probes = min(PROBES_PER_SLICE, slice_rows)
     hottest = (
-        sides.groupBy("_key")
+        sides.sample(probes / slice_rows, seed=0)
+        .groupBy("_key")
         .agg(F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right"))
-        .where(F.greatest("_left", "_right") > slice_rows)
+        .where(F.greatest("_left", "_right") > probes)
         .orderBy(F.greatest("_left", "_right").desc())
         .limit(MAX_HOT_KEYS)
         .toArrow()
@@ -74,7 +80,7 @@ def _hot_keys(
     if hottest.num_rows == 0:
         return None
     most = F.lit(task_count(spark))
-    slices = {side: F.least(F.ceil(F.col(side) / slice_rows), most) for side in ("_left", "_right")}
+    slices = {side: F.least(F.ceil(F.col(side) / probes), most) for side in ("_left", "_right")}
     return spark.createDataFrame(hottest).withColumns(slices)
 
 

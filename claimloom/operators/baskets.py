@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimloom.operators.balancing import balanced_join
 from claimloom.session import store, task_count
 
+TASK_PAIRS = 200_000
+
 
 def co_occurrences(df: DataFrame, items: str) -> DataFrame:
     """``item_a`` below ``item_b``, the baskets with both and with each, and their ``lift``.
@@ -17,15 +19,17 @@ def co_occurrences(df: DataFrame, items: str) -> DataFrame:
     long one is not one task's work.
     """
     baskets = store(df.groupBy(df[items].alias("items")).agg(F.count("*").alias("weight"))).frame
-    baskets = baskets.where(F.array_size("items") > 0)
-    total = baskets.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+    size = F.array_size("items")
+    baskets = baskets.where(size > 0)
+    sums = baskets.agg(F.sum("weight").alias("baskets"), F.sum(F.pow(size, 2) / 2).alias("pairs"))
+    total, work = sums.fillna(0).first()
     leads = baskets.select("weight", "items", F.posexplode("items").alias("place", "item_a"))
     singles = store(leads.groupBy("item_a").agg(F.sum("weight").alias("with_a")))
 
     later_items = F.slice("items", F.col("place") + 2, F.array_size("items"))
     pairs = (
         leads.select("weight", "item_a", later_items.alias("later"))
-        .repartition(task_count(df.sparkSession))
+        .repartition(task_count(df.sparkSession, work / TASK_PAIRS))
         .select("weight", "item_a", F.explode("later").alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("weight").alias("with_both"))

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.similarity import SubsequenceScorer
-from claimloom.session import Stored, store, task_count
+from claimloom.session import Stored, store_together, task_count
 
 SHARD_BYTES = 1024**2
 TILE_BYTES = 1024**2
+TASK_COMPARISONS = 200_000
 OUTPUT_BATCH_ROWS = 100_000
+CELL_MATCHES = 1_000_000
 NO_ENTRY = -1
 
 
@@ -48,27 +50,30 @@ class MatchRule:
 
 
 def match_catalog(
-    texts: DataFrame, catalog: DataFrame | Stored, rule: MatchRule, shard_bytes: int = SHARD_BYTES
+    texts: DataFrame | Stored,
+    catalog: DataFrame | Stored,
+    rule: MatchRule,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The columns of `texts` and of the matched entries, with ``similarity`` and ``match_rank``.
 
     The rows of `texts` must be distinct; reducing them first is also what keeps the work small.
     """
-    stored = store(catalog)
-    entry_fields = [field for field in stored.frame.schema if field.name != rule.block]
-    schema = StructType([*texts.schema, *entry_fields])
+    texts, catalog = store_together(texts, catalog)
+    entry_fields = [field for field in catalog.frame.schema if field.name != rule.block]
+    schema = StructType([*texts.frame.schema, *entry_fields])
     schema = schema.add("similarity", "integer").add("match_rank", "integer").toNullable()
-    shards = math.ceil(stored.bytes / shard_bytes)
+    shards = math.ceil(catalog.bytes / shard_bytes)
     if shards <= 1:
-        return _match_broadcast(texts, stored.frame, rule, schema)
-    return _match_sharded(texts, stored.frame, shards, rule, schema)
+        return _match_broadcast(texts, catalog, rule, schema)
+    return _match_sharded(texts, catalog, shards, rule, schema)
 
 
 def _match_broadcast(
-    texts: DataFrame, catalog: DataFrame, rule: MatchRule, schema: StructType
+    texts: Stored, catalog: Stored, rule: MatchRule, schema: StructType
 ) -> DataFrame:
-    spark = texts.sparkSession
-    entries = spark.sparkContext.broadcast(catalog.toArrow())
+    spark = texts.frame.sparkSession
+    entries = spark.sparkContext.broadcast(catalog.frame.toArrow())
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _CatalogIndex(entries.value, rule)
@@ -77,32 +82,34 @@ def _match_broadcast(
                 piece = pa.table(batch.slice(offset, index.texts_per_batch))
                 yield from index.match(piece).to_batches()
 
-    # Distinct texts are few bytes but much work, so their partitions must not be coalesced.
-    return texts.repartition(task_count(spark)).mapInArrow(match_partition, schema)
+    # Distinct texts are few bytes but much work, so the work decides the number of tasks.
+    tasks = task_count(spark, texts.rows * catalog.rows / TASK_COMPARISONS)
+    return texts.frame.repartition(tasks).mapInArrow(match_partition, schema)
 
 
 def _match_sharded(
-    texts: DataFrame, catalog: DataFrame, shards: int, rule: MatchRule, schema: StructType
+    texts: Stored, catalog: Stored, shards: int, rule: MatchRule, schema: StructType
 ) -> DataFrame:
-    stored = store(texts)
-    tiles = max(math.ceil(stored.bytes / TILE_BYTES), 1)
+    # A cell's texts and its matches must both fit in memory.
+    matches = texts.rows * (rule.keep or catalog.rows / shards)
+    tiles = math.ceil(max(texts.bytes / TILE_BYTES, matches / CELL_MATCHES, 1))
     cell = ["_tile", "_shard"]
-    tiled = stored.frame.withColumn("_tile", F.pmod(F.hash(*texts.columns), tiles))
+    tiled = texts.frame.withColumn("_tile", F.pmod(F.hash(*texts.frame.columns), tiles))
     tiled = tiled.withColumn("_shard", _each_below(shards))
-    sharded = catalog.withColumn("_shard", F.pmod(F.hash(rule.entry_id), shards))
+    sharded = catalog.frame.withColumn("_shard", F.pmod(F.hash(rule.entry_id), shards))
     sharded = sharded.withColumn("_tile", _each_below(tiles))
 
     def match_cell(tile: pa.Table, shard: pa.Table) -> pa.Table:
         return _CatalogIndex(shard.drop_columns(cell), rule).match(tile.drop_columns(cell))
 
-    tasks = task_count(texts.sparkSession)
+    tasks = task_count(texts.frame.sparkSession, tiles * shards)
     winners = (
         tiled.repartition(tasks, *cell)
         .groupBy(*cell)
         .cogroup(sharded.repartition(tasks, *cell).groupBy(*cell))
         .applyInArrow(match_cell, schema)
     )
-    ranking = Window.partitionBy(*texts.columns).orderBy(
+    ranking = Window.partitionBy(*texts.frame.columns).orderBy(
         F.desc("similarity"), F.asc_nulls_last(rule.entry_id)
     )
     ranked = winners.withColumn("match_rank", F.row_number().over(ranking))

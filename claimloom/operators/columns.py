@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -70,9 +70,15 @@ def by_table_and_column(
 
 def rows_of(names: Sequence[str], rows: Iterable[Sequence[Any]]) -> Column:
     """A generator that turns each input row into `rows`, whose cells are columns or constants."""
-    labels = [F.lit(name) for name in names]
-    structs = [F.named_struct(*chain(*zip(labels, map(F.lit, row)))) for row in rows]
-    return F.inline(F.array(*structs))
+
+    def as_array(cells: Sequence[Any]) -> Column:
+        if all(cell is None or isinstance(cell, str) for cell in cells):
+            # One literal for a whole column of labels keeps the plan and its generated code small.
+            return F.from_json(F.lit(json.dumps(cells)), "array<string>")
+        return F.array(*map(F.lit, cells))
+
+    arrays = [as_array(cells).alias(name) for name, cells in zip(names, zip(*rows), strict=True)]
+    return F.inline(F.arrays_zip(*arrays))
 
 
 def drop_existing(df: DataFrame, *columns: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import shape
 from claimloom.operators.columns import melt, rows_of
 from claimloom.operators.profiling import value_counts
+from claimloom.session import store
 from claimloom.sources.literals import literal_table
 
 MASK_BITS = 63
@@ -98,12 +99,11 @@ def drift(df: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
     ``distance`` is the total variation distance. Shares add up to one on both sides, so it equals
     the sum of the period's excess shares, and values that the period lacks need no rows.
     """
-    counts = (
+    counts = store(
         melt(df.dropna(subset=period), columns, "string", keep=[period])
         .groupBy(period, "column_name", "value")
         .agg(F.count("*").alias("rows"))
-        .withColumn("cell", F.struct("column_name", "value"))
-    )
+    ).frame.withColumn("cell", F.struct("column_name", "value"))
     per_value = counts.groupBy("cell").agg(
         F.sum("rows").alias("value_rows"), F.min(period).alias("first_period")
     )

@@ -7,25 +7,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.json_values import elements_at, json_type, members_at
+from claimloom.functions.json_values import json_type, members_at
 from claimloom.operators.columns import rows_of
 
+# The path of the document inside the variant that `parse_documents` makes.
+ROOT = "$[0]"
+
 
 def parse_documents(df: DataFrame, column: str, into: str) -> DataFrame:
-    """Add `into`: the JSON in `column` as a variant, or null unless it is one strict JSON value.
+    """Add `into`: a variant with the JSON of `column` at `ROOT`; null unless it is strict JSON.
 
     A variant keeps every value's own type, whereas a fixed schema loses a whole array to one
     element of another shape. Of a repeated key the last counts; Spark offers that only as a
     session setting, which this turns on.
+
+    Spark's parser stops after the first value and ignores what follows. Parsing ``[text, hash]``
+    exposes such a tail, for the hash comes out second only if the text is exactly one value. The
+    array stays, since taking the document out of it would copy it.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value and ignores what follows. Parsing `[text, hash]`
-    # exposes such a tail: the hash comes out second only if the text is exactly one value.
     seal = F.xxhash64(column)
     sealed = F.concat(F.lit("["), df[column], F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = df.withColumn("_sealed", elements_at(F.try_parse_json(sealed)))
-    intact = F.get("_sealed", 1).try_cast("bigint") == seal
-    return parsed.withColumn(into, F.when(intact, F.get("_sealed", 0))).drop("_sealed")
+    intact = F.try_variant_get(into, "$[1]", "bigint") == seal
+    parsed = df.withColumn(into, F.try_parse_json(sealed))
+    return parsed.withColumn(into, F.when(intact, parsed[into]))
 
 
 def key_census(df: DataFrame, document: str, parents: Mapping[str, str], seen_at: str) -> DataFrame:

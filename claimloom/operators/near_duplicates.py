@@ -1,61 +1,24 @@
-"""Find all pairs of nearly equal texts in one table without comparing all pairs.
+"""Find nearly equal texts in one table without comparing all pairs, and without losing any.
 
-A minimum score limits the characters that can be inserted or deleted between two texts to a
-*budget* that follows from the shorter one's length. Texts get signatures such that two within the
-budget are certain to share one, and only those that do are scored. No pair is lost.
-
-* Short texts: the alphabet is dealt into budget + 3 groups. An edit touches one group, so some
-  three are untouched, and both texts read the same once the other groups' characters are left out.
-  These remainders draw on every word, so a common first name or surname makes no large bucket.
-* Long texts, where the alphabet is too small for that: of budget + 1 separate pieces of the shorter
-  text one is untouched, and stands at nearly the same place in the longer.
+Only texts that share a signature are scored; see `claimloom.operators.signatures`. Just the texts'
+numbers go through that large join, and crowded buckets are split over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.similarity import similarity
-from claimloom.operators.balancing import balanced_join
-from claimloom.operators.columns import union_all
+from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
+from claimloom.operators.graphs import connected_components
+from claimloom.operators.signatures import TASK_TEXTS, Tolerance, sign
 from claimloom.session import Stored, store, task_count
-from claimloom.sources.literals import literal_table
-
-LOWEST_MIN_SCORE = 75
-KEPT_GROUPS = 3
-LARGEST_SHORT_BUDGET = 9
-ALPHABET_SIZE = 128
-# Up to this many texts of one block are cheaper to compare than to sign.
-SMALL_BLOCK = 32
-BUCKET_SLICE_ROWS = 2_000
-
-
-@dataclass(frozen=True)
-class _Tolerance:
-    """What a minimum score allows: `slack` edits per 200 characters of both texts together."""
-
-    slack: int
 
-    def edits(self, total_length: Column) -> Column:
-        return F.floor(total_length * self.slack / 200)
-
-    def budget(self, length: Column) -> Column:
-        """The most edits between a text and any partner that is not shorter."""
-        return F.floor(length * 2 * self.slack / (200 - self.slack))
-
-    def shortest_partner(self, length: Column) -> Column:
-        return F.ceil(length * (200 - self.slack) / (200 + self.slack))
-
-    @property
-    def piece_length(self) -> int:
-        """A length of which every long text holds budget + 1 separate pieces."""
-        budget = LARGEST_SHORT_BUDGET + 1
-        return budget * (200 - self.slack) // (2 * self.slack * (budget + 1))
+# Up to this many texts are cheaper to compare with each other than to treat in a cleverer way.
+SMALL_BUCKET = 256
 
 
 def similar_pairs(
@@ -66,130 +29,124 @@ def similar_pairs(
     Returns the block columns, ``text_a`` below ``text_b``, and ``similarity``. Rows with an empty
     text or a null in the text or block take no part.
     """
-    if not LOWEST_MIN_SCORE <= min_score <= 100:
-        raise ValueError(f"min_score must lie between {LOWEST_MIN_SCORE} and 100.")
-    tolerance = _Tolerance(slack=201 - 2 * min_score)
-    values = df.select(*block, df[column].alias("text")).dropna().where(F.col("text") != "")
-    texts = store(values.distinct().withColumn("text_no", F.monotonically_increasing_id()))
-
-    signatures = store(_signatures(texts.frame, block, tolerance))
-    pairs = store(_candidates(signatures, tolerance)).frame
-    longer = texts.view(lambda rows: rows.toDF(*block, "long", "long_no"))
-    shorter = texts.view(lambda rows: rows.toDF(*block, "short", "short_no"))
-    pairs = balanced_join(balanced_join(pairs, longer, ["long_no"]), shorter, ["short_no", *block])
-
-    # Edit distance never exceeds the insertions and deletions, so it spares most calls to Python.
-    allowed = tolerance.edits(F.length("short").cast("long") + F.length("long")).cast("int")
-    within_reach = F.call_function("levenshtein", F.col("short"), F.col("long"), allowed) >= 0
-    return (
-        pairs.where(within_reach)
-        .select(
-            *block,
-            F.least("short", "long").alias("text_a"),
-            F.greatest("short", "long").alias("text_b"),
-            similarity("short", "long").alias("similarity"),
-        )
-        .where(F.col("similarity") >= min_score)
+    tolerance = Tolerance(min_score)
+    texts = _distinct_texts(df, column, block)
+    if not block:
+        return _scored(_by_signature(texts, block, tolerance), tolerance)
+
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("_size")).where("_size > 1")
+    sized = store(balanced_join(texts, sizes, block))
+    is_small = F.col("_size") <= SMALL_BUCKET
+    small = sized.view(lambda rows: rows.where(is_small).drop("_size"))
+    large = sized.frame.where(~is_small).drop("_size")
+    pairs = _within_small_blocks(small, block, tolerance)
+    if not large.isEmpty():
+        pairs = pairs.unionByName(_by_signature(large, block, tolerance))
+    return _scored(pairs, tolerance)
+
+
+def similar_groups(df: DataFrame, column: str, min_score: int) -> DataFrame:
+    """Add ``component``: one text that stands for all that chains of near matches connect.
+
+    The countless variants of one common text are nearly all alike, and connecting them needs none
+    of those pairs. In a crowded bucket every text is first compared with one lead; the texts
+    which that connects are then no longer compared with each other.
+    """
+    tolerance = Tolerance(min_score)
+    numbered = _number(_distinct_texts(df, column, ()))
+    signatures = store(sign(numbered, (), tolerance))
+    buckets = signatures.frame.groupBy("bucket").agg(
+        F.min("no").alias("no"), F.count("*").alias("size")
     )
+    leads = store(buckets.where(F.col("size") > SMALL_BUCKET).drop("size"))
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _scored(_with_texts(pairs, numbered, (), tolerance), tolerance)
 
-def _signatures(texts: DataFrame, block: Sequence[str], tolerance: _Tolerance) -> DataFrame:
-    """Rows of ``bucket``, ``text_no``, ``length``, ``place`` and ``as_shorter``.
+    if leads.rows == 0:
+        links = confirmed(_bucket_mates(signatures.frame, signatures, tolerance))
+    else:
+        lead_numbers = leads.view(lambda rows: rows.toDF("bucket", "short_no"))
+        spokes = balanced_join(_side(signatures.frame, "long"), lead_numbers, ["bucket"])
+        links = store(confirmed(spokes)).frame
+        edges = links.select("short_no", "long_no")
+        groups = store(connected_components(numbered.frame.select("no"), "no", edges))
+        links = links.union(confirmed(_unconnected_mates(signatures, leads, groups, tolerance)))
+    return connected_components(df, column, links.select("text_a", "text_b"))
 
-    A text meets shorter partners in all its buckets, and longer ones where `as_shorter` is set.
-    """
-    texts = texts.select(
-        "text_no",
-        "text",
-        F.length("text").cast("long").alias("length"),
-        F.xxhash64(F.lit(0), *block).alias("block"),
-    )
-    parts = []
-    if block:
-        sizes = texts.groupBy("block").count().where(F.col("count") > 1)
-        texts = balanced_join(texts, sizes, ["block"])
-        small = texts.where(F.col("count") <= SMALL_BLOCK)
-        parts.append(_signed(small, F.col("block"), place=F.lit(0), as_shorter=F.lit(True)))
-        texts = texts.where(F.col("count") > SMALL_BLOCK)
-    alphabet = _alphabet(texts)
-    if alphabet or not parts:
-        texts = texts.repartition(task_count(texts.sparkSession))
-        parts += [_remainders(texts, alphabet or {" ": 1}, tolerance), _pieces(texts, tolerance)]
-    return union_all(parts)
-
-
-def _alphabet(texts: DataFrame) -> dict[str, int]:
-    """The commonest characters with their counts. They decide bucket sizes, never the result."""
-    counts = texts.select(F.explode(F.split("text", "")).alias("char")).groupBy("char").count()
-    return dict(counts.orderBy(F.desc("count"), "char").limit(ALPHABET_SIZE).collect())
-
-
-def _remainders(texts: DataFrame, alphabet: dict[str, int], tolerance: _Tolerance) -> DataFrame:
-    """Signatures for pairs whose shorter text is short."""
-    omissions = [
-        (budget, "".join(left_out))
-        for budget in range(LARGEST_SHORT_BUDGET + 1)
-        for left_out in combinations(_deal(alphabet, budget + KEPT_GROUPS), budget)
-    ]
-    schemes = literal_table(texts.sparkSession, omissions, "budget bigint, left_out string")
-    own = tolerance.budget(F.col("length"))
-    lowest = tolerance.budget(tolerance.shortest_partner(F.col("length")))
-    # Leaving the rare characters out of both texts cannot move them further apart.
-    rare = "[^" + "".join(rf"\x{{{ord(char):x}}}" for char in alphabet) + "]"
-    budgets = (
-        texts.where(lowest <= LARGEST_SHORT_BUDGET)
-        .withColumn("text", F.regexp_replace("text", rare, ""))
-        .withColumn("budget", F.explode(F.sequence(lowest, own)))
-        .join(F.broadcast(schemes), "budget")
-    )
-    remainder = F.call_function("translate", F.col("text"), F.col("left_out"), F.lit(""))
-    bucket = F.xxhash64("block", "budget", "left_out", remainder)
-    return _signed(budgets, bucket, place=F.lit(0), as_shorter=F.col("budget") == own)
-
-
-def _deal(alphabet: dict[str, int], group_count: int) -> list[str]:
-    """Split the alphabet into groups that occur about equally often."""
-    groups, weights = [""] * group_count, [0] * group_count
-    for char, count in alphabet.items():
-        lightest = weights.index(min(weights))
-        groups[lightest] += char
-        weights[lightest] += count
-    return groups
-
-
-def _pieces(texts: DataFrame, tolerance: _Tolerance) -> DataFrame:
-    """Signatures for pairs whose shorter text is long."""
-    size, budget, place = tolerance.piece_length, tolerance.budget(F.col("length")), F.col("place")
-    every_piece = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{size}}}))."))
-    pieces = texts.where(budget > LARGEST_SHORT_BUDGET).select(
-        "text_no", "length", "block", F.posexplode(every_piece).alias("place", "piece")
-    )
-    is_separate = (place % size == 0) & (place <= budget * size)
-    return _signed(pieces, F.xxhash64("block", "piece"), place, as_shorter=is_separate)
 
+def _distinct_texts(df: DataFrame, column: str, block: Sequence[str]) -> DataFrame:
+    return df.select(*block, df[column].alias("text")).dropna().where("text != ''").distinct()
 
-def _signed(texts: DataFrame, bucket: Column, place: Column, as_shorter: Column) -> DataFrame:
-    return texts.select(
-        bucket.alias("bucket"),
-        "text_no",
-        "length",
-        place.alias("place"),
-        as_shorter.alias("as_shorter"),
-    )
+
+def _number(texts: DataFrame) -> Stored:
+    return store(texts.withColumn("no", F.monotonically_increasing_id()))
 
 
-def _candidates(signatures: Stored, tolerance: _Tolerance) -> DataFrame:
-    """The distinct pairs of text numbers that share a bucket at fitting lengths and places."""
+def _within_small_blocks(texts: Stored, block: Sequence[str], tolerance: Tolerance) -> DataFrame:
+    tasks = task_count(texts.frame.sparkSession, texts.rows / TASK_TEXTS)
+    spread = texts.frame.repartition(tasks, *block)
+    first, second = spread.toDF(*block, "text_a"), spread.toDF(*block, "text_b")
+    mates = first.join(second.hint("merge"), [*block]).where("text_a < text_b")
+    return mates.where(_may_reach(tolerance))
 
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.drop("as_shorter").toDF("bucket", f"{side}_no", f"{side}_length", f"{side}_place")
 
-    longer = as_side(signatures.frame, "long")
-    shorter = signatures.view(lambda rows: as_side(rows.where("as_shorter"), "short"))
-    met = balanced_join(longer, shorter, ["bucket"], slice_rows=BUCKET_SLICE_ROWS)
+def _by_signature(texts: DataFrame, block: Sequence[str], tolerance: Tolerance) -> DataFrame:
+    numbered = _number(texts)
+    signatures = store(sign(numbered, block, tolerance))
+    mates = _bucket_mates(signatures.frame, signatures, tolerance)
+    return _with_texts(mates, numbered, block, tolerance).drop("short_no", "long_no")
+
+
+def _side(signatures: DataFrame, side: str) -> DataFrame:
+    names = [name for name in signatures.columns if name not in ("bucket", "as_shorter")]
+    return signatures.select("bucket", *(F.col(name).alias(f"{side}_{name}") for name in names))
+
+
+def _bucket_mates(longer: DataFrame, shorter: Stored, tolerance: Tolerance) -> DataFrame:
+    """Pairs of signatures in one bucket whose lengths and places fit the allowed edits."""
+    shorter = shorter.view(lambda rows: _side(rows.where("as_shorter"), "short"))
+    met = balanced_join(_side(longer, "long"), shorter, ["bucket"], slice_rows=FAN_OUT_SLICE_ROWS)
     allowed = tolerance.edits(F.col("short_length") + F.col("long_length"))
     growth = F.col("long_length") - F.col("short_length")
     shift = F.col("long_place") - F.col("short_place")
     in_order = (growth > 0) | ((growth == 0) & (F.col("short_no") < F.col("long_no")))
-    fitting = met.where(in_order & (F.abs(shift) + F.abs(growth - shift) <= allowed))
-    return fitting.select("short_no", "long_no").distinct()
+    return met.where(in_order & (F.abs(shift) + F.abs(growth - shift) <= allowed))
+
+
+def _unconnected_mates(
+    signatures: Stored, leads: Stored, groups: Stored, tolerance: Tolerance
+) -> DataFrame:
+    """The bucket mates from different `groups`. Two of the lead's own group never even meet."""
+    followed = balanced_join(leads.frame, groups, ["no"], "left")
+    followed = followed.select("bucket", "component", F.lit(True).alias("follows"))
+    grouped = balanced_join(signatures.frame, groups, ["no"], "left")
+    marked = store(balanced_join(grouped, followed, ["bucket", "component"], "left"))
+    others = marked.view(lambda rows: rows.where(F.isnull("follows")))
+    mates = _bucket_mates(others.frame, marked, tolerance).union(
+        _bucket_mates(marked.frame.where("follows"), others, tolerance)
+    )
+    return mates.where("short_component != long_component")
+
+
+def _with_texts(
+    mates: DataFrame, numbered: Stored, block: Sequence[str], tolerance: Tolerance
+) -> DataFrame:
+    """The distinct pairs of numbers with their texts, unless those are plainly too far apart."""
+    pairs = store(mates.select("short_no", "long_no").distinct()).frame
+    longer = numbered.view(lambda rows: rows.toDF(*block, "long", "long_no"))
+    shorter = numbered.view(lambda rows: rows.toDF(*block, "short", "short_no"))
+    pairs = balanced_join(balanced_join(pairs, longer, ["long_no"]), shorter, ["short_no", *block])
+    texts = F.least("short", "long").alias("text_a"), F.greatest("short", "long").alias("text_b")
+    return pairs.select(*block, "short_no", "long_no", *texts).where(_may_reach(tolerance))
+
+
+def _may_reach(tolerance: Tolerance) -> Column:
+    """A native pre-test: the edit distance never exceeds the insertions and deletions."""
+    allowed = tolerance.edits(F.length("text_a").cast("long") + F.length("text_b")).cast("int")
+    return F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed) >= 0
+
+
+def _scored(pairs: DataFrame, tolerance: Tolerance) -> DataFrame:
+    scored = pairs.withColumn("similarity", similarity("text_a", "text_b"))
+    return scored.where(F.col("similarity") >= tolerance.min_score)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import normal_code
+from claimloom.functions.text import code_category, normal_code
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.columns import rows_of, union_all
 from claimloom.session import store
@@ -19,7 +19,6 @@ CODE_LISTS = {
     CLAIMS: ("cie10", "diagnosis"),
 }
 CODE_CATALOG = "code_catalog"
-CATEGORY_LENGTH = 3
 # What an encoding fault leaves in place of an accented letter.
 LOST_LETTER = "¿"
 
@@ -85,7 +84,7 @@ def validate_claim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cie10")
         .agg(F.count("*").alias("row_count"))
         .withColumn("normal_code", normal_code(F.col("cie10")))
-        .withColumn("category", F.substring("normal_code", 1, CATEGORY_LENGTH))
+        .withColumn("category", code_category(F.col("normal_code")))
     )
     codes = balanced_join(codes, official, ["normal_code"], "left")
     codes = balanced_join(codes, categories, ["category"], "left")

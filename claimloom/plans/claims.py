@@ -32,20 +32,24 @@ def claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``grain`` tells a total from a group whose month or cause is null.
     """
-    claims = CLAIMS.typed(spark, data_dir, "cve_mes", "causa", "siniestro", *CLAIM_AMOUNTS)
+    keys = ("cve_mes", "causa")
+    claims = CLAIMS.typed(spark, data_dir, *keys, "siniestro", *CLAIM_AMOUNTS)
+    grain = F.get(F.lit(["month_cause", "month", "all"]), F.bit_count(F.grouping_id()))
+    group = F.struct(grain.alias("grain"), *keys).alias("group")
     # A rollup of nothing has no grand total, so one row that counts for nothing is added.
     rows = union_all([claims.withColumn("is_claim", F.lit(True)), spark.range(1).drop("id")])
-    grain = F.element_at(F.lit(["month_cause", "month", "all"]), F.bit_count(F.grouping_id()) + 1)
+    sums = rows.rollup(*keys).agg(
+        group,
+        F.count("is_claim").alias("claim_rows"),
+        *(money_total(name).alias(name) for name in CLAIM_AMOUNTS),
+    )
+    # Counted apart, or the amounts would be shuffled along with every claim key.
+    counts = claims.rollup(*keys).agg(group, F.count_distinct("siniestro").alias("distinct_claims"))
     return (
-        rows.rollup("cve_mes", "causa")
-        .agg(
-            grain.alias("grain"),
-            F.count("is_claim").alias("claim_rows"),
-            F.count_distinct("siniestro").alias("distinct_claims"),
-            *(money_total(name).alias(name) for name in CLAIM_AMOUNTS),
-        )
-        .where((F.col("claim_rows") > 0) | (F.col("grain") == "all"))
-        .select("grain", "cve_mes", "causa", "claim_rows", "distinct_claims", *CLAIM_AMOUNTS)
+        sums.where((F.col("claim_rows") > 0) | (F.col("group.grain") == "all"))
+        .join(counts, "group", "left")
+        .select("group.*", "claim_rows", "distinct_claims", *CLAIM_AMOUNTS)
+        .fillna(0, "distinct_claims")
     )
 
 

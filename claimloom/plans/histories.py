@@ -15,12 +15,13 @@ from claimloom.operators.balancing import balanced_join
 from claimloom.operators.timelines import greatest_so_far, merge_spans
 from claimloom.plans.consultations import latest_visits
 from claimloom.plans.matching import assign_pathologies, spellings
-from claimloom.session import store
+from claimloom.session import Stored, store
 from claimloom.sources import closures
 from claimloom.sources.exports import CERTIFICATES, CLAIMS, CONSULTATIONS, TERMS
 
 NUMBER, MEMBER, DAY = "numcertificado", "certificate_number", "fecha_ocurrido"
 START, END = "fecha_inicio_vigencia", "fecha_fin_periodo"
+MANY_NUMBERS = 16
 
 
 def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +36,19 @@ def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the claims that cannot be shown to have occurred under cover, with the reason."""
-    terms = (
-        TERMS.typed(spark, data_dir, MEMBER, START, END)
-        .groupBy(MEMBER, F.col(START).alias(DAY))
-        .agg(F.max(END).alias("covered_until"), F.lit(True).alias("has_terms"))
-    )
-    members = store(_members(spark, data_dir))
-    cover = store(balanced_join(terms, members, [MEMBER]).drop(MEMBER)).frame
+    members = _members(spark, data_dir)
+    terms = TERMS.typed(spark, data_dir, MEMBER, START, END)
+    cover = terms.groupBy(MEMBER, F.col(START).alias(DAY)).agg(F.max(END).alias("covered_until"))
+    claims = CLAIMS.typed(spark, data_dir, "siniestro", NUMBER, DAY)
+    claims = _look_back(claims, cover, members, "covered_until")
+    uncovered = claims.where(F.isnull("covered_until") | (F.col("covered_until") <= F.col(DAY)))
+
+    insured = terms.select(MEMBER, F.lit(True).alias("has_terms")).distinct()
     numbers = (
-        members.frame.select(NUMBER, F.lit(False).alias("has_terms"))
-        .union(cover.select(NUMBER, "has_terms"))
+        balanced_join(members.frame, insured, [MEMBER], "left")
         .groupBy(NUMBER)
-        .agg(F.max("has_terms").alias("has_terms"))
+        .agg((F.count("has_terms") > 0).alias("has_terms"))
     )
-    claims = CLAIMS.typed(spark, data_dir, "siniestro", NUMBER, DAY)
-    claims = greatest_so_far(claims, cover, [NUMBER], DAY, "covered_until")
-    uncovered = claims.where(F.isnull("covered_until") | (F.col("covered_until") <= F.col(DAY)))
     reason = (
         F.when(F.isnull("has_terms"), "no_certificate")
         .when(F.isnull(DAY), "no_date")
@@ -67,18 +65,14 @@ def last_consultation_before_claim(spark: SparkSession, data_dir: str) -> DataFr
 
     Of several on that day the one with the highest id counts.
     """
-    daily = (
+    visits = (
         latest_visits(spark, data_dir)
         .groupBy(MEMBER, "fecha_consulta")
-        .agg(F.max("id").alias("consultation_id"))
-    )
-    visits = balanced_join(daily, _members(spark, data_dir), [MEMBER]).select(
-        NUMBER,
-        F.col("fecha_consulta").alias(DAY),
-        F.struct("fecha_consulta", "consultation_id").alias("visit"),
+        .agg(F.struct("fecha_consulta", F.max("id").alias("consultation_id")).alias("visit"))
+        .withColumnRenamed("fecha_consulta", DAY)
     )
     claims = CLAIMS.typed(spark, data_dir, "siniestro", NUMBER, DAY)
-    return greatest_so_far(claims, visits, [NUMBER], DAY, "visit").select(
+    return _look_back(claims, visits, _members(spark, data_dir), "visit").select(
         *claims.columns,
         "visit.consultation_id",
         "visit.fecha_consulta",
@@ -90,22 +84,19 @@ def claims_foreseen_in_consultations(
     spark: SparkSession, data_dir: str, within_days: int = 90
 ) -> DataFrame:
     """Count per pathology the claims that followed a visit at which it had been diagnosed."""
-    daily = (
-        closures.latest_diagnoses(
-            CONSULTATIONS.apply_formats(closures.read_forms(spark, data_dir)), MEMBER, "fecha_consulta"
-        )
+    forms = CONSULTATIONS.apply_formats(closures.read_forms(spark, data_dir))
+    diagnosed = (
+        closures.latest_diagnoses(forms, MEMBER, "fecha_consulta")
         .select(MEMBER, "fecha_consulta", F.explode("diagnoses").alias("pathology_id"))
         .distinct()
+        .withColumn(DAY, F.col("fecha_consulta"))
     )
-    diagnosed = balanced_join(daily, _members(spark, data_dir), [MEMBER])
-    diagnosed = diagnosed.withColumn(DAY, F.col("fecha_consulta"))
-
     crosswalk = assign_pathologies(spellings(spark, data_dir), data_dir)
     crosswalk = crosswalk.select(F.col("cie_diagnosis").alias("diagnosis"), "pathology_id").dropna()
     claims = CLAIMS.typed(spark, data_dir, "diagnosis", NUMBER, DAY)
     claims = balanced_join(claims, crosswalk, ["diagnosis"]).drop("diagnosis")
     return (
-        greatest_so_far(claims, diagnosed, [NUMBER, "pathology_id"], DAY, "fecha_consulta")
+        _look_back(claims, diagnosed, _members(spark, data_dir), "fecha_consulta", "pathology_id")
         .groupBy("pathology_id")
         .agg(
             F.count("*").alias("claim_rows"),
@@ -114,7 +105,29 @@ def claims_foreseen_in_consultations(
     )
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+def _members(spark: SparkSession, data_dir: str) -> Stored:
     """The distinct pairs of a certificate id and a number that it holds."""
     pairs = CERTIFICATES.scan(spark, data_dir).select("id", "numero_certificado")
-    return pairs.dropna().distinct().toDF(MEMBER, NUMBER)
+    return store(pairs.dropna().distinct().toDF(MEMBER, NUMBER))
+
+
+def _look_back(
+    claims: DataFrame, history: DataFrame, members: Stored, value: str, *shared: str
+) -> DataFrame:
+    """Give each claim the greatest `value` in its members' daily `history` up to its day.
+
+    Only history that agrees with the claim in the `shared` columns counts.
+    """
+    history = store(history).frame
+    held = members.frame.groupBy(MEMBER).count()
+    hubs = store(held.where(F.col("count") > MANY_NUMBERS).drop("count"))
+    if hubs.rows == 0:
+        events = balanced_join(history, members, [MEMBER])
+    else:
+        # A history is not copied to very many numbers. Their claims come to the id instead, and
+        # each answer becomes an event of the number that asked.
+        usual, of_hubs = (balanced_join(members.frame, hubs, [MEMBER], how) for how in ("anti", "semi"))
+        asked = balanced_join(claims.select(NUMBER, *shared, DAY).distinct(), of_hubs, [NUMBER])
+        answers = greatest_so_far(asked, history, [MEMBER, *shared], DAY, value)
+        events = balanced_join(history, usual, [MEMBER]).unionByName(answers)
+    return greatest_so_far(claims, events, [NUMBER, *shared], DAY, value)

@@ -10,16 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import ascii_lower, fold
-from claimloom.operators.balancing import balanced_join
+from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
 from claimloom.operators.columns import map_values
 from claimloom.operators.graphs import connected_components, shared_value_links
 from claimloom.operators.near_duplicates import similar_pairs
 from claimloom.session import store
 from claimloom.sources.exports import CERTIFICATES
 
-# Every holder of a name meets every holder of its twin, so even a modest number is worth splitting.
-NAMESAKE_SLICE_ROWS = 2_000
-
 
 def name_key(name: str) -> str | None:
     """A sample per-value rule: the name in capitals, without accents and punctuation."""
@@ -68,8 +65,8 @@ def duplicate_member_pairs(spark: SparkSession, data_dir: str, min_score: int =
     pairs = similar_pairs(holders.frame, "name", min_score, block).union(shared_names)
     first = holders.view(lambda rows: rows.toDF(*block, "text_a", "first"))
     second = holders.view(lambda rows: rows.toDF(*block, "text_b", "second"))
-    pairs = balanced_join(pairs, first, [*block, "text_a"], slice_rows=NAMESAKE_SLICE_ROWS)
-    pairs = balanced_join(pairs, second, [*block, "text_b"], slice_rows=NAMESAKE_SLICE_ROWS)
+    pairs = balanced_join(pairs, first, [*block, "text_a"], slice_rows=FAN_OUT_SLICE_ROWS)
+    pairs = balanced_join(pairs, second, [*block, "text_b"], slice_rows=FAN_OUT_SLICE_ROWS)
     return (
         pairs.where(F.col("first") != F.col("second"))
         .groupBy(F.least("first", "second").alias("id_a"), F.greatest("first", "second").alias("id_b"))

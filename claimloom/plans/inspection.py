@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.json_values import json_type, members_at
+from claimloom.functions.json_values import json_type, members_at, value_at
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.checks import unmatched
 from claimloom.operators.columns import drop_existing, map_values, melt, union_all
+from claimloom.operators.documents import ROOT
 from claimloom.operators.profiling import value_counts
 from claimloom.operators.quantiles import describe
 from claimloom.plans.consultations import diagnosis_entries
@@ -220,7 +221,7 @@ def undiagnosed_pathologies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closure_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each closure and show its JSON type and number of keys; null if it is no JSON."""
-    form = F.col("form")
+    form = value_at(F.col("form"), ROOT)
     return closures.read_forms(spark, data_dir).select(
         "id",
         "received_at",
@@ -243,6 +244,6 @@ def _closure_fields(spark: SparkSession, data_dir: str, in_day_note: bool) -> Da
     fields = [
         closures.field(name).alias(name)
         for name, path in closures.FIELD_PATHS.items()
-        if path.startswith(closures.DAY_NOTE_PATH) == in_day_note
+        if path.startswith(closures.DAY_NOTE) == in_day_note
     ]
     return closures.read_forms(spark, data_dir).select("id", "received_at", *fields)

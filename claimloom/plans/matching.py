@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.similarity import BlockScorer
 from claimloom.functions.text import fold, normal_code
-from claimloom.operators.balancing import balanced_join
+from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
 from claimloom.operators.catalog_match import MatchRule, match_catalog
-from claimloom.operators.graphs import connected_components, greedy_assignment
-from claimloom.operators.near_duplicates import similar_pairs
-from claimloom.session import store
+from claimloom.operators.graphs import greedy_assignment
+from claimloom.operators.near_duplicates import similar_groups
+from claimloom.session import store, store_together
 from claimloom.sources.csv_files import publish_csv
 from claimloom.sources.exports import (
     CIE_CATALOG,
@@ -31,8 +31,6 @@ from claimloom.sources.lake import Lake
 
 CROSSWALK = "crosswalk"
 BEST_PATHOLOGY = MatchRule(text="cie_diagnosis", name="pathology_name", entry_id="pathology_id")
-# Every row of a code meets all of that code's names, so even a modest number is worth splitting.
-CROSSWALK_SLICE_ROWS = 2_000
 
 
 def pathology_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +114,17 @@ def publish_crosswalk(spark: SparkSession, data_dir: str, lake_root: str | None
     numbers of rows before and after rejection go to the lake's reports.
     """
     lake = Lake(spark, lake_root)
-    pairs = store(coded_diagnoses(spark, data_dir).dropna(subset="cie_code"))
-    catalog = store(pathology_catalog(spark, data_dir))
-    rows = match_catalog(pairs.frame, catalog, replace(BEST_PATHOLOGY, keep_unmatched=False))
+    pairs, catalog, rejected = store_together(
+        coded_diagnoses(spark, data_dir).dropna(subset="cie_code"),
+        pathology_catalog(spark, data_dir),
+        rejections(spark, data_dir),
+    )
+    rows = match_catalog(pairs, catalog, replace(BEST_PATHOLOGY, keep_unmatched=False))
     rows = rows.select("cie_code", "pathology_code", "similarity")
     names = catalog.view(lambda entries: entries.drop("pathology_id"))
     rows = balanced_join(rows, names, ["pathology_code"])
-    diagnoses = balanced_join(pairs.frame, rejections(spark, data_dir), ["cie_diagnosis"], "left")
-    rows = balanced_join(rows, diagnoses, ["cie_code"], slice_rows=CROSSWALK_SLICE_ROWS)
+    diagnoses = balanced_join(pairs.frame, rejected, ["cie_diagnosis"], "left")
+    rows = balanced_join(rows, diagnoses, ["cie_code"], slice_rows=FAN_OUT_SLICE_ROWS)
 
     counts, is_kept = Observation(), F.isnull("rejected")
     rows = rows.observe(
@@ -188,8 +189,7 @@ def one_to_one_matches(spark: SparkSession, data_dir: str, min_score: int = 60)
 def spelling_clusters(spark: SparkSession, data_dir: str, min_score: int = 95) -> DataFrame:
     """Group the spellings that chains of near matches connect, under their commonest one."""
     names = store(spellings(spark, data_dir).toDF("diagnosis", "row_count")).frame
-    links = similar_pairs(names, "diagnosis", min_score).select("text_a", "text_b")
-    members = connected_components(names, "diagnosis", links)
+    members = similar_groups(names, "diagnosis", min_score)
     clusters = members.groupBy("component").agg(
         F.min_by("diagnosis", F.struct(-F.col("row_count"), "diagnosis")).alias("canonical"),
         F.count("*").alias("cluster_size"),

@@ -98,7 +98,7 @@ def profile_report(
         name: export.typed(spark, data_dir) for name, export in TYPED_EXPORTS.items() if name in needed
     }
     if needed & {"consultations", "diagnoses"}:
-        tables.update(_consultation_tables(spark, data_dir, checks))
+        tables.update(_consultation_tables(spark, data_dir, checks, needed))
     return profile(tables, checks)
 
 
@@ -133,30 +133,24 @@ def profile_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consultation_tables(
-    spark: SparkSession, data_dir: str, checks: Sequence[TableProfile]
+    spark: SparkSession, data_dir: str, checks: Sequence[TableProfile], needed: set[str]
 ) -> dict[str, DataFrame]:
     """The flat consultations and their bridge, with each closure parsed once for all checks.
 
     Notes are most of the data, so of a note that no check names only its presence is kept.
     """
+    profiled = {spec.table for spec in checks}
     named = {name for spec in checks if spec.table == "consultations" for name in spec.columns}
-    fields = {name: closures.field(name) for name in closures.FIELD_PATHS}
-    for name in set(closures.NOTE_FIELDS) - named:
-        fields[name] = F.when(fields[name].isNotNull(), True)
-    parsed = closures.read_forms(spark, data_dir).withColumns(
-        {
-            "fecha_consulta": iso_date(F.col("fecha_consulta")),
-            **fields,
-            "diagnoses": closures.diagnoses(),
-        }
+    named |= {link.parent_column for s in checks for link in s.links if link.parent == "consultations"}
+    forms = closures.read_forms(spark, data_dir).withColumn("diagnoses", closures.diagnoses())
+    flat = closures.flatten(forms).withColumn("fecha_consulta", iso_date(F.col("fecha_consulta")))
+    flat = flat.withColumns(
+        {name: F.when(F.isnotnull(name), True) for name in closures.NOTE_FIELDS if name not in named}
     )
-    profiled = {spec.table for spec in checks}
     if "consultations" not in profiled:
-        parsed = parsed.drop(*fields)
-    if "diagnoses" not in profiled:
-        return {"consultations": store(parsed.drop("closure", "form", "diagnoses")).frame}
-    stored = store(parsed.drop("closure", "form")).frame
-    return {
-        "consultations": stored.drop("diagnoses"),
-        "diagnoses": stored.select("id", F.explode("diagnoses")).toDF("consultation_id", "diagnosis"),
-    }
+        flat = flat.select(*sorted(named | {"id", "diagnoses"}))
+    if "diagnoses" not in needed:
+        return {"consultations": store(flat.drop("diagnoses")).frame}
+    stored = store(flat).frame
+    bridge = stored.select("id", F.explode("diagnoses")).toDF("consultation_id", "diagnosis")
+    return {"consultations": stored.drop("diagnoses"), "diagnoses": bridge}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.checks import duplicate_keys, null_rows, out_of_order, unmatched
 from claimloom.operators.cleaning import unreadable_cells
 from claimloom.operators.columns import melt, melt_tables, union_all
+from claimloom.session import store
 from claimloom.sources import closures
 from claimloom.sources.exports import CERTIFICATES, CLAIMS, CONSULTATIONS, PATHOLOGIES, TERMS
 
@@ -102,7 +103,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         links(tables[CONSULTATIONS.name], "id", {"consultation_certificate": "certificate_number"}),
         links(claims, "siniestro", {"claim_certificate": "numcertificado"}),
         links(
-            closures.bridge(closures.read_forms(spark, data_dir)),
+            store(closures.bridge(closures.read_forms(spark, data_dir))).frame,
             "consultation_id",
             {"diagnosis_pathology": "diagnosis", "diagnosis_consultation": "consultation_id"},
         ),

@@ -52,7 +52,7 @@ class RunLog:
 
     def run_once(self, step: str, action: Callable[[], object]) -> bool:
         """Run `action` unless the step has finished before; return whether it ran."""
-        if any(name.endswith(f"-{step}.finished") for name in self._folder.names()):
+        if self._folder.names(f"*-{step}.finished"):
             logger.info("%s skipped", step)
             return False
         self._record(step, "started")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.operators import discovery
 from claimloom.operators.balancing import fill_cores
 from claimloom.operators.columns import melt_tables
-from claimloom.operators.documents import key_census
+from claimloom.operators.documents import ROOT, key_census
 from claimloom.sources import closures
 from claimloom.sources.exports import CERTIFICATES, CLAIMS, CONSULTATIONS, PATHOLOGIES, TERMS
 
@@ -32,7 +32,7 @@ CATEGORY_COLUMNS = ("state", "causa", "tipo_pago", "clasf_prov")
 
 def closure_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys and JSON types in the closures, to notice fields that flattening loses."""
-    parents = {"$": "$", "dayNote": closures.DAY_NOTE_PATH}
+    parents = {"$": ROOT, "dayNote": closures.DAY_NOTE}
     return key_census(closures.read_forms(spark, data_dir), "form", parents, "received_at")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FIELD_BYTES = 8
 
 
@@ -41,6 +44,9 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The JVM only interprets generated methods that are longer than this.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -92,6 +98,13 @@ def store(df: DataFrame | Stored) -> Stored:
     return Stored(frame, size.get["rows"], size.get["bytes"] or 0)
 
 
+def store_together(*frames: DataFrame | Stored) -> list[Stored]:
+    """`store` several DataFrames of one session side by side."""
+    first = frames[0].frame if isinstance(frames[0], Stored) else frames[0]
+    shared_folder(first.sparkSession)
+    return run_together(first.sparkSession, *(partial(store, frame) for frame in frames))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached while several actions read it. Lost blocks are recomputed."""
@@ -111,12 +124,24 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def task_count(spark: SparkSession, portions: float = math.inf) -> int:
+    """How many tasks a compute-heavy stage should have: one per portion, up to the session's width."""
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    width = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(math.ceil(min(portions, width)), 1)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

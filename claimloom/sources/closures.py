@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.formats import whole_number
 from claimloom.functions.json_values import (
+    array_length,
     elements_at,
     is_absent,
     is_empty_array,
@@ -22,24 +23,24 @@ from claimloom.functions.json_values import (
 )
 from claimloom.functions.text import empty_to_null
 from claimloom.operators.balancing import fill_cores
-from claimloom.operators.documents import parse_documents
+from claimloom.operators.documents import ROOT, parse_documents
 from claimloom.operators.timelines import latest_versions
 from claimloom.sources.exports import CONSULTATIONS
 
+DAY_NOTE = f"{ROOT}.dayNote"
+DIAGNOSES = f"{ROOT}.patientDiagnoses"
+DIAGNOSIS_KEY = "patientDiagnose"
 # The flat table's columns and their places in the form. Readers rely on the spelling `patiend`.
 FIELD_PATHS = {
-    "day_note_consultation_observation": "$.dayNote.consultationObservation",
-    "day_note_next_consultation_pending": "$.dayNote.nextConsultationPending",
-    "day_note_needs_prescription_or_medical_order": "$.dayNote.needsPrescriptionOrMedicalOrder",
-    "patiend_goal": "$.patientGoal",
-    "specialist_goal": "$.specialistGoal",
-    "pause_consultations": "$.pauseConsultations",
+    "day_note_consultation_observation": f"{DAY_NOTE}.consultationObservation",
+    "day_note_next_consultation_pending": f"{DAY_NOTE}.nextConsultationPending",
+    "day_note_needs_prescription_or_medical_order": f"{DAY_NOTE}.needsPrescriptionOrMedicalOrder",
+    "patiend_goal": f"{ROOT}.patientGoal",
+    "specialist_goal": f"{ROOT}.specialistGoal",
+    "pause_consultations": f"{ROOT}.pauseConsultations",
 }
 FLAG_FIELDS = ("day_note_needs_prescription_or_medical_order", "pause_consultations")
 NOTE_FIELDS = tuple(name for name in FIELD_PATHS if name not in FLAG_FIELDS)
-DAY_NOTE_PATH = "$.dayNote"
-DIAGNOSES_PATH = "$.patientDiagnoses"
-DIAGNOSIS_PATH = "$.patientDiagnose"
 
 
 def with_form(consultations: DataFrame) -> DataFrame:
@@ -96,25 +97,25 @@ def invalid_reason() -> Column:
     return (
         F.when(empty_to_null(F.col("closure")).isNull(), "missing")
         .when(F.isnull("form"), "malformed")
-        .when(~is_object(F.col("form")), "not_object")
+        .when(~is_object(F.col("form"), ROOT), "not_object")
     )
 
 
 def stray_elements() -> Column:
     """The elements of the diagnoses array that are neither an entry nor ``[]``."""
     return F.filter(
-        elements_at(F.col("form"), DIAGNOSES_PATH),
-        lambda element: value_at(element, DIAGNOSIS_PATH).isNull() & ~is_empty_array(element),
+        elements_at(F.col("form"), DIAGNOSES),
+        lambda item: value_at(item, f"$.{DIAGNOSIS_KEY}").isNull() & ~is_empty_array(item),
     )
 
 
 def faults() -> Column:
     """An array that names each way in which a closure is unreadable or oddly shaped."""
-    day_note = value_at(F.col("form"), DAY_NOTE_PATH)
-    listing = value_at(F.col("form"), DIAGNOSES_PATH)
+    form = F.col("form")
+    sound_note = is_object(form, DAY_NOTE) | is_empty_array(form, DAY_NOTE)
     shapes = {
-        "day_note_shape": ~(is_absent(day_note) | is_object(day_note) | is_empty_array(day_note)),
-        "diagnoses_shape": ~is_absent(listing) & elements_at(listing).isNull(),
+        "day_note_shape": ~sound_note & ~is_absent(form, DAY_NOTE),
+        "diagnoses_shape": array_length(form, DIAGNOSES).isNull() & ~is_absent(form, DIAGNOSES),
         "entry_shape": F.array_size(stray_elements()) > 0,
         "diagnosis_value": F.exists(
             _entry_values(), lambda value: ~is_absent(value) & _as_id(value).isNull()
@@ -125,8 +126,8 @@ def faults() -> Column:
 
 
 def _entry_values() -> Column:
-    elements = elements_at(F.col("form"), DIAGNOSES_PATH)
-    return F.array_compact(F.transform(elements, lambda element: value_at(element, DIAGNOSIS_PATH)))
+    entries = F.try_variant_get("form", DIAGNOSES, f"array<struct<{DIAGNOSIS_KEY}:variant>>")
+    return F.array_compact(entries[DIAGNOSIS_KEY])
 
 
 def _as_id(value: Column) -> Column:

@@ -6,11 +6,11 @@ cells, and its writer trims values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_options(delimiter: str = ",", multiline: bool = True) -> dict[str, str]:
@@ -23,6 +23,8 @@ def read_options(delimiter: str = ",", multiline: bool = True) -> dict[str, str]
         "sep": delimiter,
         "header": "true",
         "escape": '"',
+        # Left unset, this takes NUL for an escape character and drops it from quoted cells.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": str(multiline).lower(),
         "enforceSchema": "false",
         "mode": "FAILFAST",
@@ -51,6 +53,24 @@ def read_csv(
     )
 
 
+def read_csv_by_name(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    delimiter: str = ",",
+    multiline: bool = True,
+) -> DataFrame:
+    """Read those of the declared columns that the header names, in any order and letter case.
+
+    Other columns are never converted. All files of a folder must have the same header.
+    """
+    header = [name.lower() for name in read_csv(spark, path, None, delimiter, multiline).columns]
+    declared = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    fields = [declared[name] if name in types else StructField(name, StringType()) for name in header]
+    rows = read_csv(spark, path, StructType(fields), delimiter, multiline)
+    return rows.select(*(name for name in types if name in header))
+
+
 def write_csv(df: DataFrame, path: str, delimiter: str = ",", mode: str = "overwrite") -> None:
     """Write `df` to the folder `path` as CSV part files, each with the header."""
     df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(

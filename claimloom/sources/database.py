@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class Database:
         if url is None:
             if not runs_on_one_machine(spark):
                 raise ValueError(f"Set {SETTINGS_PREFIX}url to the warehouse database.")
-            folder = new_work_folder(spark, "database").removeprefix("file:")
+            folder = urlparse(new_work_folder(spark, "database")).path
             url = f"jdbc:derby:{folder};create=true"
         schema = settings.pop("schema", "warehouse")
         connections = int(settings.pop("connections", cls.connections))

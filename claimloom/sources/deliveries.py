@@ -20,7 +20,7 @@ from claimloom.operators.balancing import balanced_join
 from claimloom.session import store
 from claimloom.sources.files import Folder
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 HEADER, BLANK, ACCEPTED = "header", "blank", "accepted"
 REJECTIONS = NO_HEADER, MALFORMED, FIELD_COUNT = "no_header", "malformed", "field_count"
 
@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A delivery is a file, or a subfolder ``file_name=<name>`` whose files in name order are its
     consecutive parts. Each split numbers its own lines, and the splits' totals give the offsets.
     """
-    if any(name.startswith("file_name=") for name in Folder(spark, folder).names()):
+    if Folder(spark, folder).count("file_name=*"):
         text = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
         file_name = F.col("file_name")
     else:

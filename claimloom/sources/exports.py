@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.functions.formats import AMOUNT, DAYFIRST_DATE, ISO_DATE, TextFormat
 from claimloom.operators.cleaning import empty_cells_to_null, parse_columns
-from claimloom.sources.csv_files import read_csv
+from claimloom.sources.csv_files import read_csv_by_name
 from claimloom.sources.files import Folder
 
 # A spreadsheet serial number that stands in the payment date of claims that have none.
@@ -24,7 +25,7 @@ class Export:
     """One raw table, found in a data folder as ``<name>.parquet`` or else ``<name>.csv``.
 
     `formats` names the text columns that hold dates or amounts. `delimiter` and `multiline`
-    describe the CSV form.
+    describe the CSV form. A CSV file without the column `stamp` gets its own time for it.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Export:
     formats: Mapping[str, TextFormat] = field(default_factory=dict)
     delimiter: str = ","
     multiline: bool = True
+    stamp: str | None = None
 
     @property
     def schema(self) -> str:
@@ -46,7 +48,11 @@ class Export:
         """The rows of one file or folder: Parquet if its name ends so, otherwise CSV."""
         if path.endswith(".parquet"):
             return spark.read.schema(self.schema).parquet(path)
-        return read_csv(spark, path, self.schema, self.delimiter, self.multiline)
+        rows = read_csv_by_name(spark, path, self.types, self.delimiter, self.multiline)
+        if self.stamp and self.stamp not in rows.columns:
+            written_at = F.col("_metadata.file_modification_time")
+            return rows.withColumn(self.stamp, written_at.cast(self.types[self.stamp]))
+        return rows
 
     def raw(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
         """The named columns, or all, unparsed and with empty text as null."""
@@ -100,6 +106,7 @@ CONSULTATIONS = Export(
     },
     {"fecha_consulta": ISO_DATE},
     delimiter=";",
+    stamp="received_at",
 )
 
 CLAIMS = Export(

@@ -6,24 +6,28 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+VISIBLE = "[^._]*"
+
 
 class Folder:
     """A folder as Spark sees it. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._new_path, self._new_filter = hadoop.Path, hadoop.GlobFilter
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The entries in name order, without hidden ones. A missing folder has none."""
-        if not self._system.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self, pattern: str = VISIBLE) -> list[str]:
+        """The entries that match a glob `pattern`, in name order. A missing folder has none."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def count(self, pattern: str = VISIBLE) -> int:
+        """The number of matching entries, without fetching them."""
+        return len(self._entries(pattern))
 
     def size_of(self, name: str) -> int:
         """The bytes in or below an entry."""
@@ -49,5 +53,10 @@ class Folder:
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"Could not create {self._child(name).toString()}")
 
+    def _entries(self, pattern: str):
+        if not self._system.exists(self._path):
+            return []
+        return self._system.listStatus(self._path, self._new_filter(pattern))
+
     def _child(self, name: str):
-        return self._path.suffix(f"/{name}")
+        return self._new_path(self._path, name)

@@ -26,7 +26,7 @@ class Lake:
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
 
     def raw(self, name: str) -> str:
-        """Where loaded deliveries go. This zone can serve as another job's data folder."""
+        """Where the accepted rows of delivered files go."""
         return f"{self.root}/raw/{name}.parquet"
 
     def preprocessed(self, name: str) -> str:

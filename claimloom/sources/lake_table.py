@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from claimloom.sources.files import Folder
 
 REWRITE_BYTES = 256 * 1024**2
+NUMBER_WIDTH = 10
 
 
 class LakeTable:
@@ -47,8 +48,11 @@ class LakeTable:
         """The labels of all finished changes, oldest first."""
         return [unquote(name.removesuffix(".json").split("-", 1)[1]) for name in self._log.names()]
 
+    def has_applied(self, label: str) -> bool:
+        return bool(self._log.names(_record_name("?" * NUMBER_WIDTH, label)))
+
     def exists(self) -> bool:
-        return bool(self._log.names())
+        return self._log.count() > 0
 
     def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of the last finished change. Later changes do not alter the DataFrame.
@@ -78,7 +82,7 @@ class LakeTable:
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add `rows`, unless `label` was applied before."""
-        if label not in self.applied():
+        if not self.has_applied(label):
             self._commit(label, rows, kept=self._last_record()[1])
 
     def merge(self, label: str, rows: DataFrame) -> None:
@@ -88,7 +92,7 @@ class LakeTable:
         changes after it have grown to its size, and `read` combines the few folders that remain.
         The cost of merging thus follows the size of the deliveries, not that of the table.
         """
-        if label in self.applied():
+        if self.has_applied(label):
             return
         schema, rewritten = self._last_record()
         kept = {}
@@ -102,21 +106,22 @@ class LakeTable:
         self._commit(label, self._combine(rows), kept)
 
     def _commit(self, label: str, rows: DataFrame, kept: dict[str, int]) -> None:
-        number = f"{len(self._log.names()):010d}"
+        number = f"{self._log.count():0{NUMBER_WIDTH}}"
         name = f"{number}-{uuid.uuid4().hex}"
         rows.write.parquet(self._location(name))
         record = {
             "schema": rows.schema.jsonValue(),
             "folders": {**kept, name: self._data.size_of(name)},
         }
-        self._log.create_text(f"{number}-{quote(label, safe='')}.json", json.dumps(record))
+        self._log.create_text(_record_name(number, label), json.dumps(record))
 
     def _last_record(self) -> tuple[StructType | None, dict[str, int]]:
         """The table's schema and the bytes in each of its folders, oldest first."""
-        names = self._log.names()
-        if not names:
+        changes = self._log.count()
+        if changes == 0:
             return None, {}
-        record = json.loads(self._log.read_text(names[-1]))
+        (name,) = self._log.names(f"{changes - 1:0{NUMBER_WIDTH}}-*")
+        record = json.loads(self._log.read_text(name))
         return StructType.fromJson(record["schema"]), record["folders"]
 
     def _scan(self, schema: StructType, folders: dict[str, int]) -> DataFrame:
@@ -124,3 +129,7 @@ class LakeTable:
 
     def _location(self, name: str) -> str:
         return f"{self.path}/data/{name}"
+
+
+def _record_name(number: str, label: str) -> str:
+    return f"{number}-{quote(label, safe='')}.json"

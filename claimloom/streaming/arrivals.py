@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.session import SHUFFLE_PARTITIONS, setting
 from claimloom.sources.csv_files import read_options
 from claimloom.sources.exports import Export
 from claimloom.sources.files import Folder
@@ -40,19 +41,27 @@ class Arrivals:
         handle: Callable[[str, DataFrame], None],
         progress: str,
         output_mode: str = "append",
+        state_partitions: int | None = None,
     ) -> None:
         """Pass each micro-batch of `stream` to `handle` with a label, resuming from `progress`.
 
         A batch that was cut short comes again with the same label and rows. Lake tables apply a
         label only once, which makes the effect exactly-once.
         """
+        spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda rows, number: handle(f"batch {number}", rows))
-        query = writer.outputMode(output_mode).trigger(**trigger).start(checkpointLocation=progress)
+        writer = (
+            stream.writeStream.foreachBatch(lambda rows, number: handle(f"batch {number}", rows))
+            .outputMode(output_mode)
+            .trigger(**trigger)
+        )
+        partitions = state_partitions or spark.conf.get(SHUFFLE_PARTITIONS)
+        with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
+            query = writer.start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if not Folder(stream.sparkSession, f"{progress}/commits").names():
+        if Folder(spark, f"{progress}/commits").count() == 0:
             # Nothing has ever arrived; an empty batch still gives the job its tables.
-            handle("no files", stream.sparkSession.createDataFrame([], stream.schema))
+            handle("no files", spark.createDataFrame([], stream.schema))

@@ -9,11 +9,14 @@ from claimloom.functions.formats import money_total
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.catalog_match import match_catalog
 from claimloom.plans.matching import BEST_PATHOLOGY, pathology_catalog, rejections
-from claimloom.session import store
+from claimloom.session import store_together
 from claimloom.sources.exports import CLAIMS
 from claimloom.sources.lake import Lake
 from claimloom.streaming.arrivals import Arrivals
 
+# Each partition of the state writes its own files in every batch, and months are few.
+MONTH_PARTITIONS = 4
+
 
 def monthly_profile(
     spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
@@ -41,9 +44,10 @@ def monthly_profile(
     )
     arrivals.feed(
         months,
-        lambda _, rows: table.replace(rows.hint("rebalance")),
+        lambda _, rows: table.replace(rows),
         lake.progress("monthly_claim_profile"),
         output_mode="complete",
+        state_partitions=MONTH_PARTITIONS,
     )
     return table.read()
 
@@ -58,7 +62,9 @@ def diagnosis_mapping(
     """
     lake = Lake(spark, lake_root)
     mapping = lake.table("diagnosis_mapping")
-    catalog, rejected = store(pathology_catalog(spark, data_dir)), store(rejections(spark, data_dir))
+    catalog, rejected = store_together(
+        pathology_catalog(spark, data_dir), rejections(spark, data_dir)
+    )
 
     def extend(label: str, batch: DataFrame) -> None:
         unseen = batch.distinct()

@@ -17,7 +17,7 @@ from claimloom.functions.formats import iso_date
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.cleaning import empty_cells_to_null
 from claimloom.operators.timelines import latest_versions
-from claimloom.session import cached, run_together, store
+from claimloom.session import run_together, store
 from claimloom.sources import closures
 from claimloom.sources.exports import CERTIFICATES, CONSULTATIONS
 from claimloom.sources.lake import Lake
@@ -43,21 +43,19 @@ def ingest(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
     invalid = lake.table("invalid_closures")
 
     def append(label: str, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as arrived:
-            fresh = arrived
-            if flat.exists():
-                stored = flat.read(_within_range(arrived, "received_at")).select(*VERSION)
-                fresh = arrived.join(stored, VERSION, "anti")
-            with cached(fresh):
-                entries = fresh.select(*VERSION, F.explode("diagnoses").alias("diagnosis"))
-                run_together(
-                    spark,
-                    partial(bridge.append, label, entries),
-                    partial(invalid.append, label, fresh.select(*VERSION, "reason").dropna()),
-                )
-                # The flat table decides what is new, so it must be the last to learn of the batch.
-                versions = fresh.withColumn("closure_ok", F.isnull("reason"))
-                flat.append(label, versions.drop("reason", "diagnoses"))
+        fresh = store(batch.distinct()).frame
+        if flat.exists():
+            known = flat.read(_among(fresh, "received_at", "id")).select(*VERSION)
+            fresh = balanced_join(fresh, known, VERSION, "anti")
+        entries = fresh.select(*VERSION, F.explode("diagnoses").alias("diagnosis"))
+        run_together(
+            spark,
+            partial(bridge.append, label, entries),
+            partial(invalid.append, label, fresh.select(*VERSION, "reason").dropna()),
+        )
+        # The flat table decides what is new, so it must be the last to learn of the batch.
+        versions = fresh.withColumn("closure_ok", F.isnull("reason"))
+        flat.append(label, versions.drop("reason", "diagnoses"))
 
     forms = closures.with_form(empty_cells_to_null(arrivals.read(spark, CONSULTATIONS)))
     forms = forms.withColumns({"reason": closures.invalid_reason(), "diagnoses": closures.diagnoses()})
@@ -103,15 +101,12 @@ def daily_visits(spark: SparkSession, arrivals: Arrivals, lake_root: str | None
     days = lake.table("daily_visits", _total_visits)
 
     def correct(label: str, batch: DataFrame) -> None:
-        with cached(_latest(batch)) as arrived:
-            before = arrived.limit(0)
-            if visits.exists():
-                nearby = _within_range(arrived, "id")
-                before = visits.read(lambda rows: nearby(rows).join(arrived, "id", "semi"))
-            after = _latest(arrived.unionByName(before))
-            # The corrections rest on the visits as they were, so they must be stored first.
-            days.merge(label, _counted(after, 1).union(_counted(before, -1)))
-            visits.merge(label, arrived)
+        arrived = store(_latest(batch)).frame
+        before = store(visits.read(_among(arrived, "id"))).frame if visits.exists() else batch.limit(0)
+        after = _latest(arrived.unionByName(before))
+        # The corrections rest on the visits as they were, so they must be stored first.
+        days.merge(label, _counted(after, 1).union(_counted(before, -1)))
+        visits.merge(label, arrived)
 
     rows = arrivals.read(spark, CONSULTATIONS).select(*VERSION, "fecha_consulta", "specialty")
     arrivals.feed(CONSULTATIONS.apply_formats(rows), correct, lake.progress("daily_visits"))
@@ -131,12 +126,14 @@ def quality_monitor(
     known = store(ids.distinct().withColumn("is_known", F.lit(True)))
 
     def count(label: str, batch: DataFrame) -> None:
+        alike = store(batch.groupBy(*batch.columns).count()).frame
         faults = [F.col("bad_closure"), F.col("bad_date"), F.isnull("is_known")]
-        tests = [F.lit(True), *faults, F.greatest(*faults)]
-        with cached(batch):
-            checked = balanced_join(batch, known, ["certificate_number"], "left")
-            counts = [test.cast("long").alias(name) for name, test in zip(QUALITY_COUNTS, tests)]
-            days.merge(label, checked.select("received_day", *counts))
+        counts = [
+            (applies.cast("int") * F.col("count")).alias(name)
+            for name, applies in zip(QUALITY_COUNTS, [F.lit(True), *faults, F.greatest(*faults)])
+        ]
+        checked = balanced_join(alike, known, ["certificate_number"], "left")
+        days.merge(label, checked.select("received_day", *counts))
 
     rows = closures.with_form(arrivals.read(spark, CONSULTATIONS)).select(
         F.to_date("received_at").alias("received_day"),
@@ -148,12 +145,16 @@ def quality_monitor(
     return days.read()
 
 
-def _within_range(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter to the batch's range of `column`, by which Parquet skips most stored files."""
+def _among(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
+    """Pick the stored rows whose `key` is in the batch.
+
+    The key's first column rises with time, so its range lets Parquet skip most stored files.
+    """
+    first = batch.schema[key[0]]
     # As text, since a timestamp without zone would come back from Python as one with a zone.
-    extremes = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(text).cast(batch.schema[column].dataType) for text in extremes)
-    return lambda rows: rows.where(rows[column].between(low, high))
+    extremes = batch.agg(F.min(first.name).cast("string"), F.max(first.name).cast("string")).first()
+    in_range = F.col(first.name).between(*(F.lit(text).cast(first.dataType) for text in extremes))
+    return lambda rows: rows.where(in_range).join(batch, [*key], "semi")
 
 
 def _counted(visits: DataFrame, sign: int) -> DataFrame:

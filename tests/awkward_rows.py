@@ -43,7 +43,7 @@ AWKWARD_ROWS = {
         (1, "Ana Muñoz-Gil", " ANA@a.example", 44, "Sur", "1980-10-01", 100, "F"),
         (1, "Ana Muñoz-Gil", " ANA@a.example", 44, "Sur", "1980-10-01", 100, "F"),
         (1, "Ana Muñoz-Gil", None, 43, "Este", "1980-10-1", 101, "f"),
-        (2, "ANA MUÑOZ GIL ", "sin correo", 47, "Sur", "1980-10-1", 200, "F"),
+        (2, "ANA MUN\u0303OZ GIL ", "sin correo", 47, "Sur", "1980-10-1", 200, "F"),
         (3, "Ana Munoz Gill", "ana@a.example", 999, "Sur", "1980-10-01", 300, "M"),
         (4, 'Luis "Lu", \\ hijo\n(titular)', "sin correo", -1, "", "1900-01-01", 100, ""),
         (5, "???", "", -(2**31), "NA", "2023-02-28", None, None),
@@ -145,7 +145,7 @@ AWKWARD_ROWS = {
     ),
     "delivery_lines": records(
         exports.DELIVERY_LINES,
-        ("a b+%.csv", 1, "claims", '﻿"PAGOS",Siniestro,extra,cve_mes,pagos\r'),
+        ("a b+%.csv", 1, "claims", '\ufeff"PAGOS",Siniestro,extra,cve_mes,pagos\r'),
         ("a b+%.csv", 2, "claims", '"1,5", abc ,x,202401,9\r'),
         ("a b+%.csv", 2, "claims", '"1,5", abc ,x,202401,9\r'),
         ("a b+%.csv", 3, "claims", "\r"),

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from claimloom.session import build_session
+from claimloom.session import build_session, setting
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import write_exports
 
@@ -34,9 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, as it would be in production."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.fixture(scope="session")

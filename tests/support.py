@@ -14,6 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import Phase, settings
 from pyspark.sql import DataFrame
 
 from claimloom.sources import exports
@@ -29,6 +30,9 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Each example is a whole table and a Spark job, so shrinking a failing one would take minutes.
+few_examples = settings(max_examples=10, phases=[Phase.generate], deadline=None, derandomize=True)
+
 
 def sample_data(size: str) -> str:
     """The folder of sample exports of one size."""

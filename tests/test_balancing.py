@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators.balancing import balanced_join, fill_cores
-from claimloom.session import broadcast_limit, store
+from claimloom.session import broadcast_limit, setting, store
 from claimloom.sources.literals import literal_table
 from tests.support import assert_rows, tuples
 
@@ -38,11 +38,8 @@ def test_rows_equal_a_nested_loop(spark, request, strategy, how, null_safe):
 def test_identical_hot_rows_reach_many_tasks(spark, no_broadcast):
     copies = spark.range(0, 40_000, numPartitions=40).select((F.col("id") * 0).alias("key"))
     joined = balanced_join(copies, spark.range(5).toDF("key"), ["key"], "left", slice_rows=1_000)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
         per_task = Counter(tuples(joined.select(F.spark_partition_id())))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert per_task.total() == 40_000
     assert max(per_task.values()) < 20_000
 
@@ -59,10 +56,10 @@ def test_stored_size_counts_the_text(spark):
     assert 2_000 < stored.bytes < 2_100
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("2MB", 2 * 1024**2), ("64k", 65_536)])
-def test_broadcast_limit_follows_the_session(spark, no_broadcast, setting, limit):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
-    assert broadcast_limit(spark) == limit
+@pytest.mark.parametrize(("text", "limit"), [("-1", -1), ("2MB", 2 * 1024**2), ("64k", 65_536)])
+def test_broadcast_limit_follows_the_session(spark, text, limit):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", text):
+        assert broadcast_limit(spark) == limit
 
 
 def test_a_scan_with_enough_splits_is_left_alone(spark):

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators.documents import key_census
+from claimloom.operators.documents import ROOT, key_census
 from claimloom.sources import closures
 from claimloom.sources.literals import literal_table
 from tests.awkward_rows import closure
@@ -82,7 +82,8 @@ def test_faults(spark, text, faults):
 def test_census_counts_a_repeated_key_once_by_its_last_value(spark):
     text = '{"a": 1, "a": "1", "A": 1.5, "a.b": [], "": null, "c": {"d": true}}'
     rows = closures.with_form(literal_table(spark, [(text,)], "closure string"))
-    census = key_census(rows.withColumn("seen", F.lit(0)), "form", {"$": "$", "c": "$.c"}, "seen")
+    parents = {"$": ROOT, "c": f"{ROOT}.c"}
+    census = key_census(rows.withColumn("seen", F.lit(0)), "form", parents, "seen")
     top = {"a": "string", "A": "number", "a.b": "array", "": "null", "c": "object"}
     expected = [("$", key, kind, 1, 0, 0) for key, kind in top.items()]
     assert_rows(census, [*expected, ("c", "d", "boolean", 1, 0, 0)])

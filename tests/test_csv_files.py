@@ -1,22 +1,25 @@
 """CSV must survive a write and a read, and be what other tools write and expect."""
 
 import csv
+import os
 import tempfile
+from datetime import datetime
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from claimloom.sources.csv_files import publish_csv, read_csv
 from claimloom.sources.exports import CONSULTATIONS, PATHOLOGIES
 from claimloom.sources.literals import literal_table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, few_examples, tuples
 
-cells = st.none() | st.sampled_from(["NA", "null", '""']) | st.text('ab,;"\\ \n\r\t#ñ😀', max_size=6)
+awkward_text = st.text('ab,;"\\ \n\r\t#ñ😀\x00\x85\u2028\ufeff', max_size=6)
+cells = st.none() | st.sampled_from(["NA", "null", '""']) | awkward_text
 
 
-@settings(max_examples=10)
+@few_examples
 @given(st.lists(st.tuples(cells, cells, cells), min_size=50, max_size=100))
 def test_any_text_survives_for_spark_and_for_python(spark, rows):
     expected = [tuple(cell or None for cell in row) for row in rows]
@@ -43,7 +46,7 @@ def test_microseconds_and_json_survive(spark, awkward_data, tmp_path):
 
 
 def test_a_spreadsheet_export_is_read_by_its_declared_schema(spark, tmp_path):
-    text = '﻿ID,Code,NAME\r\n1,37.100,"TOS, ""SECA"""\r\n2,NA, \r\n3,,""\r\n'
+    text = '\ufeffID,Code,NAME\r\n1,37.100,"TOS, ""SECA"""\r\n2,NA, \r\n3,,""\r\n'
     (tmp_path / "pathologies.csv").write_bytes(text.encode())
     expected = [(1, "37.100", 'TOS, "SECA"'), (2, "NA", " "), (3, None, None)]
     assert_rows(PATHOLOGIES.raw(spark, str(tmp_path)), expected)
@@ -56,8 +59,20 @@ def test_null_words_and_reading_without_a_schema(spark, tmp_path):
     assert_rows(rows, [("01", None)])
 
 
+def test_columns_are_found_by_name_and_a_missing_stamp_is_the_files_time(spark, tmp_path):
+    path = tmp_path / "consultations.csv"
+    path.write_text('closure;Lote No.;ID\n"{""a"": 1}";x;7\n')
+    os.utime(path, (86_400, 86_400))
+    rows = CONSULTATIONS.raw(spark, str(tmp_path))
+    assert rows.columns == ["id", "closure", "received_at"]
+    assert_rows(rows, [(7, '{"a": 1}', datetime(1970, 1, 2))])
+
+
 @pytest.mark.parametrize("text", ["id,name,code\n1,a,b\n", "id,code,name\nx,a,b\n"])
-def test_swapped_columns_and_broken_keys_fail_the_read(spark, tmp_path, text):
-    (tmp_path / "pathologies.csv").write_text(text)
+def test_a_part_with_swapped_columns_or_a_broken_key_fails_the_read(spark, tmp_path, text):
+    folder = tmp_path / "pathologies.csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("id,code,name\n1,a,b\n")
+    (folder / "part-1.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         PATHOLOGIES.raw(spark, str(tmp_path)).collect()

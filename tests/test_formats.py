@@ -7,7 +7,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from claimloom.functions import formats, text
 from claimloom.operators.cleaning import parse_columns, unreadable_cells
 from claimloom.plans.identity import name_key
 from claimloom.sources.literals import literal_table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, few_examples, tuples
 
 
 def apply(spark, function, values) -> dict:
@@ -44,7 +44,7 @@ def test_amounts(spark):
     assert apply(spark, formats.spanish_amount, expected) == expected
 
 
-@settings(max_examples=10)
+@few_examples
 @given(st.lists(st.text("0159.,+- ", max_size=22), min_size=100, max_size=200))
 def test_amounts_agree_with_decimal_arithmetic(spark, values):
     def read(raw):
@@ -96,7 +96,7 @@ def test_native_fold_equals_unicode_decomposition(spark):
         and unicodedata.category(char) not in ("Cn", "Co", "Cs")
     ]
     texts = ["x".join(characters[start : start + 50]) for start in range(0, len(characters), 50)]
-    texts += ["Peña-Ruíz ", "Peña", "ß", "--"]
+    texts += ["Peña-Ruíz ", "Pen\u0303a", "ß", "--"]
     assert apply(spark, text.fold, texts) == {value: name_key(value) for value in texts}
 
 

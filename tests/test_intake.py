@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from claimloom.plans import intake
+from claimloom.session import setting
 from claimloom.sources.deliveries import read_lines
 from claimloom.sources.exports import CLAIMS
 from claimloom.sources.lake import Lake
@@ -16,7 +17,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     long_json = '{"note": "' + 'a;\\"' * 20_000 + '"}'
     quoted = '"' + long_json.replace('"', '""') + '"'
     files = {
-        "a b+%20.csv": f"﻿ID;closure;id\r\n1;{quoted};9\r\n\r\n2;x\r\n3;a\"b;9\r\n",
+        "a b+%20.csv": f"\ufeffID;closure;id\r\n1;{quoted};9\r\n\r\n2;x\r\n3;a\"b;9\r\n",
         "b.csv": 'specialty;lote;Id\n" Piel ";7;x\n"";7;4',
         "c.csv": '"id\n5\n',
     }
@@ -48,11 +49,8 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, parts):
     for part in parts:
         (tmp_path / part).parent.mkdir(exist_ok=True)
         (tmp_path / part).write_text("".join(f"{next(numbers)}\n" for _ in range(500)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
         lines = read_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_rows(lines, [("big.csv", n, str(n)) for n in range(1, 500 * len(parts) + 1)])
 
 

@@ -1,16 +1,17 @@
 """The signature join must find exactly the pairs that comparing all of them finds."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
 from claimloom.functions.similarity import subsequence_score
-from claimloom.operators import near_duplicates
-from claimloom.operators.near_duplicates import similar_pairs
+from claimloom.operators import near_duplicates, signatures
+from claimloom.operators.near_duplicates import similar_groups, similar_pairs
 from claimloom.sources.literals import literal_table
 from tests.brute_force import with_typos
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 ALPHABET = "ABCDEFGHIJKLMNÑ ]\\^-😀\x00"
 
@@ -41,9 +42,12 @@ def test_no_pair_is_lost(spark, min_score):
     assert_rows(similar_pairs(rows, "name", min_score), expected)
 
 
-def test_large_and_small_blocks_with_split_buckets(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BUCKET_SLICE_ROWS", 5)
-    monkeypatch.setattr(near_duplicates, "ALPHABET_SIZE", 12)
+@pytest.mark.parametrize("kept", signatures.KEPT_GROUPS)
+def test_large_and_small_blocks_with_split_buckets(spark, no_broadcast, monkeypatch, kept):
+    monkeypatch.setattr(near_duplicates, "FAN_OUT_SLICE_ROWS", 5)
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 32)
+    monkeypatch.setattr(signatures, "KEPT_GROUPS", [kept])
+    monkeypatch.setattr(signatures, "ALPHABET_SIZE", 12)
     blocks = {"large": families(1, 90), "small": {"A" * 10, "A" * 11, "B"}, "single": {"A" * 10}}
     rows = [(block, text) for block, texts in blocks.items() for text in texts]
     rows += [(None, "A" * 10), (None, "A" * 11)]
@@ -52,6 +56,24 @@ def test_large_and_small_blocks_with_split_buckets(spark, no_broadcast, monkeypa
     assert_rows(similar_pairs(table, "name", 90, ["city"]), expected)
 
 
+@pytest.mark.parametrize("small_bucket", [2, 20, near_duplicates.SMALL_BUCKET])
+def test_groups_equal_the_closure_of_all_pairs(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
+    generator = random.Random(3)
+    common = "".join(generator.choices(ALPHABET, k=30))
+    texts = families(3, 95) | {with_typos(generator, common, n % 6, ALPHABET) for n in range(300)}
+    expected = {text: frozenset([text]) for text in texts}
+    for a, b, _ in all_close_pairs(texts, 95):
+        merged = expected[a] | expected[b]
+        expected |= dict.fromkeys(merged, merged)
+
+    found = defaultdict(set)
+    rows = literal_table(spark, [(text,) for text in sorted(texts)], "name string")
+    for text, component in tuples(similar_groups(rows, "name", 95)):
+        found[component].add(text)
+    assert set(map(frozenset, found.values())) == set(expected.values())
+
+
 def test_a_score_that_no_signature_can_serve_is_refused(spark):
     with pytest.raises(ValueError, match="min_score"):
         similar_pairs(literal_table(spark, [("a",)], "name string"), "name", 50)
