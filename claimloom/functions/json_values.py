@@ -27,7 +27,7 @@ def members_at(document: Column, path: str = "$") -> Column:
 
 
 def is_object(document: Column, path: str = "$") -> Column:
-    """Whether an object stands at `path`. Only objects cast to a struct; this one copies nothing."""
+    """Whether an object stands at `path`. Only objects cast to a struct, even an empty one."""
     return F.try_variant_get(document, path, "struct<>").isNotNull()
 
 

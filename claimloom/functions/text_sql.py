@@ -62,7 +62,7 @@ def scored(texts: str, text: str, names: str, name: str, condition: str = "true"
         FROM (FROM {texts} WHERE {text} IS NOT NULL) t
         JOIN (
             SELECT *, CASE WHEN length({name}) <= 120 THEN [
-                list_sum([1::HUGEINT << (i - 1) FOR other, i IN string_split({name}, '') IF other = c])
+                list_sum([1::HUGEINT << (i - 1) FOR d, i IN string_split({name}, '') IF d = c])
                 FOR c IN string_split({name}, '')] END AS masks
             FROM {names} WHERE {name} IS NOT NULL) n ON {condition})"""
 

@@ -55,7 +55,9 @@ def expected_payments(
     if lowest == highest:
         return claims.select(*kept, F.exp(F.lit(lowest).cast("double")).alias("expected_paid"))
 
-    hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     model = LinearRegression(
         weightCol="weight", regParam=PRIOR_CLAIMS / rows, standardization=False, maxIter=20
     ).fit(hasher.transform(cells))

@@ -58,6 +58,7 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _observe(claims: DataFrame) -> DataFrame:
     """The shown columns with every signal and context as a number. A missing value stays null."""
     paid = F.col("pagos").cast("double")
+    paid_share = F.try_divide(paid, "ocurrido")
     sizes = {
         "payment_size": paid,
         "tax_share": F.try_divide(F.col("ivarec") * 100.0, paid),
@@ -79,7 +80,7 @@ def _observe(claims: DataFrame) -> DataFrame:
     return claims.withColumns(sizes | labels).select(
         *SHOWN_COLUMNS,
         *map(doublings, sizes),
-        F.round(F.log2(F.abs(F.try_divide(paid, "ocurrido")))).cast("long").alias("paid_to_incurred"),
+        F.round(F.log2(F.abs(paid_share))).cast("long").alias("paid_to_incurred"),
         F.when(F.isnotnull("category"), F.xxhash64("category")).alias("code_for_diagnosis"),
         F.when(F.isnotnull("provider"), F.xxhash64("provider")).alias("provider_for_state"),
         *(F.xxhash64(name).alias(name) for name in labels),
@@ -101,5 +102,5 @@ def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank through the counts per score, of which two decimals allow only some thousands."""
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.zeroifnull(F.sum("count").over(higher)) + 1
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank.alias("audit_rank"))
+    ranks = scored.groupBy("anomaly_score").count().withColumn("audit_rank", rank).drop("count")
     return balanced_join(scored, ranks, ["anomaly_score"], "left")

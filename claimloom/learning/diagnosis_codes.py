@@ -34,13 +34,15 @@ def predict_codes(
         .agg(F.count("*").alias("rows"), F.count_if(code.isNull()).alias("uncoded_rows"))
         .withColumn("spelling", F.coalesce(fold(F.col("diagnosis")), "diagnosis"))
     ).frame
-    votes = counts.dropna(subset="label").groupBy("spelling", "label").agg(F.sum("rows").alias("votes"))
+    labelled = counts.dropna(subset="label")
+    votes = labelled.groupBy("spelling", "label").agg(F.sum("rows").alias("votes"))
     commonest = votes.groupBy("label").sum("votes").orderBy(F.desc("sum(votes)"), "label").first()
 
     diagnoses = counts.groupBy("diagnosis", F.col("spelling").alias("text")).agg(
         F.sum("uncoded_rows").alias("uncoded_rows")
     )
-    matched = match_catalog(diagnoses, _prototypes(votes), MatchRule("text", "spelling", "spelling"))
+    nearest = MatchRule(text="text", name="spelling", entry_id="spelling")
+    matched = match_catalog(diagnoses, _prototypes(votes), nearest)
     predicted = F.coalesce("label", F.lit(commonest["label"] if commonest else None))
     return matched.select("diagnosis", predicted.alias("predicted_code"), "uncoded_rows")
 

@@ -94,4 +94,5 @@ def _unmatched_words(own: str, other: str) -> Column:
 def _tokens(side: str) -> Column:
     """A side's unmatched words, and their number, as tokens that name the side."""
     number = F.least(F.array_size(side), F.lit(3)).cast("string")
-    return F.transform(F.array_append(side, number), lambda token: F.concat(F.lit(f"{side} "), token))
+    tokens = F.array_append(side, number)
+    return F.transform(tokens, lambda token: F.concat(F.lit(f"{side} "), token))

@@ -20,7 +20,7 @@ from claimloom.operators.balancing import balanced_join
 from claimloom.operators.columns import union_all
 from claimloom.operators.graphs import shared_value_links
 from claimloom.operators.near_duplicates import similar_pairs
-from claimloom.plans.identity import email_key
+from claimloom.plans.identity import birth_and_name, email_key
 from claimloom.session import Stored, store
 from claimloom.sources.exports import CERTIFICATES
 
@@ -49,7 +49,8 @@ def link_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     compared = store(_compare(store(pairs).frame, people)).frame
     patterns: dict[bool, dict] = {True: {}, False: {}}
-    for is_candidate, *pattern, count in compared.groupBy("is_candidate", *AGREEMENTS).count().collect():
+    counts = compared.groupBy("is_candidate", *AGREEMENTS).count()
+    for is_candidate, *pattern, count in counts.collect():
         patterns[is_candidate][tuple(pattern)] = count
     prior, weights = fit_weights(patterns[True], patterns[False], math.comb(people.rows, 2))
 
@@ -122,7 +123,7 @@ def _candidates(people: DataFrame) -> DataFrame:
     near = balanced_join(near, first, ["birth_date", "text_a"], "left")
     near = balanced_join(near, second, ["birth_date", "text_b"], "left")
 
-    traits = people.withColumn("birth_and_name", F.concat(F.col("birth_date").cast("string"), "name"))
+    traits = people.withColumn("birth_and_name", birth_and_name(people["birth_date"], "name"))
     shared = shared_value_links(traits, "id", ("name", "email", "birth_and_name"))
     links = near.select("a", "b").union(shared)
     return links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("id_a", "id_b").distinct()

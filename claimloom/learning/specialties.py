@@ -30,7 +30,9 @@ def predict_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions = CONSULTATIONS.raw(spark, data_dir, "id", "specialty", "closure", "received_at")
     latest = closures.with_form(latest_versions(versions, "id", "received_at"))
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+    hashed = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True
+    )
     described = hashed.transform(latest.select("id", "specialty", _terms().alias("terms")))
     visits = store(described.drop("terms")).frame
 
@@ -38,7 +40,8 @@ def predict_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training.withColumn("kind", F.coalesce(fold(F.col("specialty")), "specialty"))
     classes = _classes(training)
     if not classes:
-        return visits.select("id", "specialty", F.lit(None).cast("string").alias("predicted_specialty"))
+        unknown = F.lit(None).cast("string")
+        return visits.select("id", "specialty", unknown.alias("predicted_specialty"))
     labels = literal_table(spark, list(enumerate(classes)), "label int, kind string")
     model = NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="").fit(
         training.join(F.broadcast(labels), "kind")
@@ -56,7 +59,7 @@ def _terms() -> Column:
 
 
 def _classes(training: DataFrame) -> dict[str, str]:
-    """The commonest specialties, variants in case and padding taken together, with their usual spelling."""
+    """The commonest specialties, ignoring case and padding, each with its usual spelling."""
     kinds = (
         training.groupBy("kind", "specialty")
         .count()

@@ -80,7 +80,7 @@ def out_of_order(df: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFra
 
 
 def unmatched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The `rows` whose key is in none of `others`: orphans, or with the sides swapped, the childless.
+    """The `rows` whose key is not in `others`: orphans or, with the sides swapped, the childless.
 
     A null key is unmatched unless `others` also holds a null.
     """

@@ -28,6 +28,10 @@ def parse_columns(
 
     Unreadable text becomes null or, if `strict`, fails the query that evaluates the column.
     """
+    not_text = [name for name, kind in df.dtypes if name in formats and kind != "string"]
+    if not_text:
+        # An amount that was read as a number has already lost digits: 37.100 is then 37.1.
+        raise TypeError(f"Only text can be parsed, unlike the columns {', '.join(not_text)}.")
 
     def typed(name: str, text_format: TextFormat) -> Column:
         value = text_format.parse(df[name])

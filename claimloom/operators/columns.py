@@ -65,7 +65,8 @@ def by_table_and_column(
         [(f"{row[0]}.{row[1]}", *row) for row in columns],
         ", ".join(filter(None, ["label string, table_name string, column_name string", details])),
     )
-    return wanted.join(figures.withColumnRenamed("column_name", "label"), "label", how).drop("label")
+    labelled = figures.withColumnRenamed("column_name", "label")
+    return wanted.join(labelled, "label", how).drop("label")
 
 
 def rows_of(names: Sequence[str], rows: Iterable[Sequence[Any]]) -> Column:
@@ -100,5 +101,9 @@ def map_values(
 
     The result replaces the column or goes `into` another. Nulls stay null without a call.
     """
-    guarded = F.udf(lambda value: None if value is None else rule(value), result_type, useArrow=True)
+
+    @F.udf(returnType=result_type, useArrow=True)
+    def guarded(value):
+        return None if value is None else rule(value)
+
     return df.withColumn(into or column, guarded(column))

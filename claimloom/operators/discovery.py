@@ -72,7 +72,8 @@ def dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = range(len(columns))
     pairs = [(i, j, texts[i], texts[j]) for i, j in combinations(numbers, 2)]
     # Each unordered pair of columns is counted once and then read in both directions.
-    counts = df.select(rows_of(("i", "j", "a", "b"), pairs)).dropna().groupBy("i", "j", "a", "b").count()
+    cells = df.select(rows_of(("i", "j", "a", "b"), pairs)).dropna()
+    counts = cells.groupBy(*cells.columns).count()
     directions = [(counts.i, counts.j, counts.a), (counts.j, counts.i, counts.b)]
     figures = (
         counts.select(rows_of(("i", "j", "value"), directions), "count")

@@ -171,7 +171,8 @@ def _key_figures(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataF
 
     cells = melt_tables(tables, wanted, "string").withColumn("is_own", F.lit(True))
     if parents:
-        cells = cells.union(melt_tables(tables, parents, "string").withColumn("is_own", F.lit(False)))
+        parent_cells = melt_tables(tables, parents, "string")
+        cells = cells.union(parent_cells.withColumn("is_own", F.lit(False)))
     own, parent = F.col("own"), F.col("parent")
     distinct = F.count_if((own > 0) & F.isnotnull("value"))
     tallies = (
@@ -197,7 +198,7 @@ def _frequencies(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataF
     wanted = [(spec.table, *entry) for spec in profiles for entry in spec.frequencies.items()]
     parts = []
     for is_limited in (True, False):
-        share = [(table, name, top) for table, name, top in wanted if (top is not None) == is_limited]
+        share = [(table, name, top) for table, name, top in wanted if bool(top) == is_limited]
         if not share:
             continue
         longest = max(top for _, _, top in share) if is_limited else None
@@ -227,7 +228,8 @@ def _quartiles(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataFra
 
 def _listing(tables: Tables, table: str, listing: Listing) -> DataFrame:
     columns = listing.columns
-    lowest = tables[table].select(*columns).dropna().distinct().orderBy(*columns).limit(listing.limit)
+    combinations = tables[table].select(*columns).dropna().distinct()
+    lowest = combinations.orderBy(*columns).limit(listing.limit)
     return lowest.select(
         F.lit(table).alias("table_name"),
         F.lit(listing.name).alias("check_name"),

@@ -26,14 +26,15 @@ def exact_quartiles(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     Quartile q lies at position q * (n - 1) of the sorted values. Decimals stay exact.
     """
     value = F.col(column)
-    magnitude = F.signum(value) * F.floor(F.log2(F.abs(value.cast("double")) + 1) * BINS_PER_DOUBLING)
+    doublings = F.log2(F.abs(value.cast("double")) + 1)
+    magnitude = F.zeroifnull(F.signum(value) * F.floor(doublings * BINS_PER_DOUBLING))
     counts = (
         df.where(value.isNotNull())
         .groupBy(*keys, column)
         .agg(F.count("*").alias("_rows"))
         # A struct joins null keys too, and keys that cannot be null let both branches below share
         # this shuffle.
-        .select(F.struct(*keys).alias("_group"), F.zeroifnull(magnitude).alias("_bin"), value, "_rows")
+        .select(F.struct(*keys).alias("_group"), magnitude.alias("_bin"), value, "_rows")
     )
 
     positions = {name: (F.col("n") - 1) * F.lit(share) for name, share in QUARTILES.items()}

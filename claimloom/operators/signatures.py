@@ -114,7 +114,9 @@ def _remainders(
         .groupBy("budget", "bundle")
         .agg(F.collect_list(F.struct(*texts.columns)).alias("texts"))
     )
-    rows = bundles.join(F.broadcast(schemes), "budget").select("budget", "left_out", F.inline("texts"))
+    rows = bundles.join(F.broadcast(schemes), "budget").select(
+        "budget", "left_out", F.inline("texts")
+    )
     remainder = F.call_function("translate", F.col("text"), F.col("left_out"), F.lit(""))
     bucket = F.xxhash64("block", "budget", "left_out", remainder)
     return _signed(rows, bucket, place=F.lit(0), as_shorter=F.col("budget") == own)

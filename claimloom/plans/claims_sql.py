@@ -15,7 +15,8 @@ CLAIMS_WITH_MEMBERS = f"""
     FROM {CLAIMS} JOIN {RAW_CERTIFICATES} ON numero_certificado = numcertificado"""
 
 CLAIM_TOTALS = f"""
-    SELECT CASE grouping(cve_mes, causa) WHEN 0 THEN 'month_cause' WHEN 1 THEN 'month' ELSE 'all' END
+    SELECT
+        CASE grouping(cve_mes, causa) WHEN 0 THEN 'month_cause' WHEN 1 THEN 'month' ELSE 'all' END
             AS grain,
         cve_mes, causa, count(*) AS claim_rows, count(DISTINCT siniestro) AS distinct_claims,
         {", ".join(f"{total(name)} AS {name}" for name in CLAIM_AMOUNTS)}

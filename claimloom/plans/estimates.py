@@ -73,7 +73,8 @@ def estimate_members_by_period(
 
 def members_by_period(months: DataFrame) -> DataFrame:
     """Answer every month, every year and ``all`` from stored monthly sketches alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = (F.date_format("month", pattern) for pattern in ("yyyy-MM", "yyyy"))
+    periods = F.array(month, year, F.lit("all"))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")

@@ -126,7 +126,8 @@ def _look_back(
     else:
         # A history is not copied to very many numbers. Their claims come to the id instead, and
         # each answer becomes an event of the number that asked.
-        usual, of_hubs = (balanced_join(members.frame, hubs, [MEMBER], how) for how in ("anti", "semi"))
+        usual = balanced_join(members.frame, hubs, [MEMBER], "anti")
+        of_hubs = balanced_join(members.frame, hubs, [MEMBER], "semi")
         asked = balanced_join(claims.select(NUMBER, *shared, DAY).distinct(), of_hubs, [NUMBER])
         answers = greatest_so_far(asked, history, [MEMBER, *shared], DAY, value)
         events = balanced_join(history, usual, [MEMBER]).unionByName(answers)

@@ -22,7 +22,8 @@ COVERAGE_SPANS = f"""
 
 CLAIMS_OUTSIDE_COVERAGE = f"""
     WITH cover AS MATERIALIZED (
-        SELECT numero_certificado, t.* FROM {TERMS} t JOIN certificates m ON m.id = certificate_number)
+        SELECT numero_certificado, t.*
+        FROM {TERMS} t JOIN certificates m ON m.id = certificate_number)
     SELECT siniestro, numcertificado, fecha_ocurrido,
         CASE WHEN NOT EXISTS (FROM certificates WHERE numero_certificado = numcertificado)
                 THEN 'no_certificate'

@@ -30,6 +30,11 @@ def email_key(email: Column) -> Column:
     return F.when(email.contains("@"), ascii_lower(F.trim(email)))
 
 
+def birth_and_name(birth_date: Column, name: Column | str) -> Column:
+    """One value for a birth date together with a name; null if either is missing."""
+    return F.concat(birth_date.cast("string"), name)
+
+
 def map_member_names(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +74,8 @@ def duplicate_member_pairs(spark: SparkSession, data_dir: str, min_score: int =
     pairs = balanced_join(pairs, second, [*block, "text_b"], slice_rows=FAN_OUT_SLICE_ROWS)
     return (
         pairs.where(F.col("first") != F.col("second"))
-        .groupBy(F.least("first", "second").alias("id_a"), F.greatest("first", "second").alias("id_b"))
+        .withColumns({"id_a": F.least("first", "second"), "id_b": F.greatest("first", "second")})
+        .groupBy("id_a", "id_b")
         .agg(F.max("similarity").alias("similarity"))
     )
 
@@ -77,17 +83,18 @@ def duplicate_member_pairs(spark: SparkSession, data_dir: str, min_score: int =
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve certificates into persons through shared numbers, emails, or names and birth dates.
 
-    Chains of any length count, and so do widely shared values. A person is named by their lowest id.
+    Chains of any length count, and so do widely shared values. A person goes by their lowest id.
     """
     certificates = CERTIFICATES.typed(
         spark, data_dir, "id", "numero_certificado", "email", "nombre", "fecha_nacimiento"
     ).withColumns(
         {
             "email": email_key(F.col("email")),
-            "birth_and_name": F.concat(F.col("fecha_nacimiento").cast("string"), fold(F.col("nombre"))),
+            "birth_and_name": birth_and_name(F.col("fecha_nacimiento"), fold(F.col("nombre"))),
         }
     )
-    links = shared_value_links(certificates, "id", ("numero_certificado", "email", "birth_and_name"))
+    traits = ("numero_certificado", "email", "birth_and_name")
+    links = shared_value_links(certificates, "id", traits)
     members = connected_components(certificates.select("id").distinct(), "id", links)
     persons = (
         members.groupBy("component")

@@ -32,7 +32,13 @@ from claimloom.sources.exports import (
     TERMS,
 )
 
-KEYS = {CERTIFICATES: "id", TERMS: "id", CONSULTATIONS: "id", PATHOLOGIES: "id", CLAIMS: "siniestro"}
+KEYS = {
+    CERTIFICATES: "id",
+    TERMS: "id",
+    CONSULTATIONS: "id",
+    PATHOLOGIES: "id",
+    CLAIMS: "siniestro",
+}
 
 CLAIMS_BY_CAUSE = """
     WITH causes (causa, cause) AS (VALUES ('DOLENCIA', 'illness'), ('PERCANCE', 'accident'))

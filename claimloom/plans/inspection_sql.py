@@ -92,12 +92,14 @@ AMOUNTS_WITH_POINTS = f"""
     SELECT siniestro, replace(replace(COLUMNS({list(CLAIM_AMOUNTS)}), '.', ''), ',', '.')
     FROM {RAW_CLAIMS}"""
 
-PAYMENT_DATE_TEXTS = f"SELECT siniestro, nullif(fecha_pago, '45491') AS fecha_pago FROM {RAW_CLAIMS}"
+PAYMENT_DATE_TEXTS = f"""
+    SELECT siniestro, nullif(fecha_pago, '45491') AS fecha_pago FROM {RAW_CLAIMS}"""
 
 RAW_ACCIDENT_CLAIMS = "SELECT * FROM claims WHERE causa = 'PERCANCE'"
 
 CLAIMS_BY_CAUSE = """
-    SELECT CASE causa WHEN 'DOLENCIA' THEN 'illness' WHEN 'PERCANCE' THEN 'accident' ELSE 'other' END
+    SELECT
+        CASE causa WHEN 'DOLENCIA' THEN 'illness' WHEN 'PERCANCE' THEN 'accident' ELSE 'other' END
             AS cause,
         count(*) AS claim_rows
     FROM claims GROUP BY ALL"""

@@ -20,7 +20,7 @@ def split_lines(feed: Feed) -> str:
                     if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
                     FOR f IN regexp_extract_all(closed, '{field}', 1)] END AS fields
             FROM lines)
-        SELECT *, coalesce(line_no > 1 AND NOT blank AND len(fields) = len(header), false) AS accepted
+        SELECT *, (line_no > 1 AND NOT blank AND len(fields) = len(header)) IS TRUE AS accepted
         FROM split LEFT JOIN (
             SELECT file_name, [lower(f) FOR f IN fields] AS header FROM split WHERE line_no = 1
         ) USING (file_name))"""

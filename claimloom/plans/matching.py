@@ -107,7 +107,9 @@ def best_folded_matches(spark: SparkSession, data_dir: str, min_score: int = 80)
     )
 
 
-def publish_crosswalk(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def publish_crosswalk(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Publish the mapping from claim codes to pathology codes, without the rejected diagnoses.
 
     Names are attached through the codes, so a code with several names gives a row for each. The

@@ -21,7 +21,8 @@ _RANKED = f"""(
 
 BEST_PER_SPELLING = f"(FROM {_RANKED} WHERE candidate_rank = 1)"
 
-ASSIGNED_SPELLINGS = f"(FROM {BEST_PER_SPELLING} ANTI JOIN rejected_diagnoses USING (cie_diagnosis))"
+ASSIGNED_SPELLINGS = f"""(
+    FROM {BEST_PER_SPELLING} ANTI JOIN rejected_diagnoses USING (cie_diagnosis))"""
 
 PAIR_SCORES = f"SELECT DISTINCT cie_diagnosis, pathology_name, similarity FROM {_SCORES}"
 
@@ -49,7 +50,8 @@ BEST_FOLDED_MATCHES = f"""
     FROM {SPELLINGS} LEFT JOIN (
         FROM {_FOLDED_SCORES}
         QUALIFY similarity >= 80 AND 1 = row_number() OVER (
-            PARTITION BY cie_diagnosis ORDER BY similarity DESC, pathology_id)) USING (cie_diagnosis)"""
+            PARTITION BY cie_diagnosis ORDER BY similarity DESC, pathology_id)
+    ) USING (cie_diagnosis)"""
 
 REVIEW_QUEUE = f"""
     SELECT cie_diagnosis, candidate_rank, pathology_id, pathology_name, similarity, claim_rows,
@@ -94,7 +96,9 @@ ONE_TO_ONE_MATCHES = f"""
     SELECT diagnoses[-1] AS cie_diagnosis, pathologies[-1] AS pathology_id, similarity
     FROM picks WHERE similarity IS NOT NULL"""
 
-_SPELLING_LINKS = near_pairs(f"(SELECT cie_diagnosis AS text, claim_rows AS tag FROM {SPELLINGS})", 95)
+_SPELLING_LINKS = near_pairs(
+    f"(SELECT cie_diagnosis AS text, claim_rows AS tag FROM {SPELLINGS})", min_score=95
+)
 
 SPELLING_CLUSTERS = f"""
     WITH RECURSIVE links AS MATERIALIZED {_SPELLING_LINKS},

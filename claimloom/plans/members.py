@@ -67,7 +67,7 @@ def member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             activity("term", terms, "id", "fecha_inicio_vigencia"),
             activity("consultation", visits, "id", "fecha_consulta"),
-            activity("claim", claims, "siniestro", "fecha_ocurrido", claims["pagos"].alias("amount")),
+            activity("claim", claims, "siniestro", "fecha_ocurrido", claims.pagos.alias("amount")),
         ]
     )
 

@@ -28,7 +28,7 @@ MEMBER_ACTIVITY = f"""
 MEMBER_SUMMARY = f"""
     WITH latest AS MATERIALIZED {LATEST_VISITS}
     SELECT id, numero_certificado,
-        (SELECT count(DISTINCT t.id) FROM coverage_terms t WHERE certificate_number = m.id) AS terms,
+        (SELECT count(DISTINCT id) FROM coverage_terms WHERE certificate_number = m.id) AS terms,
         (SELECT count(*) FROM latest WHERE certificate_number = m.id) AS visits,
         (SELECT max(fecha_consulta) FROM latest WHERE certificate_number = m.id) AS last_visit,
         (SELECT count(*) FROM claims WHERE numcertificado = numero_certificado) AS claim_rows,

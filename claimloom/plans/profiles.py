@@ -95,7 +95,7 @@ def profile_report(
     """Run every configured check on all six datasets and return one long report."""
     needed = {spec.table for spec in checks} | {link.parent for s in checks for link in s.links}
     tables = {
-        name: export.typed(spark, data_dir) for name, export in TYPED_EXPORTS.items() if name in needed
+        name: TYPED_EXPORTS[name].typed(spark, data_dir) for name in needed & TYPED_EXPORTS.keys()
     }
     if needed & {"consultations", "diagnoses"}:
         tables.update(_consultation_tables(spark, data_dir, checks, needed))
@@ -141,11 +141,12 @@ def _consultation_tables(
     """
     profiled = {spec.table for spec in checks}
     named = {name for spec in checks if spec.table == "consultations" for name in spec.columns}
-    named |= {link.parent_column for s in checks for link in s.links if link.parent == "consultations"}
+    links = [link for spec in checks for link in spec.links]
+    named |= {link.parent_column for link in links if link.parent == "consultations"}
     forms = closures.read_forms(spark, data_dir).withColumn("diagnoses", closures.diagnoses())
     flat = closures.flatten(forms).withColumn("fecha_consulta", iso_date(F.col("fecha_consulta")))
     flat = flat.withColumns(
-        {name: F.when(F.isnotnull(name), True) for name in closures.NOTE_FIELDS if name not in named}
+        {name: F.when(F.isnotnull(name), True) for name in set(closures.NOTE_FIELDS) - named}
     )
     if "consultations" not in profiled:
         flat = flat.select(*sorted(named | {"id", "diagnoses"}))

@@ -14,7 +14,7 @@ from claimloom.sources.exports_sql import (
 
 
 def _figure(check, column=None, item=None, number="NULL", text="NULL", source="FROM t") -> str:
-    labels = ", ".join(f"'{label}'" if label else "NULL::VARCHAR" for label in (check, column, item))
+    labels = ", ".join(f"'{name}'" if name else "NULL::VARCHAR" for name in (check, column, item))
     return f"SELECT {labels}, ({number})::DOUBLE, ({text})::VARCHAR {source}"
 
 

@@ -125,7 +125,7 @@ def childless_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     certificates = melt(
         CERTIFICATES.scan(spark, data_dir), own_keys, "bigint", keep=["id", "numero_certificado"]
     )
-    tables = {export.name: export.scan(spark, data_dir) for export in (TERMS, CONSULTATIONS, CLAIMS)}
+    tables = {child.name: child.scan(spark, data_dir) for child in (TERMS, CONSULTATIONS, CLAIMS)}
     children = melt_tables(tables, child_keys, "bigint")
     return unmatched(certificates, children, ["column_name", "value"]).select(
         "id", "numero_certificado", F.col("column_name").alias("lacks")

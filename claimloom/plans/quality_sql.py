@@ -43,7 +43,8 @@ CLOSURE_FAULTS = f"""
                     json_extract(form, '$.patientDiagnoses[*]'), lambda e: e::VARCHAR <> '[]'))
                 THEN 'entry_shape' END,
             CASE WHEN list_count(diagnoses) < len(list_filter(
-                    json_type(form, '$.patientDiagnoses[*].patientDiagnose'), lambda t: t <> 'NULL'))
+                    json_type(form, '$.patientDiagnoses[*].patientDiagnose'),
+                    lambda kind: kind <> 'NULL'))
                 THEN 'diagnosis_value' END]) AS fault
         FROM {FORMS})
     WHERE fault IS NOT NULL"""
@@ -85,13 +86,32 @@ CLAIM_DATE_VIOLATIONS = union(
 
 ORPHAN_ROWS = union(
     f"""SELECT '{relation}' AS relation, c.{key}::VARCHAR AS child_key, c.{column} AS missing_key
-        FROM {child} c ANTI JOIN {parent.split(".")[0]} ON c.{column} IS NOT DISTINCT FROM {parent}"""
+        FROM {child} c ANTI JOIN {parent.split(".")[0]}
+            ON c.{column} IS NOT DISTINCT FROM {parent}"""
     for relation, child, key, column, parent in [
         ("term_certificate", "coverage_terms", "id", "certificate_number", "certificates.id"),
-        ("consultation_certificate", "consultations", "id", "certificate_number", "certificates.id"),
-        ("claim_certificate", CLAIMS, "siniestro", "numcertificado", "certificates.numero_certificado"),
+        (
+            "consultation_certificate",
+            "consultations",
+            "id",
+            "certificate_number",
+            "certificates.id",
+        ),
+        (
+            "claim_certificate",
+            CLAIMS,
+            "siniestro",
+            "numcertificado",
+            "certificates.numero_certificado",
+        ),
         ("diagnosis_pathology", BRIDGE, "consultation_id", "diagnosis", "pathologies.id"),
-        ("diagnosis_consultation", BRIDGE, "consultation_id", "consultation_id", "consultations.id"),
+        (
+            "diagnosis_consultation",
+            BRIDGE,
+            "consultation_id",
+            "consultation_id",
+            "consultations.id",
+        ),
     ]
 )
 

@@ -102,7 +102,10 @@ def full_refresh(
     log.complete()
 
     published = [
-        *(("preprocessed", name, read_csv(spark, lake.preprocessed(name))) for name in PREPROCESSING),
+        *(
+            ("preprocessed", name, read_csv(spark, lake.preprocessed(name)))
+            for name in PREPROCESSING
+        ),
         *((*table.table.split("."), warehouse.table(table.table)) for table in tables),
     ]
     return union_all(

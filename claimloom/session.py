@@ -130,7 +130,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, portions: float = math.inf) -> int:
-    """How many tasks a compute-heavy stage should have: one per portion, up to the session's width."""
+    """The tasks for a compute-heavy stage: one per portion of work, up to the session's width."""
     shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     width = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     return max(math.ceil(min(portions, width)), 1)

@@ -66,7 +66,9 @@ def read_csv_by_name(
     """
     header = [name.lower() for name in read_csv(spark, path, None, delimiter, multiline).columns]
     declared = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
-    fields = [declared[name] if name in types else StructField(name, StringType()) for name in header]
+    fields = [
+        declared[name] if name in types else StructField(name, StringType()) for name in header
+    ]
     rows = read_csv(spark, path, StructType(fields), delimiter, multiline)
     return rows.select(*(name for name in types if name in header))
 

@@ -40,7 +40,9 @@ class Lake:
         """Where a job that can resume keeps track of what it has done."""
         return f"{self.root}/progress/{job}"
 
-    def table(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> LakeTable:
+    def table(
+        self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> LakeTable:
         return LakeTable(self.spark, f"{self.root}/tables/{name}", combine)
 
     def report(self, job: str, figures: Mapping[str, object]) -> None:

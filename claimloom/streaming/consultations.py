@@ -58,7 +58,9 @@ def ingest(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
         flat.append(label, versions.drop("reason", "diagnoses"))
 
     forms = closures.with_form(empty_cells_to_null(arrivals.read(spark, CONSULTATIONS)))
-    forms = forms.withColumns({"reason": closures.invalid_reason(), "diagnoses": closures.diagnoses()})
+    forms = forms.withColumns(
+        {"reason": closures.invalid_reason(), "diagnoses": closures.diagnoses()}
+    )
     arrivals.feed(closures.flatten(forms), append, lake.progress("consultation_ingest"))
 
     entry_counts = bridge.read().groupBy(*VERSION).count()
@@ -86,11 +88,15 @@ def current_diagnoses(
     )
     arrivals.feed(versions, table.merge, lake.progress("current_diagnoses"))
     return table.read().select(
-        F.col("id").alias("consultation_id"), F.explode("diagnoses").alias("diagnosis"), "received_at"
+        F.col("id").alias("consultation_id"),
+        F.explode("diagnoses").alias("diagnosis"),
+        "received_at",
     )
 
 
-def daily_visits(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None) -> DataFrame:
+def daily_visits(
+    spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
+) -> DataFrame:
     """Keep the number of visits, and of those reported late, per day and specialty.
 
     An edit can move a visit. Each batch therefore takes back what its visits counted for until now
@@ -102,7 +108,9 @@ def daily_visits(spark: SparkSession, arrivals: Arrivals, lake_root: str | None
 
     def correct(label: str, batch: DataFrame) -> None:
         arrived = store(_latest(batch)).frame
-        before = store(visits.read(_among(arrived, "id"))).frame if visits.exists() else batch.limit(0)
+        before = arrived.limit(0)
+        if visits.exists():
+            before = store(visits.read(_among(arrived, "id"))).frame
         after = _latest(arrived.unionByName(before))
         # The corrections rest on the visits as they were, so they must be stored first.
         days.merge(label, _counted(after, 1).union(_counted(before, -1)))

@@ -79,7 +79,7 @@ AWKWARD_ROWS = {
         (6, 1, "2024-03-01", "Ojos", None, datetime(2024, 3, 1)),
         (7, 1, "2024-03-01", None, closure(30, 20, 10, dayNote=[]), datetime(2024, 3, 1)),
         (8, 2, "2024-02-30", "Ojos", '{"patientDiagnoses": [[], 5, null]}', datetime(2024, 3, 1)),
-        (9, 2, "2024-1-5", "Ojos", '{"dayNote": "x", "patientDiagnoses": {}}', datetime(2024, 3, 1)),
+        (9, 2, "2024-1-5", "Ojos", '{"dayNote":"x","patientDiagnoses":{}}', datetime(2024, 3, 1)),
         (
             LARGEST_ID,
             LARGEST_ID,
@@ -89,7 +89,10 @@ AWKWARD_ROWS = {
                 LARGEST_ID,
                 LARGEST_ID + 1,
                 -5,
-                dayNote={"consultationObservation": ' a;"b"\n', "needsPrescriptionOrMedicalOrder": 1},
+                dayNote={
+                    "consultationObservation": ' a;"b"\n',
+                    "needsPrescriptionOrMedicalOrder": 1,
+                },
                 patientGoal="",
                 pauseConsultations="si",
             ),
@@ -111,7 +114,7 @@ AWKWARD_ROWS = {
         claim("abc-00007", 555, "01/06/2024\n", "7\n", None, "TOS SECA"),
         claim("abc-00008", LARGEST_ID, "01/01/2024", "1", "A01.1", None, mes_cont="30/03/2024"),
         claim(" ", None, "5/5/2024", "1", fecha_primergasto="4/5/2024", fecha_pago="3/5/2024"),
-        *(claim("rep-00001", 100, "01/06/2024", str(paid), "C03") for paid in (-90, *range(10), 99)),
+        *(claim("rep-00001", 100, "01/06/2024", str(n), "C03") for n in (-90, *range(10), 99)),
     ],
     "pathologies": records(
         exports.PATHOLOGIES,

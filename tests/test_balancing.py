@@ -10,8 +10,10 @@ from claimloom.session import broadcast_limit, setting, store
 from claimloom.sources.literals import literal_table
 from tests.support import assert_rows, tuples
 
-LEFT = [(key, n % 7) for key, rows in {1: 60, 2: 30, 3: 2, 4: 25, None: 40}.items() for n in range(rows)]
-RIGHT = [(key, n) for key, rows in {1: 1, 2: 25, 3: 25, 5: 25, None: 2}.items() for n in range(rows)]
+LEFT_SIZES = {1: 60, 2: 30, 3: 2, 4: 25, None: 40}
+RIGHT_SIZES = {1: 1, 2: 25, 3: 25, 5: 25, None: 2}
+LEFT = [(key, n % 7) for key, size in LEFT_SIZES.items() for n in range(size)]
+RIGHT = [(key, n) for key, size in RIGHT_SIZES.items() for n in range(size)]
 
 
 @pytest.mark.parametrize("null_safe", [False, True])

@@ -18,7 +18,8 @@ def test_help_names_every_job(capsys):
 
 def test_options_reach_the_job_and_output_is_never_overwritten(spark, awkward_data, tmp_path):
     output = str(tmp_path / "preview.csv")
-    arguments = ["preview-consultations", "--data-dir", awkward_data, "--rows", "2", "--output", output]
+    arguments = ["preview-consultations", "--data-dir", awkward_data, "--rows", "2"]
+    arguments += ["--output", output]
     main(arguments)
     assert read_csv(spark, output).count() == 2
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
@@ -27,5 +28,5 @@ def test_options_reach_the_job_and_output_is_never_overwritten(spark, awkward_da
 
 def test_a_stream_shows_its_table(spark, tmp_path, capsys):
     write_rows(tmp_path / "in" / "1.parquet", CLAIMS, [{"cve_mes": 202401}])
-    main(["stream-monthly-profile", "--landing", f"{tmp_path}/in", "--lake-root", f"{tmp_path}/lake"])
+    main(["stream-monthly-profile", f"--landing={tmp_path}/in", f"--lake-root={tmp_path}/lake"])
     assert "202401" in capsys.readouterr().out

@@ -39,7 +39,7 @@ def test_fields_come_as_text(spark):
         json.dumps({"patientGoal": long_note}): long_note,
     }
     nothing = ['{"patientGoal": null}', '{"patientGoal": ""}', '{"patientgoal": "x"}']
-    nothing += ['{"other": {"patientGoal": "x"}}', '[{"patientGoal": "x"}]', '{"patientGoal": "x"} x']
+    nothing += ['{"other": {"patientGoal": 1}}', '[{"patientGoal": 1}]', '{"patientGoal": 1} x']
     expected |= dict.fromkeys(nothing)
     assert read(spark, closures.field("patiend_goal"), expected) == expected
 
@@ -52,7 +52,8 @@ def test_a_day_note_must_itself_be_an_object(spark):
 
 
 def test_diagnoses_are_integers_or_digit_strings(spark):
-    mixed = '{"patientDiagnoses": [{"patientDiagnose": 1}, [], null, 2, {}, {"patientDiagnose": 1}]}'
+    entry = {"patientDiagnose": 1}
+    mixed = json.dumps({"patientDiagnoses": [entry, [], None, 2, {}, entry]})
     not_ids = [None, 1.0, 1e20, 2**63, str(2**63), "-5", " 5", "5\n", "", "٥", True, [5], {}]
     expected = {
         mixed: [1, 1],
@@ -71,7 +72,7 @@ def test_diagnoses_are_integers_or_digit_strings(spark):
         ('{"dayNote": null, "patientDiagnoses": null, "unknown": 1}', []),
         ('{"dayNote": "[]", "patientDiagnoses": "[]"}', ["day_note_shape", "diagnoses_shape"]),
         ('{"dayNote": [[]], "patientDiagnoses": [[ ]]}', ["day_note_shape"]),
-        ('{"patientDiagnoses": [null, {"patientDiagnose": "x"}]}', ["entry_shape", "diagnosis_value"]),
+        ('{"patientDiagnoses":[null,{"patientDiagnose":"x"}]}', ["entry_shape", "diagnosis_value"]),
         ('[{"dayNote": 1}]', ["not_object"]),
     ],
 )

@@ -55,7 +55,7 @@ def test_a_spreadsheet_export_is_read_by_its_declared_schema(spark, tmp_path):
 
 def test_null_words_and_reading_without_a_schema(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a;b\n01;NA\n")
-    rows = read_csv(spark, str(tmp_path / "t.csv"), delimiter=";", multiline=False, null_words=["NA"])
+    rows = read_csv(spark, f"{tmp_path}/t.csv", delimiter=";", multiline=False, null_words=["NA"])
     assert_rows(rows, [("01", None)])
 
 

@@ -20,7 +20,8 @@ def tables() -> dict[str, list[dict]]:
     generator = random.Random(1)
 
     def member() -> int | None:
-        return generator.choices([7, 8, 9, None, generator.randrange(10**5)], [330, 11, 4, 50, 605])[0]
+        ordinary = generator.randrange(10**5)
+        return generator.choices([7, 8, 9, None, ordinary], weights=[330, 11, 4, 50, 605])[0]
 
     visits = [
         {
@@ -58,7 +59,8 @@ def test_distinct_counts(spark, tables, data_dir):
 
 
 def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, tables, data_dir):
-    result = {row[:2]: row[2:] for row in tuples(estimates.estimate_amount_quantiles(spark, data_dir))}
+    rows = tuples(estimates.estimate_amount_quantiles(spark, data_dir))
+    result = {row[:2]: row[2:] for row in rows}
     paid = sorted(map(Decimal, values_of(tables, "claims", "pagos")))
     assert len(result) == 20
     for pct in estimates.PERCENTS:

@@ -100,6 +100,11 @@ def test_native_fold_equals_unicode_decomposition(spark):
     assert apply(spark, text.fold, texts) == {value: name_key(value) for value in texts}
 
 
+def test_an_amount_that_is_already_a_number_is_refused(spark):
+    with pytest.raises(TypeError, match="paid"):
+        parse_columns(literal_table(spark, [(37.1,)], "paid double"), {"paid": formats.AMOUNT})
+
+
 def test_markers_and_empty_text_are_no_faults(spark):
     rows = literal_table(spark, [("45491",), ("",), (None,), ("1/2/2024",)], "paid string")
     marked = {"paid": formats.DAYFIRST_DATE.with_null_markers("45491")}

@@ -68,7 +68,8 @@ def test_a_stray_code_is_outvoted_and_a_strange_name_gets_the_commonest(spark, t
     rows += [claim("k", 1, None, None, None, name) for name in ("TOS SECCA", "fiebre", "???")]
     data_dir = write_exports(tmp_path, claims=[*rows, claim("k", 1, None, None, "A01", "FIEBRE")])
     expected = [("TOS SECA", "R05", 1), ("TOS SECCA", "R05", 1), ("???", "R05", 1)]
-    assert_rows(predict_codes(spark, data_dir), [*expected, ("fiebre", "A01", 1), ("FIEBRE", "A01", 0)])
+    expected += [("fiebre", "A01", 1), ("FIEBRE", "A01", 0)]
+    assert_rows(predict_codes(spark, data_dir), expected)
 
 
 def test_specialties_beat_the_commonest_one(spark):
@@ -134,14 +135,17 @@ def test_linkage_finds_planted_duplicates_and_ignores_a_shared_mailbox(spark, tm
             "id": number,
             "nombre": "".join(generator.choices(LETTERS, k=24)),
             "email": "broker@a.example" if number % 3 == 0 else f"{number}@a.example",
-            "fecha_nacimiento": f"{1940 + number % 60}-{generator.randint(1, 12)}-{1 + number % 28}",
+            "fecha_nacimiento": (
+                f"{1940 + number % 60}-{generator.randint(1, 12)}-{1 + number % 28}"
+            ),
             "ciudad": generator.choice(LETTERS),
         }
         for number in range(900)
     ]
     twins = [
         person
-        | {"id": person["id"] + 1_000, "nombre": with_typos(generator, person["nombre"], 1, LETTERS)}
+        | {"id": person["id"] + 1_000}
+        | {"nombre": with_typos(generator, person["nombre"], 1, LETTERS)}
         | generator.choice([{}, {"email": None}, {"email": "new@b.example"}, {"ciudad": "Otra"}])
         for person in people[:100]
     ]

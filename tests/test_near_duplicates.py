@@ -24,7 +24,7 @@ def families(seed: int, min_score: int) -> set[str]:
         original = "".join(generator.choices(ALPHABET, k=length))
         limit = length * (101 - min_score) // 45 + 1
         texts |= {original, original[:-1], original + "Z" * (limit - 1), original[limit - 1 :]}
-        texts |= {with_typos(generator, original, limit - spare, ALPHABET) for spare in (0, 1, 1, 2)}
+        texts |= {with_typos(generator, original, limit - less, ALPHABET) for less in (0, 1, 1, 2)}
     return texts - {""}
 
 
@@ -51,7 +51,7 @@ def test_large_and_small_blocks_with_split_buckets(spark, no_broadcast, monkeypa
     blocks = {"large": families(1, 90), "small": {"A" * 10, "A" * 11, "B"}, "single": {"A" * 10}}
     rows = [(block, text) for block, texts in blocks.items() for text in texts]
     rows += [(None, "A" * 10), (None, "A" * 11)]
-    expected = [(key, *pair) for key, texts in blocks.items() for pair in all_close_pairs(texts, 90)]
+    expected = [(key, *pair) for key in blocks for pair in all_close_pairs(blocks[key], 90)]
     table = literal_table(spark, rows, "city string, name string")
     assert_rows(similar_pairs(table, "name", 90, ["city"]), expected)
 

@@ -37,7 +37,8 @@ def test_flattening_keeps_every_row_and_lists_invalid_closures(spark, csv_data,
     assert flat.count() == len(AWKWARD_ROWS["consultations"])
     (row,) = tuples(flat.where(flat.id == LARGEST_ID))
     assert row[5:] == (' a;"b"\n', None, "1", None, None, "si")
-    assert_rows(quarantined(spark, tmp_path, "consultations").select("id", "reason"), INVALID_CLOSURES)
+    listed = quarantined(spark, tmp_path, "consultations")
+    assert_rows(listed.select("id", "reason"), INVALID_CLOSURES)
 
 
 def test_bridge_keeps_repeats_and_lists_stray_elements(spark, csv_data, tmp_path):
@@ -89,7 +90,8 @@ def test_strict_mode_publishes_only_sound_input(spark, csv_data, tmp_path, job):
 
 
 def test_code_catalog_keeps_null_pairs_and_reports_counts(spark, csv_data, tmp_path):
-    pairs = {(row["catalog_key"] or None, row["nombre"] or None) for row in AWKWARD_ROWS["cie_catalog"]}
+    entries = AWKWARD_ROWS["cie_catalog"]
+    pairs = {(row["catalog_key"] or None, row["nombre"] or None) for row in entries}
     assert_rows(catalogs.code_catalog(spark, csv_data, str(tmp_path)), list(pairs))
     report = last_report(tmp_path, "code_catalog")
     assert report == {"pairs": 7, "codes": 5, "names": 5, "one_to_one": False}

@@ -33,7 +33,8 @@ def test_pair_score(left, right):
 
 
 @pytest.mark.parametrize(
-    ("scorer", "score"), [(SubsequenceScorer, subsequence_similarity), (BlockScorer, block_similarity)]
+    ("scorer", "score"),
+    [(SubsequenceScorer, subsequence_similarity), (BlockScorer, block_similarity)],
 )
 @given(
     text=texts,

@@ -58,7 +58,8 @@ def test_profile_equals_pandas_and_takes_nan_for_null(spark):
 
 def test_a_custom_check_sees_the_text_of_a_note(spark, awkward_data):
     note = "day_note_consultation_observation"
-    report = profile_report(spark, awkward_data, [TableProfile("consultations", frequencies={note: 1})])
+    checks = [TableProfile("consultations", frequencies={note: 1})]
+    report = profile_report(spark, awkward_data, checks)
     assert_rows(report.where("check_name = 'frequency'").select("item"), [(' a;"b"\n',)])
 
 

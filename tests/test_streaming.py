@@ -15,7 +15,8 @@ from claimloom.streaming.arrivals import Arrivals
 from tests.awkward_rows import closure, records
 from tests.support import assert_rows, stop_at_commit, write_rows
 
-JAN_1, JAN_8, MAY_1 = datetime(2024, 1, 1), datetime(2024, 1, 8, 23), datetime(2024, 5, 1, 0, 0, 0, 1)
+JAN_1, JAN_8 = datetime(2024, 1, 1), datetime(2024, 1, 8, 23)
+MAY_1 = datetime(2024, 5, 1, microsecond=1)
 NOTE = {"consultationObservation": "a;\nb"}
 
 # Visit 1 is edited months later, 2 loses its diagnoses and 3 its date. The cut JSON is deliberate.
@@ -78,7 +79,8 @@ CASES = {
 def prepare(name: str, data_dir: str, tmp_path):
     """A case's job with its folders filled in, its export, its input and its expected result."""
     job, expected = CASES[name]
-    export, rows = (CLAIMS, BOOKINGS) if name in ("profile", "mapping") else (CONSULTATIONS, VERSIONS)
+    reads_claims = name in ("profile", "mapping")
+    export, rows = (CLAIMS, BOOKINGS) if reads_claims else (CONSULTATIONS, VERSIONS)
     static = {"data_dir": data_dir} if name in ("quality", "mapping") else {}
     return partial(job, lake_root=str(tmp_path / "lake"), **static), export, rows, expected
 
