@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from claimloom import learning, plans, streaming
+from claimloom.operators.cleaning import UnreadableInput
 from claimloom.plans.intake import CLAIM_FEED, CONSULTATION_FEED
 from claimloom.session import build_session
 from claimloom.sources.csv_files import write_csv
@@ -51,7 +52,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except UnreadableInput as error:
+        raise SystemExit(str(error)) from error
     if output is None:
         result.show(SHOWN_ROWS, truncate=60)
     elif output.rstrip("/").endswith(".csv"):

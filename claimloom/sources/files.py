@@ -18,6 +18,10 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The folder's full path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.sources.files import Folder
 from claimloom.sources.lake_table import LakeTable
 
 TAGS_PROPERTY = "tags"
@@ -17,7 +18,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        # The catalog would resolve a relative location against its own folder.
+        self.root = Folder(spark, root).absolute()
 
     def publish(self, name: str, rows: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
         """Replace a table with `rows` and return it.

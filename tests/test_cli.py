@@ -26,6 +26,11 @@ def test_options_reach_the_job_and_output_is_never_overwritten(spark, awkward_da
         main(arguments)
 
 
+def test_a_strict_job_exits_with_the_fault(spark, awkward_data, tmp_path):
+    with pytest.raises(SystemExit, match="cannot be read strictly"):
+        main(["clean-claims", f"--data-dir={awkward_data}", f"--lake-root={tmp_path}", "--strict"])
+
+
 def test_a_stream_shows_its_table(spark, tmp_path, capsys):
     write_rows(tmp_path / "in" / "1.parquet", CLAIMS, [{"cve_mes": 202401}])
     main(["stream-monthly-profile", f"--landing={tmp_path}/in", f"--lake-root={tmp_path}/lake"])

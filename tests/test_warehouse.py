@@ -1,5 +1,7 @@
 """Seeds, models, the database and the full refresh, including runs that stop halfway."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,12 @@ def test_a_failing_model_leaves_the_earlier_table(spark, awkward_data, tmp_path)
     assert build(lambda rows: rows.select("code")).columns == ["code"]
 
 
+def test_a_relative_root_gives_readable_tables(spark, tmp_path):
+    warehouse = Lake(spark, os.path.relpath(tmp_path / "100% it's")).warehouse
+    for size in (1, 2):
+        assert warehouse.publish("nearby.numbers", spark.range(size)).count() == size
+
+
 def test_a_table_that_owns_its_files_is_not_replaced(spark, tmp_path):
     spark.range(1).write.saveAsTable("default.precious")
     with pytest.raises(ValueError, match="owns its files"):
