@@ -9,26 +9,31 @@ from __future__ import annotations
 
 from bisect import insort
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def percent(shared, total_length):
-    """The score of `shared` characters, for numbers or arrays. Halves go to the even score."""
-    return np.rint(100 * (2 * shared / total_length)).astype(np.int32)
+def percent(shared: int, total_length: int) -> int:
+    """The score of `shared` characters. The division comes first, and halves go to even."""
+    return round(100 * (2 * shared / total_length))
 
 
 def subsequence_score(left: str | None, right: str | None) -> int:
     """The similarity of two texts by their longest common subsequence; 0 if either is missing."""
     if not left or not right:
         return 0
+    # A common start and end always belong to a longest subsequence, and leave little of twins.
+    start = len(commonprefix([left, right]))
+    end = len(commonprefix([left[start:][::-1], right[start:][::-1]]))
+    middle, other = left[start : len(left) - end], right[start : len(right) - end]
     positions: dict[str, int] = {}
-    for offset, char in enumerate(left):
+    for offset, char in enumerate(middle):
         positions[char] = positions.get(char, 0) | 1 << offset
-    shared = _sweep(positions, (1 << len(left)) - 1, right).bit_count()
-    return int(percent(shared, len(left) + len(right)))
+    shared = start + end + _sweep(positions, (1 << len(middle)) - 1, other).bit_count()
+    return percent(shared, len(left) + len(right))
 
 
 def similarity(left: Column | str, right: Column | str) -> Column:
@@ -59,7 +64,7 @@ class SubsequenceScorer:
         matched = _sweep(self._positions, self._used, text).to_bytes(self._size, "little")
         per_byte = np.bitwise_count(np.frombuffer(matched, np.uint8))
         shared = np.add.reduceat(per_byte, self._first_bytes, dtype=np.int64)
-        scores = percent(shared, self._lengths + len(text))
+        scores = np.rint(100 * (2 * shared / (self._lengths + len(text)))).astype(np.int32)
         eligible = np.flatnonzero(scores >= min_score)
         best = eligible[np.argsort(-scores[eligible], kind="stable")[:keep]]
         return best, scores[best]
@@ -79,7 +84,7 @@ class BlockScorer(SubsequenceScorer):
             if keep and len(ranked) >= keep and (-ceiling, index) > ranked[keep - 1]:
                 break
             name = self.names[index]
-            score = int(percent(_block_length(text, name), len(text) + len(name)))
+            score = percent(_block_length(text, name), len(text) + len(name))
             if score >= min_score:
                 insort(ranked, (-score, index))
         best = np.array(ranked[:keep], np.int32).reshape(-1, 2)

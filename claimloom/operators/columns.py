@@ -82,6 +82,14 @@ def rows_of(names: Sequence[str], rows: Iterable[Sequence[Any]]) -> Column:
     return F.inline(F.arrays_zip(*arrays))
 
 
+def computed_once(value: Column) -> Column:
+    """Wrap a costly expression that a filter follows; at most one per ``select``.
+
+    Spark would copy the expression into each filter condition, but moves none past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def drop_existing(df: DataFrame, *columns: str) -> DataFrame:
     """Drop columns, and fail on an unknown name where Spark would ignore it."""
     unknown = sorted(set(columns) - set(df.columns))

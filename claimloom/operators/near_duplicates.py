@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.similarity import similarity
 from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
+from claimloom.operators.columns import computed_once
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.signatures import TASK_TEXTS, Tolerance, sign
 from claimloom.session import Stored, store, task_count
 
 # Up to this many texts are cheaper to compare with each other than to treat in a cleverer way.
 SMALL_BUCKET = 256
+TASK_PAIRS = 20_000
 
 
 def similar_pairs(
@@ -76,7 +78,8 @@ def similar_groups(df: DataFrame, column: str, min_score: int) -> DataFrame:
 
 
 def _distinct_texts(df: DataFrame, column: str, block: Sequence[str]) -> DataFrame:
-    return df.select(*block, df[column].alias("text")).dropna().where("text != ''").distinct()
+    texts = df.select(*block, computed_once(df[column]).alias("text"))
+    return texts.dropna().where("text != ''").distinct()
 
 
 def _number(texts: DataFrame) -> Stored:
@@ -133,7 +136,10 @@ def _with_texts(
     mates: DataFrame, numbered: Stored, block: Sequence[str], tolerance: Tolerance
 ) -> DataFrame:
     """The distinct pairs of numbers with their texts, unless those are plainly too far apart."""
-    pairs = store(mates.select("short_no", "long_no").distinct()).frame
+    numbers = store(mates.select("short_no", "long_no").distinct())
+    pairs = numbers.frame
+    if numbers.rows > TASK_PAIRS:
+        pairs = pairs.repartition(task_count(pairs.sparkSession, numbers.rows / TASK_PAIRS))
     longer = numbered.view(lambda rows: rows.toDF(*block, "long", "long_no"))
     shorter = numbered.view(lambda rows: rows.toDF(*block, "short", "short_no"))
     pairs = balanced_join(balanced_join(pairs, longer, ["long_no"]), shorter, ["short_no", *block])

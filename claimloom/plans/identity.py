@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.text import ascii_lower, fold
 from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
-from claimloom.operators.columns import map_values
+from claimloom.operators.columns import computed_once, map_values
 from claimloom.operators.graphs import connected_components, shared_value_links
 from claimloom.operators.near_duplicates import similar_pairs
 from claimloom.session import store
@@ -57,7 +57,7 @@ def duplicate_member_pairs(spark: SparkSession, data_dir: str, min_score: int =
     block = ["fecha_nacimiento", "ciudad"]
     holders = store(
         CERTIFICATES.typed(spark, data_dir, "id", "nombre", *block)
-        .select(*block, fold(F.col("nombre")).alias("name"), "id")
+        .select(*block, computed_once(fold(F.col("nombre"))).alias("name"), "id")
         .dropna()
         .distinct()
     )

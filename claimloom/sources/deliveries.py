@@ -90,8 +90,11 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     values = []
     for number, (name, kind) in enumerate(feed.types.items()):
-        cell = empty_to_null(F.get("fields", f"place_{number}"))
-        values.append((cell if kind == "string" else whole_number(cell, kind)).alias(name))
+        cell = F.get("fields", f"place_{number}")
+        if kind == "string":
+            values.append(F.replace(empty_to_null(cell), F.lit('""'), F.lit('"')).alias(name))
+        else:
+            values.append(whole_number(cell, kind).alias(name))
     return split.select(*lines.columns, status.alias("status"), "missing_columns", *values)
 
 
@@ -117,15 +120,10 @@ def _headers(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _fields(line: Column, delimiter: str) -> Column:
-    """The unquoted fields of a line; null unless each is bare or wholly and properly quoted."""
+    """A line's fields without their outer quotes; null unless each is bare or properly quoted."""
     end = re.escape(delimiter)
     # Possessive repeats keep the match linear and off the stack, however long a field is.
-    field = rf'("(?:[^"]++|"")*+"|[^"{end}]*+){end}'
+    quoted, bare = '(?:[^"]++|"")*+', f'[^"{end}]*+'
     closed = F.concat(line, F.lit(delimiter))
-    fields = F.when(is_wholly(closed, f"(?:{field})++"), F.regexp_extract_all(closed, F.lit(field)))
-    return F.transform(fields, _unquote)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    contents = F.regexp_extract_all(closed, F.lit(f'"?((?<="){quoted}|{bare})"?{end}'))
+    return F.when(is_wholly(closed, f'(?:(?:"{quoted}"|{bare}){end})++'), contents)
