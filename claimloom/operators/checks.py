@@ -37,6 +37,25 @@ def duplicate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def conflicting_columns(df: DataFrame, key: str) -> DataFrame:
+    """For each other column, how many of the ``repeated_keys`` have rows that disagree in it.
+
+    Null counts as a value of its own. Cells are compared by digest, so text is not shuffled.
+    """
+    digests = {name: F.xxhash64(F.isnull(name), name) for name in df.columns if name != key}
+    repeated = (
+        df.dropna(subset=key)
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("_rows"),
+            *((F.min(digest) != F.max(digest)).alias(name) for name, digest in digests.items()),
+        )
+        .where(F.col("_rows") > 1)
+    )
+    figures = [(name, F.count("*"), F.count_if(name)) for name in digests]
+    return repeated.select(rows_of(("column_name", "repeated_keys", "conflicting_keys"), figures))
+
+
 def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of `columns` that is null in it, named in ``column_name``."""
     names = F.array(*(F.when(F.isnull(name), name) for name in columns))

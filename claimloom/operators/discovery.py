@@ -8,7 +8,8 @@ from itertools import combinations, permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import shape
+from claimloom.functions.text import fold, shape
+from claimloom.operators.balancing import balanced_join
 from claimloom.operators.columns import melt, rows_of
 from claimloom.operators.profiling import value_counts
 from claimloom.session import store
@@ -30,6 +31,20 @@ def text_shapes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def label_variants(cells: DataFrame) -> DataFrame:
+    """Each ``variant`` in melted `cells` that folds like its column's commoner ``usual_value``."""
+    label = ["column_name", "folded"]
+    counts = store(value_counts(cells).withColumn("folded", fold(F.col("value")))).frame
+    usual = counts.groupBy(*label).agg(
+        F.min_by("value", F.struct(-F.col("row_count"), "value")).alias("usual_value")
+    )
+    return (
+        balanced_join(counts, usual, label, "left")
+        .where(F.col("value") != F.col("usual_value"))
+        .select("column_name", F.col("value").alias("variant"), "usual_value", "row_count")
+    )
+
+
 def containment(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every ordered pair of the `columns` in melted `cells`, the share of values in both.
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.formats import money_total
+from claimloom.functions.formats import MONEY_TOTAL, money_total
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.columns import melt, union_all
 from claimloom.operators.quantiles import describe, exact_quartiles
@@ -78,6 +78,25 @@ def payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.withColumn("days_to_pay", F.datediff("fecha_pago", "fecha_ocurrido"))
 
 
+def payment_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the run-off triangle: what was paid how many months after each month of occurrence.
+
+    Claims that lack either date are left out; payments dated too early have negative lags.
+    """
+    occurred, paid_in = F.trunc("fecha_ocurrido", "month"), F.trunc("fecha_pago", "month")
+    so_far = Window.partitionBy("occurrence_month").orderBy("months_to_pay")
+    return (
+        CLAIMS.typed(spark, data_dir, "fecha_ocurrido", "fecha_pago", "pagos")
+        .groupBy(
+            occurred.alias("occurrence_month"),
+            F.months_between(paid_in, occurred).cast("int").alias("months_to_pay"),
+        )
+        .agg(F.count("*").alias("claim_rows"), money_total("pagos").alias("paid"))
+        .dropna(subset="months_to_pay")
+        .withColumn("paid_to_date", F.sum("paid").over(so_far).cast(MONEY_TOTAL))
+    )
+
+
 def provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the size and the delay of each provider's payments, with exact quartiles."""
     measures = melt(

@@ -31,6 +31,14 @@ PAYMENT_DELAYS = f"""
         (fecha_pago - fecha_ocurrido)::INT AS days_to_pay
     FROM {CLAIMS}"""
 
+PAYMENT_DEVELOPMENT = f"""
+    SELECT *, sum(paid) OVER (PARTITION BY occurrence_month ORDER BY months_to_pay)::DECIMAL(28, 2)
+        AS paid_to_date
+    FROM (SELECT date_trunc('month', fecha_ocurrido)::DATE AS occurrence_month,
+              date_diff('month', fecha_ocurrido, fecha_pago)::INT AS months_to_pay,
+              count(*) AS claim_rows, {total("pagos")} AS paid
+          FROM {CLAIMS} WHERE months_to_pay IS NOT NULL GROUP BY ALL)"""
+
 PROVIDER_SUMMARY = union(
     f"""SELECT clasf_prov, '{measure}' AS measure, {STATISTICS}
         FROM (SELECT clasf_prov, {measure}::DOUBLE AS value FROM ({PAYMENT_DELAYS}))

@@ -8,10 +8,12 @@ claims and of the visits never pairs the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.formats import money_total
 from claimloom.operators.balancing import balanced_join
+from claimloom.operators.columns import rows_of, union_all
 from claimloom.operators.timelines import greatest_so_far, merge_spans
 from claimloom.plans.consultations import latest_visits
 from claimloom.plans.matching import assign_pathologies, spellings
@@ -34,6 +36,37 @@ def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_spans(terms.distinct(), MEMBER, START, END).withColumnRenamed("periods", "terms")
 
 
+def monthly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the claims that occurred in each month against that month's person-days of cover.
+
+    Double cover counts once. A span enters as two steps, one up and one down, and a running sum
+    over the calendar's months does the rest, so long spans are never cut into pieces.
+    """
+    spans = coverage_spans(spark, data_dir)
+    steps = spans.select(rows_of(("day", "step"), [(spans.span_start, 1), (spans.span_end, -1)]))
+    claims = CLAIMS.typed(spark, data_dir, DAY, "pagos").withColumnRenamed(DAY, "day")
+
+    def days_left(day: str) -> Column:
+        return F.datediff(F.last_day(day), day) + 1
+
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = F.zeroifnull(F.sum("step").over(earlier)) * days_left("month")
+    return (
+        union_all([steps, claims])
+        .groupBy(F.trunc("day", "month").alias("month"))
+        .agg(
+            F.sum("step").alias("step"),
+            F.zeroifnull(F.sum(F.col("step") * days_left("day"))).alias("own_days"),
+            F.count_if(F.isnull("step")).alias("claim_rows"),
+            money_total("pagos").alias("paid"),
+        )
+        .withColumn("covered_days", carried_over + F.col("own_days"))
+        .where(F.isnotnull("month") & (F.col("claim_rows") > 0))
+        .select("month", "covered_days", "claim_rows", "paid")
+        .withColumn("paid_per_day", F.try_divide(F.col("paid").cast("double"), "covered_days"))
+    )
+
+
 def claims_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the claims that cannot be shown to have occurred under cover, with the reason."""
     members = _members(spark, data_dir)

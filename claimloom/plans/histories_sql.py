@@ -1,5 +1,6 @@
 """The cover and consultation histories in DuckDB SQL, as plain joins of every pair."""
 
+from claimloom.functions.text_sql import total
 from claimloom.plans.matching_sql import ASSIGNED_SPELLINGS
 from claimloom.sources.exports_sql import CLAIMS, LATEST_DIAGNOSES, LATEST_VISITS, TERMS
 
@@ -20,6 +21,17 @@ COVERAGE_SPANS = f"""
         ON s.certificate_number = t.certificate_number AND since >= span_start
     GROUP BY t.certificate_number, span_start"""
 
+MONTHLY_EXPOSURE = f"""
+    SELECT month, coalesce(sum(
+            least(span_end, last_day(month) + 1) - greatest(span_start, month)
+        ) FILTER (span_start IS NOT NULL), 0)::BIGINT AS covered_days,
+        claim_rows, paid, paid::DOUBLE / nullif(covered_days, 0) AS paid_per_day
+    FROM (SELECT date_trunc('month', fecha_ocurrido)::DATE AS month, count(*) AS claim_rows,
+              {total("pagos")} AS paid
+          FROM {CLAIMS} WHERE fecha_ocurrido IS NOT NULL GROUP BY ALL)
+    LEFT JOIN ({COVERAGE_SPANS}) ON span_start <= last_day(month) AND span_end > month
+    GROUP BY month, claim_rows, paid"""
+
 CLAIMS_OUTSIDE_COVERAGE = f"""
     WITH cover AS MATERIALIZED (
         SELECT numero_certificado, t.*

@@ -5,18 +5,23 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import ascii_lower, fold
 from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
-from claimloom.operators.columns import computed_once, map_values
+from claimloom.operators.columns import computed_once, map_values, melt
 from claimloom.operators.graphs import connected_components, shared_value_links
 from claimloom.operators.near_duplicates import similar_pairs
 from claimloom.session import store
 from claimloom.sources.exports import CERTIFICATES
 
+PERSON_FIELDS = ("nombre", "email", "fecha_nacimiento", "ciudad", "sexo")
+# What enrolment enters for a birth date that it does not know.
+UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
+
 
 def name_key(name: str) -> str | None:
     """A sample per-value rule: the name in capitals, without accents and punctuation."""
@@ -106,3 +111,38 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("person_id", "id").alias("person_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each resolved person one name, email, birth date, city and sex.
+
+    In each field the value on most of the person's certificates wins, then the one on the newest,
+    then the greatest. Placeholders have no vote. ``disputed_fields`` counts the fields with rivals.
+    """
+    born = F.col("fecha_nacimiento")
+    certificates = CERTIFICATES.typed(spark, data_dir, "id", *PERSON_FIELDS).withColumns(
+        {
+            "email": email_key(F.col("email")),
+            "fecha_nacimiento": F.nullif(born, F.lit(UNKNOWN_BIRTH_DATE)),
+        }
+    )
+    person = ["person_id", "cluster_size"]
+    resolved = balanced_join(certificates, identity_clusters(spark, data_dir), ["id"], "left")
+    winners = (
+        melt(resolved, PERSON_FIELDS, "string", keep=[*person, "id"])
+        .groupBy(*person, "column_name", "value")
+        .agg(F.count_distinct("id").alias("votes"), F.max("id").alias("newest"))
+        .groupBy(*person, "column_name")
+        .agg(
+            F.max_by("value", F.struct(F.isnotnull("value"), "votes", "newest", "value")),
+            F.count("value") > 1,
+        )
+        .toDF(*person, "field", "value", "is_disputed")
+    )
+    fields = [F.max(F.when(winners.field == name, winners.value)) for name in PERSON_FIELDS]
+    return (
+        winners.groupBy(*person)
+        .agg(*fields, F.count_if("is_disputed"))
+        .toDF("person_id", "certificates", *PERSON_FIELDS, "disputed_fields")
+        .withColumn("fecha_nacimiento", born.cast("date"))
+    )

@@ -27,11 +27,13 @@ _LINKS = union(
     for trait in ("numero_certificado", "mailbox", "fecha_nacimiento, name")
 )
 
+_MAILBOX = """CASE WHEN '@' IN email THEN
+    translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END"""
+
 IDENTITY_CLUSTERS = f"""
     WITH RECURSIVE traits AS MATERIALIZED (
         SELECT id, numero_certificado, fecha_nacimiento, {fold("nombre")} AS name,
-            CASE WHEN '@' IN email THEN translate(trim(email, ' '),
-                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS mailbox
+            {_MAILBOX} AS mailbox
         FROM {CERTIFICATES}),
     links AS MATERIALIZED ({_LINKS}),
     reach (id, other) AS (
@@ -39,3 +41,22 @@ IDENTITY_CLUSTERS = f"""
         UNION
         SELECT id, target FROM reach JOIN links ON source = other)
     SELECT id, min(other) AS person_id, count(*) AS cluster_size FROM reach GROUP BY id"""
+
+_FIELDS = ("nombre", "email", "fecha_nacimiento", "ciudad", "sexo")
+
+_WINNERS = ", ".join(
+    f"""(SELECT {name} FROM records WHERE person_id = r.person_id AND {name} IS NOT NULL
+        GROUP BY {name} ORDER BY count(DISTINCT id) DESC, max(id) DESC, {name} DESC LIMIT 1)
+        AS {name}"""
+    for name in _FIELDS
+)
+
+_DISPUTES = " + ".join(f"(count(DISTINCT r.{name}) > 1)::BIGINT" for name in _FIELDS)
+
+GOLDEN_RECORDS = f"""
+    WITH records AS MATERIALIZED (
+        SELECT * REPLACE (
+            {_MAILBOX} AS email, nullif(fecha_nacimiento, DATE '1900-01-01') AS fecha_nacimiento)
+        FROM {CERTIFICATES} JOIN ({IDENTITY_CLUSTERS}) USING (id))
+    SELECT person_id, count(DISTINCT id) AS certificates, {_WINNERS}, {_DISPUTES} AS disputed_fields
+    FROM records r GROUP BY person_id"""

@@ -32,13 +32,7 @@ from claimloom.sources.exports import (
     TERMS,
 )
 
-KEYS = {
-    CERTIFICATES: "id",
-    TERMS: "id",
-    CONSULTATIONS: "id",
-    PATHOLOGIES: "id",
-    CLAIMS: "siniestro",
-}
+KEYED_EXPORTS = (CERTIFICATES, TERMS, CONSULTATIONS, PATHOLOGIES, CLAIMS)
 
 CLAIMS_BY_CAUSE = """
     WITH causes (causa, cause) AS (VALUES ('DOLENCIA', 'illness'), ('PERCANCE', 'accident'))
@@ -63,19 +57,19 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.lit(len(export.types)).alias("column_count"),
         )
-        for export in KEYS
+        for export in KEYED_EXPORTS
     )
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each export has as many distinct keys as rows; a single null key fails it."""
     counts = union_all(
-        export.raw(spark, data_dir, key).select(
+        export.raw(spark, data_dir, export.key).select(
             F.lit(export.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
+            F.count_distinct(export.key).alias("distinct_keys"),
         )
-        for export, key in KEYS.items()
+        for export in KEYED_EXPORTS
     )
     return counts.withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
 

@@ -1,7 +1,7 @@
 """The single questions about the exports in DuckDB SQL."""
 
 from claimloom.plans.claims_sql import STATISTICS
-from claimloom.plans.inspection import KEYS
+from claimloom.plans.inspection import KEYED_EXPORTS
 from claimloom.sources import exports
 from claimloom.sources.exports import CLAIM_AMOUNTS, CLAIM_DATES
 from claimloom.sources.exports_sql import (
@@ -28,14 +28,14 @@ TABLE_SHAPES = union(
     f"""SELECT '{export.name}' AS table_name, count(*) AS row_count,
             (SELECT count(*) FROM (DESCRIBE {export.name}))::INT AS column_count
         FROM {export.name}"""
-    for export in KEYS
+    for export in KEYED_EXPORTS
 )
 
 KEY_UNIQUENESS = union(
     f"""SELECT '{export.name}' AS table_name, count(*) AS row_count,
-            count(DISTINCT {key}) AS distinct_keys, row_count = distinct_keys AS is_unique
+            count(DISTINCT {export.key}) AS distinct_keys, row_count = distinct_keys AS is_unique
         FROM {raw(export)}"""
-    for export, key in KEYS.items()
+    for export in KEYED_EXPORTS
 )
 
 CLAIM_NULLS = union(

@@ -7,7 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.checks import duplicate_keys, null_rows, out_of_order, unmatched
+from claimloom.functions.text import normal_code
+from claimloom.operators.checks import (
+    conflicting_columns,
+    duplicate_keys,
+    null_rows,
+    out_of_order,
+    unmatched,
+)
 from claimloom.operators.cleaning import unreadable_cells
 from claimloom.operators.columns import melt, melt_tables, union_all
 from claimloom.session import store
@@ -65,6 +72,35 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which columns the records that were sent again under the same key disagree."""
+    return union_all(
+        conflicting_columns(export.raw(spark, data_dir), export.key).select(
+            F.lit(export.name).alias("table_name"), "*"
+        )
+        for export in (CERTIFICATES, TERMS, CONSULTATIONS, CLAIMS)
+    )
+
+
+def claims_filed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find events, that is one certificate, day and diagnosis code, with several claim keys."""
+    event = ("numcertificado", "fecha_ocurrido", "normal_code")
+    return (
+        CLAIMS.typed(spark, data_dir, "siniestro", "numcertificado", "fecha_ocurrido", "cie10")
+        .withColumn("normal_code", normal_code(F.col("cie10")))
+        .select(*event, "siniestro")
+        .dropna()
+        .distinct()
+        .groupBy(*event)
+        .agg(
+            F.count("*").alias("claims"),
+            F.min("siniestro").alias("first_claim"),
+            F.max("siniestro").alias("last_claim"),
+        )
+        .where(F.col("claims") > 1)
+    )
+
+
 def incomplete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each claim once for every identifying column that is null in it."""
     return null_rows(CLAIMS.raw(spark, data_dir, *REQUIRED_CLAIM_COLUMNS), REQUIRED_CLAIM_COLUMNS)

@@ -63,6 +63,24 @@ REPEATED_KEYS = union(
     ]
 )
 
+REPEATED_KEY_CONFLICTS = union(
+    f"""SELECT '{export.name}' AS table_name, '{column}' AS column_name, count(*) AS repeated_keys,
+            count(*) FILTER (variants > 1) AS conflicting_keys
+        FROM (SELECT count(DISTINCT [{column}]) AS variants FROM {raw(export)}
+              GROUP BY {export.key} HAVING count({export.key}) > 1)"""
+    for export in (exports.CERTIFICATES, exports.TERMS, exports.CONSULTATIONS, exports.CLAIMS)
+    for column in export.types
+    if column != export.key
+)
+
+CLAIMS_FILED_TWICE = f"""
+    SELECT numcertificado, fecha_ocurrido, {text_sql.normal_code("cie10")} AS normal_code,
+        count(DISTINCT siniestro) AS claims, min(siniestro) AS first_claim,
+        max(siniestro) AS last_claim
+    FROM {CLAIMS}
+    WHERE numcertificado IS NOT NULL AND fecha_ocurrido IS NOT NULL AND normal_code IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT siniestro) > 1"""
+
 INCOMPLETE_CLAIMS = union(
     f"""SELECT '{column}' AS column_name, siniestro, cie10, cve_mes, numcertificado
         FROM {RAW_CLAIMS} WHERE {column} IS NULL"""

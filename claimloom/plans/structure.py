@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import discovery
 from claimloom.operators.balancing import fill_cores
-from claimloom.operators.columns import melt_tables
+from claimloom.operators.columns import by_table_and_column, melt_tables
 from claimloom.operators.documents import ROOT, key_census
 from claimloom.sources import closures
 from claimloom.sources.exports import CERTIFICATES, CLAIMS, CONSULTATIONS, PATHOLOGIES, TERMS
@@ -42,6 +42,15 @@ def claim_text_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.text_shapes(CLAIMS.raw(spark, data_dir, *columns), columns)
 
 
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the categories that differ only in case, accents or padding to their usual spelling."""
+    categories = {CERTIFICATES: ["ciudad"], CONSULTATIONS: ["specialty"], CLAIMS: CATEGORY_COLUMNS}
+    tables = {export.name: export.scan(spark, data_dir) for export in categories}
+    columns = [(export.name, name) for export, names in categories.items() for name in names]
+    variants = discovery.label_variants(melt_tables(tables, columns, "string"))
+    return by_table_and_column(variants, columns, how="inner")
+
+
 def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each id column is contained in each other, to learn what it points to."""
     tables = {export.name: export.scan(spark, data_dir) for export in ID_COLUMNS}

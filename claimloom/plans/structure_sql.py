@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase, digits
 
+from claimloom.functions.text_sql import fold
 from claimloom.sources.exports import CLAIM_AMOUNTS, CLAIM_DATES
 from claimloom.sources.exports_sql import FORMS, RAW_CLAIMS, union
 
@@ -29,6 +30,22 @@ CLAIM_TEXT_SHAPES = union(
     for column in ("siniestro", "cie10", *CLAIM_DATES, *CLAIM_AMOUNTS)
 )
 
+CATEGORY_VARIANTS = union(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, variant,
+            first(variant) OVER (PARTITION BY folded ORDER BY row_count DESC, variant)
+                AS usual_value,
+            row_count
+        FROM (SELECT {column} AS variant, {fold(column)} AS folded, count(*) AS row_count
+              FROM {table} GROUP BY {column})
+        WHERE folded IS NOT NULL QUALIFY variant <> usual_value"""
+    for table, columns in [
+        ("certificates", ["ciudad"]),
+        ("consultations", ["specialty"]),
+        ("claims", ["state", "causa", "tipo_pago", "clasf_prov"]),
+    ]
+    for column in columns
+)
+
 _ID_SETS = union(
     f"""SELECT '{column}' AS name, coalesce(list_distinct(list({column})), []) AS ids
         FROM {column.split(".")[0]}"""

@@ -20,6 +20,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FIELD_BYTES = 8
 
+# What `build_session` sets. The jobs also run in a session that has none of it.
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark removes a checkpoint once nothing uses it, which a long-running stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets generated methods that are longer than this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Reports have many small stages; these keep planning and compiling them short.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 class Stored(NamedTuple):
     """A DataFrame whose rows lie in the shared folder, with their number and approximate size."""
@@ -39,18 +54,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            # The JVM only interprets generated methods that are longer than this.
-            "spark.sql.codegen.hugeMethodLimit": "8000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

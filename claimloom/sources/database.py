@@ -14,6 +14,7 @@ from claimloom.session import new_work_folder, runs_on_one_machine
 SETTINGS_PREFIX = "spark.claimloom.jdbc."
 SLICE_COLUMN = "load_slice"
 ROWS_PER_CALL = "10000"
+ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,25 @@ class Database:
         """Replace `table` with `rows`.
 
         One technical column deals the rows evenly to the connections, so that neither the write
-        nor a later read depends on how some business key is distributed.
+        nor a later read depends on how some business key is distributed. An executor that is lost
+        just after its commit has its slice written twice; the count shows that, and the table is
+        then written again.
         """
         row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
         sliced = rows.withColumn(SLICE_COLUMN, F.pmod(row_hash, self.connections).cast("int"))
-        sliced.repartitionById(self.connections, SLICE_COLUMN).write.jdbc(
-            self.url,
-            f"{self.schema}.{table}",
-            mode="overwrite",
-            properties={"batchsize": ROWS_PER_CALL, **self.properties},
-        )
+        name, expected = f"{self.schema}.{table}", rows.count()
+        for _ in range(ATTEMPTS):
+            sliced.repartitionById(self.connections, SLICE_COLUMN).write.jdbc(
+                self.url, name, "overwrite", {"batchsize": ROWS_PER_CALL, **self.properties}
+            )
+            if self.count(rows.sparkSession, table) == expected:
+                return
+        raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The rows in a table, counted by the database."""
+        query = f"(SELECT COUNT(*) AS n FROM {self.schema}.{table}) counted"
+        return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table that `replace` wrote, one slice per connection."""

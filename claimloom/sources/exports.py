@@ -35,6 +35,11 @@ class Export:
     multiline: bool = True
     stamp: str | None = None
 
+    @property
+    def key(self) -> str:
+        """The column that is meant to identify a record. It stands first in every export."""
+        return next(iter(self.types))
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from claimloom.sources.files import Folder
 
 REWRITE_BYTES = 256 * 1024**2
+MAX_SMALL_FOLDERS = 32
 NUMBER_WIDTH = 10
 
 
@@ -27,7 +28,7 @@ class LakeTable:
 
     `combine` reduces any mix of old and new rows to one row per key, and must give the same
     result however the rows are grouped and ordered, as a sum or a maximum does. `rewrite_bytes`
-    is how much stored data a merge is always willing to rewrite.
+    is the size up to which a folder counts as small, and so as cheap to rewrite.
     """
 
     def __init__(
@@ -81,9 +82,15 @@ class LakeTable:
         self._commit("rebuild", rows, kept={})
 
     def append(self, label: str, rows: DataFrame) -> None:
-        """Add `rows`, unless `label` was applied before."""
-        if not self.has_applied(label):
-            self._commit(label, rows, kept=self._last_record()[1])
+        """Add `rows`, unless `label` was applied before. Many small folders are folded into one."""
+        if self.has_applied(label):
+            return
+        schema, folders = self._last_record()
+        small = {name: size for name, size in folders.items() if size <= self._rewrite_bytes}
+        if len(small) >= MAX_SMALL_FOLDERS:
+            rows = rows.unionByName(self._scan(schema, small)).hint("rebalance")
+            folders = {name: size for name, size in folders.items() if name not in small}
+        self._commit(label, rows, kept=folders)
 
     def merge(self, label: str, rows: DataFrame) -> None:
         """Combine `rows` with the stored ones, unless `label` was applied before.

@@ -45,7 +45,7 @@ def ingest(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
     def append(label: str, batch: DataFrame) -> None:
         fresh = store(batch.distinct()).frame
         if flat.exists():
-            known = flat.read(_among(fresh, "received_at", "id")).select(*VERSION)
+            known = flat.read(_among(fresh, "received_day", *VERSION)).select(*VERSION)
             fresh = balanced_join(fresh, known, VERSION, "anti")
         entries = fresh.select(*VERSION, F.explode("diagnoses").alias("diagnosis"))
         run_together(
@@ -59,7 +59,12 @@ def ingest(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
 
     forms = closures.with_form(empty_cells_to_null(arrivals.read(spark, CONSULTATIONS)))
     forms = forms.withColumns(
-        {"reason": closures.invalid_reason(), "diagnoses": closures.diagnoses()}
+        {
+            # Parquet skips by dates, but not by timestamps without a zone.
+            "received_day": F.to_date("received_at"),
+            "reason": closures.invalid_reason(),
+            "diagnoses": closures.diagnoses(),
+        }
     )
     arrivals.feed(closures.flatten(forms), append, lake.progress("consultation_ingest"))
 
@@ -158,10 +163,7 @@ def _among(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
 
     The key's first column rises with time, so its range lets Parquet skip most stored files.
     """
-    first = batch.schema[key[0]]
-    # As text, since a timestamp without zone would come back from Python as one with a zone.
-    extremes = batch.agg(F.min(first.name).cast("string"), F.max(first.name).cast("string")).first()
-    in_range = F.col(first.name).between(*(F.lit(text).cast(first.dataType) for text in extremes))
+    in_range = F.col(key[0]).between(*batch.agg(F.min(key[0]), F.max(key[0])).first())
     return lambda rows: rows.where(in_range).join(batch, [*key], "semi")
 
 

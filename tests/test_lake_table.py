@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from claimloom.sources import lake_table
 from claimloom.sources.lake_table import LakeTable
 from tests.support import assert_rows
 
@@ -19,6 +20,15 @@ def test_a_label_is_applied_once(spark, tmp_path):
     assert_rows(table.read(), [(0,), (0,)])
 
 
+def test_many_small_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake_table, "MAX_SMALL_FOLDERS", 3)
+    table = LakeTable(spark, str(tmp_path))
+    for number in range(7):
+        table.append(str(number), spark.range(number, number + 1))
+        assert len(table.locations()) <= 3
+    assert_rows(table.read(), [(number,) for number in range(7)])
+
+
 def test_a_reader_keeps_its_version(spark, tmp_path):
     table = LakeTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimloom.plans import refresh, warehousing
@@ -76,6 +77,21 @@ def test_publishing_twice_keeps_long_text_and_doubles_nothing(spark, tmp_path):
         assert_rows(rows, tuples(CLAIMS.typed(spark, data_dir)))
 
 
+def test_rows_that_a_retried_task_doubled_are_written_again(spark, tmp_path, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, ["append"]
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if modes:
+            write(writer, url, table, modes.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database = Database(f"jdbc:derby:{tmp_path}/database;create=true", "mart")
+    database.replace("numbers", spark.range(3))
+    assert not modes
+    assert_rows(database.read(spark, "numbers"), [(0,), (1,), (2,)])
+
+
 def test_connection_settings_come_from_the_session(spark):
     # The address and the credentials are made up for the test.
     settings = {"url": "jdbc:postgresql://db.example/x", "connections": "9", "password": "made-up"}
