@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.session import Stored, broadcast_limit, store, task_count
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 10_000
 # For joins in which each row meets many partners, so that even a modest key is much work.
 FAN_OUT_SLICE_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
@@ -36,7 +36,8 @@ def balanced_join(
     `right` is computed and measured first. Within the session's broadcast threshold it is
     broadcast and `left` is not shuffled at all. Otherwise the rows of a key are cut into slices
     of about `slice_rows`, and their partners are copied to each slice. An inner join does so for
-    both sides; the others expect few `right` rows per key. With `null_safe`, null equals null.
+    both sides; the others expect few `right` rows per key. Finding the hot keys takes a pass over
+    the keys of `left`, so store a `left` that is costly. With `null_safe`, null equals null.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot be split by copying the right side.")
@@ -50,10 +51,7 @@ def balanced_join(
     hot = _hot_keys(left, right if how == "inner" else right.limit(0), on, slice_rows)
     if hot is None:
         return _join(left, right.hint("merge"), on, how, null_safe)
-    left = _place(left, hot, on, own="_left", other="_right")
-    right = _place(right, hot, on, own="_right", other="_left")
-    joined = _join(left, right.hint("merge"), [*on, "_left", "_right"], how, null_safe)
-    return joined.drop("_left", "_right")
+    return _sliced_join(left, right, hot, on, how, null_safe)
 
 
 def _hot_keys(
@@ -84,6 +82,23 @@ def _hot_keys(
     return spark.createDataFrame(hottest).withColumns(slices)
 
 
+def _sliced_join(
+    left: DataFrame, right: DataFrame, hot: DataFrame, on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    left = _place(left, hot, on, own="_left", other="_right")
+    right = _place(right, hot, on, own="_right", other="_left")
+    if null_safe:
+        # Structs take null for equal to null and, unlike `<=>`, keep the partitioning below.
+        left = left.withColumn("_key", F.struct(*on))
+        right = right.withColumn("_key", F.struct(*on)).drop(*on)
+        on = ["_key"]
+    # Hot slices compress so well that adaptive execution would put them back into one task.
+    tasks, keys = task_count(left.sparkSession), [*on, "_left", "_right"]
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    joined = _join(left, right.hint("merge"), keys, how, null_safe=False)
+    return joined.drop("_key", "_left", "_right")
+
+
 def _place(df: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one slice of its `own` side and in every slice of the `other`."""
     # The partition number parts even identical rows and, unlike a random draw, survives a retry.

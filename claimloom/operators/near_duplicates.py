@@ -21,6 +21,8 @@ from claimloom.session import Stored, store, task_count
 # Up to this many texts are cheaper to compare with each other than to treat in a cleverer way.
 SMALL_BUCKET = 256
 TASK_PAIRS = 20_000
+# Beyond this many allowed edits, scoring a pair is quicker than testing it first.
+PRE_TEST_EDITS = 64
 
 
 def similar_pairs(
@@ -150,7 +152,8 @@ def _with_texts(
 def _may_reach(tolerance: Tolerance) -> Column:
     """A native pre-test: the edit distance never exceeds the insertions and deletions."""
     allowed = tolerance.edits(F.length("text_a").cast("long") + F.length("text_b")).cast("int")
-    return F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed) >= 0
+    distance = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed)
+    return (allowed > PRE_TEST_EDITS) | (distance >= 0)
 
 
 def _scored(pairs: DataFrame, tolerance: Tolerance) -> DataFrame:

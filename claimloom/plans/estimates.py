@@ -9,7 +9,7 @@ from claimloom.functions.formats import MONEY
 from claimloom.operators import sketches
 from claimloom.operators.columns import by_table_and_column, melt, melt_tables
 from claimloom.sources.exports import CERTIFICATES, CLAIM_AMOUNTS, CLAIMS, CONSULTATIONS, TERMS
-from claimloom.sources.lake import Lake
+from claimloom.sources.lake import Lake, TableSpec
 from claimloom.sources.literals import literal_table
 
 PERCENTS = (25, 50, 75, 99)
@@ -19,7 +19,7 @@ SKEWED_COLUMNS = {
 }
 # With the sketch's error this lists every value above 1% and none below 0.5%.
 DOMINANT_SHARE = 0.0075
-MONTHLY_MEMBERS = "monthly_member_sketches"
+MONTHLY_MEMBERS = TableSpec("monthly_member_sketches")
 
 
 def estimate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from claimloom.operators.columns import rows_of, union_all
 from claimloom.operators.timelines import greatest_so_far, merge_spans
 from claimloom.plans.consultations import latest_visits
 from claimloom.plans.matching import assign_pathologies, spellings
-from claimloom.session import Stored, store
+from claimloom.session import Stored, store, store_together
 from claimloom.sources import closures
 from claimloom.sources.exports import CERTIFICATES, CLAIMS, CONSULTATIONS, TERMS
 
@@ -151,9 +151,9 @@ def _look_back(
 
     Only history that agrees with the claim in the `shared` columns counts.
     """
-    history = store(history).frame
     held = members.frame.groupBy(MEMBER).count()
-    hubs = store(held.where(F.col("count") > MANY_NUMBERS).drop("count"))
+    stored, hubs = store_together(history, held.where(F.col("count") > MANY_NUMBERS).drop("count"))
+    history = stored.frame
     if hubs.rows == 0:
         events = balanced_join(history, members, [MEMBER])
     else:

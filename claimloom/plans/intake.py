@@ -13,7 +13,7 @@ from claimloom.sources import deliveries
 from claimloom.sources.deliveries import Feed
 from claimloom.sources.exports import CLAIMS, CONSULTATIONS, DELIVERY_LINES
 from claimloom.sources.files import Folder
-from claimloom.sources.lake import Lake
+from claimloom.sources.lake import Lake, TableSpec
 
 CLAIM_FEED = Feed(CLAIMS.name, CLAIMS.delimiter, CLAIMS.types)
 CONSULTATION_FEED = Feed(
@@ -22,9 +22,11 @@ CONSULTATION_FEED = Feed(
     {name: kind for name, kind in CONSULTATIONS.types.items() if name != "received_at"},
 )
 
-CURRENT_BOOKINGS = "current_bookings"
 # Of several bookings of a claim the greatest by these columns is current, null being lowest.
 BOOKING_PRECEDENCE = ("cve_mes", "fecha_pago", "pagos", "ocurrido", "numcertificado")
+CURRENT_BOOKINGS = TableSpec(
+    "current_bookings", lambda rows: greatest_rows(rows, "siniestro", BOOKING_PRECEDENCE)
+)
 
 
 def load_deliveries(
@@ -69,9 +71,7 @@ def merge_claim_deliveries(
     older booking never wins. Rows without a claim key are quarantined, one folder per delivery.
     """
     lake = Lake(spark, lake_root)
-    bookings = lake.table(
-        CURRENT_BOOKINGS, lambda rows: greatest_rows(rows, "siniestro", BOOKING_PRECEDENCE)
-    )
+    bookings = lake.table(CURRENT_BOOKINGS)
     has_key = empty_to_null(F.col("siniestro")).isNotNull()
     applied = set(bookings.applied())
     for name in Folder(spark, inbox).names():

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from claimloom.operators.columns import union_all
 from claimloom.plans import preprocessing, warehousing
 from claimloom.plans.warehousing import Model, Seed
+from claimloom.session import run_together
 from claimloom.sources.csv_files import read_csv
 from claimloom.sources.files import Folder
-from claimloom.sources.lake import Lake
+from claimloom.sources.lake import Lake, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ MODELS = (
     replace(warehousing.ALL_CLAIMS, sources=["bronze.claims"]),
     warehousing.ACCIDENT_CLAIMS,
 )
-TEST_OUTCOMES = "test_outcomes"
+TEST_OUTCOMES = TableSpec("test_outcomes")
 
 
 class RunLog:
@@ -84,31 +85,37 @@ def full_refresh(
 
     After a stop, the same call skips the finished steps. Every step replaces its output, so the
     one that was cut short is simply done again. Invalid closures and failed tests are recorded and
-    do not stop the run; the tests' outcomes are kept in the lake table ``test_outcomes``.
+    do not stop the run; the tests' outcomes are kept in the lake table `TEST_OUTCOMES`.
     """
     lake = Lake(spark, lake_root)
     warehouse, log = lake.warehouse, RunLog(lake, data_dir)
-    tables = [*(seed for seed in seeds if seed.enabled), *warehousing.in_dependency_order(models)]
+    seeds = [seed for seed in seeds if seed.enabled]
 
-    for name, job in PREPROCESSING.items():
-        log.run_once(f"preprocessed.{name}", partial(job, spark, data_dir, lake.root))
-    for table in tables:
+    def build(table: Seed | Model) -> None:
         if not log.run_once(table.table, partial(table.build, warehouse, data_dir)):
             # A catalog without a metastore has forgotten the tables of the stopped session.
             warehouse.register(table.table, table.tags)
+
+    for name, job in PREPROCESSING.items():
+        log.run_once(f"preprocessed.{name}", partial(job, spark, data_dir, lake.root))
+    run_together(spark, *(partial(build, seed) for seed in seeds))
+    for model in warehousing.in_dependency_order(models):
+        build(model)
     if any(model.key for model in models):
         outcomes = warehousing.run_model_tests(warehouse, models)
-        log.run_once(TEST_OUTCOMES, partial(lake.table(TEST_OUTCOMES).replace, outcomes))
+        log.run_once("tests", partial(lake.table(TEST_OUTCOMES).replace, outcomes))
     log.complete()
+    return _row_counts(lake, [table.table for table in (*seeds, *models)])
+
 
-    published = [
-        *(
-            ("preprocessed", name, read_csv(spark, lake.preprocessed(name)))
-            for name in PREPROCESSING
-        ),
-        *((*table.table.split("."), warehouse.table(table.table)) for table in tables),
-    ]
+def _row_counts(lake: Lake, tables: Sequence[str]) -> DataFrame:
+    """Count the rows of the preprocessed files and of the warehouse `tables` as they are stored."""
+    stored = {
+        ("preprocessed", name): read_csv(lake.spark, lake.preprocessed(name))
+        for name in PREPROCESSING
+    }
+    stored |= {tuple(name.split(".")): lake.warehouse.table(name) for name in tables}
     return union_all(
         rows.select(F.lit(zone), F.lit(name), F.count("*")).toDF("zone", "dataset", "row_count")
-        for zone, name, rows in published
+        for (zone, name), rows in stored.items()
     )

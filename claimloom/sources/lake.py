@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,13 @@ from claimloom.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+class TableSpec(NamedTuple):
+    """A lake table's name and, if it is merged into, how its rows combine. Readers need both."""
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+
 class Lake:
     """The zones under `root`, or under a fresh folder in the shared one if no root is given."""
 
@@ -40,10 +48,8 @@ class Lake:
         """Where a job that can resume keeps track of what it has done."""
         return f"{self.root}/progress/{job}"
 
-    def table(
-        self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> LakeTable:
-        return LakeTable(self.spark, f"{self.root}/tables/{name}", combine)
+    def table(self, spec: TableSpec) -> LakeTable:
+        return LakeTable(self.spark, f"{self.root}/tables/{spec.name}", spec.combine)
 
     def report(self, job: str, figures: Mapping[str, object]) -> None:
         """Log a run's figures and add them to the job's history under ``reports``."""

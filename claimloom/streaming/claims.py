@@ -11,9 +11,11 @@ from claimloom.operators.catalog_match import match_catalog
 from claimloom.plans.matching import BEST_PATHOLOGY, pathology_catalog, rejections
 from claimloom.session import store_together
 from claimloom.sources.exports import CLAIMS
-from claimloom.sources.lake import Lake
+from claimloom.sources.lake import Lake, TableSpec
 from claimloom.streaming.arrivals import Arrivals
 
+MONTHLY_PROFILE = TableSpec("monthly_claim_profile")
+DIAGNOSIS_MAPPING = TableSpec("diagnosis_mapping")
 # Each partition of the state writes its own files in every batch, and months are few.
 MONTH_PARTITIONS = 4
 
@@ -26,7 +28,7 @@ def monthly_profile(
     The streaming state is one row per month, so it needs no watermark and late rows still count.
     """
     lake = Lake(spark, lake_root)
-    table = lake.table("monthly_claim_profile")
+    table = lake.table(MONTHLY_PROFILE)
     claims = arrivals.read(spark, CLAIMS).select("cve_mes", "fecha_ocurrido", "fecha_pago", "pagos")
     months = (
         CLAIMS.apply_formats(claims)
@@ -45,7 +47,7 @@ def monthly_profile(
     arrivals.feed(
         months,
         lambda _, rows: table.replace(rows),
-        lake.progress("monthly_claim_profile"),
+        lake.progress(MONTHLY_PROFILE.name),
         output_mode="complete",
         state_partitions=MONTH_PARTITIONS,
     )
@@ -61,7 +63,7 @@ def diagnosis_mapping(
     are read when the job starts; rejected ones are mapped too, and flagged.
     """
     lake = Lake(spark, lake_root)
-    mapping = lake.table("diagnosis_mapping")
+    mapping = lake.table(DIAGNOSIS_MAPPING)
     catalog, rejected = store_together(
         pathology_catalog(spark, data_dir), rejections(spark, data_dir)
     )
@@ -77,5 +79,5 @@ def diagnosis_mapping(
 
     diagnoses = arrivals.read(spark, CLAIMS).select(F.col("diagnosis").alias("cie_diagnosis"))
     named = diagnoses.where(F.col("cie_diagnosis") != "")
-    arrivals.feed(named, extend, lake.progress("diagnosis_mapping"))
+    arrivals.feed(named, extend, lake.progress(DIAGNOSIS_MAPPING.name))
     return mapping.read()

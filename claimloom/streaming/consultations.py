@@ -20,7 +20,7 @@ from claimloom.operators.timelines import latest_versions
 from claimloom.session import run_together, store
 from claimloom.sources import closures
 from claimloom.sources.exports import CERTIFICATES, CONSULTATIONS
-from claimloom.sources.lake import Lake
+from claimloom.sources.lake import Lake, TableSpec
 from claimloom.streaming.arrivals import Arrivals
 
 VERSION = ["id", "received_at"]
@@ -29,18 +29,42 @@ LATE_AFTER_DAYS = 7
 ALERT_ONE_IN = 20
 QUALITY_COUNTS = ("row_count", "bad_closures", "bad_dates", "orphans", "faulty_rows")
 
-_latest = partial(latest_versions, key="id", stamp="received_at")
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows, "id", "received_at")
+
+
+def _total_visits(rows: DataFrame) -> DataFrame:
+    totals = _sums(rows, ["fecha_consulta", "specialty"], ["visits", "late_visits"])
+    return totals.where((F.col("visits") != 0) | (F.col("late_visits") != 0))
+
+
+def _total_quality(rows: DataFrame) -> DataFrame:
+    totals = _sums(rows, ["received_day"], QUALITY_COUNTS)
+    return totals.withColumn("alert", F.col("faulty_rows") * ALERT_ONE_IN > F.col("row_count"))
+
+
+def _sums(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+VERSIONS = TableSpec("consultation_versions")
+VERSION_DIAGNOSES = TableSpec("version_diagnoses")
+INVALID_CLOSURES = TableSpec("invalid_closures")
+CURRENT_DIAGNOSES = TableSpec("current_diagnoses", _latest)
+LATEST_VISITS = TableSpec("latest_visits", _latest)
+DAILY_VISITS = TableSpec("daily_visits", _total_visits)
+DAILY_QUALITY = TableSpec("daily_quality", _total_quality)
 
 
 def ingest(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None) -> DataFrame:
     """Append each new version, once, to the flat table and the diagnosis bridge.
 
-    Versions with an invalid closure are stored too and listed in ``invalid_closures``. Returns a
+    Versions with an invalid closure are stored too and listed in `INVALID_CLOSURES`. Returns a
     summary of every stored version.
     """
     lake = Lake(spark, lake_root)
-    flat, bridge = lake.table("consultation_versions"), lake.table("version_diagnoses")
-    invalid = lake.table("invalid_closures")
+    flat, bridge, invalid = map(lake.table, (VERSIONS, VERSION_DIAGNOSES, INVALID_CLOSURES))
 
     def append(label: str, batch: DataFrame) -> None:
         fresh = store(batch.distinct()).frame
@@ -66,7 +90,7 @@ def ingest(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
             "diagnoses": closures.diagnoses(),
         }
     )
-    arrivals.feed(closures.flatten(forms), append, lake.progress("consultation_ingest"))
+    arrivals.feed(closures.flatten(forms), append, lake.progress(VERSIONS.name))
 
     entry_counts = bridge.read().groupBy(*VERSION).count()
     return flat.read().join(entry_counts, VERSION, "left").select(
@@ -87,11 +111,11 @@ def current_diagnoses(
     A version without any is remembered too, or an older one arriving late would bring them back.
     """
     lake = Lake(spark, lake_root)
-    table = lake.table("current_diagnoses", _latest)
+    table = lake.table(CURRENT_DIAGNOSES)
     versions = closures.with_form(arrivals.read(spark, CONSULTATIONS)).select(
         *VERSION, closures.distinct_diagnoses().alias("diagnoses")
     )
-    arrivals.feed(versions, table.merge, lake.progress("current_diagnoses"))
+    arrivals.feed(versions, table.merge, lake.progress(CURRENT_DIAGNOSES.name))
     return table.read().select(
         F.col("id").alias("consultation_id"),
         F.explode("diagnoses").alias("diagnosis"),
@@ -108,8 +132,7 @@ def daily_visits(
     and adds what they count for from now on.
     """
     lake = Lake(spark, lake_root)
-    visits = lake.table("latest_visits", _latest)
-    days = lake.table("daily_visits", _total_visits)
+    visits, days = lake.table(LATEST_VISITS), lake.table(DAILY_VISITS)
 
     def correct(label: str, batch: DataFrame) -> None:
         arrived = store(_latest(batch)).frame
@@ -122,7 +145,7 @@ def daily_visits(
         visits.merge(label, arrived)
 
     rows = arrivals.read(spark, CONSULTATIONS).select(*VERSION, "fecha_consulta", "specialty")
-    arrivals.feed(CONSULTATIONS.apply_formats(rows), correct, lake.progress("daily_visits"))
+    arrivals.feed(CONSULTATIONS.apply_formats(rows), correct, lake.progress(DAILY_VISITS.name))
     return days.read()
 
 
@@ -134,7 +157,7 @@ def quality_monitor(
     The certificates in `data_dir` are read once, when the job starts.
     """
     lake = Lake(spark, lake_root)
-    days = lake.table("consultation_quality", _total_quality)
+    days = lake.table(DAILY_QUALITY)
     ids = CERTIFICATES.scan(spark, data_dir).select(F.col("id").alias("certificate_number"))
     known = store(ids.distinct().withColumn("is_known", F.lit(True)))
 
@@ -154,7 +177,7 @@ def quality_monitor(
         closures.invalid_reason().isNotNull().alias("bad_closure"),
         iso_date(F.col("fecha_consulta")).isNull().alias("bad_date"),
     )
-    arrivals.feed(rows, count, lake.progress("consultation_quality"))
+    arrivals.feed(rows, count, lake.progress(DAILY_QUALITY.name))
     return days.read()
 
 
@@ -175,17 +198,3 @@ def _counted(visits: DataFrame, sign: int) -> DataFrame:
         F.lit(sign).alias("visits"),
         (is_late.cast("int") * sign).alias("late_visits"),
     )
-
-
-def _total_visits(rows: DataFrame) -> DataFrame:
-    totals = _sums(rows, ["fecha_consulta", "specialty"], ["visits", "late_visits"])
-    return totals.where((F.col("visits") != 0) | (F.col("late_visits") != 0))
-
-
-def _total_quality(rows: DataFrame) -> DataFrame:
-    totals = _sums(rows, ["received_day"], QUALITY_COUNTS)
-    return totals.withColumn("alert", F.col("faulty_rows") * ALERT_ONE_IN > F.col("row_count"))
-
-
-def _sums(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))

@@ -37,11 +37,12 @@ def test_rows_equal_a_nested_loop(spark, request, strategy, how, null_safe):
     assert_rows(balanced_join(left, right, ["key"], how, null_safe, slice_rows=10), expected)
 
 
-def test_identical_hot_rows_reach_many_tasks(spark, no_broadcast):
-    copies = spark.range(0, 40_000, numPartitions=40).select((F.col("id") * 0).alias("key"))
-    joined = balanced_join(copies, spark.range(5).toDF("key"), ["key"], "left", slice_rows=1_000)
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        per_task = Counter(tuples(joined.select(F.spark_partition_id())))
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_identical_hot_rows_reach_many_tasks(spark, no_broadcast, null_safe):
+    copies = spark.range(0, 40_000, numPartitions=40).selectExpr("id div 40000 AS key")
+    keys = spark.range(5).toDF("key")
+    joined = balanced_join(copies, keys, ["key"], "left", null_safe, slice_rows=1_000)
+    per_task = Counter(tuples(joined.select(F.spark_partition_id())))
     assert per_task.total() == 40_000
     assert max(per_task.values()) < 20_000
 

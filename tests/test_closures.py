@@ -1,6 +1,7 @@
 """Closures of every odd shape. The broken JSON here is made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from claimloom.operators.documents import ROOT, key_census
 from claimloom.sources import closures
 from claimloom.sources.literals import literal_table
 from tests.awkward_rows import closure
+from tests.brute_force import with_typos
 from tests.support import assert_rows, tuples
 
 
@@ -26,6 +28,31 @@ def test_only_one_strict_json_object_is_valid(spark):
     assert read(spark, closures.invalid_reason(), expected) == expected
 
 
+def test_damaged_closures_are_read_as_python_reads_them(spark):
+    def in_python(text: str) -> dict:
+        try:
+            form = json.loads(text)
+        except ValueError:
+            return {"reason": "malformed", "diagnoses": None}
+        if not isinstance(form, dict):
+            return {"reason": "not_object", "diagnoses": None}
+        elements = form.get("patientDiagnoses")
+        if not isinstance(elements, list):
+            return {"reason": None, "diagnoses": None}
+        entries = [item for item in elements if isinstance(item, dict)]
+        values = [entry["patientDiagnose"] for entry in entries if "patientDiagnose" in entry]
+        ids = [int(v) if isinstance(v, int) or str(v).isdigit() else None for v in values]
+        return {"reason": None, "diagnoses": ids}
+
+    generator = random.Random(1)
+    sound = closure(12, "34", dayNote={"a": ["ñ"]})
+    texts = {with_typos(generator, sound, n % 4, '{}[]",:\\ \n-.e01') for n in range(20_000)}
+    both = F.struct(
+        closures.invalid_reason().alias("reason"), closures.diagnoses().alias("diagnoses")
+    )
+    assert read(spark, both, texts) == {text: in_python(text) for text in texts}
+
+
 def test_fields_come_as_text(spark):
     long_note = "ñ" * 200_000
     expected = {

@@ -2,14 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from claimloom.plans import intake
 from claimloom.session import setting
-from claimloom.sources.deliveries import read_lines
+from claimloom.sources.deliveries import Feed, parse_lines, read_lines
 from claimloom.sources.exports import CLAIMS
 from claimloom.sources.lake import Lake
+from claimloom.sources.literals import literal_table
 from tests.support import Stop, assert_rows, stop_at_commit, write_rows
 
 
@@ -41,6 +43,20 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/consultations_lines"), rejected)
 
 
+def test_exactly_the_lines_that_a_csv_writer_could_make_are_accepted(spark):
+    def texts(longest: int) -> list[str]:
+        return ["".join(chars) for n in range(longest + 1) for chars in product('a,"', repeat=n)]
+
+    forms = {'"' + text.replace('"', '""') + '"': text for text in texts(5)}
+    forms |= {"a" * length: "a" * length for length in range(8)}
+    sound = {f"{a},{b}": (forms[a] or None, forms[b] or None) for a in forms for b in forms}
+    rows = [("f", number, text) for number, text in enumerate(["x,y", *texts(8)], 1)]
+    lines = literal_table(spark, rows, "file_name string, line_no bigint, line_text string")
+    parsed = parse_lines(lines, Feed("test", ",", {"x": "string", "y": "string"}))
+    expected = [(line, *fields) for line, fields in sound.items() if len(line) <= 8]
+    assert_rows(parsed.where("status = 'accepted'").select("line_text", "x", "y"), expected)
+
+
 @pytest.mark.parametrize(
     "parts", [["big.csv"], ["file_name=big.csv/part-0", "file_name=big.csv/part-1"]]
 )
