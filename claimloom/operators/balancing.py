@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.session import Stored, broadcast_limit, store, task_count
+from claimloom.session import Stored, store, task_count
 
 SLICE_ROWS = 10_000
 # For joins in which each row meets many partners, so that even a modest key is much work.
@@ -45,7 +45,7 @@ def balanced_join(
     right = stored.frame
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"The join columns {list(on)} must have the same types on both sides.")
-    if stored.bytes <= broadcast_limit(left.sparkSession):
+    if stored.may_broadcast():
         return _join(left, F.broadcast(right), on, how, null_safe)
 
     hot = _hot_keys(left, right if how == "inner" else right.limit(0), on, slice_rows)

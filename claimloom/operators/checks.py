@@ -101,6 +101,9 @@ def out_of_order(df: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFra
 def unmatched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not in `others`: orphans or, with the sides swapped, the childless.
 
-    A null key is unmatched unless `others` also holds a null.
+    A null key is unmatched unless `others` also holds a null. The missing keys are found first,
+    from the keys alone. They are usually few enough to broadcast, and `rows` is then not shuffled.
     """
-    return balanced_join(rows, others.select(*on).distinct(), on, "anti", null_safe=True)
+    sides = rows.select(*on, F.lit(False).alias("_found")).union(others.select(*on, F.lit(True)))
+    missing = sides.groupBy(*on).agg(F.max("_found").alias("_found")).where(~F.col("_found"))
+    return balanced_join(rows, missing.drop("_found"), on, "semi", null_safe=True)

@@ -30,17 +30,19 @@ CURRENT_BOOKINGS = TableSpec(
 
 
 def load_deliveries(
-    spark: SparkSession, inbox: str, feed: Feed, lake_root: str | None = None
+    spark: SparkSession, inbox: str, feed: Feed, lake_root: str | None = None, min_columns: int = 1
 ) -> DataFrame:
     """Load the files in `inbox`, each by its own header, into the feed's raw table and return it.
 
     Values are unquoted but stay as written. Lines that are malformed, have the wrong number of
     fields or belong to a file without a header are quarantined with file, line number and reason.
+    A first line that names fewer than `min_columns` of the feed's columns is taken for data whose
+    header was lost; with 0 such a file would load as rows of nulls.
     """
     lake = Lake(spark, lake_root)
     status = F.col("status")
     is_rejected = status.isin(*deliveries.REJECTIONS)
-    lines = deliveries.parse_lines(deliveries.read_lines(spark, inbox), feed)
+    lines = deliveries.parse_lines(deliveries.read_lines(spark, inbox), feed, min_columns)
     with cached(lines.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as parsed:
         rejected = parsed.where(is_rejected).select(
             "file_name", "line_no", status.alias("reason"), "line_text"
@@ -91,7 +93,7 @@ def _audit(lines: DataFrame, feed: Feed) -> DataFrame:
         .groupBy("feed", "file_name", "line_no", "line_text")
         .agg((F.count("*") - 1).alias("repeats"))
     )
-    status = F.col("status")
+    status = F.when(F.col("line_no") > 1, F.col("status"))
     return (
         deliveries.parse_lines(distinct_lines, feed)
         .groupBy("feed", "file_name")
@@ -99,7 +101,7 @@ def _audit(lines: DataFrame, feed: Feed) -> DataFrame:
             F.max("missing_columns").isNotNull().alias("has_header"),
             F.max("missing_columns").alias("missing_columns"),
             F.sum("repeats").alias("repeated_lines"),
-            F.count_if(status != deliveries.HEADER).alias("data_lines"),
+            F.count(status).alias("data_lines"),
             F.count_if(status == deliveries.ACCEPTED).alias("accepted_lines"),
             F.count_if(status == deliveries.BLANK).alias("blank_lines"),
             F.count_if(status.isin(*deliveries.REJECTIONS)).alias("rejected_lines"),

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FIELD_BYTES = 8
+# Column types whose values vary in size but are not plain text or bytes.
+UNMEASURED = re.compile("array<|map<|variant|vector|:string|:binary")
 
 # What `build_session` sets. The jobs also run in a session that has none of it.
 DEFAULTS = {
@@ -47,6 +49,11 @@ class Stored(NamedTuple):
         """The same data renamed, projected or filtered, for which the measures remain bounds."""
         return self._replace(frame=narrow(self.frame))
 
+    def may_broadcast(self) -> bool:
+        """Whether every column was measured and the total is within the session's threshold."""
+        is_measured = not any(UNMEASURED.search(kind) for _, kind in self.frame.dtypes)
+        return is_measured and self.bytes <= broadcast_limit(self.frame.sparkSession)
+
 
 def build_session(
     app_name: str = "claimloom",
@@ -87,8 +94,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def store(df: DataFrame | Stored) -> Stored:
     """Compute `df` once into the shared folder, measuring it on the way.
 
-    The result outlives lost executors, and its size tells whether it may be broadcast. Columns
-    must be scalars or structs of fixed width; arrays and maps are not measured.
+    The result outlives lost executors, and its size tells how the next step should treat it.
     """
     if isinstance(df, Stored):
         return df

@@ -67,21 +67,24 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: Feed, min_columns: int = 0) -> DataFrame:
     """Give each of the distinct `lines` a ``status`` and the feed's columns.
 
     The status is header, blank, accepted or one of `REJECTIONS`; only accepted lines have
     meaningful values. ``missing_columns`` counts the wanted columns that the file's header lacks,
-    and is null if the file has no well-formed first line. Header names ignore ASCII case, and of
-    a repeated name the first counts.
+    and is null if the file has none. A header is a well-formed first line that names at least
+    `min_columns` wanted columns. Names ignore ASCII case, and of a repeated name the first counts.
     """
     text = F.col("line_text")
     content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     trimmed = lines.withColumn("content", F.coalesce(content, F.lit("")))
-    joined = balanced_join(trimmed, _headers(trimmed, feed), ["file_name"], "left", null_safe=True)
+    headers = _headers(trimmed, feed).where(
+        F.col("missing_columns") <= len(feed.types) - min_columns
+    )
+    joined = balanced_join(trimmed, headers, ["file_name"], "left", null_safe=True)
     split = joined.withColumn("fields", _fields(F.col("content"), feed.delimiter))
     status = (
-        F.when(F.col("line_no") <= 1, HEADER)
+        F.when((F.col("line_no") <= 1) & F.isnotnull("width"), HEADER)
         .when(F.col("content") == "", BLANK)
         .when(F.isnull("width"), NO_HEADER)
         .when(F.isnull("fields"), MALFORMED)

@@ -168,7 +168,11 @@ def quality_monitor(
             (applies.cast("int") * F.col("count")).alias(name)
             for name, applies in zip(QUALITY_COUNTS, [F.lit(True), *faults, F.greatest(*faults)])
         ]
-        checked = balanced_join(alike, known, ["certificate_number"], "left")
+        number, relevant = ["certificate_number"], known
+        if not known.may_broadcast():
+            # The batch's numbers go to the certificates, which are then scanned but not shuffled.
+            relevant = balanced_join(known.frame, alike.select(*number).distinct(), number, "semi")
+        checked = balanced_join(alike, relevant, number, "left")
         days.merge(label, checked.select("received_day", *counts))
 
     rows = closures.with_form(arrivals.read(spark, CONSULTATIONS)).select(
@@ -186,8 +190,9 @@ def _among(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
 
     The key's first column rises with time, so its range lets Parquet skip most stored files.
     """
-    in_range = F.col(key[0]).between(*batch.agg(F.min(key[0]), F.max(key[0])).first())
-    return lambda rows: rows.where(in_range).join(batch, [*key], "semi")
+    keys = store(batch.select(*key))
+    in_range = F.col(key[0]).between(*keys.frame.agg(F.min(key[0]), F.max(key[0])).first())
+    return lambda rows: balanced_join(rows.where(in_range), keys, key, "semi")
 
 
 def _counted(visits: DataFrame, sign: int) -> DataFrame:

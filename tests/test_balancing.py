@@ -57,6 +57,8 @@ def test_stored_size_counts_the_text(spark):
     stored = store(literal_table(spark, [("ñ" * 1_000,), (None,)], "text string"))
     assert stored.rows == 2
     assert 2_000 < stored.bytes < 2_100
+    assert stored.may_broadcast()
+    assert not store(stored.frame.select(F.array("text").alias("texts"))).may_broadcast()
 
 
 @pytest.mark.parametrize(("text", "limit"), [("-1", -1), ("2MB", 2 * 1024**2), ("64k", 65_536)])

@@ -22,6 +22,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         "a b+%20.csv": f"\ufeffID;closure;id\r\n1;{quoted};9\r\n\r\n2;x\r\n3;a\"b;9\r\n",
         "b.csv": 'specialty;lote;Id\n" Piel ";7;x\n"";7;4',
         "c.csv": '"id\n5\n',
+        "lost.csv": "6;Piel\n7;Ojos\n",
     }
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -39,6 +40,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         ("a b+%20.csv", 4, "field_count", "2;x\r"),
         ("a b+%20.csv", 5, "malformed", '3;a"b;9\r'),
         ("c.csv", 2, "no_header", "5"),
+        ("c.csv", 1, "no_header", '"id'),
+        ("lost.csv", 1, "no_header", "6;Piel"),
+        ("lost.csv", 2, "no_header", "7;Ojos"),
     ]
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/consultations_lines"), rejected)
 
