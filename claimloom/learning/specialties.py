@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import fold
+from claimloom.operators.literals import literal_table
 from claimloom.operators.timelines import latest_versions
 from claimloom.session import store
 from claimloom.sources import closures
 from claimloom.sources.exports import CONSULTATIONS
-from claimloom.sources.literals import literal_table
 
 HOLD_OUT_ONE_IN = 5
 WORD_FEATURES = 2**14

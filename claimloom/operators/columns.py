@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from claimloom.sources.literals import literal_table
+from claimloom.operators.literals import literal_table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

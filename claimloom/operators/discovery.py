@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import fold, shape
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.columns import melt, rows_of
+from claimloom.operators.literals import literal_table
 from claimloom.operators.profiling import value_counts
 from claimloom.session import store
-from claimloom.sources.literals import literal_table
 
 MASK_BITS = 63
 

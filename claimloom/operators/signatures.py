@@ -21,8 +21,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.literals import literal_table
 from claimloom.session import Stored, task_count
-from claimloom.sources.literals import literal_table
 
 LOWEST_MIN_SCORE = 75
 LARGEST_SHORT_BUDGET = 9

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.formats import MONEY
 from claimloom.operators import sketches
 from claimloom.operators.columns import by_table_and_column, melt, melt_tables
+from claimloom.operators.literals import literal_table
 from claimloom.sources.exports import CERTIFICATES, CLAIM_AMOUNTS, CLAIMS, CONSULTATIONS, TERMS
 from claimloom.sources.lake import Lake, TableSpec
-from claimloom.sources.literals import literal_table
 
 PERCENTS = (25, 50, 75, 99)
 SKEWED_COLUMNS = {

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.formats import MONEY_TOTAL, money_total
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.columns import union_all
+from claimloom.operators.literals import literal_table
 from claimloom.plans.consultations import latest_visits
 from claimloom.sources.exports import CERTIFICATES, CLAIMS, CONSULTATIONS, TERMS
 from claimloom.sources.lake import Lake
-from claimloom.sources.literals import literal_table
 
 # Each band with the highest age in it; the last is open.
 AGE_BANDS = {"negative": -1, "0-17": 17, "18-39": 39, "40-64": 64, "65-84": 84, "85-120": 120}

@@ -37,30 +37,34 @@ class Feed:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every delivery in `folder`.
 
-    A delivery is a file, or a subfolder ``file_name=<name>`` whose files in name order are its
-    consecutive parts. Each split numbers its own lines, and the splits' totals give the offsets.
+    A delivery is a file, or comes in parts under ``file_name=<name>/first_line=<number>``, where a
+    lost part leaves a gap. Each split numbers its own lines, and their totals give the offsets.
     """
     if Folder(spark, folder).count("file_name=*"):
-        text = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
-        file_name = F.col("file_name")
+        schema = "value string, file_name string, first_line bigint"
+        text = spark.read.schema(schema).text(folder, lineSep="\n")
     else:
-        text = spark.read.text(folder, lineSep="\n")
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        whole_files = spark.read.text(folder, lineSep="\n")
+        text = whole_files.withColumns({"file_name": name, "first_line": F.lit(1)})
+    # Stored, because a second scan might be split differently.
     lines = store(
         text.select(
-            file_name.alias("file_name"),
-            F.col("_metadata.file_name").alias("part"),
+            "file_name",
+            "first_line",
+            F.col("_metadata.file_name").alias("piece"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     ).frame
-    split = ["file_name", "part", "start"]
-    so_far = Window.partitionBy("file_name").orderBy("part", "start")
+    split = ["file_name", "first_line", "piece", "start"]
+    so_far = Window.partitionBy("file_name", "first_line").orderBy("piece", "start")
+    last_line = F.col("first_line") - 1 + F.sum("size").over(so_far)
     offsets = (
         lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-        .select(*split, (F.sum("size").over(so_far) - F.col("last")).alias("offset"))
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+        .select(*split, (last_line - F.col("last_serial")).alias("offset"))
     )
     return balanced_join(lines, offsets, split, "left", null_safe=True).select(
         "file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text"
@@ -71,9 +75,9 @@ def parse_lines(lines: DataFrame, feed: Feed, min_columns: int = 0) -> DataFrame
     """Give each of the distinct `lines` a ``status`` and the feed's columns.
 
     The status is header, blank, accepted or one of `REJECTIONS`; only accepted lines have
-    meaningful values. ``missing_columns`` counts the wanted columns that the file's header lacks,
-    and is null if the file has none. A header is a well-formed first line that names at least
-    `min_columns` wanted columns. Names ignore ASCII case, and of a repeated name the first counts.
+    meaningful values. A header is a well-formed first line that names at least `min_columns` wanted
+    columns; ASCII case is ignored, and of a repeated name the first counts. ``missing_columns``
+    counts the wanted columns that it lacks, and is null in a file without a header.
     """
     text = F.col("line_text")
     content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

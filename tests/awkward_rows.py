@@ -156,6 +156,8 @@ AWKWARD_ROWS = {
         ("a b+%.csv", 6, "claims", '1,ab"c,x,1,1'),
         ("a b+%.csv", 7, "claims", "1,2,3"),
         ("a b+%.csv", 8, "claims", "1,a\rb,, 12,\r\r"),
+        ("a b+%.csv", 9, "claims", "\ufeff1,kept,,,"),
+        ("a b+%.csv", 10**12, "claims", "1,far,,,"),
         ("lost.csv", 2, "claims", "one"),
         ("blank.csv", 1, "claims", ""),
         ("blank.csv", 2, "claims", "one"),

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators.balancing import balanced_join, fill_cores
+from claimloom.operators.literals import literal_table
 from claimloom.session import broadcast_limit, setting, store
-from claimloom.sources.literals import literal_table
 from tests.support import assert_rows, tuples
 
 LEFT_SIZES = {1: 60, 2: 30, 3: 2, 4: 25, None: 40}

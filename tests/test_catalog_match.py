@@ -8,8 +8,8 @@ import pytest
 from claimloom.functions.similarity import BlockScorer
 from claimloom.operators import catalog_match
 from claimloom.operators.catalog_match import SHARD_BYTES, MatchRule, match_catalog
+from claimloom.operators.literals import literal_table
 from claimloom.plans import matching
-from claimloom.sources.literals import literal_table
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.brute_force import block_similarity, subsequence_similarity
 from tests.support import assert_rows

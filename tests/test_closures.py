@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators.documents import ROOT, key_census
+from claimloom.operators.literals import literal_table
 from claimloom.sources import closures
-from claimloom.sources.literals import literal_table
 from tests.awkward_rows import closure
 from tests.brute_force import with_typos
 from tests.support import assert_rows, tuples

@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from claimloom.operators.literals import literal_table
 from claimloom.sources.csv_files import publish_csv, read_csv
 from claimloom.sources.exports import CONSULTATIONS, PATHOLOGIES
-from claimloom.sources.literals import literal_table
 from tests.support import assert_rows, few_examples, tuples
 
 awkward_text = st.text('ab,;"\\ \n\r\t#ñ😀\x00\x85\u2028\ufeff', max_size=6)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import formats, text
 from claimloom.operators.cleaning import parse_columns, unreadable_cells
+from claimloom.operators.literals import literal_table
 from claimloom.plans.identity import name_key
-from claimloom.sources.literals import literal_table
 from tests.support import assert_rows, few_examples, tuples
 
 

@@ -11,7 +11,7 @@ from claimloom.operators.graphs import (
     greedy_assignment,
     shared_value_links,
 )
-from claimloom.sources.literals import literal_table
+from claimloom.operators.literals import literal_table
 from tests.support import assert_rows, tuples
 
 each_remainder = pytest.mark.parametrize("remainder_bytes", [0, 2_000, REMAINDER_BYTES])

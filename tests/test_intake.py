@@ -6,12 +6,12 @@ from itertools import product
 
 import pytest
 
+from claimloom.operators.literals import literal_table
 from claimloom.plans import intake
 from claimloom.session import setting
 from claimloom.sources.deliveries import Feed, parse_lines, read_lines
 from claimloom.sources.exports import CLAIMS
 from claimloom.sources.lake import Lake
-from claimloom.sources.literals import literal_table
 from tests.support import Stop, assert_rows, stop_at_commit, write_rows
 
 
@@ -62,12 +62,13 @@ def test_exactly_the_lines_that_a_csv_writer_could_make_are_accepted(spark):
 
 
 @pytest.mark.parametrize(
-    "parts", [["big.csv"], ["file_name=big.csv/part-0", "file_name=big.csv/part-1"]]
+    "parts",
+    [["big.csv"], [f"file_name=big.csv/first_line={part}" for part in ("1/a", "1/b", "1001/a")]],
 )
 def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, parts):
     numbers = iter(range(1, 500 * len(parts) + 1))
     for part in parts:
-        (tmp_path / part).parent.mkdir(exist_ok=True)
+        (tmp_path / part).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / part).write_text("".join(f"{next(numbers)}\n" for _ in range(500)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
         lines = read_lines(spark, str(tmp_path))

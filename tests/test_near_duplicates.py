@@ -8,8 +8,8 @@ import pytest
 
 from claimloom.functions.similarity import subsequence_score
 from claimloom.operators import near_duplicates, signatures
+from claimloom.operators.literals import literal_table
 from claimloom.operators.near_duplicates import similar_groups, similar_pairs
-from claimloom.sources.literals import literal_table
 from tests.brute_force import with_typos
 from tests.support import assert_rows, tuples
 

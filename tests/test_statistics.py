@@ -9,10 +9,10 @@ import pytest
 
 from claimloom.operators.checks import key_test_outcomes, unmatched
 from claimloom.operators.columns import drop_existing, map_values
+from claimloom.operators.literals import literal_table
 from claimloom.operators.profiling import TableProfile, profile
 from claimloom.operators.quantiles import describe, exact_quartiles
 from claimloom.plans.profiles import profile_report
-from claimloom.sources.literals import literal_table
 from tests.support import assert_rows, tuples
 
 
