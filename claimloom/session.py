@@ -13,7 +13,7 @@ from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -99,13 +99,23 @@ def store(df: DataFrame | Stored) -> Stored:
     if isinstance(df, Stored):
         return df
     shared_folder(df.sparkSession)
+    size = Observation()
+    measured = df.observe(size, F.count("*").alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
+    return Stored(measured.checkpoint(), size.get["rows"], size.get["bytes"] or 0)
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row of `df` takes, not counting the insides of nested values."""
     width = F.lit(FIELD_BYTES * (len(df.columns) + 1))
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-    size = Observation()
-    frame = df.observe(size, F.count("*").alias("rows"), F.sum(width).alias("bytes")).checkpoint()
-    return Stored(frame, size.get["rows"], size.get["bytes"] or 0)
+            width += F.coalesce(F.octet_length(named(name)), F.lit(0))
+    return width
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def store_together(*frames: DataFrame | Stored) -> list[Stored]:

@@ -64,3 +64,16 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+class OwnFolder(Folder):
+    """A folder that this run creates, and so may remove again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._system.exists(self._path):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
