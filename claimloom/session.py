@@ -99,18 +99,31 @@ def store(df: DataFrame | Stored) -> Stored:
     if isinstance(df, Stored):
         return df
     shared_folder(df.sparkSession)
-    size = Observation()
-    measured = df.observe(size, F.count("*").alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
-    return Stored(measured.checkpoint(), size.get["rows"], size.get["bytes"] or 0)
+    return _measured(df, lambda rows: rows.checkpoint())
+
+
+def store_columns(df: DataFrame, path: str | None = None) -> Stored:
+    """As `store`, but as Parquet, so that each later scan reads only the columns it needs.
+
+    The files lie at a new `path`, by default in the shared folder, and Spark does not remove them.
+    """
+    path = path or new_work_folder(df.sparkSession, "table")
+
+    def write(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    return _measured(df, write)
 
-def row_bytes(df: DataFrame) -> Column:
-    """About how much memory a row of `df` takes, not counting the insides of nested values."""
+
+def _measured(df: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> Stored:
     width = F.lit(FIELD_BYTES * (len(df.columns) + 1))
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(named(name)), F.lit(0))
-    return width
+    size = Observation()
+    frame = compute(df.observe(size, F.count("*").alias("rows"), F.sum(width).alias("bytes")))
+    return Stored(frame, size.get["rows"], size.get["bytes"] or 0)
 
 
 def named(name: str) -> Column:
@@ -159,9 +172,12 @@ def task_count(spark: SparkSession, portions: float = math.inf) -> int:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 VISIBLE = "[^._]*"
+SUPERSEDED = "_superseded"
 
 
 class Folder:
@@ -37,6 +42,11 @@ class Folder:
         """The bytes in or below an entry."""
         return self._system.getContentSummary(self._child(name)).getLength()
 
+    def fingerprint(self, name: str) -> str | None:
+        """A digest of the names, sizes and times of an entry's visible files; None without any."""
+        files = sorted(self._visible_files(self._child(name)))
+        return hashlib.sha256(repr(files).encode()).hexdigest()[:16] if files else None
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -48,14 +58,27 @@ class Folder:
         """Create a file that appears whole or not at all."""
         if self.has(name):
             raise FileExistsError(self._child(name).toString())
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._child(name)):
-            raise OSError(f"Could not create {self._child(name).toString()}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free, which may lie in a new subfolder."""
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._child(name), target):
+            raise OSError(f"Could not create {target.toString()}")
+
+    def _visible_files(self, path) -> Iterator[tuple[str, int, int]]:
+        for entry in self._system.listStatus(path, self._new_filter(VISIBLE)):
+            if entry.isDirectory():
+                yield from self._visible_files(entry.getPath())
+            else:
+                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
 
     def _entries(self, pattern: str):
         if not self._system.exists(self._path):
@@ -77,3 +100,28 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new place to write to, which takes the place of `path` once the block has succeeded.
+
+    A failure leaves `path` as it was. What it held before is kept in `SUPERSEDED` beside it, from
+    where it can be restored.
+    """
+    location, name = Folder(spark, path).absolute().rsplit("/", 1)
+    parent, draft = Folder(spark, f"{location}/"), f"_draft-{uuid.uuid4().hex}"
+    earlier = f"{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{name}"
+    drafts = OwnFolder(spark, f"{location}/{draft}")
+    try:
+        yield f"{location}/{draft}/new"
+        if parent.has(name):
+            parent.rename(name, earlier)
+        try:
+            parent.rename(f"{draft}/new", name)
+        except BaseException:
+            if parent.has(earlier):
+                parent.rename(earlier, name)
+            raise
+    finally:
+        drafts.remove()
