@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import Scratch, summarise
+from claimloom.llm.frames import summarise
 from claimloom.session import Stored
+from claimloom.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> Stored:

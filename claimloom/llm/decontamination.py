@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import Scratch, map_texts, row_key, texts_of, whole_text
+from claimloom.llm.frames import map_texts, row_key, texts_of, whole_text
 from claimloom.llm.hashing import as_lists, hash_windows, offsets_of
 from claimloom.llm.sieve import Sieve, annotate
 from claimloom.llm.templates import literal_reading, template_reading
 from claimloom.llm.tokens import decoded, tokenize
 from claimloom.session import Stored, store
+from claimloom.sources.scratch import Scratch
 
 WINDOW = "window long, owner long, is_template boolean, position int, terms int, slots array<long>"
 

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import Scratch, summarise, whole_text
+from claimloom.llm.frames import summarise, whole_text
 from claimloom.llm.sieve import sift
 from claimloom.llm.survivors import survivors
 from claimloom.session import store
+from claimloom.sources.scratch import Scratch
 
 PREFIX_CHARACTERS = 256
 

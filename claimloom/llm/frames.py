@@ -1,27 +1,24 @@
-"""What the operators share on the Spark side: text columns, scratch tables and Arrow tasks."""
+"""What the operators share on the Spark side: text columns, samples and Arrow tasks."""
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any, Self
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.operators.balancing import fill_cores
-from claimloom.session import Stored, new_work_folder, row_bytes, setting
-from claimloom.sources.files import OwnFolder
 
 # A task works on about this much text at a time, which keeps its arrays in the processor's cache.
 PIECE_BYTES = 512 * 1024
 OUTPUT_ROWS = 65_536
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Work = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
@@ -110,31 +107,3 @@ def _in_pieces(batch: pa.RecordBatch, work: Work, schema: pa.Schema) -> pa.Table
         for start, end in itertools.pairwise(cuts)
     ]
     return pa.Table.from_batches(made, schema).combine_chunks()
-
-
-class Scratch:
-    """Parquet tables in the shared folder that last for one `with` block.
-
-    They outlive lost executors and are read column by column. What an operator returns must not
-    depend on them, so it ends with `store`.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._folder = OwnFolder(spark, new_work_folder(spark, "corpus"))
-        self._numbers = itertools.count()
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._folder.remove()
-
-    def keep(self, df: DataFrame) -> Stored:
-        """Write and measure `df`. The shuffle files that led to it are no longer needed and go."""
-        spark, size = df.sparkSession, Observation()
-        path = f"{self._folder.absolute()}/{next(self._numbers)}"
-        measured = df.observe(size, F.count("*").alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
-        with setting(spark, RELEASE_SHUFFLES, "true"):
-            measured.write.parquet(path)
-        table = spark.read.schema(df.schema).parquet(path)
-        return Stored(table, size.get["rows"], size.get["bytes"] or 0)

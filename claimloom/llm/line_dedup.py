@@ -19,18 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import (
-    Scratch,
-    map_texts,
-    row_key,
-    summarise,
-    texts_of,
-    unused_name,
-)
+from claimloom.llm.frames import map_texts, row_key, summarise, texts_of, unused_name
 from claimloom.llm.hashing import as_lists, hash_spans
 from claimloom.llm.sieve import annotate, join_few
 from claimloom.llm.tokens import encoded, split_words
 from claimloom.session import store
+from claimloom.sources.scratch import Scratch
 
 FINGERPRINT = (
     "fingerprint long, doc_id long, row_key long, surroundings array<long>, "

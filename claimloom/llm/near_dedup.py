@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.components import connected_components
-from claimloom.llm.frames import Scratch, summarise, texts_of
+from claimloom.llm.frames import summarise, texts_of
 from claimloom.llm.minhash import MinHash
 from claimloom.llm.sieve import join_few
 from claimloom.llm.survivors import survivors
 from claimloom.session import Stored, store
+from claimloom.sources.scratch import Scratch
 
 # A bucket is crowded if finishing it would take more comparisons per member than this.
 CROWDED = 4

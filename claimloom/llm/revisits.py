@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import Scratch, summarise
+from claimloom.llm.frames import summarise
 from claimloom.llm.warc import record_fields
 from claimloom.session import store
+from claimloom.sources.scratch import Scratch
 
 # Headers that describe one connection, or the stored bytes, and which a revisit must not replace.
 PROTECTED_HEADERS = [

@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import Scratch, from_text, map_texts, row_key, texts_of, with_fields
+from claimloom.llm.frames import from_text, map_texts, row_key, texts_of, with_fields
 from claimloom.llm.hashing import Lexicon, distinct_per_row, mix
 from claimloom.llm.identifiers import Span, find_identifiers
 from claimloom.llm.sieve import Sieve, annotate, join_few
 from claimloom.llm.tokens import SIGN, decoded, tokenize
 from claimloom.session import Stored, store
+from claimloom.sources.scratch import Scratch
 
 CONTEXT = "row_key long, entity string, near array<struct<term: long, broader: long>>"
 SANITISED = "text string, spans array<struct<kind: string, start: long, end: long>>"

@@ -17,9 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import Scratch, unused_name, whole_text, with_fields
+from claimloom.llm.frames import unused_name, whole_text, with_fields
 from claimloom.llm.sieve import join_few
 from claimloom.session import Stored, store
+from claimloom.sources.scratch import Scratch
 
 SHARD_BYTES = 64 * 1024 * 1024
 HASH_BITS = 62
