@@ -1 +1,4 @@
 """Models that fill gaps in the exports and rank rows for manual work."""
+
+# Settings under which only the tolerance ends a fit.
+UNTIL_CONVERGED = {"tol": 1e-6, "maxIter": 2**31 - 1}

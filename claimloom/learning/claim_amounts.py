@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import code_category, normal_code
+from claimloom.learning import UNTIL_CONVERGED
 from claimloom.session import store
 from claimloom.sources.exports import CLAIMS
 
@@ -59,7 +60,7 @@ def expected_payments(
         inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES
     )
     model = LinearRegression(
-        weightCol="weight", regParam=PRIOR_CLAIMS / rows, standardization=False, maxIter=20
+        weightCol="weight", regParam=PRIOR_CLAIMS / rows, standardization=False, **UNTIL_CONVERGED
     ).fit(hasher.transform(cells))
     expected = F.exp(F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest)))
     return model.transform(hasher.transform(claims)).select(*kept, expected.alias("expected_paid"))

@@ -1,22 +1,23 @@
 """Learn diagnosis codes from their free-text names, to fill missing codes and question wrong ones.
 
-The model is a nearest-prototype classifier. Each code contributes its commonest spellings, and each
-of those stands for the code that most of its claims carry, which outvotes stray codes. The model's
-size thus follows the number of codes, however many claims and typos there are.
+A spelling that training has seen gets the code that most of its claims carry, which outvotes stray
+codes. Any other gets the code whose profile of character trigrams it fits best. The profiles are
+made from all labelled spellings and stay in Spark tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import fold, normal_code
-from claimloom.operators.catalog_match import MatchRule, match_catalog
+from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
 from claimloom.session import store
 from claimloom.sources.exports import CLAIMS
 
 TRAIN_BEFORE_MONTH = 202501
-SPELLINGS_PER_CODE = 3
+# A trigram on this share of a code's claims counts as half known to that code.
+HALF_KNOWN = 0.02
 
 
 def predict_codes(
@@ -38,24 +39,43 @@ def predict_codes(
     votes = labelled.groupBy("spelling", "label").agg(F.sum("rows").alias("votes"))
     commonest = votes.groupBy("label").sum("votes").orderBy(F.desc("sum(votes)"), "label").first()
 
-    diagnoses = counts.groupBy("diagnosis", F.col("spelling").alias("text")).agg(
+    diagnoses = counts.groupBy("diagnosis", "spelling").agg(
         F.sum("uncoded_rows").alias("uncoded_rows")
     )
-    nearest = MatchRule(text="text", name="spelling", entry_id="spelling")
-    matched = match_catalog(diagnoses, _prototypes(votes), nearest)
+    majority = F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
+    seen = store(votes.groupBy("spelling").agg(majority, F.max("votes").alias("votes")))
+    unseen = counts.select("spelling").distinct().join(seen.frame, "spelling", "anti")
+    answers = seen.frame.drop("votes").union(_best_fits(unseen, seen.frame))
     predicted = F.coalesce("label", F.lit(commonest["label"] if commonest else None))
-    return matched.select("diagnosis", predicted.alias("predicted_code"), "uncoded_rows")
+    return diagnoses.join(answers, "spelling", "left").select(
+        "diagnosis", predicted.alias("predicted_code"), "uncoded_rows"
+    )
 
 
-def _prototypes(votes: DataFrame) -> DataFrame:
-    """The spellings that represent a code, each with its majority ``label``."""
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("votes"), "spelling"))
-    chosen = (
-        votes.withColumn("place", place)
-        .where(F.col("place") <= SPELLINGS_PER_CODE)
-        .where((F.col("place") == 1) | (F.col("votes") > 1))
-    )
-    majority = votes.groupBy("spelling").agg(
-        F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
+def _best_fits(unseen: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``label`` that fits each unseen spelling best, if any shares a trigram with it.
+
+    The fit is the share of the spelling's trigrams that a code knows, from any of its synonyms,
+    plus half their cosine, which prefers the code that has little else in its name.
+    """
+    totals = seen.groupBy("label").agg(F.sum("votes").alias("claims"))
+    counts = seen.select("label", "votes", F.explode(_trigrams()).alias("trigram"))
+    counts = counts.groupBy("label", "trigram").agg(F.sum("votes").alias("votes"))
+    share = F.col("votes") / F.col("claims")
+    profiles = counts.join(totals, "label").select(
+        "trigram",
+        "label",
+        (share / (share + HALF_KNOWN)).alias("known"),
+        (share / F.sqrt(F.sum(share**2).over(Window.partitionBy("label")))).alias("direction"),
     )
-    return majority.join(chosen, "spelling", "semi")
+    sized = unseen.withColumn("size", F.array_size(_trigrams()))
+    trigrams = sized.withColumn("trigram", F.explode(_trigrams()))
+    met = balanced_join(trigrams, profiles, ["trigram"], slice_rows=FAN_OUT_SLICE_ROWS)
+    part = F.col("known") / F.col("size") + F.col("direction") / F.sqrt("size") / 2
+    fits = met.groupBy("spelling", "label").agg(F.round(F.sum(part), 9).alias("fit"))
+    return fits.groupBy("spelling").agg(F.min_by("label", F.struct(-F.col("fit"), "label")))
+
+
+def _trigrams() -> Column:
+    padded = F.concat(F.lit(" "), "spelling", F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...)).")))

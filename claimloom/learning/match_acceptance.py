@@ -6,26 +6,33 @@ as "en estudio" changes nothing. The model therefore also sees the words that on
 
 from __future__ import annotations
 
+import json
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.similarity import similarity
 from claimloom.functions.text import fold
+from claimloom.learning import UNTIL_CONVERGED
 from claimloom.operators.catalog_match import match_catalog
 from claimloom.operators.columns import union_all
 from claimloom.plans.matching import BEST_PATHOLOGY, pathology_catalog, spellings
-from claimloom.session import store
+from claimloom.session import run_together, store, task_count
 from claimloom.sources.exports import MATCH_REVIEWS
 
 HOLD_OUT_ONE_IN = 5
-SHORTEST_WORD = 4
+# Shorter words, such as CON and SIN or A and B, differ in meaning as soon as they differ at all.
+SHORTEST_MISTYPED_WORD = 4
 TYPO_EDITS = 2
-WORD_FEATURES = 2**8
-# Every weight is pulled towards zero as if by this many verdicts that show no effect.
-PRIOR_VERDICTS = 20.0
-NEWTON_STEPS = 6
+WORD_FEATURES = 2**10
+# Every weight is pulled towards zero as if by one of these numbers of verdicts without effect.
+PRIOR_VERDICTS = (1.0, 5.0, 25.0)
+VALIDATE_ONE_IN = 4
+TASK_VERDICTS = 100_000
 
 
 def score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +49,36 @@ def score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acceptance_probability(pairs: DataFrame) -> DataFrame:
-    """Add ``probability`` to name pairs, learnt from those whose ``accepted`` is not null."""
+    """Add ``probability`` to name pairs, learnt from those whose ``accepted`` is not null.
+
+    The ridge's strength is chosen on a quarter of those, and the final fit uses them all.
+    """
     described = store(_describe(pairs).withColumn("label", F.col("accepted").cast("double"))).frame
     training = described.dropna(subset="label")
+    is_validating = F.pmod(F.xxhash64("cie_diagnosis", "pathology_name"), VALIDATE_ONE_IN) == 0
+
+    def validation_loss(prior: float) -> tuple[float, float]:
+        against = (1 - 2 * F.col("label")) * _log_odds(training.where(~is_validating), prior)
+        loss = training.where(is_validating).agg(F.sum(F.log1p(F.exp(against)))).first()[0]
+        return loss or 0.0, prior
+
+    trials = (partial(validation_loss, prior) for prior in PRIOR_VERDICTS)
+    _, best_prior = min(run_together(pairs.sparkSession, *trials))
+    probability = 1 / (1 + F.exp(-_log_odds(training, best_prior)))
+    return described.select(*pairs.columns, probability.alias("probability"))
+
+
+def _log_odds(training: DataFrame, prior: float) -> Column:
+    """Fit a logistic regression with a ridge, and return it as an expression of ``features``."""
     verdicts, accepted = training.agg(F.count("*"), F.count_if("accepted")).first()
     if accepted in (0, verdicts):
-        return described.select(
-            *pairs.columns, F.lit((accepted + 1) / (verdicts + 2)).alias("probability")
-        )
-    # A logistic regression fitted by Newton steps, which need only a handful of passes.
-    learner = GeneralizedLinearRegression(
-        family="binomial",
-        regParam=PRIOR_VERDICTS / verdicts,
-        maxIter=NEWTON_STEPS,
-        predictionCol="probability",
-    )
-    return learner.fit(training).transform(described).select(*pairs.columns, "probability")
+        return F.log(F.lit((accepted + 1) / (verdicts - accepted + 1)))
+    ridge, tasks = prior / verdicts, task_count(training.sparkSession, verdicts / TASK_VERDICTS)
+    learner = LogisticRegression(regParam=ridge, standardization=False, **UNTIL_CONVERGED)
+    model = learner.fit(training.coalesce(tasks))
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
 
 def _describe(pairs: DataFrame) -> DataFrame:
@@ -81,14 +102,15 @@ def _describe(pairs: DataFrame) -> DataFrame:
 
 
 def _unmatched_words(own: str, other: str) -> Column:
-    """The longer words of `own` that are not in `other`, even allowing for a typo."""
+    """The words of `own` that are not in `other`, allowing for a typo in the longer ones."""
     other_words, other_letters = F.split(other, " "), F.replace(other, F.lit(" "))
 
     def is_unmatched(word: Column) -> Column:
         has_twin = F.exists(other_words, lambda twin: F.levenshtein(word, twin, TYPO_EDITS) >= 0)
-        return (F.length(word) >= SHORTEST_WORD) & ~other_letters.contains(word) & ~has_twin
+        is_short = F.length(word) < SHORTEST_MISTYPED_WORD
+        return is_short | (~other_letters.contains(word) & ~has_twin)
 
-    return F.filter(F.split(own, " "), is_unmatched)
+    return F.filter(F.array_except(F.split(own, " "), other_words), is_unmatched)
 
 
 def _tokens(side: str) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,28 +18,27 @@ from pyspark.sql import functions as F
 from claimloom.functions.similarity import similarity
 from claimloom.functions.text import fold
 from claimloom.operators.balancing import balanced_join
-from claimloom.operators.columns import union_all
-from claimloom.operators.graphs import shared_value_links
-from claimloom.operators.near_duplicates import similar_pairs
-from claimloom.plans.identity import birth_and_name, email_key
-from claimloom.session import Stored, store
+from claimloom.operators.columns import melt, union_all
+from claimloom.plans.identity import NEAR_NAME, email_key, known_birth_date, namesake_pairs
+from claimloom.session import Stored, run_together, store
 from claimloom.sources.exports import CERTIFICATES
 
-NEAR_NAME, LOOSE_NAME = 90, 75
+LOOSE_NAME = 75
 AGREEMENTS = ("name_agreement", "email_agreement", "birth_date_agreement", "city_agreement")
 MISSING = "missing"
 SHUFFLE_GROUP_ROWS = 1_000
-EM_STEPS = 50
+# The fit ends when no pattern's match probability moves by more than this.
+TOLERANCE = 1e-8
 PSEUDO_COUNT = 0.5
 
 Patterns = Mapping[tuple[str, ...], float]
 
 
 def link_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the pairs of ids that share an email or a name, or a birth date and nearly a name.
+    """Score every pair of ids that agrees in two fields which together hint at one person.
 
-    The holders of a shared value are paired with the lowest of them, which connects them all
-    without forming every pair. ``match_weight`` is the evidence in bits.
+    Those are nearly the same name with the same birth date or email, the same name and city, and
+    the same email and birth date. ``match_weight`` is the evidence in bits.
     """
     people = store(_people(spark, data_dir))
     pairs = union_all(
@@ -85,7 +85,7 @@ def fit_weights(
 
     unrelated = [shares(arbitrary, field) for field in fields]
     matches = dict(sorted(candidates.items()))
-    for _ in range(EM_STEPS):
+    while True:
         weights = [
             {MISSING: 0.0}
             | {
@@ -96,10 +96,12 @@ def fit_weights(
         ]
         found = sum(matches.values())
         prior = math.log2((found + PSEUDO_COUNT) / (all_pairs - found + PSEUDO_COUNT))
+        before = dict(matches)
         for pattern in matches:
             bits = prior + sum(weights[field][pattern[field]] for field in fields)
             matches[pattern] = candidates[pattern] / (1 + 2**-bits)
-    return prior, weights
+        if all(abs(matches[p] - before[p]) <= TOLERANCE * candidates[p] for p in matches):
+            return prior, weights
 
 
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,23 +112,23 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
     return certificates.groupBy("id").agg(
         F.max(fold(F.col("nombre"))).alias("name"),
         F.max(email_key(F.col("email"))).alias("email"),
-        F.max("fecha_nacimiento").alias("birth_date"),
+        F.max(known_birth_date()).alias("birth_date"),
         F.max(fold(F.col("ciudad"))).alias("city"),
     )
 
 
 def _candidates(people: DataFrame) -> DataFrame:
-    namesakes = store(people.groupBy("birth_date", "name").agg(F.min("id")))
-    near = similar_pairs(namesakes.frame, "name", NEAR_NAME, ["birth_date"])
-    first = namesakes.view(lambda rows: rows.toDF("birth_date", "text_a", "a"))
-    second = namesakes.view(lambda rows: rows.toDF("birth_date", "text_b", "b"))
-    near = balanced_join(near, first, ["birth_date", "text_a"], "left")
-    near = balanced_join(near, second, ["birth_date", "text_b"], "left")
-
-    traits = people.withColumn("birth_and_name", birth_and_name(people["birth_date"], "name"))
-    shared = shared_value_links(traits, "id", ("name", "email", "birth_and_name"))
-    links = near.select("a", "b").union(shared)
-    return links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("id_a", "id_b").distinct()
+    def pairs(rows: DataFrame, fields: list[str], min_score: int | None) -> DataFrame:
+        holders = melt(rows, fields, "string", keep=["name", "id"])
+        return namesake_pairs(holders, ["column_name", "value"], min_score).select("id_a", "id_b")
+
+    by_email = people.withColumn("name", F.col("email"))
+    searches = (
+        partial(pairs, people, ["birth_date", "email"], NEAR_NAME),
+        partial(pairs, people, ["city"], None),
+        partial(pairs, by_email, ["birth_date"], None),
+    )
+    return union_all(run_together(people.sparkSession, *searches)).distinct()
 
 
 def _arbitrary_pairs(people: Stored) -> DataFrame:

@@ -1,6 +1,6 @@
 """Learn a consultation's specialty from the notes and diagnoses in its closure.
 
-Naive Bayes over hashed words trains in a single pass, and its size is fixed in advance.
+Naive Bayes over hashed words trains in a single pass, and its size follows the specialties alone.
 """
 
 from __future__ import annotations
@@ -15,30 +15,31 @@ from claimloom.operators.literals import literal_table
 from claimloom.operators.timelines import latest_versions
 from claimloom.session import store
 from claimloom.sources import closures
-from claimloom.sources.exports import CONSULTATIONS
 
 HOLD_OUT_ONE_IN = 5
 WORD_FEATURES = 2**14
-MAX_CLASSES = 256
+MODEL_BYTES = 512 * 1024**2
 SMOOTHING = 0.1
 
 
-def predict_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_specialties(
+    spark: SparkSession, data_dir: str, model_bytes: int = MODEL_BYTES
+) -> DataFrame:
     """Set a predicted specialty beside the recorded one for each visit's latest version.
 
     Visits whose id is divisible by five are held out, so that the model can be judged on them.
+    Every specialty is learnt; if the model would then exceed `model_bytes`, the job fails.
     """
-    versions = CONSULTATIONS.raw(spark, data_dir, "id", "specialty", "closure", "received_at")
-    latest = closures.with_form(latest_versions(versions, "id", "received_at"))
+    terms = closures.read_forms(spark, data_dir).withColumn("terms", _terms())
     hashed = HashingTF(
         inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True
     )
-    described = hashed.transform(latest.select("id", "specialty", _terms().alias("terms")))
-    visits = store(described.drop("terms")).frame
+    described = hashed.transform(terms.select("id", "received_at", "specialty", "terms"))
+    visits = store(latest_versions(described.drop("terms"), "id", "received_at")).frame
 
     training = visits.dropna(subset="specialty").where(F.col("id") % HOLD_OUT_ONE_IN != 0)
     training = training.withColumn("kind", F.coalesce(fold(F.col("specialty")), "specialty"))
-    classes = _classes(training)
+    classes = _classes(training, model_bytes // (8 * WORD_FEATURES))
     if not classes:
         unknown = F.lit(None).cast("string")
         return visits.select("id", "specialty", unknown.alias("predicted_specialty"))
@@ -51,15 +52,16 @@ def predict_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terms() -> Column:
-    """The words of the notes, and one term per diagnosis."""
+    """The words of the notes and the diagnoses. Each is hashed twice, so no collision hides it."""
     notes = F.concat_ws(" ", *map(closures.field, closures.NOTE_FIELDS))
-    words = F.regexp_extract_all(notes, F.lit(r"\p{L}{3,}"), 0)
+    words = F.regexp_extract_all(notes, F.lit(r"\p{L}[\p{L}\d]*"), 0)
     diagnoses = F.coalesce(closures.distinct_diagnoses().cast("array<string>"), F.array())
-    return F.concat(words, diagnoses)
+    terms = F.concat(words, diagnoses)
+    return F.flatten(F.transform(terms, lambda term: F.array(term, F.concat(F.lit("#"), term))))
 
 
-def _classes(training: DataFrame) -> dict[str, str]:
-    """The commonest specialties, ignoring case and padding, each with its usual spelling."""
+def _classes(training: DataFrame, most: int) -> dict[str, str]:
+    """All specialties, ignoring case and padding, each with its usual spelling."""
     kinds = (
         training.groupBy("kind", "specialty")
         .count()
@@ -69,4 +71,7 @@ def _classes(training: DataFrame) -> dict[str, str]:
             F.sum("count").alias("visits"),
         )
     )
-    return dict(kinds.orderBy(F.desc("visits"), "kind").limit(MAX_CLASSES).drop("visits").collect())
+    classes = dict(kinds.orderBy(F.desc("visits"), "kind").limit(most + 1).drop("visits").collect())
+    if len(classes) > most:
+        raise ValueError(f"More than {most} specialties do not fit the model; raise model_bytes.")
+    return classes

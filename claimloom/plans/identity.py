@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from claimloom.operators.near_duplicates import similar_pairs
 from claimloom.session import store
 from claimloom.sources.exports import CERTIFICATES
 
+NEAR_NAME = 90
 PERSON_FIELDS = ("nombre", "email", "fecha_nacimiento", "ciudad", "sexo")
 # What enrolment enters for a birth date that it does not know.
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
@@ -35,6 +36,10 @@ def email_key(email: Column) -> Column:
     return F.when(email.contains("@"), ascii_lower(F.trim(email)))
 
 
+def known_birth_date() -> Column:
+    return F.nullif("fecha_nacimiento", F.lit(UNKNOWN_BIRTH_DATE))
+
+
 def birth_and_name(birth_date: Column, name: Column | str) -> Column:
     """One value for a birth date together with a name; null if either is missing."""
     return F.concat(birth_date.cast("string"), name)
@@ -60,19 +65,26 @@ def similar_names(spark: SparkSession, data_dir: str, min_score: int = 95) -> Da
 def duplicate_member_pairs(spark: SparkSession, data_dir: str, min_score: int = 90) -> DataFrame:
     """Pair the ids that share birth date and city and have nearly the same folded name."""
     block = ["fecha_nacimiento", "ciudad"]
-    holders = store(
-        CERTIFICATES.typed(spark, data_dir, "id", "nombre", *block)
-        .select(*block, computed_once(fold(F.col("nombre"))).alias("name"), "id")
-        .dropna()
-        .distinct()
-    )
-    shared_names = (
+    certificates = CERTIFICATES.typed(spark, data_dir, "id", "nombre", *block)
+    name = computed_once(fold(F.col("nombre"))).alias("name")
+    return namesake_pairs(certificates.select(*block, name, "id"), block, min_score)
+
+
+def namesake_pairs(people: DataFrame, block: Sequence[str], min_score: int | None) -> DataFrame:
+    """Every two ids of one `block` with the same ``name`` or, given `min_score`, a similar one.
+
+    Crowded names are sliced over many tasks.
+    """
+    holders = store(people.select(*block, "name", "id").dropna().distinct())
+    pairs = (
         holders.frame.groupBy(*block, "name")
         .count()
         .where(F.col("count") > 1)
         .select(*block, "name", "name", F.lit(100))
+        .toDF(*block, "text_a", "text_b", "similarity")
     )
-    pairs = similar_pairs(holders.frame, "name", min_score, block).union(shared_names)
+    if min_score is not None:
+        pairs = pairs.union(similar_pairs(holders.frame, "name", min_score, block))
     first = holders.view(lambda rows: rows.toDF(*block, "text_a", "first"))
     second = holders.view(lambda rows: rows.toDF(*block, "text_b", "second"))
     pairs = balanced_join(pairs, first, [*block, "text_a"], slice_rows=FAN_OUT_SLICE_ROWS)
@@ -99,7 +111,10 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     traits = ("numero_certificado", "email", "birth_and_name")
-    links = shared_value_links(certificates, "id", traits)
+    return _persons(certificates, shared_value_links(certificates, "id", traits))
+
+
+def _persons(certificates: DataFrame, links: DataFrame) -> DataFrame:
     members = connected_components(certificates.select("id").distinct(), "id", links)
     persons = (
         members.groupBy("component")
@@ -116,18 +131,24 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each resolved person one name, email, birth date, city and sex.
 
+    Certificates are one person's only on evidence that strangers do not share: the same name and
+    birth date; or nearly the same name with the same birth date and city, the same number, or the
+    same email, if nobody with another birth date uses it.
+
     In each field the value on most of the person's certificates wins, then the one on the newest,
     then the greatest. Placeholders have no vote. ``disputed_fields`` counts the fields with rivals.
     """
     born = F.col("fecha_nacimiento")
-    certificates = CERTIFICATES.typed(spark, data_dir, "id", *PERSON_FIELDS).withColumns(
-        {
-            "email": email_key(F.col("email")),
-            "fecha_nacimiento": F.nullif(born, F.lit(UNKNOWN_BIRTH_DATE)),
-        }
-    )
+    typed = CERTIFICATES.typed(spark, data_dir, "id", "numero_certificado", *PERSON_FIELDS)
+    cleaned = {
+        "email": email_key(F.col("email")),
+        "fecha_nacimiento": known_birth_date(),
+        "name": fold(F.col("nombre")),
+    }
+    certificates = store(typed.withColumns(cleaned)).frame
+    persons = _persons(certificates, _confident_links(certificates))
     person = ["person_id", "cluster_size"]
-    resolved = balanced_join(certificates, identity_clusters(spark, data_dir), ["id"], "left")
+    resolved = balanced_join(certificates, persons, ["id"], "left")
     winners = (
         melt(resolved, PERSON_FIELDS, "string", keep=[*person, "id"])
         .groupBy(*person, "column_name", "value")
@@ -146,3 +167,28 @@ def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .toDF("person_id", "certificates", *PERSON_FIELDS, "disputed_fields")
         .withColumn("fecha_nacimiento", born.cast("date"))
     )
+
+
+def _confident_links(certificates: DataFrame) -> DataFrame:
+    """Links that connect what `golden_records` takes for one person, without forming all pairs."""
+    born = F.col("fecha_nacimiento")
+    mailboxes = certificates.groupBy("email").agg((F.min(born) < F.max(born)).alias("is_shared"))
+    traits = balanced_join(certificates, mailboxes.where("is_shared"), ["email"], "left")
+    evidence = {
+        "number": F.col("numero_certificado"),
+        "own_email": F.when(F.isnull("is_shared"), F.col("email")),
+        "birth_and_city": F.concat(born.cast("string"), fold(F.col("ciudad"))),
+    }
+    block = ["column_name", "value"]
+    holders = melt(traits.withColumns(evidence), list(evidence), "string", keep=["name", "id"])
+    holders = store(holders.dropna()).frame
+    firsts = store(holders.groupBy(*block, "name").agg(F.min("id").alias("first")))
+    same_name = balanced_join(holders, firsts, [*block, "name"], "left").select("id", "first")
+
+    near = similar_pairs(firsts.frame, "name", NEAR_NAME, block)
+    for side in "ab":
+        named = firsts.view(lambda rows: rows.toDF(*block, f"text_{side}", f"first_{side}"))
+        near = balanced_join(near, named, [*block, f"text_{side}"], "left")
+    births = certificates.withColumn("birth_and_name", birth_and_name(born, "name"))
+    same_birth = shared_value_links(births, "id", ["birth_and_name"])
+    return same_name.union(near.select("first_a", "first_b")).union(same_birth)

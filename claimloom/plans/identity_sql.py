@@ -30,17 +30,37 @@ _LINKS = union(
 _MAILBOX = """CASE WHEN '@' IN email THEN
     translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END"""
 
-IDENTITY_CLUSTERS = f"""
-    WITH RECURSIVE traits AS MATERIALIZED (
-        SELECT id, numero_certificado, fecha_nacimiento, {fold("nombre")} AS name,
+
+def _clusters(traits: str, links: str) -> str:
+    return f"""
+        WITH RECURSIVE traits AS MATERIALIZED ({traits}),
+        links AS MATERIALIZED ({links}),
+        reach (id, other) AS (
+            SELECT id, id FROM certificates
+            UNION
+            SELECT id, target FROM reach JOIN links ON source = other)
+        SELECT id, min(other) AS person_id, count(*) AS cluster_size FROM reach GROUP BY id"""
+
+
+IDENTITY_CLUSTERS = _clusters(
+    f"""SELECT id, numero_certificado, fecha_nacimiento, {fold("nombre")} AS name,
             {_MAILBOX} AS mailbox
-        FROM {CERTIFICATES}),
-    links AS MATERIALIZED ({_LINKS}),
-    reach (id, other) AS (
-        SELECT id, id FROM certificates
-        UNION
-        SELECT id, target FROM reach JOIN links ON source = other)
-    SELECT id, min(other) AS person_id, count(*) AS cluster_size FROM reach GROUP BY id"""
+        FROM {CERTIFICATES}""",
+    _LINKS,
+)
+
+_EVIDENCE = """(tag_a.number = tag_b.number OR tag_a.own_email = tag_b.own_email
+    OR tag_a.born = tag_b.born AND (tag_a.city = tag_b.city OR text_a = text_b))"""
+
+_PERSONS = _clusters(
+    f"""SELECT {fold("nombre")} AS text, struct_pack(
+            id, born, number := numero_certificado, city := {fold("ciudad")},
+            own_email := if(count(DISTINCT born) OVER (PARTITION BY mailbox) < 2, mailbox, NULL)
+        ) AS tag
+        FROM (SELECT *, nullif(fecha_nacimiento, DATE '1900-01-01') AS born, {_MAILBOX} AS mailbox
+              FROM {CERTIFICATES})""",
+    f"SELECT tag_a.id AS source, tag_b.id AS target FROM {near_pairs('traits', 90, _EVIDENCE)}",
+)
 
 _FIELDS = ("nombre", "email", "fecha_nacimiento", "ciudad", "sexo")
 
@@ -57,6 +77,6 @@ GOLDEN_RECORDS = f"""
     WITH records AS MATERIALIZED (
         SELECT * REPLACE (
             {_MAILBOX} AS email, nullif(fecha_nacimiento, DATE '1900-01-01') AS fecha_nacimiento)
-        FROM {CERTIFICATES} JOIN ({IDENTITY_CLUSTERS}) USING (id))
+        FROM {CERTIFICATES} JOIN ({_PERSONS}) USING (id))
     SELECT person_id, count(DISTINCT id) AS certificates, {_WINNERS}, {_DISPUTES} AS disputed_fields
     FROM records r GROUP BY person_id"""

@@ -5,6 +5,7 @@ The people and claims built here are made up for the tests.
 
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +16,17 @@ import pytest
 from claimloom.learning.claim_amounts import expected_payments
 from claimloom.learning.claim_anomalies import anomaly_scores
 from claimloom.learning.diagnosis_codes import predict_codes
-from claimloom.learning.match_acceptance import score_matches
+from claimloom.learning.match_acceptance import acceptance_probability, score_matches
 from claimloom.learning.member_linkage import link_members
 from claimloom.learning.specialties import predict_specialties
+from claimloom.operators.literals import literal_table
 from claimloom.sources.exports import CLAIMS, CONSULTATIONS, MATCH_REVIEWS
-from tests.awkward_rows import AWKWARD_ROWS, claim
+from tests.awkward_rows import AWKWARD_ROWS, claim, closure
 from tests.brute_force import with_typos
 from tests.support import assert_rows, sample_data, tuples, write_exports, write_rows
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+NOON = datetime(2024, 1, 1, 12)
 # Each model with the column that holds its answer.
 MODELS = {
     score_matches: "probability",
@@ -72,6 +75,55 @@ def test_a_stray_code_is_outvoted_and_a_strange_name_gets_the_commonest(spark, t
     assert_rows(predict_codes(spark, data_dir), expected)
 
 
+def test_every_synonym_keeps_its_code_even_when_mistyped(spark, tmp_path):
+    counts = {"HIPERTENSION": 100, "HTA": 90, "TENSION ELEVADA": 80, "PRESION ALTA": 70}
+    names = [name for name, count in counts.items() for _ in range(count)]
+    rows = [claim("k", 1, None, None, "I10", name) for name in names]
+    rows += [claim("k", 1, None, None, "I95", "PRESION BAJA")] * 50
+    rows += [claim("k", 1, None, None, None, name) for name in ("PRESON ALTA", "PRESION BAJAS")]
+    answers = tuples(predict_codes(spark, write_exports(tmp_path, claims=rows)))
+    predicted = {name: code for name, code, _ in answers}
+    assert predicted == {name: "I95" if "BAJA" in name else "I10" for name in predicted}
+
+
+def test_hundreds_of_specialties_are_all_learnt_or_refused(spark, tmp_path):
+    rows = [
+        {"id": key, "specialty": f"S{key // 5}", "closure": closure(key // 5), "received_at": NOON}
+        for key in range(1_500)
+    ]
+    data_dir = write_exports(tmp_path, consultations=rows)
+    assert all(known == guess for _, known, guess in tuples(predict_specialties(spark, data_dir)))
+    with pytest.raises(ValueError, match="model_bytes"):
+        predict_specialties(spark, data_dir, model_bytes=1024**2)
+
+
+def test_a_short_word_can_decide_a_verdict(spark):
+    stems = ["".join(random.Random(number).choices(LETTERS, k=12)) for number in range(60)]
+    verdicts = {"CON": True, "SIN": False}
+    rows = [
+        (f"{stem} {word} TOS", f"{stem} TOS", None if stem == "GRIPE" else verdict)
+        for stem in [*stems, "GRIPE"]
+        for word, verdict in verdicts.items()
+    ]
+    columns = "cie_diagnosis string, pathology_name string, accepted boolean"
+    pairs = literal_table(spark, rows, columns)
+    scored = acceptance_probability(pairs).where("accepted IS NULL")
+    likely = scored.selectExpr("cie_diagnosis", "probability > 0.5")
+    assert_rows(likely, [("GRIPE CON TOS", True), ("GRIPE SIN TOS", False)])
+
+
+def test_linkage_scores_all_pairs_of_a_triple_and_a_namesake_hides_none(spark, tmp_path):
+    people = [
+        (1, "Eva Sol", "Norte", "1900-01-01"),
+        (2, "Eva Sol", "Sur", "1900-01-01"),
+        (3, "Eva Sol", "Sur", None),
+        *((key, "Leo Paz", "Este", "1970-05-05") for key in (4, 5, 6)),
+    ]
+    rows = [dict(zip(("id", "nombre", "ciudad", "fecha_nacimiento"), row)) for row in people]
+    links = link_members(spark, write_exports(tmp_path, certificates=rows))
+    assert_rows(links.select("id_a", "id_b"), [(2, 3), (4, 5), (4, 6), (5, 6)])
+
+
 def test_specialties_beat_the_commonest_one(spark):
     visits = frame(predict_specialties(spark, sample_data("sf0.01")))
     assert visits.id.is_unique and visits.predicted_specialty.notna().all()
