@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from bisect import insort
 from collections.abc import Mapping, Sequence
-from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,26 +21,41 @@ def percent(shared: int, total_length: int) -> int:
     return round(100 * (2 * shared / total_length))
 
 
-def subsequence_score(left: str | None, right: str | None) -> int:
-    """The similarity of two texts by their longest common subsequence; 0 if either is missing."""
-    if not left or not right:
-        return 0
-    # A common start and end always belong to a longest subsequence, and leave little of twins.
-    start = len(commonprefix([left, right]))
-    end = len(commonprefix([left[start:][::-1], right[start:][::-1]]))
-    middle, other = left[start : len(left) - end], right[start : len(right) - end]
-    positions: dict[str, int] = {}
-    for offset, char in enumerate(middle):
-        positions[char] = positions.get(char, 0) | 1 << offset
-    shared = start + end + _sweep(positions, (1 << len(middle)) - 1, other).bit_count()
-    return percent(shared, len(left) + len(right))
+def subsequence_scores(left: Sequence[str | None], right: Sequence[str | None]) -> np.ndarray:
+    """The similarity of each pair by its longest common subsequence; 0 if a text is missing.
+
+    The left texts lie side by side, and each step moves every pair on by one character of its right
+    text. Pairs are ordered by that text's length, so the unfinished ones are always the first.
+    """
+    order = sorted(range(len(left)), key=lambda pair: -len(right[pair] or ""))
+    (points, lengths), (others, other_lengths) = (
+        _code_points([side[pair] or "" for pair in order]) for side in (left, right)
+    )
+    lanes, widths = _side_by_side(points, lengths)
+    lanes, ends = lanes.reshape(-1, 8), np.cumsum(widths)
+    other_starts = np.cumsum(other_lengths) - other_lengths
+
+    state = used = _as_integer(lanes >= 0)
+    steps = np.arange(other_lengths.max(initial=0))
+    for step, unfinished in enumerate(np.searchsorted(-other_lengths, -steps)):
+        chars = others[other_starts[:unfinished] + step].repeat(widths[:unfinished])
+        hits = state & _as_integer(lanes[: len(chars)] == chars[:, None])
+        state = ((state + hits) | (state ^ hits)) & used
+
+    shared = _bit_counts(state ^ used, len(lanes), ends - widths)
+    scores = np.empty(len(order), np.int32)
+    scores[order] = np.rint(100 * (2 * shared / np.maximum(lengths + other_lengths, 1)))
+    return scores
 
 
 def similarity(left: Column | str, right: Column | str) -> Column:
-    """`subsequence_score` of two columns, exchanged with Python in Arrow batches."""
-    score = F.udf(subsequence_score, "int", useArrow=True)
+    """`subsequence_scores` of two columns, one Arrow batch at a time."""
+
+    def score(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(subsequence_scores(one.to_pylist(), other.to_pylist()))
+
     # Unless it is marked like this, a filter on the score makes Spark compute it a second time.
-    return score.asNondeterministic()(left, right)
+    return F.arrow_udf(score, "int").asNondeterministic()(left, right)
 
 
 class SubsequenceScorer:
@@ -48,22 +63,17 @@ class SubsequenceScorer:
 
     def __init__(self, names: Sequence[str]):
         self.names = names
-        self._lengths = np.array([len(name) for name in names])
-        # Each name takes whole bytes and at least one spare bit, which stops carries.
-        widths = self._lengths // 8 + 1
+        characters, self._lengths = _code_points(names)
+        points, widths = _side_by_side(characters, self._lengths)
         self._first_bytes = np.cumsum(widths) - widths
         self._size = int(widths.sum())
-        points = np.full(8 * self._size, -1)
-        for start, name in zip(8 * self._first_bytes, names):
-            points[start : start + len(name)] = [ord(char) for char in name]
         self._used = _as_integer(points >= 0)
         self._positions = {char: _as_integer(points == ord(char)) for char in set("".join(names))}
 
     def rank(self, text: str, keep: int | None, min_score: int) -> tuple[np.ndarray, np.ndarray]:
         """Indices and scores of the best `keep` names; the earlier name wins a tie."""
-        matched = _sweep(self._positions, self._used, text).to_bytes(self._size, "little")
-        per_byte = np.bitwise_count(np.frombuffer(matched, np.uint8))
-        shared = np.add.reduceat(per_byte, self._first_bytes, dtype=np.int64)
+        matched = _sweep(self._positions, self._used, text)
+        shared = _bit_counts(matched, self._size, self._first_bytes)
         scores = np.rint(100 * (2 * shared / (self._lengths + len(text)))).astype(np.int32)
         eligible = np.flatnonzero(scores >= min_score)
         best = eligible[np.argsort(-scores[eligible], kind="stable")[:keep]]
@@ -101,6 +111,29 @@ def _sweep(positions: Mapping[str, int], used: int, text: str) -> int:
     return state ^ used
 
 
+def _code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, one after the other, and the texts' lengths."""
+    lengths = np.array([len(text) for text in texts], np.int64)
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<i4"), lengths
+
+
+def _side_by_side(points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The character behind each bit, or -1, and each text's width in bytes.
+
+    A text takes whole bytes and at least one spare bit, which stops carries.
+    """
+    widths = lengths // 8 + 1
+    spare = 8 * widths - lengths
+    lanes = np.full(8 * widths.sum(), -1, np.int32)
+    lanes[np.arange(len(points)) + np.repeat(np.cumsum(spare) - spare, lengths)] = points
+    return lanes, widths
+
+
+def _bit_counts(bits: int, size: int, first_bytes: np.ndarray) -> np.ndarray:
+    per_byte = np.bitwise_count(np.frombuffer(bits.to_bytes(size, "little"), np.uint8))
+    return np.add.reduceat(per_byte, first_bytes, dtype=np.int64)
+
+
 def _as_integer(bits: np.ndarray) -> int:
     return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 

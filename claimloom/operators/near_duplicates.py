@@ -15,7 +15,7 @@ from claimloom.functions.similarity import similarity
 from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
 from claimloom.operators.columns import computed_once
 from claimloom.operators.graphs import connected_components
-from claimloom.operators.signatures import TASK_TEXTS, Tolerance, sign
+from claimloom.operators.signatures import TASK_TEXTS, Tolerance, sign, tallies_fit
 from claimloom.session import Stored, store, task_count
 
 # Up to this many texts are cheaper to compare with each other than to treat in a cleverer way.
@@ -109,14 +109,16 @@ def _side(signatures: DataFrame, side: str) -> DataFrame:
 
 
 def _bucket_mates(longer: DataFrame, shorter: Stored, tolerance: Tolerance) -> DataFrame:
-    """Pairs of signatures in one bucket whose lengths and places fit the allowed edits."""
+    """Pairs of signatures in one bucket whose lengths, places and tallies fit the allowed edits."""
     shorter = shorter.view(lambda rows: _side(rows.where("as_shorter"), "short"))
     met = balanced_join(_side(longer, "long"), shorter, ["bucket"], slice_rows=FAN_OUT_SLICE_ROWS)
     allowed = tolerance.edits(F.col("short_length") + F.col("long_length"))
     growth = F.col("long_length") - F.col("short_length")
     shift = F.col("long_place") - F.col("short_place")
     in_order = (growth > 0) | ((growth == 0) & (F.col("short_no") < F.col("long_no")))
-    return met.where(in_order & (F.abs(shift) + F.abs(growth - shift) <= allowed))
+    in_place = F.abs(shift) + F.abs(growth - shift) <= allowed
+    alike = tallies_fit(F.col("short_tally"), F.col("long_tally"), allowed)
+    return met.where(in_order & in_place & alike)
 
 
 def _unconnected_mates(

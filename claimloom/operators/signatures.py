@@ -9,6 +9,10 @@ A minimum score limits the characters that can be inserted or deleted between tw
 * Long texts, where the alphabet is too small for that: of budget + 1 separate pieces of the shorter
   text one is untouched, and stands at nearly the same place in the longer.
 
+The larger the budget, the less one signature says. From `WIDE_BUDGET` on, signatures therefore
+carry a tally of all the text's letters and letter pairs, and two texts become a candidate only if
+their tallies are within the budget too.
+
 The lower the minimum score, the weaker the signatures; they are made for scores of about 90 and up.
 """
 
@@ -21,11 +25,17 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.columns import computed_once
 from claimloom.operators.literals import literal_table
 from claimloom.session import Stored, task_count
 
 LOWEST_MIN_SCORE = 75
-LARGEST_SHORT_BUDGET = 9
+# The budgets that short texts are signed for; one in between is served by the next.
+SHORT_BUDGETS = (*range(10), 11, 13)
+LARGEST_SHORT_BUDGET = SHORT_BUDGETS[-1]
+# From this budget on, two kept groups are too few to tell names apart and four too many signatures.
+WIDE_BUDGET, WIDE_KEPT_GROUPS = 10, 3
+LETTER_LONGS, PAIR_LONGS = 4, 8
 ALPHABET_SIZE = 128
 KEPT_GROUPS = (2, 3, 4)
 # Measured on personal names: each character of a remainder divides a bucket's size by about this.
@@ -58,7 +68,7 @@ class Tolerance:
 
 
 def sign(numbered: Stored, block: Sequence[str], tolerance: Tolerance) -> DataFrame:
-    """Rows of ``bucket``, ``no``, ``length``, ``place`` and ``as_shorter`` for numbered texts.
+    """Rows of ``bucket``, ``no``, ``length``, ``place``, ``tally`` and ``as_shorter``.
 
     `numbered` has the columns ``text``, ``no`` and `block`. A text meets its shorter partners in
     any of its buckets, and its longer ones in those where ``as_shorter`` is set.
@@ -71,10 +81,21 @@ def sign(numbered: Stored, block: Sequence[str], tolerance: Tolerance) -> DataFr
         F.length("text").cast("long").alias("length"),
         F.xxhash64(F.lit(0), *block).alias("block"),
     )
+    texts = _with_tally(texts, tolerance.budget(F.col("length")) >= WIDE_BUDGET)
     tasks = task_count(texts.sparkSession, numbered.rows / TASK_TEXTS)
     return _remainders(texts, alphabet, kept, tolerance, tasks).union(_pieces(texts, tolerance))
 
 
+def tallies_fit(one: Column, other: Column, edits: Column) -> Column:
+    """Whether two tallies, if there are any, can be so few insertions and deletions apart.
+
+    An edit flips one bit among the letters, and at most three among the letter pairs.
+    """
+    flips = [F.bit_count(one[at].bitwiseXOR(other[at])) for at in range(LETTER_LONGS + PAIR_LONGS)]
+    letters, pairs = sum(flips[:LETTER_LONGS]), sum(flips[LETTER_LONGS:])
+    return one.isNull() | other.isNull() | ((letters <= edits) & (pairs <= 3 * edits))
+
+
 def _alphabet(texts: DataFrame) -> dict[str, int]:
     """The commonest characters with their counts. They decide bucket sizes, never the result."""
     counts = texts.select(F.explode(F.split("text", "")).alias("char")).groupBy("char").count()
@@ -94,14 +115,14 @@ def _remainders(
     texts: DataFrame, alphabet: dict[str, int], kept: int, tolerance: Tolerance, tasks: int
 ) -> DataFrame:
     """Signatures for pairs whose shorter text is short."""
-    omissions = [
-        (budget, "".join(left_out))
-        for budget in range(LARGEST_SHORT_BUDGET + 1)
-        for left_out in combinations(_deal(alphabet, budget + kept), budget)
-    ]
-    schemes = literal_table(texts.sparkSession, omissions, "budget bigint, left_out string")
-    own = tolerance.budget(F.col("length"))
+    omissions = []
+    for budget in SHORT_BUDGETS:
+        groups = _deal(alphabet, budget + (kept if budget < WIDE_BUDGET else WIDE_KEPT_GROUPS))
+        omissions += [(budget, "".join(left_out)) for left_out in combinations(groups, budget)]
+    schemes = literal_table(texts.sparkSession, omissions, "budget int, left_out string")
+    own = _served_by(tolerance.budget(F.col("length")))
     lowest = tolerance.budget(tolerance.shortest_partner(F.col("length")))
+    budgets = F.filter(F.lit(list(SHORT_BUDGETS)), lambda budget: budget.between(lowest, own))
     # Leaving the rare characters out of both texts cannot move them further apart.
     rare = "[^" + "".join(rf"\x{{{ord(char):x}}}" for char in alphabet) + "]"
     # `translate` rebuilds its table whenever `left_out` changes, so texts meet it in bundles.
@@ -109,7 +130,7 @@ def _remainders(
         texts.where(lowest <= LARGEST_SHORT_BUDGET)
         .withColumn("text", F.regexp_replace("text", rare, ""))
         .withColumn("bundle", F.floor(F.col("no") / BUNDLE_TEXTS))
-        .withColumn("budget", F.explode(F.sequence(lowest, own)))
+        .withColumn("budget", F.explode(budgets))
         .repartition(tasks, "budget", "bundle")
         .groupBy("budget", "bundle")
         .agg(F.collect_list(F.struct(*texts.columns)).alias("texts"))
@@ -122,6 +143,12 @@ def _remainders(
     return _signed(rows, bucket, place=F.lit(0), as_shorter=F.col("budget") == own)
 
 
+def _served_by(budget: Column) -> Column:
+    """The least of `SHORT_BUDGETS` that is enough, or the budget of a long text itself."""
+    enough = [min(b for b in SHORT_BUDGETS if b >= n) for n in range(LARGEST_SHORT_BUDGET + 1)]
+    return F.coalesce(F.get(F.lit(enough), budget.cast("int")), budget)
+
+
 def _deal(alphabet: dict[str, int], group_count: int) -> list[str]:
     """Split the alphabet into groups that occur about equally often."""
     groups, weights = [""] * group_count, [0] * group_count
@@ -139,13 +166,41 @@ def _pieces(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     budget, place = tolerance.budget(F.col("length")), F.col("place")
     every_piece = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{size}}}))."))
     pieces = texts.where(budget > LARGEST_SHORT_BUDGET).select(
-        "no", "length", "block", F.posexplode(every_piece).alias("place", "piece")
+        "no", "length", "block", "tally", F.posexplode(every_piece).alias("place", "piece")
     )
     is_separate = (place % size == 0) & (place <= budget * size)
     return _signed(pieces, F.xxhash64("block", "piece"), place, as_shorter=is_separate)
 
 
-def _signed(texts: DataFrame, bucket: Column, place: Column, as_shorter: Column) -> DataFrame:
-    return texts.select(
-        bucket.alias("bucket"), "no", "length", place.alias("place"), as_shorter.alias("as_shorter")
+def _with_tally(texts: DataFrame, wanted: Column) -> DataFrame:
+    """Add ``tally``: bits that each letter toggles, and then bits that each letter pair sets.
+
+    Letters fall into classes with a byte each, and the nth of a class toggles bit n modulo eight.
+    """
+    points = F.when(wanted, F.transform(F.split("text", ""), F.ascii))
+    classes = F.sort_array(F.transform("points", lambda point: point % (8 * LETTER_LONGS)))
+    toggled = F.transform(
+        "classes", lambda kind, at: 8 * kind + (at + 1 - F.array_position("classes", kind)) % 8
+    )
+    pairs = F.zip_with("points", F.slice("points", 2, F.size("points")), lambda a, b: F.hash(a, b))
+    marked = F.transform(pairs, lambda pair: 64 * LETTER_LONGS + F.pmod(pair, 64 * PAIR_LONGS))
+
+    def word(number: Column) -> Column:
+        own = F.filter("bits", lambda bit: F.floor(bit / 64) == number)
+        zero, one = (F.lit(value).cast("long") for value in (0, 1))
+        places = F.transform(own, lambda bit: (bit % 64).cast("int"))
+        masks = F.transform(places, lambda place: F.call_function("shiftleft", one, place))
+        return F.aggregate(masks, zero, lambda bits, mask: bits.bitwiseXOR(mask))
+
+    numbers = F.lit(list(range(LETTER_LONGS + PAIR_LONGS)))
+    return (
+        texts.withColumn("points", points)
+        .withColumn("classes", classes)
+        .withColumn("bits", computed_once(F.concat(toggled, F.array_distinct(marked))))
+        .select(*texts.columns, F.when(wanted, F.transform(numbers, word)).alias("tally"))
     )
+
+
+def _signed(texts: DataFrame, bucket: Column, place: Column, as_shorter: Column) -> DataFrame:
+    columns = {"bucket": bucket, "place": place, "as_shorter": as_shorter}
+    return texts.withColumns(columns).select("no", "length", "tally", *columns)

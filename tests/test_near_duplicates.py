@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from claimloom.functions.similarity import subsequence_score
+from claimloom.functions.similarity import subsequence_scores
 from claimloom.operators import near_duplicates, signatures
 from claimloom.operators.literals import literal_table
 from claimloom.operators.near_duplicates import similar_groups, similar_pairs
@@ -29,8 +29,9 @@ def families(seed: int, min_score: int) -> set[str]:
 
 
 def all_close_pairs(texts: set[str], min_score: int) -> list[tuple]:
-    scored = ((a, b, subsequence_score(a, b)) for a, b in combinations(sorted(texts), 2))
-    return [pair for pair in scored if pair[2] >= min_score]
+    pairs = list(combinations(sorted(texts), 2))
+    scores = subsequence_scores([a for a, _ in pairs], [b for _, b in pairs]).tolist()
+    return [(*pair, score) for pair, score in zip(pairs, scores) if score >= min_score]
 
 
 @pytest.mark.parametrize("min_score", [75, 90, 95, 100])
@@ -74,6 +75,22 @@ def test_groups_equal_the_closure_of_all_pairs(spark, monkeypatch, small_bucket)
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
+@pytest.mark.parametrize("length", [7, 11])
+def test_unrelated_long_names_give_fewer_candidates_than_names(spark, monkeypatch, length):
+    generator = random.Random(4)
+    vocabulary = ["".join(generator.choices("AAEEIOORRNLSDMCTG", k=6)) for _ in range(150)]
+    names = [(" ".join(generator.choices(vocabulary, k=length)),) for _ in range(2_000)]
+    candidates, with_texts = [], near_duplicates._with_texts
+
+    def counting(mates, *others):
+        candidates.append(mates.select("short_no", "long_no").distinct().count())
+        return with_texts(mates, *others)
+
+    monkeypatch.setattr(near_duplicates, "_with_texts", counting)
+    similar_pairs(literal_table(spark, names, "name string"), "name", 90)
+    assert sum(candidates) < len(names)
+
+
 def test_a_score_that_no_signature_can_serve_is_refused(spark):
     with pytest.raises(ValueError, match="min_score"):
         similar_pairs(literal_table(spark, [("a",)], "name string"), "name", 50)

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from claimloom.functions.similarity import BlockScorer, SubsequenceScorer, subsequence_score
+from claimloom.functions.similarity import BlockScorer, SubsequenceScorer, subsequence_scores
 from tests.brute_force import block_similarity, subsequence_similarity
 
 texts = st.text("abcñ \x00😀", min_size=1, max_size=80)
@@ -24,12 +24,13 @@ texts = st.text("abcñ \x00😀", min_size=1, max_size=80)
     ],
 )
 def test_worked_examples(left, right, score):
-    assert subsequence_score(left, right) == subsequence_score(right, left) == score
+    assert subsequence_scores([left, right], [right, left]).tolist() == [score, score]
 
 
-@given(texts, texts)
-def test_pair_score(left, right):
-    assert subsequence_score(left, right) == subsequence_similarity(left, right)
+@given(st.lists(st.tuples(texts | st.none(), texts | st.just(""))))
+def test_a_batch_of_pairs_of_any_lengths(pairs):
+    scores = subsequence_scores([left for left, _ in pairs], [right for _, right in pairs])
+    assert scores.tolist() == [subsequence_similarity(*pair) for pair in pairs]
 
 
 @pytest.mark.parametrize(
