@@ -17,6 +17,7 @@ from claimloom.operators.cleaning import UnreadableInput
 from claimloom.plans.intake import CLAIM_FEED, CONSULTATION_FEED
 from claimloom.session import build_session
 from claimloom.sources.csv_files import write_csv
+from claimloom.sources.exports import MULTILINE_SETTING
 from claimloom.streaming.arrivals import Arrivals
 
 FEEDS = {feed.name: feed for feed in (CLAIM_FEED, CONSULTATION_FEED)}
@@ -25,6 +26,7 @@ FOLDERS = {
     "inbox": "folder with the delivered files",
     "lake_root": "root folder of everything that the job stores",
 }
+SPLIT_CSV_HELP = "no CSV cell holds a line break, so read each large file with many tasks"
 SHOWN_ROWS = 50
 
 
@@ -44,6 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then write its result or show the first rows."""
     options = vars(_parser().parse_args(argv))
     job, output = options.pop("job"), options.pop("output")
+    settings = {MULTILINE_SETTING: "false"} if options.pop("split_csv") else {}
     if "feed" in options:
         options["feed"] = FEEDS[options["feed"]]
     if "landing" in options:
@@ -53,13 +56,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(settings=settings), **options)
     except UnreadableInput as error:
         raise SystemExit(str(error)) from error
     if output is None:
         result.show(SHOWN_ROWS, truncate=60)
     elif output.rstrip("/").endswith(".csv"):
-        write_csv(result, output, mode="error")
+        write_csv(result, output)
     else:
         result.write.parquet(output)
 
@@ -75,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter.name, parameter.default)
         command.add_argument("--output", help="new folder for the result: *.csv, or else Parquet")
+        command.add_argument("--split-csv", action="store_true", help=SPLIT_CSV_HELP)
     return parser
 
 

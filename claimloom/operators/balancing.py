@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.session import Stored, store, task_count
+from claimloom.session import Stored, named, store, task_count
 
 SLICE_ROWS = 10_000
 # For joins in which each row meets many partners, so that even a modest key is much work.
@@ -102,7 +102,7 @@ def _sliced_join(
 def _place(df: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one slice of its `own` side and in every slice of the `other`."""
     # The partition number parts even identical rows and, unlike a random draw, survives a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *df.columns)
+    salt = F.xxhash64(F.spark_partition_id(), *map(named, df.columns))
     own_slices, other_slices = (F.greatest(side, F.lit(1)) for side in (own, other))
     return (
         df.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_key"), "left")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.columns import melt, rows_of
 
+KEY_TESTS = UNIQUE, NOT_NULL = "unique", "not_null"
+
 
 def duplicate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values that occur more than once in any one of `columns`.
@@ -63,8 +65,8 @@ def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return tested.dropna(subset="column_name")
 
 
-def key_test_outcomes(df: DataFrame, column: str) -> DataFrame:
-    """The ``unique`` and ``not_null`` tests of `column` as two rows, from one pass.
+def key_test_outcomes(df: DataFrame, column: str, tests: Sequence[str] = KEY_TESTS) -> DataFrame:
+    """One row for each of the tests ``unique`` and ``not_null`` of `column`, from one pass.
 
     ``failures`` counts repeated values for the first, which ignores nulls, and rows for the second.
     """
@@ -78,9 +80,7 @@ def key_test_outcomes(df: DataFrame, column: str) -> DataFrame:
             F.zeroifnull(F.sum(F.when(is_null, size))).alias("not_null"),
         )
     )
-    outcomes = [
-        (test, totals["rows"], totals[test], totals[test] == 0) for test in ("unique", "not_null")
-    ]
+    outcomes = [(test, totals["rows"], totals[test], totals[test] == 0) for test in tests]
     return totals.select(rows_of(("test_name", "model_rows", "failures", "passed"), outcomes))
 
 

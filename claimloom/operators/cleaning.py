@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.formats import TextFormat
 from claimloom.functions.text import empty_to_null
+from claimloom.session import named
 
 
 class UnreadableInput(ValueError):
-    """A strict job met input that a lenient one would list and pass over."""
+    """Input lacks a needed column, or holds what a strict job may not list and pass over."""
 
 
 def empty_cells_to_null(df: DataFrame) -> DataFrame:
     """Replace empty text by null in every text column."""
     texts = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: empty_to_null(df[name]) for name in texts})
+    return df.withColumns({name: empty_to_null(named(name)) for name in texts})
 
 
 def parse_columns(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from claimloom.operators.literals import literal_table
+from claimloom.session import named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,7 +32,7 @@ def melt(
     caller's choice, as ``{label: column}``.
     """
     labelled = columns if isinstance(columns, Mapping) else dict(zip(columns, columns))
-    cells = [df[column].cast(as_type).alias(label) for label, column in labelled.items()]
+    cells = [named(column).cast(as_type).alias(label) for label, column in labelled.items()]
     return df.unpivot(list(keep), cells, "column_name", "value")
 
 

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.json_values import json_type, members_at
+from claimloom.functions.json_values import json_type, members_at, text_at
 from claimloom.operators.columns import rows_of
 
 # The path of the document inside the variant that `parse_documents` makes.
 ROOT = "$[0]"
 
+# Where a number may stand that a variant would round or reformat: any but a short whole one.
+INEXACT_NUMBER = r"[:,\[]\s*+-?\d(?:\d*+[.eE]|\d{18})"
+# In valid JSON: everything up to the next number that is not inside a string, and that number.
+NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+# Marks a string that stands for a number. Unicode reserves these characters for such internal use.
+NUMBER_MARK = "\ufdd0\ufdd1"
+
 
 def parse_documents(df: DataFrame, column: str, into: str) -> DataFrame:
     """Add `into`: a variant with the JSON of `column` at `ROOT`; null unless it is strict JSON.
@@ -33,6 +40,22 @@ def parse_documents(df: DataFrame, column: str, into: str) -> DataFrame:
     return parsed.withColumn(into, F.when(intact, parsed[into]))
 
 
+def with_exact_numbers(text: Column, document: Column) -> Column:
+    """A twin of the `document` parsed from `text` that keeps its numbers as they were written.
+
+    It is null, and costs no second parse, if the text has only short whole numbers.
+    """
+    marked = F.regexp_replace(text, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    twin = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "variant")
+    return F.when(document.isNotNull() & text.rlike(INEXACT_NUMBER), twin)
+
+
+def written_text_at(document: Column, twin: Column, path: str) -> Column:
+    """As `text_at`, but with numbers as written, which the `with_exact_numbers` twin supplies."""
+    unmarked = F.regexp_replace(text_at(twin, path), rf'"?{NUMBER_MARK}([-+.\deE]++)"?', "$1")
+    return F.coalesce(unmarked, text_at(document, path))
+
+
 def key_census(df: DataFrame, document: str, parents: Mapping[str, str], seen_at: str) -> DataFrame:
     """Count the keys and JSON types directly under each of `parents`, given as ``{label: path}``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.baskets import co_occurrences
 from claimloom.operators.checks import unmatched
+from claimloom.operators.cleaning import refuse_faults
 from claimloom.operators.timelines import latest_versions
 from claimloom.sources import closures
 from claimloom.sources.exports import CONSULTATIONS, PATHOLOGIES
@@ -21,9 +22,16 @@ def latest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(versions, "id", "received_at").drop("received_at")
 
 
-def diagnosis_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the diagnosis entries of all consultation rows, without publishing them."""
-    return closures.bridge(closures.read_forms(spark, data_dir))
+def diagnosis_entries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """List the diagnosis entries of all consultation rows, without publishing them.
+
+    With `strict`, an invalid closure or an element that is no entry raises `UnreadableInput`.
+    """
+    forms = closures.read_forms(spark, data_dir, strict)
+    if strict:
+        strays = forms.where(F.array_size(closures.stray_elements()) > 0)
+        refuse_faults(strays.select("id", "received_at"), CONSULTATIONS.name)
+    return closures.bridge(forms)
 
 
 def consultations_without_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

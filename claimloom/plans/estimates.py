@@ -25,8 +25,8 @@ MONTHLY_MEMBERS = TableSpec("monthly_member_sketches")
 def estimate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values in every raw column; rows and nulls are counted exactly."""
     exports = (CERTIFICATES, TERMS, CONSULTATIONS, CLAIMS)
-    tables = {export.name: export.raw(spark, data_dir) for export in exports}
-    columns = [(export.name, name) for export in exports for name in export.types]
+    tables = {export.name: export.whole.raw(spark, data_dir) for export in exports}
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
     figures = sketches.estimate_distinct(melt_tables(tables, columns, "string"))
     return by_table_and_column(figures, columns).fillna(0)
 

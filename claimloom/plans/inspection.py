@@ -1,7 +1,7 @@
 """Single questions about the exports, for exploring them one step at a time.
 
 The profiles and the preprocessing jobs answer these together. Asked alone, each reads only the
-columns it needs.
+columns it needs. With `strict`, those that read closures raise `UnreadableInput` on an invalid one.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from claimloom.functions.json_values import json_type, members_at, value_at
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.checks import unmatched
+from claimloom.operators.cleaning import empty_cells_to_null
 from claimloom.operators.columns import drop_existing, map_values, melt, union_all
 from claimloom.operators.documents import ROOT
 from claimloom.operators.profiling import value_counts
 from claimloom.operators.quantiles import describe
 from claimloom.plans.consultations import diagnosis_entries
+from claimloom.session import named
 from claimloom.sources import closures
 from claimloom.sources.exports import (
     CERTIFICATES,
@@ -27,6 +29,7 @@ from claimloom.sources.exports import (
     CLAIM_DATES,
     CLAIMS,
     CONSULTATIONS,
+    EXPORTS,
     PATHOLOGIES,
     REJECTED_DIAGNOSES,
     TERMS,
@@ -45,19 +48,28 @@ CLAIMS_BY_CAUSE = """
 def preview_consultations(spark: SparkSession, data_dir: str, rows: int = 3) -> DataFrame:
     """Show the first consultations received, in an order that does not depend on the files."""
     order = ("received_at", "id")
-    first = CONSULTATIONS.raw(spark, data_dir).orderBy(*order).limit(rows)
+    first = CONSULTATIONS.whole.raw(spark, data_dir).orderBy(*order).limit(rows)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def preview(spark: SparkSession, data_dir: str, export: str = "claims", rows: int = 3) -> DataFrame:
+    """Show the rows with the lowest keys of any export, with all the columns that it has."""
+    stored = EXPORTS[export].stored(spark, data_dir)
+    order = [EXPORTS[export].key, *stored.columns]
+    first = empty_cells_to_null(stored).orderBy(*(named(name).asc_nulls_last() for name in order))
+    return first.limit(rows)
+
+
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and columns of each export."""
+    """Count the rows and the stored columns of each export."""
+    tables = {export.name: export.stored(spark, data_dir) for export in KEYED_EXPORTS}
     return union_all(
-        export.scan(spark, data_dir).select(
-            F.lit(export.name).alias("table_name"),
+        rows.select(
+            F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.lit(len(export.types)).alias("column_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
         )
-        for export in KEYED_EXPORTS
+        for name, rows in tables.items()
     )
 
 
@@ -76,8 +88,9 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the empty cells in every raw column of the claims, zeros included."""
-    nulls = [F.count_if(F.isnull(name)).alias(name) for name in CLAIMS.types]
-    return CLAIMS.raw(spark, data_dir).agg(*nulls).unpivot([], None, "column_name", "null_count")
+    claims = CLAIMS.whole.raw(spark, data_dir)
+    nulls = [F.count_if(named(name).isNull()).alias(name) for name in claims.columns]
+    return claims.agg(*nulls).unpivot([], None, "column_name", "null_count")
 
 
 def claim_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +173,12 @@ def payment_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_of_cause(spark: SparkSession, data_dir: str, cause: str = "PERCANCE") -> DataFrame:
     """Show the raw claims with one cause, by default accidents."""
-    return CLAIMS.scan(spark, data_dir).where(F.col("causa") == cause)
+    return empty_cells_to_null(CLAIMS.whole.scan(spark, data_dir).where(F.col("causa") == cause))
 
 
 def claims_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the claims for illness, for accidents and for anything else."""
-    return spark.sql(CLAIMS_BY_CAUSE, claims=CLAIMS.scan(spark, data_dir))
+    return spark.sql(CLAIMS_BY_CAUSE, claims=CLAIMS.scan(spark, data_dir, "causa"))
 
 
 def unrejected_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +200,7 @@ def early_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nameless_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the certificates without the names and emails of their holders."""
-    return drop_existing(CERTIFICATES.raw(spark, data_dir), "nombre", "email")
+    return drop_existing(CERTIFICATES.whole.raw(spark, data_dir), "nombre", "email")
 
 
 def certificate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,10 +232,10 @@ def undiagnosed_pathologies(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched(PATHOLOGIES.raw(spark, data_dir), named, ["id"])
 
 
-def closure_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_types(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Parse each closure and show its JSON type and number of keys; null if it is no JSON."""
-    form = value_at(F.col("form"), ROOT)
-    return closures.read_forms(spark, data_dir).select(
+    form = value_at(F.col(closures.FORM), ROOT)
+    return closures.read_forms(spark, data_dir, strict).select(
         "id",
         "received_at",
         F.when(form.isNotNull(), json_type(form)).alias("json_type"),
@@ -230,20 +243,20 @@ def closure_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def day_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_notes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Extract the three fields of each closure's day note."""
-    return _closure_fields(spark, data_dir, in_day_note=True)
+    return _closure_fields(closures.read_forms(spark, data_dir, strict), in_day_note=True)
 
 
-def treatment_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_plans(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Extract the two goals and the pause flag from the top of each closure."""
-    return _closure_fields(spark, data_dir, in_day_note=False)
+    return _closure_fields(closures.read_forms(spark, data_dir, strict), in_day_note=False)
 
 
-def _closure_fields(spark: SparkSession, data_dir: str, in_day_note: bool) -> DataFrame:
+def _closure_fields(forms: DataFrame, in_day_note: bool) -> DataFrame:
     fields = [
         closures.field(name).alias(name)
         for name, path in closures.FIELD_PATHS.items()
         if path.startswith(closures.DAY_NOTE) == in_day_note
     ]
-    return closures.read_forms(spark, data_dir).select("id", "received_at", *fields)
+    return forms.select("id", "received_at", *fields)

@@ -95,7 +95,7 @@ AMOUNTS_WITH_POINTS = f"""
 PAYMENT_DATE_TEXTS = f"""
     SELECT siniestro, nullif(fecha_pago, '45491') AS fecha_pago FROM {RAW_CLAIMS}"""
 
-RAW_ACCIDENT_CLAIMS = "SELECT * FROM claims WHERE causa = 'PERCANCE'"
+RAW_ACCIDENT_CLAIMS = f"SELECT * FROM {RAW_CLAIMS} WHERE causa = 'PERCANCE'"
 
 CLAIMS_BY_CAUSE = """
     SELECT

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from claimloom.session import cached
 from claimloom.sources import deliveries
 from claimloom.sources.deliveries import Feed
 from claimloom.sources.exports import CLAIMS, CONSULTATIONS, DELIVERY_LINES
-from claimloom.sources.files import Folder
+from claimloom.sources.files import Folder, replacing
 from claimloom.sources.lake import Lake, TableSpec
+from claimloom.sources.lake_table import LakeTable
 
 CLAIM_FEED = Feed(CLAIMS.name, CLAIMS.delimiter, CLAIMS.types)
 CONSULTATION_FEED = Feed(
@@ -44,17 +47,32 @@ def load_deliveries(
     is_rejected = status.isin(*deliveries.REJECTIONS)
     lines = deliveries.parse_lines(deliveries.read_lines(spark, inbox), feed, min_columns)
     with cached(lines.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as parsed:
-        rejected = parsed.where(is_rejected).select(
-            "file_name", "line_no", status.alias("reason"), "line_text"
-        )
-        rejected.write.parquet(lake.quarantine(f"{feed.name}_lines"), mode="overwrite")
+        quarantine_lines(parsed, feed, lake)
         accepted = parsed.where(status == deliveries.ACCEPTED).select(
             "file_name", "line_no", *feed.types
         )
-        accepted.write.parquet(lake.raw(feed.name), mode="overwrite")
+        _replace(lake.raw(feed.name), accepted)
     return spark.read.schema(accepted.schema).parquet(lake.raw(feed.name))
 
 
+def quarantine_lines(parsed: DataFrame, feed: Feed, lake: Lake) -> None:
+    """Replace the feed's list of rejected lines with those among `parsed`."""
+    rejected = parsed.where(F.col("status").isin(*deliveries.REJECTIONS))
+    listed = rejected.select("file_name", "line_no", F.col("status").alias("reason"), "line_text")
+    _replace(lake.quarantine(f"{feed.name}_lines"), listed)
+
+
+def new_deliveries(inbox: Folder, table: LakeTable) -> Iterator[tuple[str, str]]:
+    """The name and label of each delivery that `table` has not had.
+
+    The label covers the delivery's list of files, so one that gains or changes a part is new again.
+    """
+    applied = set(table.applied())
+    for name in inbox.names():
+        if (files := inbox.fingerprint(name)) and f"{name} {files}" not in applied:
+            yield name, f"{name} {files}"
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every delivered file, and show lost headers and missing columns.
 
@@ -75,18 +93,19 @@ def merge_claim_deliveries(
     lake = Lake(spark, lake_root)
     bookings = lake.table(CURRENT_BOOKINGS)
     has_key = empty_to_null(F.col("siniestro")).isNotNull()
-    applied = set(bookings.applied())
-    for name in Folder(spark, inbox).names():
-        if name in applied:
-            continue
-        delivery = CLAIMS.scan_path(spark, f"{inbox}/{name}")
-        keyless = lake.quarantine(f"keyless_claims/{name}")
-        delivery.where(~has_key).write.parquet(keyless, mode="overwrite")
+    for name, label in new_deliveries(Folder(spark, inbox), bookings):
+        delivery = CLAIMS.whole.scan_path(spark, f"{inbox}/{name}")
+        _replace(lake.quarantine(f"keyless_claims/{name}"), delivery.where(~has_key))
         keyed = delivery.where(has_key).select("siniestro", *BOOKING_PRECEDENCE)
-        bookings.merge(name, CLAIMS.apply_formats(keyed))
+        bookings.merge(label, CLAIMS.apply_formats(keyed))
     return bookings.read()
 
 
+def _replace(path: str, rows: DataFrame) -> None:
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+
+
 def _audit(lines: DataFrame, feed: Feed) -> DataFrame:
     distinct_lines = (
         lines.where(F.col("feed") == feed.name)

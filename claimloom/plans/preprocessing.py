@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.cleaning import refuse_faults, unreadable_cells
-from claimloom.session import cached
 from claimloom.sources import closures
-from claimloom.sources.csv_files import publish_csv, write_csv
+from claimloom.sources.csv_files import publish_csv
 from claimloom.sources.exports import CERTIFICATES, CLAIMS, TERMS
 from claimloom.sources.lake import Lake
+from claimloom.sources.scratch import Scratch
 
 FLAT_CONSULTATIONS = "consultations"
 DIAGNOSIS_BRIDGE = "consultation_diagnoses"
 CLAIM_FAULTS = "claim_values"
+FINDINGS = REASON, STRAYS, DIAGNOSES = "_reason", "_strays", "_diagnoses"
 
 
 def flatten_consultations(
@@ -28,12 +29,10 @@ def flatten_consultations(
 
     A row whose closure is missing, malformed or no object stays, with six nulls.
     """
-    lake = Lake(spark, lake_root)
-    forms = closures.read_forms(spark, data_dir).withColumn("reason", closures.invalid_reason())
-    with cached(closures.flatten(forms)) as flat:
-        invalid = flat.select("id", "received_at", "reason").dropna(subset="reason")
-        _quarantine(invalid, lake, FLAT_CONSULTATIONS, strict)
-        return publish_csv(flat.drop("reason"), lake.preprocessed(FLAT_CONSULTATIONS))
+    with Scratch(spark) as scratch:
+        parsed = parse_consultations(closures.read_forms(spark, data_dir))
+        stored = scratch.keep(parsed.drop(STRAYS, DIAGNOSES)).frame
+        return publish_flat(stored, Lake(spark, lake_root), strict)
 
 
 def consultation_diagnoses(
@@ -44,24 +43,37 @@ def consultation_diagnoses(
     Entries stay when their value is null, repeated or no id. Invalid closures, and array elements
     that are neither an entry nor the ``[]`` placeholder, are quarantined.
     """
-    lake = Lake(spark, lake_root)
-    extracted = closures.read_forms(spark, data_dir).select(
+    with Scratch(spark) as scratch:
+        parsed = parse_consultations(closures.read_forms(spark, data_dir))
+        stored = scratch.keep(parsed.select("id", "received_at", *FINDINGS)).frame
+        return publish_bridge(stored, Lake(spark, lake_root), strict)
+
+
+def parse_consultations(forms: DataFrame) -> DataFrame:
+    """The flat rows with their `FINDINGS`: all that any later step needs from a closure."""
+    strays = F.transform(closures.stray_elements(), lambda element: F.to_json(element))
+    findings = {REASON: closures.invalid_reason(), STRAYS: strays, DIAGNOSES: closures.diagnoses()}
+    return closures.flatten(forms.withColumns(findings))
+
+
+def publish_flat(parsed: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
+    """Publish the flat table from stored rows of `parse_consultations`."""
+    reasons = parsed.select("id", "received_at", F.col(REASON).alias("reason"))
+    _quarantine(reasons.dropna(subset="reason"), lake, FLAT_CONSULTATIONS, strict)
+    return publish_csv(parsed.drop(*FINDINGS), lake.preprocessed(FLAT_CONSULTATIONS))
+
+
+def publish_bridge(parsed: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
+    """Publish the diagnosis bridge from stored rows of `parse_consultations`."""
+    faults = parsed.where(F.isnotnull(REASON) | (F.array_size(STRAYS) > 0)).select(
         "id",
         "received_at",
-        closures.invalid_reason().alias("reason"),
-        F.transform(closures.stray_elements(), lambda element: F.to_json(element)).alias("strays"),
-        closures.diagnoses().alias("diagnoses"),
+        F.coalesce(REASON, F.lit("entry_shape")).alias("reason"),
+        F.explode_outer(STRAYS).alias("element"),
     )
-    with cached(extracted):
-        faults = extracted.where(F.isnotnull("reason") | (F.array_size("strays") > 0)).select(
-            "id",
-            "received_at",
-            F.coalesce("reason", F.lit("entry_shape")).alias("reason"),
-            F.explode_outer("strays").alias("element"),
-        )
-        _quarantine(faults, lake, DIAGNOSIS_BRIDGE, strict)
-        bridge = extracted.select("id", F.explode("diagnoses")).toDF("consultation_id", "diagnosis")
-        return publish_csv(bridge, lake.preprocessed(DIAGNOSIS_BRIDGE))
+    _quarantine(faults, lake, DIAGNOSIS_BRIDGE, strict)
+    bridge = parsed.select("id", F.explode(DIAGNOSES)).toDF("consultation_id", "diagnosis")
+    return publish_csv(bridge, lake.preprocessed(DIAGNOSIS_BRIDGE))
 
 
 def clean_claims(
@@ -71,7 +83,7 @@ def clean_claims(
 
     An unreadable value becomes null and is quarantined with its claim key, column and raw text.
     """
-    claims = CLAIMS.scan(spark, data_dir)
+    claims = CLAIMS.whole.scan(spark, data_dir)
     faults = unreadable_cells(claims, CLAIMS.formats, keep=["siniestro"])
     _quarantine(faults, Lake(spark, lake_root), CLAIM_FAULTS, strict)
     return CLAIMS.apply_formats(claims)
@@ -82,17 +94,17 @@ def export_certificates(
 ) -> DataFrame:
     """Export the certificates as standard CSV and return what other tools would read from it."""
     target = Lake(spark, lake_root).preprocessed(CERTIFICATES.name)
-    return publish_csv(CERTIFICATES.scan(spark, data_dir), target)
+    return publish_csv(CERTIFICATES.whole.scan(spark, data_dir), target)
 
 
 def export_terms(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Publish the coverage terms as CSV with uniformly written dates."""
     target = Lake(spark, lake_root).preprocessed(TERMS.name)
-    return publish_csv(TERMS.typed(spark, data_dir), target)
+    return publish_csv(TERMS.whole.typed(spark, data_dir), target)
 
 
 def _quarantine(faults: DataFrame, lake: Lake, name: str, strict: bool) -> None:
     if strict:
         refuse_faults(faults, name)
         faults = faults.limit(0)
-    write_csv(faults, lake.quarantine(name))
+    publish_csv(faults, lake.quarantine(name))

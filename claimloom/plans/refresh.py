@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,22 @@ from claimloom.operators.columns import union_all
 from claimloom.plans import preprocessing, warehousing
 from claimloom.plans.warehousing import Model, Seed
 from claimloom.session import run_together
+from claimloom.sources import closures
 from claimloom.sources.csv_files import read_csv
 from claimloom.sources.files import Folder
 from claimloom.sources.lake import Lake, TableSpec
+from claimloom.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
 PREPROCESSING = {
-    preprocessing.FLAT_CONSULTATIONS: preprocessing.flatten_consultations,
-    preprocessing.DIAGNOSIS_BRIDGE: preprocessing.consultation_diagnoses,
+    preprocessing.FLAT_CONSULTATIONS: preprocessing.publish_flat,
+    preprocessing.DIAGNOSIS_BRIDGE: preprocessing.publish_bridge,
 }
+# A model that names this source gets the flat consultations, without parsing the closures again.
+FLAT_SOURCE = "preprocessed.consultations"
 MODELS = (
-    warehousing.CONSULTATION_TABLE,
+    replace(warehousing.CONSULTATION_TABLE, sources=[FLAT_SOURCE], define=warehousing.typed_flat),
     replace(warehousing.ALL_CLAIMS, sources=["bronze.claims"]),
     warehousing.ACCIDENT_CLAIMS,
 )
@@ -90,18 +94,25 @@ def full_refresh(
     lake = Lake(spark, lake_root)
     warehouse, log = lake.warehouse, RunLog(lake, data_dir)
     seeds = [seed for seed in seeds if seed.enabled]
+    scratch = Scratch(spark)
 
-    def build(table: Seed | Model) -> None:
-        if not log.run_once(table.table, partial(table.build, warehouse, data_dir)):
+    @cache
+    def parsed() -> DataFrame:
+        forms = closures.read_forms(spark, data_dir)
+        return scratch.keep(preprocessing.parse_consultations(forms)).frame
+
+    def build(table: Seed | Model, *inputs: object) -> None:
+        if not log.run_once(table.table, partial(table.build, warehouse, data_dir, *inputs)):
             # A catalog without a metastore has forgotten the tables of the stopped session.
             warehouse.register(table.table, table.tags)
 
-    for name, job in PREPROCESSING.items():
-        log.run_once(f"preprocessed.{name}", partial(job, spark, data_dir, lake.root))
-    run_together(spark, *(partial(build, seed) for seed in seeds))
-    for model in warehousing.in_dependency_order(models):
-        build(model)
-    if any(model.key for model in models):
+    with scratch:
+        for name, publish in PREPROCESSING.items():
+            log.run_once(f"preprocessed.{name}", lambda: publish(parsed(), lake))
+        run_together(spark, *(partial(build, seed) for seed in seeds))
+        for model in warehousing.in_dependency_order(models):
+            build(model, {FLAT_SOURCE: lambda: parsed().drop(*preprocessing.FINDINGS)})
+    if any(model.tests for model in models):
         outcomes = warehousing.run_model_tests(warehouse, models)
         log.run_once("tests", partial(lake.table(TEST_OUTCOMES).replace, outcomes))
     log.complete()

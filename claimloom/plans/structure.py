@@ -33,7 +33,7 @@ CATEGORY_COLUMNS = ("state", "causa", "tipo_pago", "clasf_prov")
 def closure_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys and JSON types in the closures, to notice fields that flattening loses."""
     parents = {"$": ROOT, "dayNote": closures.DAY_NOTE}
-    return key_census(closures.read_forms(spark, data_dir), "form", parents, "received_at")
+    return key_census(closures.read_forms(spark, data_dir), closures.FORM, parents, "received_at")
 
 
 def claim_text_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The JSON form with which a specialist closes a consultation.
 
 Every key is optional, and the application that writes the form uses ``[]`` for an empty object.
-`with_form` parses a closure once; everything else here reads the parsed ``form`` column.
+`with_form` parses a closure once; everything else here reads the parsed `FORM` column.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from claimloom.functions.json_values import (
 )
 from claimloom.functions.text import empty_to_null
 from claimloom.operators.balancing import fill_cores
-from claimloom.operators.documents import ROOT, parse_documents
+from claimloom.operators.cleaning import refuse_faults
+from claimloom.operators.documents import ROOT, parse_documents, with_exact_numbers, written_text_at
 from claimloom.operators.timelines import latest_versions
 from claimloom.sources.exports import CONSULTATIONS
 
+FORM, EXACT_FORM = "_form", "_exact_form"
 DAY_NOTE = f"{ROOT}.dayNote"
 DIAGNOSES = f"{ROOT}.patientDiagnoses"
 DIAGNOSIS_KEY = "patientDiagnose"
@@ -44,23 +46,31 @@ NOTE_FIELDS = tuple(name for name in FIELD_PATHS if name not in FLAG_FIELDS)
 
 
 def with_form(consultations: DataFrame) -> DataFrame:
-    """Add ``form``: the parsed closure, null unless it is strict JSON."""
-    return parse_documents(consultations, "closure", into="form")
+    """Add `FORM`, the parsed closure, null unless it is strict JSON, and its `EXACT_FORM`."""
+    forms = parse_documents(consultations, "closure", into=FORM)
+    return forms.withColumn(EXACT_FORM, with_exact_numbers(F.col("closure"), F.col(FORM)))
 
 
-def read_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All consultation rows with their ``form``."""
-    return with_form(fill_cores(CONSULTATIONS.raw(spark, data_dir)))
+def read_forms(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """All consultation rows `with_form`. If `strict`, an invalid one raises `UnreadableInput`."""
+    forms = with_form(fill_cores(CONSULTATIONS.whole.raw(spark, data_dir)))
+    if strict:
+        reasons = forms.select("id", "received_at", invalid_reason().alias("reason"))
+        refuse_faults(reasons.dropna(subset="reason"), CONSULTATIONS.name)
+    return forms
 
 
 def field(name: str) -> Column:
     """One of `FIELD_PATHS` as text; null if it is missing, empty or under no object."""
-    return empty_to_null(text_at(F.col("form"), FIELD_PATHS[name]))
+    text = written_text_at(F.col(FORM), F.col(EXACT_FORM), FIELD_PATHS[name])
+    # Unlike `nullif`, this names the text only once, which halves the generated code.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def flatten(forms: DataFrame) -> DataFrame:
-    """Replace the closure by its six scalar fields, keeping every row."""
-    return forms.withColumns({name: field(name) for name in FIELD_PATHS}).drop("closure", "form")
+    """Replace the closure by its six scalar fields, keeping every row and every other column."""
+    fields = {name: field(name) for name in FIELD_PATHS}
+    return forms.withColumns(fields).drop("closure", FORM, EXACT_FORM)
 
 
 def diagnoses() -> Column:
@@ -96,22 +106,22 @@ def invalid_reason() -> Column:
     """Why a closure is not one strict JSON object; null if it is."""
     return (
         F.when(empty_to_null(F.col("closure")).isNull(), "missing")
-        .when(F.isnull("form"), "malformed")
-        .when(~is_object(F.col("form"), ROOT), "not_object")
+        .when(F.isnull(FORM), "malformed")
+        .when(~is_object(F.col(FORM), ROOT), "not_object")
     )
 
 
 def stray_elements() -> Column:
     """The elements of the diagnoses array that are neither an entry nor ``[]``."""
     return F.filter(
-        elements_at(F.col("form"), DIAGNOSES),
+        elements_at(F.col(FORM), DIAGNOSES),
         lambda item: value_at(item, f"$.{DIAGNOSIS_KEY}").isNull() & ~is_empty_array(item),
     )
 
 
 def faults() -> Column:
     """An array that names each way in which a closure is unreadable or oddly shaped."""
-    form = F.col("form")
+    form = F.col(FORM)
     sound_note = is_object(form, DAY_NOTE) | is_empty_array(form, DAY_NOTE)
     shapes = {
         "day_note_shape": ~sound_note & ~is_absent(form, DAY_NOTE),
@@ -126,7 +136,7 @@ def faults() -> Column:
 
 
 def _entry_values() -> Column:
-    entries = F.try_variant_get("form", DIAGNOSES, f"array<struct<{DIAGNOSIS_KEY}:variant>>")
+    entries = F.try_variant_get(FORM, DIAGNOSES, f"array<struct<{DIAGNOSIS_KEY}:variant>>")
     return F.array_compact(entries[DIAGNOSIS_KEY])
 
 

@@ -10,7 +10,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from claimloom.sources.files import replacing
 
 
 def read_options(delimiter: str = ",", multiline: bool = True) -> dict[str, str]:
@@ -60,24 +62,25 @@ def read_csv_by_name(
     delimiter: str = ",",
     multiline: bool = True,
 ) -> DataFrame:
-    """Read those of the declared columns that the header names, in any order and letter case.
+    """Read all columns: those in `types`, in any order and letter case, and the others as text.
 
-    Other columns are never converted. All files of a folder must have the same header.
+    All files of a folder must have the same header.
     """
-    header = [name.lower() for name in read_csv(spark, path, None, delimiter, multiline).columns]
+    header = read_csv(spark, path, None, delimiter, multiline).schema
+    return read_csv(spark, path, with_declared_types(header, types), delimiter, multiline)
+
+
+def with_declared_types(stored: StructType, types: Mapping[str, str]) -> StructType:
+    """`stored` with the declared spelling and type for each column that `types` names."""
     declared = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
-    fields = [
-        declared[name] if name in types else StructField(name, StringType()) for name in header
-    ]
-    rows = read_csv(spark, path, StructType(fields), delimiter, multiline)
-    return rows.select(*(name for name in types if name in header))
+    by_name = {column.name: column for column in declared}
+    return StructType([by_name.get(column.name.lower(), column) for column in stored])
 
 
-def write_csv(df: DataFrame, path: str, delimiter: str = ",", mode: str = "overwrite") -> None:
-    """Write `df` to the folder `path` as CSV part files, each with the header."""
+def write_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
+    """Write `df` to the new folder `path` as CSV part files, each with the header."""
     df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(
         path,
-        mode=mode,
         sep=delimiter,
         header=True,
         escape='"',
@@ -89,6 +92,7 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", mode: str = "overw
 
 
 def publish_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as comma CSV and return what the files now hold."""
-    write_csv(df, path)
+    """Replace `path` with `df` as comma CSV, unless that fails, and return what it now holds."""
+    with replacing(df.sparkSession, path) as draft:
+        write_csv(df, draft)
     return read_csv(df.sparkSession, path, df.schema)

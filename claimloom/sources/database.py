@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.session import new_work_folder, runs_on_one_machine
 
 SETTINGS_PREFIX = "spark.claimloom.jdbc."
-SLICE_COLUMN = "load_slice"
 ROWS_PER_CALL = "10000"
 ATTEMPTS = 3
 
@@ -50,37 +52,88 @@ class Database:
         return cls(url, schema, settings, connections)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace `table` with `rows`.
+        """Replace `table` with `rows`. Until they are all loaded, readers see the earlier table.
 
-        One technical column deals the rows evenly to the connections, so that neither the write
-        nor a later read depends on how some business key is distributed. An executor that is lost
-        just after its commit has its slice written twice; the count shows that, and the table is
-        then written again.
+        The rows go to a staging table, which takes the other's place in one transaction. An
+        executor that is lost just after its commit has its share written twice; the count shows
+        that, and the staging table is then loaded again.
         """
-        row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        sliced = rows.withColumn(SLICE_COLUMN, F.pmod(row_hash, self.connections).cast("int"))
-        name, expected = f"{self.schema}.{table}", rows.count()
-        for _ in range(ATTEMPTS):
-            sliced.repartitionById(self.connections, SLICE_COLUMN).write.jdbc(
-                self.url, name, "overwrite", {"batchsize": ROWS_PER_CALL, **self.properties}
-            )
-            if self.count(rows.sparkSession, table) == expected:
-                return
-        raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        try:
+            self._load(staging, rows)
+            column = _split_column(rows)
+            index = f'CREATE INDEX {staging}_split ON {self.schema}.{staging} ("{column}")'
+            swap = [*self._dropping(spark, table), self._renaming(staging, table)]
+            self._execute(spark, [index, *swap] if column else swap)
+        except BaseException:
+            self._execute(spark, self._dropping(spark, staging))
+            raise
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The rows in a table, counted by the database."""
-        query = f"(SELECT COUNT(*) AS n FROM {self.schema}.{table}) counted"
-        return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0]
+        return self._query(spark, "COUNT(*) AS n", table).first()[0]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table that `replace` wrote, one slice per connection."""
+        """Read a table, each connection taking a range of its first column of long integers."""
+        whole = self._query(spark, "*", table)
+        if not (column := _split_column(whole)):
+            return whole
+        extremes = f'MIN("{column}") AS lowest, MAX("{column}") AS highest'
+        lowest, highest = self._query(spark, extremes, table).first()
         return spark.read.jdbc(
             self.url,
             f"{self.schema}.{table}",
-            column=SLICE_COLUMN,
-            lowerBound=0,
-            upperBound=self.connections,
+            column=column,
+            lowerBound=lowest or 0,
+            upperBound=highest or 0,
             numPartitions=self.connections,
             properties={"fetchsize": ROWS_PER_CALL, **self.properties},
-        ).drop(SLICE_COLUMN)
+        )
+
+    def _load(self, table: str, rows: DataFrame) -> None:
+        name, expected = f"{self.schema}.{table}", rows.count()
+        for _ in range(ATTEMPTS):
+            rows.repartition(self.connections).write.jdbc(
+                self.url, name, "overwrite", {"batchsize": ROWS_PER_CALL, **self.properties}
+            )
+            if self.count(rows.sparkSession, table) == expected:
+                return
+        raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
+
+    def _query(self, spark: SparkSession, columns: str, table: str) -> DataFrame:
+        query = f"(SELECT {columns} FROM {self.schema}.{table}) asked"
+        properties = {"fetchsize": ROWS_PER_CALL, **self.properties}
+        return spark.read.jdbc(self.url, query, properties=properties)
+
+    def _dropping(self, spark: SparkSession, table: str) -> list[str]:
+        """The statement that drops a table, or none if it cannot be read."""
+        try:
+            self._execute(spark, [f"SELECT 1 FROM {self.schema}.{table} WHERE 1 = 0"])
+        except (Py4JJavaError, PySparkException):
+            return []
+        return [f"DROP TABLE {self.schema}.{table}"]
+
+    def _renaming(self, table: str, new_name: str) -> str:
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {self.schema}.{table} TO {new_name}"
+        return f"ALTER TABLE {self.schema}.{table} RENAME TO {new_name}"
+
+    def _execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Run the statements as one transaction."""
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+
+def _split_column(rows: DataFrame) -> str | None:
+    return next((name for name, kind in rows.dtypes if kind == "bigint"), None)

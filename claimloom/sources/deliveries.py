@@ -8,7 +8,7 @@ through its own file's header. A large file is split over tasks like any text fi
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from claimloom.functions.formats import is_wholly, whole_number
 from claimloom.functions.text import ascii_lower, empty_to_null
 from claimloom.operators.balancing import balanced_join
+from claimloom.operators.cleaning import UnreadableInput
 from claimloom.session import store
 from claimloom.sources.files import Folder
 
 BYTE_ORDER_MARK = "\ufeff"
+MAX_COLUMNS = 10_000
 HEADER, BLANK, ACCEPTED = "header", "blank", "accepted"
 REJECTIONS = NO_HEADER, MALFORMED, FIELD_COUNT = "no_header", "malformed", "field_count"
 
@@ -71,20 +73,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, feed: Feed, min_columns: int = 0) -> DataFrame:
-    """Give each of the distinct `lines` a ``status`` and the feed's columns.
+def header_names(lines: DataFrame, delimiter: str) -> list[str]:
+    """The names in any well-formed header, in the order of their earliest places."""
+    places = _header_fields(lines, delimiter).select(F.posexplode("names").alias("place", "name"))
+    names = places.where("name != ''").groupBy("name").agg(F.min("place").alias("place"))
+    found = names.orderBy("place", "name").limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise UnreadableInput(f"The headers name over {MAX_COLUMNS} columns, too many for a table.")
+    return [row["name"] for row in found]
+
+
+def parse_lines(
+    lines: DataFrame, feed: Feed, min_columns: int = 0, aliases: Sequence[str] = ()
+) -> DataFrame:
+    """Give each of the distinct `lines` a ``status`` and the feed's columns, perhaps as `aliases`.
 
     The status is header, blank, accepted or one of `REJECTIONS`; only accepted lines have
     meaningful values. A header is a well-formed first line that names at least `min_columns` wanted
     columns; ASCII case is ignored, and of a repeated name the first counts. ``missing_columns``
     counts the wanted columns that it lacks, and is null in a file without a header.
     """
-    text = F.col("line_text")
-    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    trimmed = lines.withColumn("content", F.coalesce(content, F.lit("")))
-    headers = _headers(trimmed, feed).where(
-        F.col("missing_columns") <= len(feed.types) - min_columns
-    )
+    headers = _headers(lines, feed).where(F.col("missing_columns") <= len(feed.types) - min_columns)
+    trimmed = lines.withColumn("content", _content())
     joined = balanced_join(trimmed, headers, ["file_name"], "left", null_safe=True)
     split = joined.withColumn("fields", _fields(F.col("content"), feed.delimiter))
     status = (
@@ -96,33 +106,41 @@ def parse_lines(lines: DataFrame, feed: Feed, min_columns: int = 0) -> DataFrame
         .otherwise(ACCEPTED)
     )
     values = []
-    for number, (name, kind) in enumerate(feed.types.items()):
+    for number, (name, kind) in enumerate(zip(aliases or feed.types, feed.types.values())):
         cell = F.get("fields", f"place_{number}")
-        if kind == "string":
-            values.append(F.replace(empty_to_null(cell), F.lit('""'), F.lit('"')).alias(name))
-        else:
-            values.append(whole_number(cell, kind).alias(name))
+        value = _unescaped(empty_to_null(cell)) if kind == "string" else whole_number(cell, kind)
+        values.append(value.alias(name))
     return split.select(*lines.columns, status.alias("status"), "missing_columns", *values)
 
 
+def _content() -> Column:
+    """A line without its final carriage return."""
+    text = F.coalesce("line_text", F.lit(""))
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
+def _header_fields(lines: DataFrame, delimiter: str) -> DataFrame:
+    """The ``names`` of each file whose first line is well-formed, with A-Z lowered."""
+    header = ascii_lower(F.regexp_replace(_content(), rf"\A{BYTE_ORDER_MARK}", ""))
+    names = F.transform(_fields(header, delimiter), _unescaped).alias("names")
+    return lines.where(F.col("line_no") == 1).select("file_name", names).dropna(subset="names")
+
+
 def _headers(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file with a sound header: its width, and each wanted column's place or -1."""
-    header = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
-    names = F.col("names")
-    wanted = F.lit(list(feed.types))
-    return (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", _fields(ascii_lower(header), feed.delimiter).alias("names"))
-        .dropna(subset="names")
-        .select(
-            "file_name",
-            F.array_size(names).alias("width"),
-            F.array_size(F.array_except(wanted, names)).alias("missing_columns"),
-            *(
-                (F.array_position(names, name) - 1).cast("int").alias(f"place_{number}")
-                for number, name in enumerate(feed.types)
-            ),
-        )
+    names, wanted = F.col("names"), F.lit(list(feed.types)).cast("array<string>")
+    return _header_fields(lines, feed.delimiter).select(
+        "file_name",
+        F.array_size(names).alias("width"),
+        F.array_size(F.array_except(wanted, names)).alias("missing_columns"),
+        *(
+            (F.array_position(names, name) - 1).cast("int").alias(f"place_{number}")
+            for number, name in enumerate(feed.types)
+        ),
     )
 
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.formats import AMOUNT, DAYFIRST_DATE, ISO_DATE, TextFormat
-from claimloom.operators.cleaning import empty_cells_to_null, parse_columns
-from claimloom.sources.csv_files import read_csv_by_name
+from claimloom.operators.cleaning import UnreadableInput, empty_cells_to_null, parse_columns
+from claimloom.session import named
+from claimloom.sources.csv_files import read_csv_by_name, with_declared_types
 from claimloom.sources.files import Folder
 
+# Set to false if no CSV cell holds a line break; a single large file is then read by many tasks.
+MULTILINE_SETTING = "spark.claimloom.csv.multiline"
+
 # A spreadsheet serial number that stands in the payment date of claims that have none.
 NO_PAYMENT_DATE = "45491"
 
@@ -20,20 +24,30 @@ CLAIM_DATES = ("fecha_ocurrido", "fecha_pago", "fecha_primergasto", "mes_cont")
 CLAIM_AMOUNTS = ("ocurrido", "pagos", "coaseguro", "ivarec", "deducible")
 
 
+def cells_may_span_lines(spark: SparkSession) -> bool:
+    return spark.conf.get(MULTILINE_SETTING, "true").lower() != "false"
+
+
 @dataclass(frozen=True, eq=False)
 class Export:
     """One raw table, found in a data folder as ``<name>.parquet`` or else ``<name>.csv``.
 
-    `formats` names the text columns that hold dates or amounts. `delimiter` and `multiline`
-    describe the CSV form. A CSV file without the column `stamp` gets its own time for it.
+    `formats` names the text columns that hold dates or amounts. `delimiter` is that of the CSV
+    form. A file without the column `stamp` gets its own time for it. Reading a declared column
+    that the files lack raises `UnreadableInput`.
     """
 
     name: str
     types: Mapping[str, str]
     formats: Mapping[str, TextFormat] = field(default_factory=dict)
     delimiter: str = ","
-    multiline: bool = True
     stamp: str | None = None
+    with_undeclared: bool = False
+
+    @property
+    def whole(self) -> Export:
+        """This export for jobs that carry all columns: undeclared ones follow the declared."""
+        return replace(self, with_undeclared=True)
 
     @property
     def key(self) -> str:
@@ -44,34 +58,50 @@ class Export:
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The rows exactly as stored."""
-        suffix = "parquet" if Folder(spark, data_dir).has(f"{self.name}.parquet") else "csv"
-        return self.scan_path(spark, f"{data_dir}/{self.name}.{suffix}")
+    def stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows with whichever columns the files have."""
+        return self._read(spark, self._path(spark, data_dir))
+
+    def scan(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+        """The named columns, or all, exactly as stored."""
+        return self.scan_path(spark, self._path(spark, data_dir), *columns)
 
-    def scan_path(self, spark: SparkSession, path: str) -> DataFrame:
+    def scan_path(self, spark: SparkSession, path: str, *columns: str) -> DataFrame:
         """The rows of one file or folder: Parquet if its name ends so, otherwise CSV."""
-        if path.endswith(".parquet"):
-            return spark.read.schema(self.schema).parquet(path)
-        rows = read_csv_by_name(spark, path, self.types, self.delimiter, self.multiline)
+        rows, wanted = self._read(spark, path), list(columns or self.types)
         if self.stamp and self.stamp not in rows.columns:
             written_at = F.col("_metadata.file_modification_time")
-            return rows.withColumn(self.stamp, written_at.cast(self.types[self.stamp]))
-        return rows
+            rows = rows.withColumn(self.stamp, written_at.cast(self.types[self.stamp]))
+        if missing := [name for name in wanted if name not in rows.columns]:
+            raise UnreadableInput(f"{path} lacks the columns {', '.join(missing)}.")
+        if self.with_undeclared and not columns:
+            wanted += [name for name in rows.columns if name not in self.types]
+        return rows.select(*map(named, wanted))
 
     def raw(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
         """The named columns, or all, unparsed and with empty text as null."""
-        return empty_cells_to_null(self.scan(spark, data_dir).select(*(columns or ["*"])))
+        return empty_cells_to_null(self.scan(spark, data_dir, *columns))
 
     def typed(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
         """The named columns, or all, with dates and amounts typed; unreadable ones are null."""
-        return self.apply_formats(self.scan(spark, data_dir).select(*(columns or ["*"])))
+        return self.apply_formats(self.scan(spark, data_dir, *columns))
 
     def apply_formats(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """Type whichever of this export's columns `rows` holds."""
         formats = {name: kind for name, kind in self.formats.items() if name in rows.columns}
         return empty_cells_to_null(parse_columns(rows, formats, strict))
 
+    def _path(self, spark: SparkSession, data_dir: str) -> str:
+        suffix = "parquet" if Folder(spark, data_dir).has(f"{self.name}.parquet") else "csv"
+        return f"{data_dir}/{self.name}.{suffix}"
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame:
+        if path.endswith(".parquet"):
+            schema = with_declared_types(spark.read.parquet(path).schema, self.types)
+            return spark.read.schema(schema).parquet(path)
+        multiline = cells_may_span_lines(spark)
+        return read_csv_by_name(spark, path, self.types, self.delimiter, multiline)
+
 
 CERTIFICATES = Export(
     "certificates",
@@ -145,6 +175,8 @@ CLAIMS = Export(
 
 PATHOLOGIES = Export("pathologies", {"id": "bigint", "code": "string", "name": "string"})
 
+NEXT_PATHOLOGIES = replace(PATHOLOGIES, name="pathologies_next")
+
 CIE_CATALOG = Export(
     "cie_catalog",
     {
@@ -173,3 +205,11 @@ DELIVERY_LINES = Export(
     "delivery_lines",
     {"file_name": "string", "line_no": "bigint", "feed": "string", "line_text": "string"},
 )
+
+EXPORTS = {
+    export.name: export
+    for export in (
+        *(CERTIFICATES, TERMS, CONSULTATIONS, CLAIMS, DELIVERY_LINES),
+        *(PATHOLOGIES, NEXT_PATHOLOGIES, CIE_CATALOG, REJECTED_DIAGNOSES, MATCH_REVIEWS),
+    )
+}

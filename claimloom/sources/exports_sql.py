@@ -20,9 +20,11 @@ def union(selects) -> str:
 
 
 RAW_CERTIFICATES = raw(exports.CERTIFICATES)
+RAW_TERMS = raw(exports.TERMS)
 RAW_CONSULTATIONS = raw(exports.CONSULTATIONS)
 RAW_CLAIMS = raw(exports.CLAIMS)
 PATHOLOGIES = raw(exports.PATHOLOGIES)
+NEXT_PATHOLOGIES = raw(exports.NEXT_PATHOLOGIES)
 CIE_CATALOG = raw(exports.CIE_CATALOG)
 
 CERTIFICATES = _replacing(RAW_CERTIFICATES, {"fecha_nacimiento": iso_date("fecha_nacimiento")})

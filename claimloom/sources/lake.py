@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ class TableSpec(NamedTuple):
 
     name: str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    clustered_by: str | None = None
 
 
 class Lake:
@@ -40,6 +41,10 @@ class Lake:
     def preprocessed(self, name: str) -> str:
         return f"{self.root}/preprocessed/{name}.csv"
 
+    def silver(self) -> str:
+        """Where the clean, typed tables lie, together with the rows that they leave out."""
+        return f"{self.root}/silver"
+
     def quarantine(self, name: str) -> str:
         """Where a job lists the input that it could not use."""
         return f"{self.root}/quarantine/{name}"
@@ -49,11 +54,17 @@ class Lake:
         return f"{self.root}/progress/{job}"
 
     def table(self, spec: TableSpec) -> LakeTable:
-        return LakeTable(self.spark, f"{self.root}/tables/{spec.name}", spec.combine)
-
-    def report(self, job: str, figures: Mapping[str, object]) -> None:
-        """Log a run's figures and add them to the job's history under ``reports``."""
-        text = json.dumps(dict(figures))
-        logger.info("%s: %s", job, text)
+        path = f"{self.root}/tables/{spec.name}"
+        return LakeTable(self.spark, path, spec.combine, clustered_by=spec.clustered_by)
+
+    def report(
+        self, job: str, figures: Mapping[str, object], preview: Sequence[Mapping] | None = None
+    ) -> None:
+        """Log a run's figures and add them to the job's history under ``reports``.
+
+        The rows of a `preview` may be personal, so they are stored but never logged.
+        """
+        logger.info("%s: %s", job, json.dumps(dict(figures)))
+        text = json.dumps(dict(figures) | ({} if preview is None else {"preview": preview}))
         name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}.json"
         Folder(self.spark, f"{self.root}/reports/{job}").create_text(name, text)

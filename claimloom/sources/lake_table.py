@@ -28,7 +28,8 @@ class LakeTable:
 
     `combine` reduces any mix of old and new rows to one row per key, and must give the same
     result however the rows are grouped and ordered, as a sum or a maximum does. `rewrite_bytes`
-    is the size up to which a folder counts as small, and so as cheap to rewrite.
+    is the size up to which a folder counts as small, and so as cheap to rewrite. Files are sorted
+    by `clustered_by`, so that a filter on that column reads only the pages it needs.
     """
 
     def __init__(
@@ -37,11 +38,13 @@ class LakeTable:
         path: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         rewrite_bytes: int = REWRITE_BYTES,
+        clustered_by: str | None = None,
     ):
         self.path = path
         self._spark = spark
         self._combine = combine
         self._rewrite_bytes = rewrite_bytes
+        self._clustered_by = clustered_by
         self._data = Folder(spark, f"{path}/data")
         self._log = Folder(spark, f"{path}/log")
 
@@ -55,6 +58,14 @@ class LakeTable:
     def exists(self) -> bool:
         return self._log.count() > 0
 
+    def claim(self, writer: str) -> None:
+        """Reserve the table for one writer, since another's labels would mean other rows."""
+        folder = Folder(self._spark, self.path)
+        if not folder.has("writer"):
+            folder.create_text("writer", writer)
+        if (owner := folder.read_text("writer")) != writer:
+            raise ValueError(f"{self.path} was filled by {owner}, so {writer} cannot continue it.")
+
     def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of the last finished change. Later changes do not alter the DataFrame.
 
@@ -115,7 +126,8 @@ class LakeTable:
     def _commit(self, label: str, rows: DataFrame, kept: dict[str, int]) -> None:
         number = f"{self._log.count():0{NUMBER_WIDTH}}"
         name = f"{number}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._location(name))
+        ordered = rows.orderBy(self._clustered_by) if self._clustered_by else rows
+        ordered.write.parquet(self._location(name))
         record = {
             "schema": rows.schema.jsonValue(),
             "folders": {**kept, name: self._data.size_of(name)},

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +16,10 @@ from claimloom.sources.files import OwnFolder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_settings: dict[SparkSession, ExitStack] = {}
+
 
 class Scratch:
     """Parquet tables in the shared folder that last for one `with` block.
@@ -31,5 +39,23 @@ class Scratch:
 
     def keep(self, df: DataFrame) -> Stored:
         """Write and measure `df`. The shuffle files that led to it are no longer needed and go."""
-        with setting(df.sparkSession, RELEASE_SHUFFLES, "true"):
+        with _releasing_shuffles(df.sparkSession):
             return store_columns(df, f"{self._folder.absolute()}/{next(self._numbers)}")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on until the last of the threads that write side by side is done."""
+    with _lock:
+        if not _writers[spark]:
+            _settings[spark] = ExitStack()
+            _settings[spark].enter_context(setting(spark, RELEASE_SHUFFLES, "true"))
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _settings.pop(spark).close()

@@ -126,6 +126,14 @@ AWKWARD_ROWS = {
         (60, "", ""),
         (70, "7.7", "TOS"),
     ),
+    "pathologies_next": records(
+        exports.NEXT_PATHOLOGIES,
+        (30, "1.1", "FIEBRE ROJA"),
+        (20, "", "Riñón (50%)"),
+        (40, None, "TOS MUY SECA"),
+        (35, "3.5", "TOS SECA"),
+        (80, "8.8", "zz"),
+    ),
     "cie_catalog": records(
         exports.CIE_CATALOG,
         (2, "A011", "FIEBRE ROJA", "I", 2024, None),

@@ -21,7 +21,7 @@ from claimloom.sources import exports
 from claimloom.sources.exports import Export
 from claimloom.sources.files import Folder
 
-ALL_EXPORTS = [value for value in vars(exports).values() if isinstance(value, Export)]
+ALL_EXPORTS = list(exports.EXPORTS.values())
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -67,7 +67,7 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """The same rows, each as often, in any order. Floats may differ in their last digits."""
-    found, wanted = Counter(tuples(actual)), Counter(expected)
+    found, wanted = Counter(map(_frozen, tuples(actual))), Counter(map(_frozen, expected))
     extra = sorted((found - wanted).elements(), key=_sort_key)
     missing = sorted((wanted - found).elements(), key=_sort_key)
     assert len(extra) == len(missing), f"unexpected {extra[:5]}, missing {missing[:5]}"
@@ -99,6 +99,10 @@ def stop_at_commit(commits: int) -> Iterator[None]:
         yield
 
 
+def _frozen(row: tuple) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -71,6 +71,19 @@ def test_fields_come_as_text(spark):
     assert read(spark, closures.field("patiend_goal"), expected) == expected
 
 
+def test_numbers_stay_as_they_were_written(spark):
+    values = ["70.0", "1.50", "1e400", "-2E-3", "0.0", "7" * 43, '[1.0,{"a":"2.50"}]']
+    expected = {f'{{"note": "a \\" 1.0", "patientGoal": {value} }}': value for value in values}
+    expected |= {
+        '{"patientGoal": "dose: 2.50, \\"3\\"", "weight": 7.0}': 'dose: 2.50, "3"',
+        '{"patientGoal": 12, "weight": 7.0}': "12",
+        '{"patientGoal": 1.0, "patientGoal": 2.00}': "2.00",
+        '{"patientGoal": 1.0} x': None,
+        '{"patientGoal": 1.0.0}': None,
+    }
+    assert read(spark, closures.field("patiend_goal"), expected) == expected
+
+
 def test_a_day_note_must_itself_be_an_object(spark):
     note = {"consultationObservation": "x"}
     expected = {json.dumps({"dayNote": note}): "x"}
@@ -111,7 +124,7 @@ def test_census_counts_a_repeated_key_once_by_its_last_value(spark):
     text = '{"a": 1, "a": "1", "A": 1.5, "a.b": [], "": null, "c": {"d": true}}'
     rows = closures.with_form(literal_table(spark, [(text,)], "closure string"))
     parents = {"$": ROOT, "c": f"{ROOT}.c"}
-    census = key_census(rows.withColumn("seen", F.lit(0)), "form", parents, "seen")
+    census = key_census(rows.withColumn("seen", F.lit(0)), closures.FORM, parents, "seen")
     top = {"a": "string", "A": "number", "a.b": "array", "": "null", "c": "object"}
     expected = [("$", key, kind, 1, 0, 0) for key, kind in top.items()]
     assert_rows(census, [*expected, ("c", "d", "boolean", 1, 0, 0)])

@@ -10,9 +10,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from claimloom.operators.cleaning import UnreadableInput
 from claimloom.operators.literals import literal_table
+from claimloom.session import setting
 from claimloom.sources.csv_files import publish_csv, read_csv
-from claimloom.sources.exports import CONSULTATIONS, PATHOLOGIES
+from claimloom.sources.exports import CONSULTATIONS, MULTILINE_SETTING, PATHOLOGIES
 from tests.support import assert_rows, few_examples, tuples
 
 awkward_text = st.text('ab,;"\\ \n\r\t#ñ😀\x00\x85\u2028\ufeff', max_size=6)
@@ -40,6 +42,14 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert_rows(publish_csv(spark.range(1), str(tmp_path / "out")), [(0,)])
 
 
+def test_a_failed_export_leaves_the_earlier_one_and_no_draft(spark, tmp_path):
+    publish_csv(spark.range(2), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish_csv(spark.range(9).selectExpr("1 / (id - 8) AS id"), str(tmp_path / "out"))
+    assert_rows(read_csv(spark, str(tmp_path / "out")), [("0",), ("1",)])
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
 def test_microseconds_and_json_survive(spark, awkward_data, tmp_path):
     rows = CONSULTATIONS.raw(spark, awkward_data)
     assert_rows(publish_csv(rows, str(tmp_path / "out")), tuples(rows))
@@ -63,9 +73,21 @@ def test_columns_are_found_by_name_and_a_missing_stamp_is_the_files_time(spark,
     path = tmp_path / "consultations.csv"
     path.write_text('closure;Lote No.;ID\n"{""a"": 1}";x;7\n')
     os.utime(path, (86_400, 86_400))
-    rows = CONSULTATIONS.raw(spark, str(tmp_path))
-    assert rows.columns == ["id", "closure", "received_at"]
+    rows = CONSULTATIONS.raw(spark, str(tmp_path), "id", "closure", "received_at")
     assert_rows(rows, [(7, '{"a": 1}', datetime(1970, 1, 2))])
+    with pytest.raises(UnreadableInput, match="certificate_number, fecha_consulta, specialty"):
+        CONSULTATIONS.raw(spark, str(tmp_path))
+
+
+def test_one_file_without_line_breaks_in_cells_can_be_split(spark, tmp_path):
+    lines = "".join(f"{number},a,b\n" for number in range(5_000))
+    (tmp_path / "pathologies.csv").write_text(f"id,code,name\n{lines}")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
+        assert PATHOLOGIES.scan(spark, str(tmp_path)).rdd.getNumPartitions() == 1
+        with setting(spark, MULTILINE_SETTING, "false"):
+            rows = PATHOLOGIES.scan(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 4
+        assert_rows(rows, [(number, "a", "b") for number in range(5_000)])
 
 
 @pytest.mark.parametrize("text", ["id,name,code\n1,a,b\n", "id,code,name\nx,a,b\n"])

@@ -94,4 +94,13 @@ def test_bookings_survive_late_repeated_and_interrupted_deliveries(spark, tmp_pa
     final = [first[0], ("ABC", None, date(2024, 1, 2), None, None, None)]
     for _ in range(2):
         assert_rows(intake.merge_claim_deliveries(spark, str(inbox), root), final)
-    assert table.applied() == ["1.parquet", "0 late.parquet"]
+    assert [label.rsplit(" ", 1)[0] for label in table.applied()] == ["1.parquet", "0 late.parquet"]
+
+
+def test_a_part_that_arrives_after_its_delivery_was_merged_is_merged_too(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "lake")
+    (inbox / "still empty.parquet").mkdir(parents=True)
+    for keys in (["a"], ["a", "b"]):
+        write_rows(inbox / "1.parquet" / f"{keys[-1]}.parquet", CLAIMS, [{"siniestro": keys[-1]}])
+        merged = intake.merge_claim_deliveries(spark, str(inbox), root)
+        assert_rows(merged.select("siniestro"), [(key,) for key in keys])
