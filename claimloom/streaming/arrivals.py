@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.session import SHUFFLE_PARTITIONS, setting
 from claimloom.sources.csv_files import read_options
-from claimloom.sources.exports import Export
+from claimloom.sources.exports import Export, cells_may_span_lines
 from claimloom.sources.files import Folder
+from claimloom.sources.lake import Lake, TableSpec
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Arrivals:
         """The arriving rows in the export's declared schema."""
         reader = spark.readStream.schema(export.schema).format(self.file_format)
         if self.file_format == "csv":
-            reader = reader.options(**read_options(export.delimiter, export.multiline))
+            reader = reader.options(**read_options(export.delimiter, cells_may_span_lines(spark)))
         return reader.load(
             self.folder, maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True
         )
@@ -39,25 +41,31 @@ class Arrivals:
         self,
         stream: DataFrame,
         handle: Callable[[str, DataFrame], None],
-        progress: str,
+        lake: Lake,
+        result: TableSpec,
         output_mode: str = "append",
         state_partitions: int | None = None,
     ) -> None:
-        """Pass each micro-batch of `stream` to `handle` with a label, resuming from `progress`.
+        """Pass each micro-batch of `stream` to `handle` with a label, to fill the table `result`.
 
         A batch that was cut short comes again with the same label and rows. Lake tables apply a
-        label only once, which makes the effect exactly-once.
+        label only once, which makes the effect exactly-once. Labels hold only within one progress
+        folder, so the stream refuses to go on if either that folder or the table was lost.
         """
-        spark = stream.sparkSession
+        spark, progress, table = stream.sparkSession, lake.progress(result.name), lake.table(result)
+
+        def handle_own(rows: DataFrame, number: int) -> None:
+            stream_id = json.loads(Folder(spark, progress).read_text("metadata"))["id"]
+            table.claim(f"stream {stream_id}")
+            if number > 0 and not table.exists():
+                raise ValueError(f"{table.path} lacks the batches that {progress} records.")
+            handle(f"batch {number}", rows)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
-            stream.writeStream.foreachBatch(lambda rows, number: handle(f"batch {number}", rows))
-            .outputMode(output_mode)
-            .trigger(**trigger)
-        )
+        writer = stream.writeStream.foreachBatch(handle_own).outputMode(output_mode)
         partitions = state_partitions or spark.conf.get(SHUFFLE_PARTITIONS)
         with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
-            query = writer.start(checkpointLocation=progress)
+            query = writer.trigger(**trigger).start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:

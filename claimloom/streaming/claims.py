@@ -47,7 +47,8 @@ def monthly_profile(
     arrivals.feed(
         months,
         lambda _, rows: table.replace(rows),
-        lake.progress(MONTHLY_PROFILE.name),
+        lake,
+        MONTHLY_PROFILE,
         output_mode="complete",
         state_partitions=MONTH_PARTITIONS,
     )
@@ -79,5 +80,5 @@ def diagnosis_mapping(
 
     diagnoses = arrivals.read(spark, CLAIMS).select(F.col("diagnosis").alias("cie_diagnosis"))
     named = diagnoses.where(F.col("cie_diagnosis") != "")
-    arrivals.feed(named, extend, lake.progress(DIAGNOSIS_MAPPING.name))
+    arrivals.feed(named, extend, lake, DIAGNOSIS_MAPPING)
     return mapping.read()

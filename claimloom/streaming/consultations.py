@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.formats import iso_date
 from claimloom.operators.balancing import balanced_join
 from claimloom.operators.cleaning import empty_cells_to_null
+from claimloom.operators.ranges import touched_ranges
 from claimloom.operators.timelines import latest_versions
 from claimloom.session import run_together, store
 from claimloom.sources import closures
@@ -48,11 +49,11 @@ def _sums(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
 
-VERSIONS = TableSpec("consultation_versions")
+VERSIONS = TableSpec("consultation_versions", clustered_by="received_day")
 VERSION_DIAGNOSES = TableSpec("version_diagnoses")
 INVALID_CLOSURES = TableSpec("invalid_closures")
 CURRENT_DIAGNOSES = TableSpec("current_diagnoses", _latest)
-LATEST_VISITS = TableSpec("latest_visits", _latest)
+LATEST_VISITS = TableSpec("latest_visits", _latest, clustered_by="id")
 DAILY_VISITS = TableSpec("daily_visits", _total_visits)
 DAILY_QUALITY = TableSpec("daily_quality", _total_quality)
 
@@ -90,7 +91,7 @@ def ingest(spark: SparkSession, arrivals: Arrivals, lake_root: str | None = None
             "diagnoses": closures.diagnoses(),
         }
     )
-    arrivals.feed(closures.flatten(forms), append, lake.progress(VERSIONS.name))
+    arrivals.feed(closures.flatten(forms), append, lake, VERSIONS)
 
     entry_counts = bridge.read().groupBy(*VERSION).count()
     return flat.read().join(entry_counts, VERSION, "left").select(
@@ -115,7 +116,7 @@ def current_diagnoses(
     versions = closures.with_form(arrivals.read(spark, CONSULTATIONS)).select(
         *VERSION, closures.distinct_diagnoses().alias("diagnoses")
     )
-    arrivals.feed(versions, table.merge, lake.progress(CURRENT_DIAGNOSES.name))
+    arrivals.feed(versions, table.merge, lake, CURRENT_DIAGNOSES)
     return table.read().select(
         F.col("id").alias("consultation_id"),
         F.explode("diagnoses").alias("diagnosis"),
@@ -145,7 +146,7 @@ def daily_visits(
         visits.merge(label, arrived)
 
     rows = arrivals.read(spark, CONSULTATIONS).select(*VERSION, "fecha_consulta", "specialty")
-    arrivals.feed(CONSULTATIONS.apply_formats(rows), correct, lake.progress(DAILY_VISITS.name))
+    arrivals.feed(CONSULTATIONS.apply_formats(rows), correct, lake, DAILY_VISITS)
     return days.read()
 
 
@@ -181,18 +182,19 @@ def quality_monitor(
         closures.invalid_reason().isNotNull().alias("bad_closure"),
         iso_date(F.col("fecha_consulta")).isNull().alias("bad_date"),
     )
-    arrivals.feed(rows, count, lake.progress(DAILY_QUALITY.name))
+    arrivals.feed(rows, count, lake, DAILY_QUALITY)
     return days.read()
 
 
 def _among(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
     """Pick the stored rows whose `key` is in the batch.
 
-    The key's first column rises with time, so its range lets Parquet skip most stored files.
+    The table is clustered by the key's first column, so Parquet skips all but the few ranges of it
+    that the batch touches, even if one old visit is edited among the new ones.
     """
     keys = store(batch.select(*key))
-    in_range = F.col(key[0]).between(*keys.frame.agg(F.min(key[0]), F.max(key[0])).first())
-    return lambda rows: balanced_join(rows.where(in_range), keys, key, "semi")
+    in_ranges = touched_ranges(keys.frame, key[0])
+    return lambda rows: balanced_join(rows.where(in_ranges), keys, key, "semi")
 
 
 def _counted(visits: DataFrame, sign: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """A stream's result must not depend on the order of files, the batches, or a stop in between."""
 
 import random
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -8,8 +9,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimloom.operators.ranges import touched_ranges
 from claimloom.sources.csv_files import write_csv
 from claimloom.sources.exports import CLAIMS, CONSULTATIONS
+from claimloom.sources.lake_table import LakeTable
 from claimloom.streaming import claims, consultations
 from claimloom.streaming.arrivals import Arrivals
 from tests.awkward_rows import closure, records
@@ -117,3 +120,29 @@ def test_no_files_then_one_csv_batch(spark, no_broadcast, awkward_data, tmp_path
     table = export.scan_path(spark, str(tmp_path / "all.parquet"))
     write_csv(table, str(landing / "first"), export.delimiter)
     assert_rows(job(spark, arrivals), expected)
+
+
+@pytest.mark.parametrize(("kept", "fault"), [("tables", "cannot continue"), ("progress", "lacks")])
+def test_a_stream_that_lost_its_progress_or_its_table_stops(spark, tmp_path, kept, fault):
+    arrivals = Arrivals(str(tmp_path / "landing"))
+    write_rows(tmp_path / "landing" / "1.parquet", CONSULTATIONS, VERSIONS[:1])
+    consultations.current_diagnoses(spark, arrivals, str(tmp_path / "lake"))
+    shutil.copytree(tmp_path / "lake" / kept, tmp_path / "restored" / kept)
+    write_rows(tmp_path / "landing" / "2.parquet", CONSULTATIONS, VERSIONS[-1:])
+    with pytest.raises(StreamingQueryException, match=fault):
+        consultations.current_diagnoses(spark, arrivals, str(tmp_path / "restored"))
+
+
+def test_one_old_key_among_new_ones_reads_little_of_a_clustered_table(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path), clustered_by="id")
+    table.replace(spark.range(1_000_000).repartition(4))
+    keys = spark.range(990_000, 1_000_000).union(spark.range(7, 8))
+    rows = table.read().where(touched_ranges(keys, "id"))
+    assert len(rows.collect()) == 10_001
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_ranges_cover_scattered_and_extreme_keys(spark):
+    keys = spark.range(-150, 150).selectExpr("id * id * id * 2700000000000 AS id")
+    assert keys.where(touched_ranges(keys, "id")).count() == 300
