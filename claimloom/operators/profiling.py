@@ -1,12 +1,14 @@
 """Profile any number of tables into one long report, as a per-table configuration asks.
 
-Checks of one kind share a pass. Totals are one aggregate per table. Distinct counts, key checks and
-both directions of every foreign key come out of a single grouping of all the columns involved, so
-no join is needed and hot keys collapse before the shuffle.
+Each table is scanned at most three times, each time only for the columns needed. Totals are one
+aggregate. Distinct counts, key checks and both directions of every foreign key come out of a single
+grouping, in which a key lies beside all the columns that point to it, so no join is needed and hot
+keys collapse before the shuffle. Frequencies, quartiles and listings share one table of counts.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.columns import by_table_and_column, melt_tables, rows_of, union_all
+from claimloom.operators.literals import literal_table
 from claimloom.operators.quantiles import QUARTILES, exact_quartiles
+from claimloom.session import named, store
 
 REPORT_TYPES = {
     "table_name": "string",
@@ -25,7 +29,12 @@ REPORT_TYPES = {
     "value_text": "string",
 }
 
+COUNTED = ("use", "column_name", "value", "number")
+WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+
 Tables = Mapping[str, DataFrame]
+# The names of a table and one of its columns.
+Place = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -93,9 +102,7 @@ def profile(tables: Tables, profiles: Sequence[TableProfile]) -> DataFrame:
     parts = [
         *(_totals(tables[spec.table], spec) for spec in profiles),
         *_key_figures(tables, profiles),
-        *_frequencies(tables, profiles),
-        *_quartiles(tables, profiles),
-        *(_listing(tables, spec.table, listing) for spec in profiles for listing in spec.listings),
+        *_distributions(tables, profiles),
     ]
     return union_all(parts).select(*(F.col(name).cast(kind) for name, kind in REPORT_TYPES.items()))
 
@@ -111,10 +118,7 @@ def value_counts(cells: DataFrame, top: int | None = None) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("row_count"))
     )
-    if top is None:
-        return counts
-    ranking = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value")
-    return counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
+    return counts if top is None else _commonest(counts, top)
 
 
 def column_statistics(tables: Tables) -> DataFrame:
@@ -136,14 +140,14 @@ def column_statistics(tables: Tables) -> DataFrame:
 
 def _nan_to_null(df: DataFrame) -> DataFrame:
     floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
-    return df.withColumns({name: F.nanvl(name, F.lit(None)) for name in floats})
+    return df.withColumns({name: F.nanvl(named(name), F.lit(None)) for name in floats})
 
 
 def _totals(df: DataFrame, spec: TableProfile) -> DataFrame:
     """All figures that one ungrouped aggregate yields."""
     rows = F.count("*")
     figures = [("rows", None, None, rows, None), ("columns", None, None, len(df.columns), None)]
-    figures += [("nulls", name, None, rows - F.count(name), None) for name in df.columns]
+    figures += [("nulls", name, None, rows - F.count(named(name)), None) for name in df.columns]
     for name in spec.ranges:
         figures.append(("range", name, "min", None, F.min(name).cast("string")))
         figures.append(("range", name, "max", None, F.max(name).cast("string")))
@@ -158,52 +162,97 @@ def _totals(df: DataFrame, spec: TableProfile) -> DataFrame:
 
 def _key_figures(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataFrame]:
     """``key_unique``, ``distinct``, ``orphans`` and ``childless``."""
-    wanted, parents = [], {}
+    # A domain is a column followed by those that point to it.
+    domains: dict[Place, list[Place]] = {}
+    wanted = []
     for spec in profiles:
-        wanted += [(spec.table, spec.key, "key_unique")] if spec.key else []
-        wanted += [(spec.table, name, "distinct") for name in spec.distinct]
         for link in spec.links:
+            parent, child = (link.parent, link.parent_column), (spec.table, link.column)
+            domains.setdefault(parent, [parent]).append(child)
             checks = ("orphans", "childless") if link.childless else ("orphans",)
-            wanted += [(spec.table, link.column, check) for check in checks]
-            parents[f"{spec.table}.{link.column}"] = (link.parent, link.parent_column)
+            wanted += [(parent, child, check) for check in checks]
+    for spec in profiles:
+        keys = [(spec.key, "key_unique")] if spec.key else []
+        for name, check in [*keys, *((name, "distinct") for name in spec.distinct)]:
+            place = spec.table, name
+            head = next((head for head, members in domains.items() if place in members), place)
+            domains.setdefault(head, [place])
+            wanted.append((head, place, check))
     if not wanted:
         return []
 
-    cells = melt_tables(tables, wanted, "string").withColumn("is_own", F.lit(True))
-    if parents:
-        parent_cells = melt_tables(tables, parents, "string")
-        cells = cells.union(parent_cells.withColumn("is_own", F.lit(False)))
-    own, parent = F.col("own"), F.col("parent")
-    distinct = F.count_if((own > 0) & F.isnotnull("value"))
-    tallies = (
-        cells.groupBy("column_name", "value")
-        .agg(F.count_if("is_own").alias("own"), F.count_if(~F.col("is_own")).alias("parent"))
-        .groupBy("column_name")
-        .agg(
-            F.create_map(
-                *(F.lit("distinct"), distinct),
-                *(F.lit("key_unique"), (distinct == F.sum(own)).cast("long")),
-                *(F.lit("orphans"), F.sum(F.when(parent == 0, own))),
-                *(F.lit("childless"), F.sum(F.when(own == 0, parent))),
-            ).alias("figures")
-        )
+    asked = literal_table(
+        tables[profiles[0].table].sparkSession,
+        [(list(domains).index(h), domains[h].index(at), *at, check) for h, at, check in wanted],
+        "domain int, member int, table_name string, column_name string, check_name string",
     )
     without_rows = (F.col("check_name") == "key_unique").cast("long")
     figure = F.coalesce(F.col("figures")[F.col("check_name")], without_rows)
-    report = by_table_and_column(tallies, wanted, "check_name string")
+    report = asked.join(_tallies(tables, list(domains.values())), ["domain", "member"], "left")
     return [report.select("table_name", "check_name", "column_name", figure.alias("value_num"))]
 
 
-def _frequencies(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataFrame]:
+def _tallies(tables: Tables, domains: list[list[Place]]) -> DataFrame:
+    """The four ``figures`` of each member of each domain. Whole numbers are grouped as numbers."""
+    cells = defaultdict(list)
+    for domain, members in enumerate(domains):
+        are_whole = all(dict(tables[table].dtypes)[name] in WHOLE_TYPES for table, name in members)
+        for member, (table, name) in enumerate(members):
+            number, text = (named(name), F.lit(None)) if are_whole else (F.lit(None), named(name))
+            cells[table].append((domain, member, number.cast("bigint"), text.cast("string")))
+    columns = ("domain", "member", "number", "text")
+    melted = union_all(tables[table].select(rows_of(columns, own)) for table, own in cells.items())
+
+    counts = [F.count_if(F.col("member") == member) for member in range(max(map(len, domains)))]
+    values = melted.groupBy("domain", "number", "text").agg(F.array(*counts).alias("counts"))
+    own, parent = F.col("own"), F.col("counts")[0]
+    distinct = F.count_if((own > 0) & (F.isnotnull("number") | F.isnotnull("text")))
+    figures = F.create_map(
+        *(F.lit("distinct"), distinct),
+        *(F.lit("key_unique"), (distinct == F.sum(own)).cast("long")),
+        *(F.lit("orphans"), F.sum(F.when(parent == 0, own))),
+        *(F.lit("childless"), F.sum(F.when(own == 0, parent))),
+    )
+    per_member = values.select("*", F.posexplode("counts").alias("member", "own"))
+    return per_member.groupBy("domain", "member").agg(figures.alias("figures"))
+
+
+def _distributions(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataFrame]:
+    """Frequencies, quartiles and listings, from the stored row counts of their values."""
+    melted = []
+    for spec in profiles:
+        cells = [("frequency", name, F.col(name), None) for name in spec.frequencies]
+        cells += [("summary", name, None, F.col(name)) for name in spec.summaries]
+        for listing in spec.listings:
+            cells.append(("listing", listing.name, F.to_json(F.struct(*listing.columns)), None))
+        typed = [
+            (use, f"{spec.table}.{name}", F.lit(text).cast("string"), F.lit(number).cast("double"))
+            for use, name, text, number in cells
+        ]
+        melted += [tables[spec.table].select(rows_of(COUNTED, typed))] if typed else []
+    if not melted:
+        return []
+
+    counts = store(union_all(melted).groupBy(*COUNTED).agg(F.count("*").alias("row_count"))).frame
+    frequencies, summaries, listings = (
+        counts.where(F.col("use") == use) for use in ("frequency", "summary", "listing")
+    )
+    return [
+        *_frequencies(frequencies.dropna(subset="value"), profiles),
+        *_quartiles(summaries, profiles),
+        *(_listing(listings, tables, spec.table, it) for spec in profiles for it in spec.listings),
+    ]
+
+
+def _frequencies(counts: DataFrame, profiles: Sequence[TableProfile]) -> list[DataFrame]:
     wanted = [(spec.table, *entry) for spec in profiles for entry in spec.frequencies.items()]
     parts = []
     for is_limited in (True, False):
         share = [(table, name, top) for table, name, top in wanted if bool(top) == is_limited]
         if not share:
             continue
-        longest = max(top for _, _, top in share) if is_limited else None
-        counts = value_counts(melt_tables(tables, share, "string"), longest)
-        listed = by_table_and_column(counts, share, "top int", how="inner")
+        ranked = _commonest(counts, max(top for _, _, top in share)) if is_limited else counts
+        listed = by_table_and_column(ranked, share, "top int", how="inner")
         parts.append(
             (listed.where(F.col("place") <= F.col("top")) if is_limited else listed).select(
                 "table_name",
@@ -216,20 +265,26 @@ def _frequencies(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataF
     return parts
 
 
-def _quartiles(tables: Tables, profiles: Sequence[TableProfile]) -> list[DataFrame]:
+def _commonest(counts: DataFrame, top: int) -> DataFrame:
+    ranking = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value")
+    return counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
+
+
+def _quartiles(counts: DataFrame, profiles: Sequence[TableProfile]) -> list[DataFrame]:
     wanted = [(spec.table, name, "summary") for spec in profiles for name in spec.summaries]
     if not wanted:
         return []
-    quartiles = exact_quartiles(melt_tables(tables, wanted, "double"), ["column_name"], "value")
+    quartiles = exact_quartiles(counts, ["column_name"], "number", weight="row_count")
     report = by_table_and_column(quartiles, wanted, "check_name string")
     figures = rows_of(("item", "value_num"), [(name, F.col(name)) for name in QUARTILES])
     return [report.select("table_name", "check_name", "column_name", figures)]
 
 
-def _listing(tables: Tables, table: str, listing: Listing) -> DataFrame:
+def _listing(counts: DataFrame, tables: Tables, table: str, listing: Listing) -> DataFrame:
     columns = listing.columns
-    combinations = tables[table].select(*columns).dropna().distinct()
-    lowest = combinations.orderBy(*columns).limit(listing.limit)
+    combination = F.from_json("value", tables[table].select(*columns).schema).alias("combination")
+    own = counts.where(F.col("column_name") == f"{table}.{listing.name}").select(combination)
+    lowest = own.select("combination.*").dropna().orderBy(*columns).limit(listing.limit)
     return lowest.select(
         F.lit(table).alias("table_name"),
         F.lit(listing.name).alias("check_name"),

@@ -20,10 +20,13 @@ QUARTILES = {"p25": Decimal("0.25"), "p50": Decimal("0.50"), "p75": Decimal("0.7
 BINS_PER_DOUBLING = 256
 
 
-def exact_quartiles(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def exact_quartiles(
+    df: DataFrame, keys: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
     """``n``, ``p25``, ``p50`` and ``p75`` of `column` for each group that has a non-null value.
 
-    Quartile q lies at position q * (n - 1) of the sorted values. Decimals stay exact.
+    Quartile q lies at position q * (n - 1) of the sorted values. Decimals stay exact. The column
+    `weight` says for how many rows each one stands.
     """
     value = F.col(column)
     doublings = F.log2(F.abs(value.cast("double")) + 1)
@@ -31,7 +34,7 @@ def exact_quartiles(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     counts = (
         df.where(value.isNotNull())
         .groupBy(*keys, column)
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         # A struct joins null keys too, and keys that cannot be null let both branches below share
         # this shuffle.
         .select(F.struct(*keys).alias("_group"), magnitude.alias("_bin"), value, "_rows")

@@ -39,8 +39,9 @@ def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the claims that occurred in each month against that month's person-days of cover.
 
-    Double cover counts once. A span enters as two steps, one up and one down, and a running sum
-    over the calendar's months does the rest, so long spans are never cut into pieces.
+    Every month with cover or a claim has a row, and double cover counts once. A span enters as two
+    steps, one up and one down, and a running sum over the calendar's months does the rest, so long
+    spans are never cut into pieces.
     """
     spans = coverage_spans(spark, data_dir)
     steps = spans.select(rows_of(("day", "step"), [(spans.span_start, 1), (spans.span_end, -1)]))
@@ -49,19 +50,29 @@ def monthly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     def days_left(day: str) -> Column:
         return F.datediff(F.last_day(day), day) + 1
 
-    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    carried_over = F.zeroifnull(F.sum("step").over(earlier)) * days_left("month")
-    return (
+    eventful = (
         union_all([steps, claims])
+        .dropna(subset="day")
         .groupBy(F.trunc("day", "month").alias("month"))
         .agg(
             F.sum("step").alias("step"),
-            F.zeroifnull(F.sum(F.col("step") * days_left("day"))).alias("own_days"),
+            F.sum(F.col("step") * days_left("day")).alias("own_days"),
             F.count_if(F.isnull("step")).alias("claim_rows"),
             money_total("pagos").alias("paid"),
         )
+    )
+    months = store(eventful).frame
+    first = F.min("month")
+    passed = F.sequence(F.lit(0), F.months_between(F.max("month"), first).cast("int"))
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = F.zeroifnull(F.sum("step").over(earlier)) * days_left("month")
+    return (
+        months.select(first.alias("first"), F.explode(passed).alias("passed"))
+        .select(F.add_months("first", "passed").alias("month"))
+        .join(months, "month", "left")
+        .fillna(0)
         .withColumn("covered_days", carried_over + F.col("own_days"))
-        .where(F.isnotnull("month") & (F.col("claim_rows") > 0))
+        .where((F.col("covered_days") > 0) | (F.col("claim_rows") > 0))
         .select("month", "covered_days", "claim_rows", "paid")
         .withColumn("paid_per_day", F.try_divide(F.col("paid").cast("double"), "covered_days"))
     )

@@ -22,15 +22,17 @@ COVERAGE_SPANS = f"""
     GROUP BY t.certificate_number, span_start"""
 
 MONTHLY_EXPOSURE = f"""
-    SELECT month, coalesce(sum(
-            least(span_end, last_day(month) + 1) - greatest(span_start, month)
-        ) FILTER (span_start IS NOT NULL), 0)::BIGINT AS covered_days,
-        claim_rows, paid, paid::DOUBLE / nullif(covered_days, 0) AS paid_per_day
-    FROM (SELECT date_trunc('month', fecha_ocurrido)::DATE AS month, count(*) AS claim_rows,
-              {total("pagos")} AS paid
-          FROM {CLAIMS} WHERE fecha_ocurrido IS NOT NULL GROUP BY ALL)
-    LEFT JOIN ({COVERAGE_SPANS}) ON span_start <= last_day(month) AND span_end > month
-    GROUP BY month, claim_rows, paid"""
+    WITH cover AS (
+        SELECT date_trunc('month', day)::DATE AS month, count(*) AS days
+        FROM ({COVERAGE_SPANS}), range(span_start, span_end, INTERVAL 1 DAY) days (day)
+        GROUP BY ALL),
+    occurred AS (
+        SELECT date_trunc('month', fecha_ocurrido)::DATE AS month, count(*) AS bookings,
+            {total("pagos")} AS payments
+        FROM {CLAIMS} WHERE fecha_ocurrido IS NOT NULL GROUP BY ALL)
+    SELECT month, coalesce(days, 0) AS covered_days, coalesce(bookings, 0) AS claim_rows,
+        coalesce(payments, 0) AS paid, paid::DOUBLE / days AS paid_per_day
+    FROM cover FULL JOIN occurred USING (month)"""
 
 CLAIMS_OUTSIDE_COVERAGE = f"""
     WITH cover AS MATERIALIZED (

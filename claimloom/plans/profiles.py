@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.formats import iso_date
 from claimloom.operators.profiling import Link, Listing, TableProfile, profile
-from claimloom.session import store
+from claimloom.plans.preprocessing import DIAGNOSES
+from claimloom.session import store_columns
 from claimloom.sources import closures
 from claimloom.sources.exports import (
     CERTIFICATES,
@@ -95,7 +96,8 @@ def profile_report(
     """Run every configured check on all six datasets and return one long report."""
     needed = {spec.table for spec in checks} | {link.parent for s in checks for link in s.links}
     tables = {
-        name: TYPED_EXPORTS[name].typed(spark, data_dir) for name in needed & TYPED_EXPORTS.keys()
+        name: TYPED_EXPORTS[name].whole.typed(spark, data_dir)
+        for name in needed & TYPED_EXPORTS.keys()
     }
     if needed & {"consultations", "diagnoses"}:
         tables.update(_consultation_tables(spark, data_dir, checks, needed))
@@ -143,15 +145,15 @@ def _consultation_tables(
     named = {name for spec in checks if spec.table == "consultations" for name in spec.columns}
     links = [link for spec in checks for link in spec.links]
     named |= {link.parent_column for link in links if link.parent == "consultations"}
-    forms = closures.read_forms(spark, data_dir).withColumn("diagnoses", closures.diagnoses())
+    forms = closures.read_forms(spark, data_dir).withColumn(DIAGNOSES, closures.diagnoses())
     flat = closures.flatten(forms).withColumn("fecha_consulta", iso_date(F.col("fecha_consulta")))
     flat = flat.withColumns(
         {name: F.when(F.isnotnull(name), True) for name in set(closures.NOTE_FIELDS) - named}
     )
     if "consultations" not in profiled:
-        flat = flat.select(*sorted(named | {"id", "diagnoses"}))
+        flat = flat.select(*sorted(named | {"id", DIAGNOSES}))
     if "diagnoses" not in needed:
-        return {"consultations": store(flat.drop("diagnoses")).frame}
-    stored = store(flat).frame
-    bridge = stored.select("id", F.explode("diagnoses")).toDF("consultation_id", "diagnosis")
-    return {"consultations": stored.drop("diagnoses"), "diagnoses": bridge}
+        return {"consultations": store_columns(flat.drop(DIAGNOSES)).frame}
+    stored = store_columns(flat).frame
+    bridge = stored.select("id", F.explode(DIAGNOSES)).toDF("consultation_id", "diagnosis")
+    return {"consultations": stored.drop(DIAGNOSES), "diagnoses": bridge}

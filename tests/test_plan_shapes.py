@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 
 from claimloom.operators.quantiles import exact_quartiles
-from claimloom.plans import claims, consultations, histories, identity, inspection, matching
+from claimloom.plans import (
+    claims,
+    consultations,
+    histories,
+    identity,
+    inspection,
+    matching,
+    profiles,
+)
 from claimloom.sources import closures
 from claimloom.sources.exports import CLAIMS, CONSULTATIONS
 
@@ -49,6 +57,15 @@ def test_quartiles_scan_their_input_once(spark, awkward_data, executed):
     assert plan.count("Scan parquet") == 1 and "percentile" not in plan
 
 
+def test_a_profile_needs_few_scans_and_reads_them_by_column(spark, awkward_data, executed):
+    plan = executed(profiles.profile_report(spark, awkward_data))
+    scans = re.findall(r"(?s)Location: .*?\[(.*?)\].*?ReadSchema: (\S+)", plan)
+    # One more scan of the claims made the stored counts.
+    assert sum(location.endswith("claims.parquet") for location, _ in scans) == 2
+    assert sum("patiend_goal" in columns for _, columns in scans) == 1
+    assert sum("pagos" in columns for _, columns in scans) == 1
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(spark, awkward_data, executed):
     assert "TakeOrdered" in executed(inspection.preview_consultations(spark, awkward_data))
     plan = executed(consultations.top_pathologies_by_specialty(spark, awkward_data))
