@@ -24,6 +24,7 @@ from claimloom.sources.exports import (
     CIE_CATALOG,
     CLAIMS,
     MATCH_REVIEWS,
+    NEXT_PATHOLOGIES,
     PATHOLOGIES,
     REJECTED_DIAGNOSES,
 )
@@ -107,6 +108,40 @@ def best_folded_matches(spark: SparkSession, data_dir: str, min_score: int = 80)
     )
 
 
+def crosswalk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the diagnoses whose pathology, or its code, changes with the catalog's next edition.
+
+    ``change_type`` is gained, lost, recoded (the same entry under another code), retired (the old
+    entry is gone) or moved. Rejected diagnoses are left out.
+    """
+    pairs = CLAIMS.raw(spark, data_dir, "cie10", "diagnosis").toDF("cie_code", "cie_diagnosis")
+    counted = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("claim_rows"))
+    rows = balanced_join(counted, rejections(spark, data_dir), ["cie_diagnosis"], "anti")
+    compared = []
+    for edition, catalog in (("old", PATHOLOGIES), ("new", NEXT_PATHOLOGIES)):
+        entry_id, code, name = (f"{edition}_pathology_{column}" for column in catalog.types)
+        entries = catalog.raw(spark, data_dir).toDF(entry_id, code, name)
+        rows = match_catalog(rows, entries, MatchRule("cie_diagnosis", name, entry_id))
+        rows = rows.drop("match_rank").withColumnRenamed("similarity", f"{edition}_similarity")
+        compared += [entry_id, code, name, f"{edition}_similarity"]
+
+    old, new = F.col("old_pathology_id"), F.col("new_pathology_id")
+    same_code = F.col("old_pathology_code").eqNullSafe(F.col("new_pathology_code"))
+    changed = store(rows.where(~(old.eqNullSafe(new) & same_code))).frame
+    lasting = NEXT_PATHOLOGIES.scan(spark, data_dir, "id").select("id", F.lit(True))
+    lasting = lasting.toDF("old_pathology_id", "lasts")
+    change = (
+        F.when(old.isNull(), "gained")
+        .when(new.isNull(), "lost")
+        .when(old == new, "recoded")
+        .when(F.isnull("lasts"), "retired")
+        .otherwise("moved")
+    )
+    return balanced_join(changed, lasting, ["old_pathology_id"], "left").select(
+        *pairs.columns, change.alias("change_type"), *compared, "claim_rows"
+    )
+
+
 def publish_crosswalk(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

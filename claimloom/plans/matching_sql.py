@@ -1,7 +1,7 @@
 """The diagnosis matches in DuckDB SQL, by scoring every pair."""
 
 from claimloom.functions.text_sql import fold, near_pairs, normal_code, scored
-from claimloom.sources.exports_sql import CIE_CATALOG, PATHOLOGIES, RAW_CLAIMS
+from claimloom.sources.exports_sql import CIE_CATALOG, NEXT_PATHOLOGIES, PATHOLOGIES, RAW_CLAIMS
 
 CODED_DIAGNOSES = f"SELECT DISTINCT cie10 AS cie_code, diagnosis AS cie_diagnosis FROM {RAW_CLAIMS}"
 
@@ -38,6 +38,35 @@ CROSSWALK = f"""
     JOIN ({CODED_DIAGNOSES}) d USING (cie_code)
     ANTI JOIN rejected_diagnoses r ON r.cie_diagnosis = d.cie_diagnosis"""
 
+
+def _best_in(edition: str) -> str:
+    return f"""(
+        FROM {scored(SPELLINGS, "cie_diagnosis", edition, "name")}
+        QUALIFY row_number() OVER (PARTITION BY cie_diagnosis ORDER BY similarity DESC, id) = 1
+            AND similarity > 0)"""
+
+
+_BOTH_MATCHES = ", ".join(
+    f"""{side}.id AS {edition}_pathology_id, {side}.code AS {edition}_pathology_code,
+        {side}.name AS {edition}_pathology_name,
+        coalesce({side}.similarity, 0) AS {edition}_similarity"""
+    for side, edition in (("o", "old"), ("n", "new"))
+)
+
+CROSSWALK_CHANGES = f"""
+    SELECT cie_code, cie_diagnosis,
+        CASE WHEN o.id IS NULL THEN 'gained' WHEN n.id IS NULL THEN 'lost'
+            WHEN o.id = n.id THEN 'recoded'
+            WHEN o.id NOT IN (SELECT id FROM pathologies_next) THEN 'retired'
+            ELSE 'moved' END AS change_type,
+        {_BOTH_MATCHES}, bookings AS claim_rows
+    FROM (SELECT cie10 AS cie_code, diagnosis AS cie_diagnosis, count(*) AS bookings
+          FROM {RAW_CLAIMS} GROUP BY ALL)
+    ANTI JOIN rejected_diagnoses USING (cie_diagnosis)
+    LEFT JOIN {_best_in(PATHOLOGIES)} o USING (cie_diagnosis)
+    LEFT JOIN {_best_in(NEXT_PATHOLOGIES)} n USING (cie_diagnosis)
+    WHERE o.id IS DISTINCT FROM n.id OR o.code IS DISTINCT FROM n.code"""
+
 _FOLDED_SCORES = scored(
     f"(SELECT cie_diagnosis, {fold('cie_diagnosis')} AS text FROM {SPELLINGS})",
     "text",

@@ -1,14 +1,18 @@
 """Seeds, models, the database and the full refresh, including runs that stop halfway."""
 
 import os
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from claimloom.plans import refresh, warehousing
+from claimloom.operators.checks import NOT_NULL, UNIQUE
+from claimloom.plans import gating, refresh, warehousing
 from claimloom.plans.refresh_sql import PUBLISHED_ROW_COUNTS
 from claimloom.plans.warehousing import Model, Seed
+from claimloom.plans.warehousing_sql import TYPED_CONSULTATIONS
+from claimloom.sources import closures
 from claimloom.sources.database import SETTINGS_PREFIX, Database
 from claimloom.sources.exports import CLAIMS, CONSULTATIONS, PATHOLOGIES
 from claimloom.sources.lake import Lake
@@ -92,6 +96,52 @@ def test_rows_that_a_retried_task_doubled_are_written_again(spark, tmp_path, mon
     assert_rows(database.read(spark, "numbers"), [(0,), (1,), (2,)])
 
 
+def test_a_failed_load_leaves_the_earlier_table_with_only_its_own_columns(spark, tmp_path):
+    database = Database(f"jdbc:derby:{tmp_path}/database;create=true", "mart")
+    database.replace("numbers", spark.range(100))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        database.replace("numbers", spark.range(9).selectExpr("1 / (id - 8) AS id"))
+    assert_rows(spark.read.jdbc(database.url, "mart.numbers"), [(key,) for key in range(100)])
+    assert database.read(spark, "numbers").rdd.getNumPartitions() == database.connections
+    tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"
+    assert_rows(spark.read.jdbc(database.url, tables), [("NUMBERS",)])
+
+
+def test_a_failed_test_holds_back_only_what_depends_on_it(spark, tmp_path):
+    def copy(name: str, source, tests: dict) -> Model:
+        return Model(name, [source], lambda rows: rows, tests, schema="gated")
+
+    models = [
+        copy("grandchild", "gated.child", {"id": [UNIQUE]}),
+        copy("child", "gated.root", {}),
+        copy("root", PATHOLOGIES, {"id": [UNIQUE], "code": [NOT_NULL]}),
+        copy("aside", PATHOLOGIES, {"id": [NOT_NULL]}),
+    ]
+
+    def build(folder: str, rows: list[dict]):
+        data_dir = write_exports(tmp_path / folder, pathologies=rows)
+        return gating.build_gated_models(spark, data_dir, str(tmp_path / "lake"), models)
+
+    assert_rows(build("sound", [{"id": 1, "code": "a"}]).select("status"), [("pass",)] * 4)
+    expected = [
+        ("root", "id", "unique", "pass", 2, 0),
+        ("root", "code", "not_null", "fail", 2, 2),
+        ("grandchild", "id", "unique", "skipped", None, None),
+        ("aside", "id", "not_null", "pass", 2, 0),
+    ]
+    assert_rows(build("faulty", [{"id": 2}, {"id": 3, "code": ""}]), expected)
+    assert_rows(spark.table("gated.grandchild"), [(1, "a", None)])
+    with pytest.raises(ValueError, match="unknown tests: uniq"):
+        copy("typo", PATHOLOGIES, {"id": ["uniq"]})
+
+
+def test_a_refresh_parses_the_closures_once(spark, awkward_data, tmp_path):
+    with mock.patch.object(closures, "with_form", wraps=closures.with_form) as parse:
+        refresh.full_refresh(spark, awkward_data, str(tmp_path), [], refresh.MODELS[:1])
+    assert parse.call_count == 1
+    assert_matches_sql(spark.table("models.consultation_table"), awkward_data, TYPED_CONSULTATIONS)
+
+
 def test_connection_settings_come_from_the_session(spark):
     # The address and the credentials are made up for the test.
     settings = {"url": "jdbc:postgresql://db.example/x", "connections": "9", "password": "made-up"}
