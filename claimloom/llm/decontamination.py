@@ -109,7 +109,8 @@ def _windows(rule: Overlap, sieve: Sieve | None, piece: pa.RecordBatch) -> dict:
         starts, lengths = spans[:, 0], np.bincount(reading.rows, minlength=len(piece))
         rows = reading.rows[starts]
         positions, flags = starts - offsets_of(lengths)[rows], np.full(len(rows), is_template)
-        found.append((windows[starts], rows, flags, positions, lengths[rows], reading.values[spans]))
+        slots = reading.values[spans]
+        found.append((windows[starts], rows, flags, positions, lengths[rows], slots))
 
     windows, rows, flags, positions, terms, slots = map(np.concatenate, zip(*found))
     return {
@@ -149,9 +150,9 @@ def _alignments(matches: DataFrame) -> DataFrame:
 def _held_items(alignments: DataFrame, rule: Overlap) -> DataFrame:
     """Add up an item's consistent alignments in a document, and keep the items held."""
     fillings = F.col("fillings")
-    names = F.filter(fillings, lambda filling: filling["was"].bitwiseAND(1) == 1)
-    contradictions = _splits(fillings, "was") + _splits(names, "now")
-    consistent = alignments.filter(contradictions <= (1 - rule.consistency) * F.size(fillings))
+    listed = alignments.withColumns({"old_values": fillings["was"], "new_values": fillings["now"]})
+    contradictions = F.size(F.filter(fillings, _contradicts_first_use))
+    consistent = listed.filter(contradictions <= (1 - rule.consistency) * F.size(fillings))
 
     covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + rule.window - 1)))
     changed = F.exists(fillings, lambda filling: filling["was"] != filling["now"])
@@ -166,11 +167,14 @@ def _held_items(alignments: DataFrame, rule: Overlap) -> DataFrame:
     )
 
 
-def _splits(fillings: Column, side: str) -> Column:
-    """How many more pairs of old and new value there are than values on one side."""
-    pairs = F.transform(fillings, lambda filling: F.xxhash64(filling["was"], filling["now"]))
-    return F.size(F.array_distinct(pairs)) - F.size(F.array_distinct(fillings[side]))
+def _contradicts_first_use(filling: Column) -> Column:
+    """Whether a slot's old value first became another, or its new name first replaced another."""
+    was, now = F.col("old_values"), F.col("new_values")
+    first_filled_with = F.element_at(now, F.array_position(was, filling["was"]).cast("int"))
+    first_replaced = F.element_at(was, F.array_position(now, filling["now"]).cast("int"))
+    is_name = filling["was"].bitwiseAND(1) == 1
+    return (filling["now"] != first_filled_with) | (is_name & (filling["was"] != first_replaced))
 
 
 def _union(lists: Column | str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(lists)))
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
