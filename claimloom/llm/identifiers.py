@@ -11,7 +11,7 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Spans that start together are listed in this order. A term is a word that gives an identifier away.
+# Spans that start together are listed in this order. A term is a word that reveals another span.
 KINDS = ("email", "ip", "card", "phone", "term")
 
 MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"

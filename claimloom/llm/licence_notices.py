@@ -42,7 +42,11 @@ NAMES = {
         "a Creative Commons Attribution-NonCommercial License",
         "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
     ],
-    "CC-BY-ND": ["CC BY-ND 4.0", "CC BY-ND", "a Creative Commons Attribution-NoDerivatives License"],
+    "CC-BY-ND": [
+        "CC BY-ND 4.0",
+        "CC BY-ND",
+        "a Creative Commons Attribution-NoDerivatives License",
+    ],
     "public-domain": ["CC0 1.0", "CC0", "the Unlicense"],
 }
 

@@ -178,8 +178,9 @@ def _notices(
         row = np.searchsorted(firsts, paragraph, "right") - 1
         start, end = np.searchsorted(features.rows, [paragraph, paragraph + 1])
         similarity = model.templates.similarity(features.columns[start:end], labels[paragraph])
-        family, confirmed = model.templates.families[labels[paragraph]], similarity >= min_similarity
-        notices[row].append((paragraph - firsts[row], family, best[paragraph], similarity, confirmed))
+        prediction = model.templates.families[labels[paragraph]], best[paragraph]
+        comparison = similarity, similarity >= min_similarity
+        notices[row].append((paragraph - firsts[row], *prediction, *comparison))
     return {"notices": notices}
 
 

@@ -105,7 +105,8 @@ def text_features(texts: list[str]) -> SparseRows:
     ]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, lengths = cells >> FEATURE_BITS, np.bincount(tokens.rows, minlength=len(texts))
-    return SparseRows(len(texts), rows, cells % (1 << FEATURE_BITS), np.sqrt(counts / lengths[rows]))
+    values = np.sqrt(counts / lengths[rows])
+    return SparseRows(len(texts), rows, cells % (1 << FEATURE_BITS), values)
 
 
 def fit_ordinal(features: SparseRows, ratings: np.ndarray, ridge: float) -> OrdinalModel:

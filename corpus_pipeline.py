@@ -15,7 +15,8 @@ from claimloom.llm.mixing import mix_sources, repeating_weights
 from claimloom.llm.near_dedup import drop_near_duplicates
 from claimloom.llm.quality import fit_grades, select_documents
 from claimloom.llm.sharding import assign_shards
-from claimloom.session import new_work_folder
+from claimloom.session import store_columns
+from claimloom.sources.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder for the next."""
-    folder = new_work_folder(spark, "pipeline")
+    """Apply the stages to `documents`, each reading the Parquet files of the one before."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    *earlier, (_, last) = STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.keep(stage(spark, docs, sf_dir)).frame
+        return store_columns(last(spark, docs, sf_dir)).frame
