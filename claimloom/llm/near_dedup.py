@@ -5,16 +5,16 @@ per member. So links are found in three steps, each on the buckets that still sp
 
 1. Every document is compared with one pivot, the most central document it shares a bucket with.
 2. While crowded buckets remain and keep shrinking, each compares its members with a new pivot.
-3. The members that are left are compared with those of the bucket's other groups.
+3. The members that are left are compared with those of the bucket's other groups. Buckets that are
+   still crowded, as by the many pages that have only boilerplate in common, are first replaced with
+   buckets of their members' rarest shingles, which loses no link.
 
-Between the steps, a document leaves a crowded bucket if it provably shares too few shingles with
-all other groups together, as do the many pages that have only boilerplate in common. No bucket is
-capped: the groups are those that comparing all pairs in every bucket would give.
+No bucket is capped: every link is found that comparing all pairs in every bucket would find.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.components import connected_components
@@ -27,8 +27,11 @@ from claimloom.sources.scratch import Scratch
 
 # A bucket is crowded if finishing it would take more comparisons per member than this.
 CROWDED = 4
+# Pivots are tried for as long as they link at least this share of a crowd.
+WORTHWHILE_SHARE = 0.25
+PAIR = ["doc_id", "other_id"]
 DIGEST = ["digest_high", "digest_low"]
-ENTRY = ["bucket", "doc_id", "n_shingles", "centrality", "shareable"]
+ENTRY = ["bucket", "doc_id", "n_shingles", "centrality", "signature", "shareable"]
 
 
 def near_duplicate_groups(docs: DataFrame, rule: MinHash = MinHash()) -> DataFrame:
@@ -75,11 +78,18 @@ def _with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _with_pivots(entries: DataFrame) -> DataFrame:
-    """Bucket entries with `pivot`: the centrality and id of the bucket's most central member."""
-    pivots = summarise(entries, ["bucket"], F.max(F.struct("centrality", "doc_id")).alias("pivot"))
+    """Each bucket's entries but the most central one, which they get as their `pivot`."""
+    pivot = F.max(F.struct("centrality", "doc_id", "signature")).alias("pivot")
+    pivots = summarise(entries, ["bucket"], pivot)
     return entries.join(pivots, "bucket").filter(F.col("doc_id") != F.col("pivot.doc_id"))
 
 
+def _crowd(entries: Stored) -> int:
+    """About how many documents lie in crowded buckets, outside the leading group."""
+    crowding = entries.frame.filter((F.col("outsiders") > CROWDED) & ~F.col("leads"))
+    return entries.rows and crowding.agg(F.approx_count_distinct("doc_id")).first()[0]
+
+
 class _Linker:
     """Grows `groups`, a table of nodes and their roots, until no bucket can add a link."""
 
@@ -95,17 +105,21 @@ class _Linker:
     def run(self) -> DataFrame:
         entries = self.members.withColumn("bucket", F.explode("buckets"))
         entries = entries.withColumn("shareable", F.col("n_shingles")).select(*ENTRY)
-        best = _with_pivots(entries).groupBy("doc_id").agg(F.max("pivot").alias("pivot"))
-        self._merge(self._links_to_pivots(best))
-
-        unsettled, work = self._unsettled(entries)
-        while work:
-            others = _with_pivots(unsettled.frame.select(*ENTRY))
-            self._merge(self._links_to_pivots(others))
-            work_before = work
-            unsettled, work = self._unsettled(others.select(*ENTRY))
-            if 2 * work > work_before:
+        best = self._near_pivots(entries).groupBy("doc_id").agg(F.max("pivot")["doc_id"])
+        self._merge(self._confirmed(best))
+
+        unsettled = self._unsettled(entries)
+        while crowd := _crowd(unsettled):
+            crowded = unsettled.frame.filter(F.col("outsiders") > CROWDED)
+            calm = unsettled.frame.filter(F.col("outsiders") <= CROWDED).select(*ENTRY)
+            pairs = self._near_pivots(crowded).filter(~F.col("leads"))
+            links = self._confirmed(pairs.select("doc_id", "pivot.doc_id").toDF(*PAIR).distinct())
+            if links.rows < WORTHWHILE_SHARE * crowd:
+                unsettled = self._unsettled(calm.union(self._prefix_entries(crowded)))
                 break
+            self._merge(links)
+            others = self.scratch.keep(_with_pivots(crowded).select(*ENTRY)).frame
+            unsettled = self._unsettled(calm.union(others))
 
         if unsettled.rows and (links := self._links_across(unsettled.frame)).rows:
             self._merge(links)
@@ -129,20 +143,14 @@ class _Linker:
     def _merge(self, links: Stored) -> None:
         self.groups = connected_components(self.groups.union(links.frame), self.scratch).frame
 
-    def _links_to_pivots(self, entries: DataFrame) -> Stored:
-        pairs = entries.select("doc_id", F.col("pivot.doc_id").alias("other_id")).distinct()
-        signatures = self.members.select("doc_id", "signature")
-        signed = pairs.join(signatures, "doc_id").join(
-            signatures.toDF("other_id", "other_signature"), "other_id"
-        )
-        agree = self.rule.signatures_agree(F.col("signature"), F.col("other_signature"))
-        return self._confirmed(signed.filter(agree).select("doc_id", "other_id"))
+    def _near_pivots(self, entries: DataFrame) -> DataFrame:
+        agree = self.rule.signatures_agree(F.col("signature"), F.col("pivot.signature"))
+        return _with_pivots(entries).filter(agree)
 
     def _links_across(self, entries: DataFrame) -> Stored:
-        """The links between a bucket's groups. A pair is formed only if sizes and signatures fit."""
-        signed = entries.join(self.members.select("doc_id", "signature"), "doc_id")
-        outsiders = signed.filter(~F.col("leads")).select("bucket", F.struct("*").alias("one"))
-        everyone = signed.select("bucket", F.struct("*").alias("other"))
+        """The links between a bucket's groups. A pair forms only if sizes and signatures fit."""
+        outsiders = entries.filter(~F.col("leads")).select("bucket", F.struct("*").alias("one"))
+        everyone = entries.select("bucket", F.struct("*").alias("other"))
         one, other = F.col("one"), F.col("other")
         common = F.least(one["shareable"], other["shareable"])
         pairs = outsiders.join(everyone, "bucket").filter(
@@ -151,29 +159,16 @@ class _Linker:
             & self.rule.signatures_agree(one["signature"], other["signature"])
         )
         ids = one["doc_id"], other["doc_id"]
-        distinct = pairs.select(F.greatest(*ids), F.least(*ids)).distinct()
-        return self._confirmed(distinct.toDF("doc_id", "other_id"))
+        return self._confirmed(pairs.select(F.greatest(*ids), F.least(*ids)).distinct())
 
     def _confirmed(self, pairs: DataFrame) -> Stored:
         others = self.texts.toDF("other_id", "other_text")
-        return self.scratch.keep(
-            self.rule.confirmed(pairs.join(self.texts, "doc_id").join(others, "other_id"))
-        )
+        texts = pairs.toDF(*PAIR).join(self.texts, "doc_id").join(others, "other_id")
+        return self.scratch.keep(self.rule.confirmed(texts))
 
-    def _unsettled(self, entries: DataFrame) -> tuple[Stored, int]:
-        """The entries that may still give a link, and the comparisons their crowded buckets need."""
-        spanning = self._spanning(_with_components(entries, self.groups))
-        if not self._crowded_work(spanning):
-            return spanning, 0
-        shareable = self._shareable(spanning.frame.filter(F.col("outsiders") > CROWDED))
-        bounded = spanning.frame.join(shareable, "doc_id", "left")
-        bounded = bounded.withColumn("shareable", F.least("shareable", "shared"))
-        hopeful = self.rule.is_enough(F.col("shareable"), F.col("n_shingles"), F.col("smallest"))
-        spanning = self._spanning(bounded.filter(hopeful).select(*ENTRY, "component"))
-        return spanning, self._crowded_work(spanning)
-
-    def _spanning(self, entries: DataFrame) -> Stored:
+    def _unsettled(self, entries: DataFrame) -> Stored:
         """The entries of buckets that span several groups. The pivot's group leads a bucket."""
+        entries = _with_components(entries.select(*ENTRY), self.groups)
         ranked = F.max(F.struct("centrality", "doc_id")).alias("rank")
         groups = entries.groupBy("bucket", "component").agg(
             F.count("*").alias("size"), F.min("n_shingles").alias("smallest"), ranked
@@ -189,19 +184,25 @@ class _Linker:
         leads = F.col("component") == F.col("leader")
         return self.scratch.keep(spanning.withColumn("leads", leads).drop("leader"))
 
-    def _crowded_work(self, entries: Stored) -> int:
-        crowded = entries.frame.filter(F.col("outsiders") > CROWDED)
-        return entries.rows and (crowded.agg(F.sum("outsiders")).first()[0] or 0)
+    def _prefix_entries(self, entries: DataFrame) -> DataFrame:
+        """Enter these documents under their rarest shingles instead (Xiao et al., 2008).
 
-    def _shareable(self, entries: DataFrame) -> DataFrame:
-        """For each of these documents, how many of its shingles occur in another group of them."""
-        texts = self.texts.join(entries.select("doc_id", "component").distinct(), "doc_id")
-        stored = self.scratch.keep(texts).frame
-        shingles = self.rule.shingles(stored)
+        Put all shingles in order of frequency. Two sets have no more in common than either holds
+        from their first common shingle on, which is that entry's `shareable`. A document needs
+        entries only as long as this is enough for its smallest possible partner, and none for
+        shingles that no other group has.
+        """
+        own = ["doc_id", "n_shingles", "centrality", "signature", "component"]
+        docs = entries.groupBy(*own).agg(F.min("smallest").alias("smallest"))
+        docs = self.scratch.keep(docs.join(self.texts, "doc_id")).frame
+        shingles = self.rule.shingles(docs)
         spans_groups = (F.min("component") < F.max("component")).alias("spans_groups")
-        common = shingles.groupBy("shingle").agg(spans_groups).filter("spans_groups")
-        held = join_few(shingles, self.scratch.keep(common.select("shingle")), "semi")
-        counted = held.select("doc_id", F.lit(1).alias("shared"))
-        everyone = stored.select("doc_id", F.lit(0))
-        totals = counted.union(everyone).groupBy("doc_id").agg(F.sum("shared").alias("shared"))
-        return self.scratch.keep(totals).frame
+        counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), spans_groups)
+        held = join_few(shingles, self.scratch.keep(counts.filter("spans_groups")))
+
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+        ranked = held.select("doc_id", "shingle", F.dense_rank().over(commonest_first))
+        ranked = ranked.toDF("doc_id", "bucket", "shareable").join(docs.drop("text"), "doc_id")
+        size = F.col("n_shingles")
+        partner = F.greatest("smallest", F.ceil(size * self.rule.percent / 100))
+        return ranked.filter(self.rule.is_enough(F.col("shareable"), size, partner)).select(*ENTRY)
