@@ -108,7 +108,7 @@ def repair_garbled_names(spark: SparkSession, data_dir: str) -> DataFrame:
     into a join on equal text.
     """
     garbled = store(
-        CLAIMS.scan(spark, data_dir)
+        CLAIMS.stored(spark, data_dir)
         .where(F.col("diagnosis").contains(LOST_LETTER))
         .groupBy("diagnosis")
         .agg(F.count("*").alias("row_count"))
@@ -118,7 +118,7 @@ def repair_garbled_names(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_replace("diagnosis", f"[^{LOST_LETTER}]", "_").alias("pattern"),
     ).distinct()
     names = (
-        CIE_CATALOG.scan(spark, data_dir)
+        CIE_CATALOG.stored(spark, data_dir)
         .where(~F.col("nombre").contains(LOST_LETTER))
         .select(F.length("nombre").alias("length"), "nombre")
         .distinct()

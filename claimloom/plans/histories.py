@@ -151,7 +151,7 @@ def claims_foreseen_in_consultations(
 
 def _members(spark: SparkSession, data_dir: str) -> Stored:
     """The distinct pairs of a certificate id and a number that it holds."""
-    pairs = CERTIFICATES.scan(spark, data_dir).select("id", "numero_certificado")
+    pairs = CERTIFICATES.stored(spark, data_dir).select("id", "numero_certificado")
     return store(pairs.dropna().distinct().toDF(MEMBER, NUMBER))
 
 

@@ -58,7 +58,7 @@ def map_member_names(
 
 def similar_names(spark: SparkSession, data_dir: str, min_score: int = 95) -> DataFrame:
     """Find nearly equal folded names among all insured people, with no other column to help."""
-    names = CERTIFICATES.scan(spark, data_dir).select(fold(F.col("nombre")).alias("name"))
+    names = CERTIFICATES.stored(spark, data_dir).select(fold(F.col("nombre")).alias("name"))
     return similar_pairs(names, "name", min_score).toDF("name_a", "name_b", "similarity")
 
 

@@ -26,7 +26,7 @@ def age_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, highest in AGE_BANDS.items():
         band = band.when(age <= highest, name)
     counts = (
-        CERTIFICATES.scan(spark, data_dir)
+        CERTIFICATES.stored(spark, data_dir)
         .groupBy(band.otherwise(OLDEST_BAND).alias("band"))
         .agg(
             F.count("*").alias("row_count"),
@@ -57,7 +57,7 @@ def member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = TERMS.typed(spark, data_dir, *link, "fecha_inicio_vigencia")
     visits = CONSULTATIONS.typed(spark, data_dir, *link, "fecha_consulta")
     holders = (
-        CERTIFICATES.scan(spark, data_dir)
+        CERTIFICATES.stored(spark, data_dir)
         .groupBy(F.col("numero_certificado").alias("numcertificado"))
         .agg(F.min("id").alias("certificate_number"))
     )
@@ -77,7 +77,7 @@ def member_summary(spark: SparkSession, data_dir: str, lake_root: str | None = N
 
     Each kind of record is totalled before it is joined, so none multiplies another.
     """
-    terms = TERMS.scan(spark, data_dir).select("id", "certificate_number").distinct()
+    terms = TERMS.stored(spark, data_dir).select("id", "certificate_number").distinct()
     records = union_all([terms.withColumn("is_term", F.lit(True)), latest_visits(spark, data_dir)])
     per_id = records.groupBy(F.col("certificate_number").alias("id")).agg(
         F.count("is_term").alias("terms"),
@@ -89,7 +89,7 @@ def member_summary(spark: SparkSession, data_dir: str, lake_root: str | None = N
         .groupBy(F.col("numcertificado").alias("numero_certificado"))
         .agg(F.count("*").alias("claim_rows"), money_total("pagos").alias("paid"))
     )
-    members = CERTIFICATES.scan(spark, data_dir).select("id", "numero_certificado").distinct()
+    members = CERTIFICATES.stored(spark, data_dir).select("id", "numero_certificado").distinct()
     members = balanced_join(members, per_id, ["id"], "left")
     members = balanced_join(members, per_number, ["numero_certificado"], "left")
     summary = members.fillna(0, ["terms", "visits", "claim_rows"]).withColumn(

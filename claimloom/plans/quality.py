@@ -48,7 +48,7 @@ AGES_AS_OF = date(2025, 9, 30)
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every date and amount text that would stop a strict load, with its number of rows."""
     cells = union_all(
-        unreadable_cells(export.scan(spark, data_dir), export.formats).select(
+        unreadable_cells(export.stored(spark, data_dir), export.formats).select(
             F.lit(export.name).alias("table_name"), "*"
         )
         for export in (CERTIFICATES, TERMS, CONSULTATIONS, CLAIMS)
@@ -130,12 +130,12 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return melt(keyed, relations, "bigint", keep=["child_key"])
 
     tables = {
-        export.name: export.scan(spark, data_dir)
+        export.name: export.stored(spark, data_dir)
         for export in (CERTIFICATES, CONSULTATIONS, PATHOLOGIES)
     }
     claims = CLAIMS.raw(spark, data_dir, "siniestro", "numcertificado")
     children = [
-        links(TERMS.scan(spark, data_dir), "id", {"term_certificate": "certificate_number"}),
+        links(TERMS.stored(spark, data_dir), "id", {"term_certificate": "certificate_number"}),
         links(tables[CONSULTATIONS.name], "id", {"consultation_certificate": "certificate_number"}),
         links(claims, "siniestro", {"claim_certificate": "numcertificado"}),
         links(
@@ -159,9 +159,9 @@ def childless_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
         "claims": (CLAIMS.name, "numcertificado"),
     }
     certificates = melt(
-        CERTIFICATES.scan(spark, data_dir), own_keys, "bigint", keep=["id", "numero_certificado"]
+        CERTIFICATES.stored(spark, data_dir), own_keys, "bigint", keep=["id", "numero_certificado"]
     )
-    tables = {child.name: child.scan(spark, data_dir) for child in (TERMS, CONSULTATIONS, CLAIMS)}
+    tables = {kind.name: kind.stored(spark, data_dir) for kind in (TERMS, CONSULTATIONS, CLAIMS)}
     children = melt_tables(tables, child_keys, "bigint")
     return unmatched(certificates, children, ["column_name", "value"]).select(
         "id", "numero_certificado", F.col("column_name").alias("lacks")

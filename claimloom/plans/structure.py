@@ -45,7 +45,7 @@ def claim_text_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the categories that differ only in case, accents or padding to their usual spelling."""
     categories = {CERTIFICATES: ["ciudad"], CONSULTATIONS: ["specialty"], CLAIMS: CATEGORY_COLUMNS}
-    tables = {export.name: export.scan(spark, data_dir) for export in categories}
+    tables = {export.name: export.stored(spark, data_dir) for export in categories}
     columns = [(export.name, name) for export, names in categories.items() for name in names]
     variants = discovery.label_variants(melt_tables(tables, columns, "string"))
     return by_table_and_column(variants, columns, how="inner")
@@ -53,7 +53,7 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each id column is contained in each other, to learn what it points to."""
-    tables = {export.name: export.scan(spark, data_dir) for export in ID_COLUMNS}
+    tables = {export.name: export.stored(spark, data_dir) for export in ID_COLUMNS}
     columns = {
         f"{export.name}.{name}": (export.name, name)
         for export, names in ID_COLUMNS.items()

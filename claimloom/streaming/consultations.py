@@ -159,7 +159,7 @@ def quality_monitor(
     """
     lake = Lake(spark, lake_root)
     days = lake.table(DAILY_QUALITY)
-    ids = CERTIFICATES.scan(spark, data_dir).select(F.col("id").alias("certificate_number"))
+    ids = CERTIFICATES.stored(spark, data_dir).select(F.col("id").alias("certificate_number"))
     known = store(ids.distinct().withColumn("is_known", F.lit(True)))
 
     def count(label: str, batch: DataFrame) -> None:
