@@ -67,14 +67,19 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     return about_twice.orderBy(draw, *rows.columns).limit(limit)
 
 
-def map_texts(rows: DataFrame, work: Work, schema: str) -> DataFrame:
-    """Apply `work` to pieces of whole rows. It returns the columns of `schema`, of any length."""
+def map_texts(
+    rows: DataFrame, work: Work, schema: str, combine: Callable[[pa.Table], pa.Table] = pa.table
+) -> DataFrame:
+    """Apply `work` to pieces of whole rows. It returns the columns of `schema`, of any length.
+
+    `combine` may shrink the results of a batch of pieces before they leave the task.
+    """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _in_pieces(batch, work, arrow_schema).to_batches(OUTPUT_ROWS)
+            yield from combine(_in_pieces(batch, work, arrow_schema)).to_batches(OUTPUT_ROWS)
 
     return rows.mapInArrow(run, spark_schema)
 

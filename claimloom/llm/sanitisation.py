@@ -112,7 +112,7 @@ def _disclosures(
     pairs = scratch.keep(pairs.filter(F.col("together") >= policy.min_support))
 
     count = partial(reader.document_counts, Sieve(pairs, "term"))
-    counts = map_texts(texts, count, "term long, documents long").groupBy("term")
+    counts = map_texts(texts, count, "term long, documents long", _summed).groupBy("term")
     counts = scratch.keep(counts.agg(F.sum("documents").alias("with_term"))).frame
 
     information = F.log(total / F.col("with_entity"))
@@ -122,6 +122,11 @@ def _disclosures(
     return disclosed.select(F.xxhash64("entity", "term").alias("pair"))
 
 
+def _summed(counts: pa.Table) -> pa.Table:
+    totals = counts.group_by("term", use_threads=False).aggregate([("documents", "sum")])
+    return totals.select(["term", "documents_sum"]).rename_columns(counts.column_names)
+
+
 class _Reader:
     """The three readings of the texts: for contexts, for term counts, and to rewrite them."""
 
