@@ -2,7 +2,8 @@
 
 The words to take are shared out by weight. A source that would be repeated more than `max_epochs`
 times is clamped there, and its excess goes to the others in proportion, until none is over. A
-source at 2.4 epochs then gives every document twice, and a seeded 40 percent of its words again.
+source at 2.4 epochs then gives every document twice, and a seeded 40 percent of its words again:
+documents in the order of their draws, with shorter ones standing in for one that no longer fits.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from claimloom.session import Stored, store
 WORD = r"[^\x20\x09-\x0D]+"
 # A document's draw has 63 bits. Without these last ones it names one of 1,024 bands.
 BAND_SHIFT = 53
+LAST_DRAW = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,12 @@ def mix_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -
 
     Sizes are in words. Documents are taken whole, and a source's total misses its `target` by at
     most half of one document. Empty documents are repeated like the others, unless their source
-    has no word at all. Rows of a source with the same id, or without one, get the same `copies`.
+    has no word at all. Repeated rows all count and get the same `copies`. Rows without an id
+    share one draw.
     """
     sizes = _sizes(docs)
     planned, plan = _with_plan(sizes, _plan(sizes, weights, recipe))
-    copies = _copies(F.col(plan), recipe)
+    copies = _copies(F.col(plan), recipe.draw(), F.col("size"))
     return planned.select(
         "doc_id",
         "size",
@@ -65,12 +68,12 @@ def mix_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each row of `docs` as many times as `mix_report` gives it `copies`."""
     planned, plan = _with_plan(docs, _plan(_sizes(docs), weights, recipe))
-    repeats = F.explode(F.array_repeat(F.lit(0), _copies(F.col(plan), recipe)))
+    repeats = F.explode(F.array_repeat(F.lit(0), _copies(F.col(plan), recipe.draw(), _words())))
     return planned.withColumn(plan, repeats).drop(plan)
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights of `cycle` round the sources, in code point order with null last."""
+    """Give the sources the weights of `cycle` in turn, in code point order with null last."""
     sources = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
     numbered = sources.withColumns(
         {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
@@ -107,13 +110,16 @@ def water_fill(sources: DataFrame, recipe: Recipe) -> DataFrame:
         clamped_before = clamped
 
 
+def _words() -> Column:
+    return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+
+
 def _sizes(docs: DataFrame) -> DataFrame:
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    return store(docs.select("doc_id", "source", size)).frame
+    return store(docs.select("doc_id", "source", _words().alias("size"))).frame
 
 
 def _plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> Stored:
-    """Per source: its size and target, its whole epochs, and the last draw that gets one more."""
+    """Per source: its size and target, its whole epochs, and which draws get one more."""
     # Inside a struct, a null source joins like any other.
     key = F.struct("source").alias("key")
     rows = sizes.select(key, "size", recipe.draw().alias("draw"))
@@ -126,32 +132,47 @@ def _plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> Stored:
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     targets = targets.withColumn("epochs", F.floor(epochs).cast("int"))
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    cutoffs = _cutoffs(rows, targets.select("key", rest.alias("wanted")))
-    plan = targets.join(cutoffs, "key", "left").fillna({"cutoff": -1})
-    return store(plan.select("key.source", "source_size", "target", "epochs", "cutoff"))
+    fractions = _fractions(rows, targets.select("key", rest.alias("wanted")))
+    plan = targets.join(fractions, "key", "left")
+    return store(plan.withColumn("source", F.col("key.source")).drop("key"))
+
+
+def _fractions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Which documents give each source's `wanted` words.
+
+    Those before the draw `stop` fit, and leave a `gap`. Later ones of at most that size fill it, up
+    to the draw `fill_stop`, unless the document at `stop` comes nearer and `overshoots`.
+    """
+    first = store(_crossings(rows, wanted)).frame
+    fits = (F.col("draw") > F.col("stop")) & (F.col("size") <= F.col("gap"))
+    fillers = rows.join(first, "key").filter(fits).select(*rows.columns)
+    # One more document at the very end, too large for the gap, gives every source a crossing.
+    ends = first.select("key", F.floor("gap") + 1, F.lit(LAST_DRAW))
+    second = _crossings(store(fillers.union(ends)).frame, first.select("key", "gap"))
+    both = first.join(second.toDF("key", "fill_stop", "unfilled", "unused"), "key")
+    overshoots = (F.col("excess") < F.col("unfilled")).alias("overshoots")
+    return both.select("key", "stop", "gap", "fill_stop", overshoots)
 
 
-def _cutoffs(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The draw up to which a source's documents add up to the `wanted` words most nearly.
+def _crossings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The draw `stop` at which a source passes its wanted words, the `gap` before and the `excess`.
 
     Running totals over a source's bands find the band where that happens. Only that band's
     documents, a thousandth of the source, are then put in order.
     """
-    size, before = F.col("size"), F.col("before")
-    rows = rows.withColumn("band", F.shiftright("draw", BAND_SHIFT))
-    bands = rows.groupBy("key", "band").agg(F.sum("size").alias("size"))
-    by_band = Window.partitionBy("key").orderBy("band")
-    bands = bands.withColumn("before", F.sum("size").over(by_band) - size).join(wanted, "key")
-    last = bands.filter((before < F.col("wanted")) & (F.col("wanted") <= before + size))
-    last = store(last.select("key", "band", (F.col("wanted") - before).alias("wanted"))).frame
 
-    draws = rows.join(last, ["key", "band"]).groupBy("key", "band", "wanted", "draw")
-    by_draw = Window.partitionBy("key").orderBy("draw")
-    draws = draws.agg(F.sum("size").alias("size"))
-    draws = draws.withColumn("middle", F.sum("size").over(by_draw) - size / 2)
-    cutoff = F.when(F.col("middle") < F.col("wanted"), F.col("draw"))
-    below_band = F.shiftleft("band", BAND_SHIFT) - 1
-    return draws.groupBy("key").agg(F.max(cutoff.otherwise(below_band)).alias("cutoff"))
+    def crossing(parts: DataFrame, order: str) -> DataFrame:
+        through = F.sum("size").over(Window.partitionBy("key").orderBy(order))
+        placed = parts.withColumn("gap", F.col("gap") - (through - F.col("size")))
+        return placed.filter((F.col("gap") >= 0) & (F.col("gap") < F.col("size")))
+
+    size = F.sum("size").alias("size")
+    rows = rows.withColumn("band", F.shiftright("draw", BAND_SHIFT))
+    bands = rows.groupBy("key", "band").agg(size).join(wanted.toDF("key", "gap"), "key")
+    band = store(crossing(bands, "band").drop("size")).frame
+    draws = rows.join(band, ["key", "band"]).groupBy("key", "gap", "draw").agg(size)
+    excess = (F.col("size") - F.col("gap")).alias("excess")
+    return crossing(draws, "draw").select("key", F.col("draw").alias("stop"), "gap", excess)
 
 
 def _with_plan(rows: DataFrame, plan: Stored) -> tuple[DataFrame, str]:
@@ -162,5 +183,11 @@ def _with_plan(rows: DataFrame, plan: Stored) -> tuple[DataFrame, str]:
     return rows.join(packed, F.col("source").eqNullSafe(F.col(name)["source"]), "left"), name
 
 
-def _copies(plan: Column, recipe: Recipe) -> Column:
-    return plan["epochs"] + (recipe.draw() <= plan["cutoff"]).cast("int")
+def _copies(plan: Column, draw: Column, size: Column) -> Column:
+    once_more = (
+        F.when(draw < plan["stop"], True)
+        .when(plan["overshoots"], draw == plan["stop"])
+        .when((draw > plan["stop"]) & (draw < plan["fill_stop"]), size <= plan["gap"])
+        .otherwise(False)
+    )
+    return plan["epochs"] + once_more.cast("int")

@@ -49,7 +49,15 @@ def test_fractional_epochs_come_near_the_target_whatever_the_partitions(spark, n
     assert by_id(mix_report(docs, weights, Recipe(1.0, 2.5, seed=1)), "copies") != copies
 
 
-def test_weights_go_round_in_code_point_order_with_null_last(spark):
+def test_short_documents_stand_in_for_a_long_one_that_does_not_fit(spark):
+    rows = [(at, "w " * (5 if at % 100 else 200), f"s{at % 7}") for at in range(7_000)]
+    docs = documents(spark, rows)
+    report = mix_report(docs, repeating_weights(docs, [1]), Recipe(share=0.5))
+    totals = tuples(report.groupBy("source", "target").agg(F.sum("taken")))
+    assert len(totals) == 7 and all(abs(taken - target) < 5 for _, target, taken in totals)
+
+
+def test_weights_repeat_in_code_point_order_with_null_last(spark):
     names = ["", "B", "a10", "a2", "é", "￿", "😀", None]
     docs = documents(spark, [(1, "", name) for name in names[::-1] * 2])
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
