@@ -132,7 +132,7 @@ def _plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> Stored:
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     targets = targets.withColumn("epochs", F.floor(epochs).cast("int"))
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    fractions = _fractions(rows, targets.select("key", rest.alias("wanted")))
+    fractions = _fractions(rows, targets.filter(rest > 0).select("key", rest.alias("wanted")))
     plan = targets.join(fractions, "key", "left")
     return store(plan.withColumn("source", F.col("key.source")).drop("key"))
 
