@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.formats import TextFormat
-from claimloom.functions.text import empty_to_null
-from claimloom.session import named
+from claimloom.session import quoted
 
 
 class UnreadableInput(ValueError):
@@ -18,8 +17,8 @@ class UnreadableInput(ValueError):
 
 def empty_cells_to_null(df: DataFrame) -> DataFrame:
     """Replace empty text by null in every text column."""
-    texts = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: empty_to_null(named(name)) for name in texts})
+    columns = [(quoted(name), kind == "string") for name, kind in df.dtypes]
+    return df.selectExpr(*(f"nullif({at}, '') AS {at}" if text else at for at, text in columns))
 
 
 def parse_columns(

@@ -126,9 +126,14 @@ def _measured(df: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> Store
     return Stored(frame, size.get["rows"], size.get["bytes"] or 0)
 
 
+def quoted(name: str) -> str:
+    """A column's name, which may hold dots or backticks, as Spark SQL must be given it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column of exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def store_together(*frames: DataFrame | Stored) -> list[Stored]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.formats import AMOUNT, DAYFIRST_DATE, ISO_DATE, TextFormat
 from claimloom.operators.cleaning import UnreadableInput, empty_cells_to_null, parse_columns
-from claimloom.session import named
+from claimloom.session import quoted
 from claimloom.sources.csv_files import read_csv_by_name, with_declared_types
 from claimloom.sources.files import Folder
 
@@ -76,7 +76,7 @@ class Export:
             raise UnreadableInput(f"{path} lacks the columns {', '.join(missing)}.")
         if self.with_undeclared and not columns:
             wanted += [name for name in rows.columns if name not in self.types]
-        return rows.select(*map(named, wanted))
+        return rows if wanted == rows.columns else rows.selectExpr(*map(quoted, wanted))
 
     def raw(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
         """The named columns, or all, unparsed and with empty text as null."""
@@ -97,6 +97,8 @@ class Export:
 
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
         if path.endswith(".parquet"):
+            if Folder(spark, path).parquet_columns() == list(self.types):
+                return spark.read.schema(self.schema).parquet(path)
             schema = with_declared_types(spark.read.parquet(path).schema, self.types)
             return spark.read.schema(schema).parquet(path)
         multiline = cells_may_span_lines(spark)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import struct
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 VISIBLE = "[^._]*"
@@ -54,6 +57,22 @@ class Folder:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The columns of this Parquet file, or of the folder's first; none if that is no such file.
+
+        This reads one footer directly, whereas asking Spark for a schema starts a job.
+        """
+        entries = self._entries(VISIBLE)
+        if not len(entries) or entries[0].isDirectory() or (size := entries[0].getLen()) < 12:
+            return []
+        with closing(self._system.open(entries[0].getPath())) as stream:
+            stream.seek(size - 8)
+            length, magic = struct.unpack("<I4s", stream.readAllBytes())
+            if magic != b"PAR1":
+                return []
+            stream.seek(max(size - 8 - length, 0))
+            return pq.read_schema(pa.BufferReader(magic + stream.readAllBytes())).names
+
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
         if self.has(name):
