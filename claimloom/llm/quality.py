@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.fitting import SparseRows, minimise
 from claimloom.llm.frames import bounded_sample, from_text, map_texts, whole_text, with_fields
-from claimloom.llm.hashing import offsets_of
+from claimloom.llm.hashing import mix, offsets_of
 from claimloom.llm.tokens import SHAPES, SIGN, decoded, tokenize
 
 FEATURE_BITS = 20
 # The first features are the pairs of token shapes, then comes one for a word said twice running.
 ECHO = SHAPES * SHAPES
+# Words that begin with the same so many characters share a stem, whatever their language.
+STEM_CHARACTERS = 5
 MAX_TRAINING_ROWS = 15_000
 # A feature gets a weight if so many rated documents have it, and the grades explain so many times
 # more of its variance than random grades would.
@@ -92,14 +94,18 @@ def select_documents(
 
 
 def text_features(texts: list[str]) -> SparseRows:
-    """The root frequencies of a text's tokens, of its pairs of shapes, and of echoed words."""
-    tokens = tokenize(texts)
+    """The root frequencies of a text's tokens, stems, pairs of shapes and echoed words.
+
+    Stems carry what the ratings show about a word over to its inflections and compounds.
+    """
+    tokens = tokenize(texts, STEM_CHARACTERS)
     words = tokens.at(np.flatnonzero(tokens.shapes != SIGN))
     echoes = (words.hashes[1:] == words.hashes[:-1]) & (words.rows[1:] == words.rows[:-1])
     previous_shapes = np.roll(tokens.shapes, 1) * (np.diff(tokens.rows, prepend=-1) == 0)
-    hashed = np.maximum((tokens.hashes >> 64 - FEATURE_BITS).view(np.int64), ECHO + 1)
+    stemmed = np.flatnonzero(words.ends - words.starts >= STEM_CHARACTERS)
     cells = [
-        tokens.rows << FEATURE_BITS | hashed,
+        tokens.rows << FEATURE_BITS | _column_of(tokens.hashes),
+        words.rows[stemmed] << FEATURE_BITS | _column_of(mix(words.initials[stemmed])),
         tokens.rows << FEATURE_BITS | previous_shapes * SHAPES + tokens.shapes,
         words.rows[1:][echoes] << FEATURE_BITS | ECHO,
     ]
@@ -143,6 +149,10 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, ridge: float) -> Ordi
     return OrdinalModel(grades, _ordered(steps), used, weights * relevance[used])
 
 
+def _column_of(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum((hashes >> 64 - FEATURE_BITS).view(np.int64), ECHO + 1)
+
+
 def _relevance(features: SparseRows, ranks: np.ndarray) -> np.ndarray:
     """A scale for each feature that grows with the share of its variance between the grades.
 

@@ -138,7 +138,7 @@ class _Reader:
             raise ValueError("Each key of the taxonomy must be a single word or number.")
         self._listed = Lexicon(words.hashes)
         classes = np.unique(list(self._taxonomy.values()), return_inverse=True)[1]
-        # Codes of initials have 32 bits, so the taxonomy's classes are numbered above them.
+        # No two characters hash into this range, so the taxonomy's classes are numbered there.
         self._classes = classes.astype(np.uint64) + (1 << 32)
 
     def contexts(self, piece: pa.RecordBatch) -> dict:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from claimloom.llm.hashing import hash_spans, offsets_of
+from claimloom.llm.hashing import GOLDEN, hash_spans, offsets_of
 
 # Kinds of characters. From IDEOGRAPH on, each character is a token of its own.
 SPACE, LETTER, DIGIT, IDEOGRAPH, SIGN = range(5)
@@ -41,7 +41,7 @@ class Words(NamedTuple):
 class Tokens(NamedTuple):
     """Per token: its text's number, its span there in code points, its hash and its shape.
 
-    The hash and `initials`, a code for the first two characters, ignore letter case.
+    The hash and `initials`, a hash of the first few characters, ignore letter case.
     """
 
     rows: np.ndarray
@@ -73,7 +73,7 @@ def split_words(texts: Sequence[bytes]) -> Words:
     return Words(data, offsets_of([len(text) + 1 for text in texts]), edges[::2], edges[1::2])
 
 
-def tokenize(texts: Sequence[str]) -> Tokens:
+def tokenize(texts: Sequence[str], initial_characters: int = 2) -> Tokens:
     """Cut texts into runs of letters, runs of digits, single ideographs and single signs."""
     points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
     # Characters beyond the basic plane borrow the surrogates' places, which makes them signs.
@@ -85,8 +85,10 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     filled = np.flatnonzero(kinds.take(edges) != SPACE)
     starts, ends = edges.take(filled), edges.take(filled + 1)
     hashes = hash_spans(lowered.tobytes(), 2 * starts, 2 * ends)
-    second = lowered.take(starts + 1) * (ends > starts + 1)
-    initials = lowered.take(starts).astype(np.uint64) << 16 | second
+    initials = lowered.take(starts).astype(np.uint64)
+    for step in range(1, initial_characters):
+        initials *= GOLDEN
+        initials += lowered.take(starts + step, mode="clip") * (starts + step < ends)
 
     shapes = kinds.take(starts)
     capital = np.flatnonzero(lowered.take(starts) != points.take(starts))

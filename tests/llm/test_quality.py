@@ -1,6 +1,7 @@
 """The ordinal model: what it recovers from known weights, and its accuracy on held-out labels."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -9,9 +10,15 @@ from pyspark.sql import functions as F
 from claimloom.llm.fitting import SparseRows
 from claimloom.llm.frames import bounded_sample, read_table
 from claimloom.llm.jobs import CLEAN, JUNK, TOXIC, ratings
-from claimloom.llm.quality import fit_grades, fit_ordinal, grade_documents, select_documents
+from claimloom.llm.quality import (
+    fit_grades,
+    fit_ordinal,
+    grade_documents,
+    select_documents,
+    text_features,
+)
 from claimloom.operators.literals import literal_table
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
 from tests.support import assert_rows, sample_data, tuples
 
 
@@ -26,6 +33,18 @@ def test_known_weights_and_thresholds_are_recovered():
     assert model.thresholds == pytest.approx(thresholds, abs=0.08)
 
 
+def test_a_form_that_no_rated_document_has_is_graded_by_its_stem():
+    generator = random.Random(1)
+
+    # "Grumb" is a rude stem made up for this test. No two documents give it the same ending.
+    def text(grade: int) -> str:
+        return prose(generator, 30) + ("" if grade else f" Grumb{prose(generator, 1)}")
+
+    grades = np.arange(200) % 2
+    model = fit_ordinal(text_features([text(grade) for grade in grades]), grades, ridge=1e-4)
+    assert model.tails([text(0), text(1)])[:, 1] == pytest.approx([0, 1], abs=0.05)
+
+
 def test_held_out_documents_are_graded_in_order(spark):
     data_dir = sample_data("sf0.1")
     docs, rated = read_table(spark, data_dir, "documents"), ratings(spark, data_dir)
@@ -35,7 +54,7 @@ def test_held_out_documents_are_graded_in_order(spark):
     kept = {}
     for grade, expected, kept[grade] in tuples(means):
         assert expected == pytest.approx(grade, abs=0.25)
-    assert kept[JUNK] < 0.03 and kept[TOXIC] < 0.25 and kept[CLEAN] > 0.99
+    assert kept[JUNK] < 0.03 and kept[TOXIC] < 0.15 and kept[CLEAN] > 0.99
 
 
 @pytest.mark.parametrize(("grade", "kept"), [(5.0, True), (1.0, False), (None, True)])

@@ -42,6 +42,13 @@ def test_tokens_have_spans_in_code_points_and_shapes():
     assert tokens.hashes[1] == tokens.hashes[5] and len(set(tokens.hashes)) == 7
 
 
+@given(st.lists(st.text("aAbé", min_size=1, max_size=7)), st.integers(1, 6))
+def test_initials_are_equal_exactly_if_words_begin_alike(words, characters):
+    initials = tokenize(words, characters).initials.tolist()
+    openings = [word.lower()[:characters] for word in words]
+    assert len(set(initials)) == len(set(openings)) == len(set(zip(openings, initials)))
+
+
 @given(st.lists(st.lists(st.integers(0, 5))))
 def test_rows_become_sorted_sets(rows):
     counts = np.array([len(row) for row in rows], int)
