@@ -21,6 +21,9 @@ PHRASINGS = (
     "This work is licensed under {}",
 )
 
+# The usual ways to tag a file with a licence, alone or as one of a choice.
+TAGS = ("SPDX-License-Identifier: {}", "SPDX-License-Identifier: ... OR {}", "License: {}")
+
 # Each family with the names of its licences.
 NAMES = {
     "MIT": ["the MIT License", "the Expat License"],
@@ -110,10 +113,10 @@ NOTICES = (
         for phrasing in PHRASINGS
     ),
     *(
-        Notice(family, f"{label}: {identifier}")
+        Notice(family, tag.format(identifier))
         for family in NAMES
         for identifier in IDENTIFIERS.get(family, [family])
-        for label in ("SPDX-License-Identifier", "License")
+        for tag in TAGS
     ),
     *(Notice(family, text) for family, texts in SENTENCES.items() for text in texts),
 )

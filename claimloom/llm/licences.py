@@ -10,7 +10,7 @@ Scanning needs no shuffle.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,8 +55,8 @@ class Templates:
         self.members = self.dense(self.features(texts))
 
         # An n-gram that few families use, such as a licence's name, counts most in a comparison.
-        users = sum(self.members[self.labels == label].any(axis=0) for label in set(self.labels))
-        weights = self.members * np.log1p(len(self.families) / users)
+        self._used = (np.arange(len(self.families))[:, None] == self.labels) @ self.members
+        weights = self.members * np.log1p(len(self.families) / self._used.sum(axis=0))
         self._shares = (weights / weights.sum(axis=1, keepdims=True)).T
 
     def features(self, paragraphs: Sequence[str]) -> SparseRows:
@@ -73,10 +73,24 @@ class Templates:
         matrix[features.rows, features.columns] = True
         return matrix
 
-    def similarity(self, ngrams: np.ndarray, label: int | None = None) -> float:
-        """The greatest weighted share of a template, of one family or any, among `ngrams`."""
-        shares = self._shares[ngrams].sum(axis=0)
-        return min(shares[self.labels == label].max() if label else shares.max(), 1.0)
+    def similarity(self, ngrams: np.ndarray) -> float:
+        """The greatest weighted share of any template among `ngrams`."""
+        return self._shares[ngrams].sum(axis=0).max()
+
+    def without(self, ngrams: np.ndarray, labels: list[int]) -> SparseRows:
+        """A paragraph's features without the n-grams that only these families use."""
+        rest = ngrams[np.delete(self._used[:, ngrams], labels, axis=0).any(axis=0)]
+        return SparseRows(1, np.zeros(len(rest), int), rest, np.ones(len(rest)))
+
+    def similarity_beside(self, ngrams: np.ndarray, label: int, others: list[int]) -> float:
+        """`similarity` to one family, but at most that of the wording that `others` lack.
+
+        So a notice of the LGPL confirms no GPL, although it holds nearly all of its template.
+        """
+        whole = self._shares[:, self.labels == label]
+        own = whole * ~self._used[others].any(axis=0)[:, None]
+        own_shares = own[ngrams].sum(axis=0) / np.maximum(own.sum(axis=0), 1e-9)
+        return min(np.minimum(whole[ngrams].sum(axis=0), own_shares).max(), 1.0)
 
     def _ngram_codes(self, paragraphs: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         rows, hashes = _words(paragraphs)
@@ -99,6 +113,22 @@ class LicenceModel:
         """For each paragraph, the probability of each of `templates.families`."""
         return np.exp(_log_softmax(_logits(features, self.weights, self.offsets)))
 
+    def predictions(self, ngrams: np.ndarray) -> Iterator[tuple[str, float, float]]:
+        """A paragraph's families, each with its probability and its template's similarity.
+
+        The words of each family are set aside and the rest is classified again, until `unknown`
+        is the likeliest class.
+        """
+        found: list[int] = []
+        while True:
+            logits = _logits(self.templates.without(ngrams, found), self.weights, self.offsets)
+            logits[0, found] = -np.inf
+            if not (label := int(logits.argmax())):
+                return
+            similarity = self.templates.similarity_beside(ngrams, label, found)
+            yield self.templates.families[label], np.exp(_log_softmax(logits).max()), similarity
+            found.append(label)
+
 
 def fit_licences(
     docs: DataFrame, notices: Sequence[Notice] = NOTICES, max_background: int = MAX_BACKGROUND
@@ -130,7 +160,8 @@ def scan_licences(
     `notices` lists each paragraph that the classifier gives a family, and whether a template
     confirmed it. `families` are the confirmed ones, sorted. `licence` is the likeliest of them, a
     grant coming before a mere reservation of rights, or `unknown` if there is none, as for an
-    empty or null text. A paragraph that names two licences gives at most one.
+    empty or null text. A paragraph is looked into if its chance of holding any notice reaches
+    `min_probability`. It may name several licences; after the first, only confirmed ones count.
     """
     scan = partial(_notices, model, min_probability, min_similarity)
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
@@ -170,17 +201,20 @@ def _notices(
     split = [PARAGRAPH_BREAK.split(text) for text in decoded(piece["text"])]
     firsts = offsets_of([len(parts) for parts in split])
     features = model.templates.features([part for parts in split for part in parts])
-    probabilities = model.probabilities(features)
-    labels, best = probabilities.argmax(axis=1), probabilities.max(axis=1)
+    has_notice = 1 - model.probabilities(features)[:, 0] >= min_probability
 
     notices: list[list[tuple]] = [[] for _ in split]
-    for paragraph in np.flatnonzero((labels > 0) & (best >= min_probability)):
+    for paragraph in np.flatnonzero(has_notice):
         row = np.searchsorted(firsts, paragraph, "right") - 1
         start, end = np.searchsorted(features.rows, [paragraph, paragraph + 1])
-        similarity = model.templates.similarity(features.columns[start:end], labels[paragraph])
-        prediction = model.templates.families[labels[paragraph]], best[paragraph]
-        comparison = similarity, similarity >= min_similarity
-        notices[row].append((paragraph - firsts[row], *prediction, *comparison))
+        predictions = model.predictions(features.columns[start:end])
+        for rank, (family, probability, similarity) in enumerate(predictions):
+            confirmed = similarity >= min_similarity
+            if rank and not confirmed:
+                break
+            notices[row].append(
+                (paragraph - firsts[row], family, probability, similarity, confirmed)
+            )
     return {"notices": notices}
 
 

@@ -32,6 +32,15 @@ CASES = {
     None: "unknown",
 }
 
+CHOICES = {
+    "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "Released under the GNU GPL or, at your option, the GNU LGPL.": ["GPL", "LGPL"],
+    "Available under the MIT License, the ISC License or the BSD License.": ["BSD", "ISC", "MIT"],
+    "All rights reserved. Licensed under the MIT License.": ["MIT", "all-rights-reserved"],
+    "Released under the MIT License. Tested with the Apache server on BSD.": ["MIT"],
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -43,6 +52,17 @@ def test_new_wordings_get_their_family_and_lookalikes_none(spark, model):
     assert dict(tuples(scanned.select("text", "licence"))) == CASES
 
 
+def test_a_paragraph_gives_every_licence_it_names(spark, model):
+    scanned = scan_licences(documents(spark, enumerate(CHOICES)), model)
+    assert dict(tuples(scanned.select("text", "families"))) == CHOICES
+
+
+def test_a_licence_does_not_bring_its_relatives_along(spark, model):
+    single = {text: [family] for text, family in CASES.items() if "GPL" in family or "CC" in family}
+    scanned = scan_licences(documents(spark, enumerate(single)), model)
+    assert dict(tuples(scanned.select("text", "families"))) == single
+
+
 def test_each_paragraph_is_reported_and_only_a_template_confirms_it(spark, model):
     text = "Hello.\nReleased under the MIT License.\n\nParts use the Apache License, Version 2."
     scanned = scan_licences(documents(spark, [(1, text)]), model, min_similarity=0.99).first()
