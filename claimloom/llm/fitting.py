@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 REMEMBERED_STEPS = 10
+BLOCK_CELLS = 1 << 18
 
 
 class SparseRows(NamedTuple):
@@ -29,6 +30,17 @@ class SparseRows(NamedTuple):
         """For each column, its values weighted by their rows' residuals and summed."""
         return np.bincount(self.columns, self.values * residuals.take(self.rows), width)
 
+    def blocks(self) -> Iterator[SparseRows]:
+        """Matrices that add up to this one, each small enough to work on in little memory."""
+        for start in range(0, len(self.rows) or 1, BLOCK_CELLS):
+            yield SparseRows(self.height, *(part[start : start + BLOCK_CELLS] for part in self[1:]))
+
+    def renumbered(self, places: np.ndarray, scales: np.ndarray) -> SparseRows:
+        """Each column in its new place, times its scale. Those scaled to zero are left out."""
+        kept = np.flatnonzero(scales.take(self.columns))
+        rows, columns, values = (part.take(kept) for part in self[1:])
+        return SparseRows(self.height, rows, places.take(columns), values * scales.take(columns))
+
 
 def minimise(objective: Objective, start: np.ndarray, tolerance: float = 1e-6) -> np.ndarray:
     """L-BFGS, until a step lowers the loss by less than `tolerance` of it.

@@ -119,16 +119,13 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, ridge: float) -> Ordi
     """Maximise the likelihood, with a ridge that is looser for features that go with a grade."""
     grades, ranks = np.unique(ratings, return_inverse=True)
     relevance = _relevance(features, ranks)
-    used = np.flatnonzero(relevance)
-    cells = np.flatnonzero(relevance.take(features.columns))
-    columns = features.columns[cells]
-    values = features.values[cells] * relevance[columns]
-    scaled = SparseRows(len(ranks), features.rows[cells], np.searchsorted(used, columns), values)
+    used, places = np.flatnonzero(relevance), np.cumsum(relevance != 0) - 1
+    blocks = [block.renumbered(places, relevance) for block in features.blocks()]
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         steps, weights = np.split(parameters, [len(grades) - 1])
         cuts = np.concatenate([[-np.inf], _ordered(steps), [np.inf]])
-        scores = scaled.times(weights)
+        scores = sum(block.times(weights) for block in blocks)
         under, over = cuts[ranks] - scores, scores - cuts[ranks + 1]
         # A grade's probability is sigmoid(-under) * sigmoid(-over) * (1 - exp(-its width)).
         widths, sizes = np.diff(cuts), np.bincount(ranks)
@@ -140,8 +137,8 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, ridge: float) -> Ordi
         by_cut -= (np.bincount(ranks, too_high) + widening)[:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1]
         by_step[1:] *= _sigmoid(steps[1:])
-        by_weight = scaled.transposed_times(too_high - too_low, len(used)) + ridge * weights
-        return loss, np.concatenate([by_step, by_weight])
+        by_weight = sum(block.transposed_times(too_high - too_low, len(used)) for block in blocks)
+        return loss, np.concatenate([by_step, by_weight + ridge * weights])
 
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
         fitted = minimise(loss_and_gradient, np.zeros(len(grades) - 1 + len(used)))
@@ -159,17 +156,18 @@ def _relevance(features: SparseRows, ranks: np.ndarray) -> np.ndarray:
     Most words say nothing about quality. Scaling them to zero keeps a few hundred ratings from
     being explained by accidents of vocabulary.
     """
-    width, sizes = 1 << FEATURE_BITS, np.bincount(ranks)
+    width, sizes, blocks = 1 << FEATURE_BITS, np.bincount(ranks), list(features.blocks())
     totals, between = np.zeros(width), np.zeros(width)
     for rank, size in enumerate(sizes):
-        sums = features.transposed_times(ranks == rank, width)
+        sums = sum(block.transposed_times(ranks == rank, width) for block in blocks)
         totals += sums
         between += sums**2 / size
     centre = totals**2 / len(ranks)
-    spread = np.bincount(features.columns, features.values**2, width) - centre
+    spread = sum(np.bincount(block.columns, block.values**2, width) for block in blocks) - centre
     explained = (between - centre) / np.maximum(spread, 1e-9)
     beyond_chance = np.maximum(explained - CHANCE_FACTOR * (len(sizes) - 1) / len(ranks), 0)
-    return beyond_chance**0.25 * (np.bincount(features.columns, minlength=width) >= MIN_DOCUMENTS)
+    documents = sum(np.bincount(block.columns, minlength=width) for block in blocks)
+    return beyond_chance**0.25 * (documents >= MIN_DOCUMENTS)
 
 
 def _examples(piece: pa.RecordBatch) -> dict:
@@ -187,8 +185,10 @@ def _collected(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
     """The sample's features and grades, in an order that does not depend on the partitions."""
     table = examples.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    cells = columns.value_parent_indices(), columns.flatten(), values.flatten()
-    return SparseRows(len(table), *(cell.to_numpy() for cell in cells)), table["grade"].to_numpy()
+    pa.default_memory_pool().release_unused()
+    rows = np.arange(len(table), dtype=np.int32).repeat(columns.value_lengths().to_numpy())
+    cells = rows, columns.flatten().to_numpy(), values.flatten().to_numpy()
+    return SparseRows(len(table), *cells), table["grade"].to_numpy()
 
 
 def _scores(model: OrdinalModel, min_grade: float, min_probability: float) -> Column:

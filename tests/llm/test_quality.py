@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimloom.llm import fitting
 from claimloom.llm.fitting import SparseRows
 from claimloom.llm.frames import bounded_sample, read_table
 from claimloom.llm.jobs import CLEAN, JUNK, TOXIC, ratings
@@ -33,6 +34,18 @@ def test_known_weights_and_thresholds_are_recovered():
     assert model.thresholds == pytest.approx(thresholds, abs=0.08)
 
 
+def test_the_fit_does_not_depend_on_how_the_cells_are_cut_into_blocks(monkeypatch):
+    generator = np.random.default_rng(2)
+    matrix = generator.normal(size=(500, 3))
+    grades = np.searchsorted([-1, 1], matrix @ [2, 0, -1] + generator.logistic(size=len(matrix)))
+    features = SparseRows(len(matrix), *np.nonzero(matrix), matrix.ravel())
+    whole = fit_ordinal(features, grades, ridge=1e-4)
+    monkeypatch.setattr(fitting, "BLOCK_CELLS", 400)
+    cut = fit_ordinal(features, grades, ridge=1e-4)
+    assert cut.features.tolist() == whole.features.tolist() == [0, 2]
+    assert cut.weights == pytest.approx(whole.weights)
+
+
 def test_a_form_that_no_rated_document_has_is_graded_by_its_stem():
     generator = random.Random(1)
 
