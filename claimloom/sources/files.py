@@ -21,7 +21,8 @@ class Folder:
     """A folder as Spark sees it. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._jvm = spark.sparkContext._jvm
+        hadoop = self._jvm.org.apache.hadoop.fs
         self._new_path, self._new_filter = hadoop.Path, hadoop.GlobFilter
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,7 +36,12 @@ class Folder:
 
     def names(self, pattern: str = VISIBLE) -> list[str]:
         """The entries that match a glob `pattern`, in name order. A missing folder has none."""
-        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+        if not len(entries := self._entries(pattern)):
+            return []
+        # One text for all paths saves two calls into the JVM for each entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rsplit("/", 1)[1] for path in joined.split("\0"))
 
     def count(self, pattern: str = VISIBLE) -> int:
         """The number of matching entries, without fetching them."""

@@ -50,10 +50,7 @@ class LakeTable:
 
     def applied(self) -> list[str]:
         """The labels of all finished changes, oldest first."""
-        return [unquote(name.removesuffix(".json").split("-", 1)[1]) for name in self._log.names()]
-
-    def has_applied(self, label: str) -> bool:
-        return bool(self._log.names(_record_name("?" * NUMBER_WIDTH, label)))
+        return _labels(self._log.names())
 
     def exists(self) -> bool:
         return self._log.count() > 0
@@ -71,7 +68,7 @@ class LakeTable:
 
         `pick_keys` narrows the rows to some keys before they are combined.
         """
-        schema, folders = self._last_record()
+        schema, folders = self._last_record(self._log.names())
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         rows = self._scan(schema, folders)
@@ -81,27 +78,27 @@ class LakeTable:
 
     def locations(self) -> list[str]:
         """The folders that hold the table's rows."""
-        return [self._location(name) for name in self._last_record()[1]]
+        return [self._location(name) for name in self._last_record(self._log.names())[1]]
 
     def superseded(self) -> list[str]:
         """Folders no longer in use, for a retention job to remove once no reader needs them."""
-        current = self._last_record()[1]
+        current = self._last_record(self._log.names())[1]
         return [self._location(name) for name in self._data.names() if name not in current]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit("rebuild", rows, kept={})
+        self._commit(self._log.count(), "rebuild", rows, kept={})
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add `rows`, unless `label` was applied before. Many small folders are folded into one."""
-        if self.has_applied(label):
+        if label in _labels(records := self._log.names()):
             return
-        schema, folders = self._last_record()
+        schema, folders = self._last_record(records)
         small = {name: size for name, size in folders.items() if size <= self._rewrite_bytes}
         if len(small) >= MAX_SMALL_FOLDERS:
             rows = rows.unionByName(self._scan(schema, small)).hint("rebalance")
             folders = {name: size for name, size in folders.items() if name not in small}
-        self._commit(label, rows, kept=folders)
+        self._commit(len(records), label, rows, kept=folders)
 
     def merge(self, label: str, rows: DataFrame) -> None:
         """Combine `rows` with the stored ones, unless `label` was applied before.
@@ -110,9 +107,9 @@ class LakeTable:
         changes after it have grown to its size, and `read` combines the few folders that remain.
         The cost of merging thus follows the size of the deliveries, not that of the table.
         """
-        if self.has_applied(label):
+        if label in _labels(records := self._log.names()):
             return
-        schema, rewritten = self._last_record()
+        schema, rewritten = self._last_record(records)
         kept = {}
         for name, size in list(rewritten.items()):
             newer_bytes = sum(rewritten.values()) - size
@@ -121,10 +118,10 @@ class LakeTable:
             kept[name] = rewritten.pop(name)
         if rewritten:
             rows = rows.union(self._scan(schema, rewritten).select(*rows.columns))
-        self._commit(label, self._combine(rows), kept)
+        self._commit(len(records), label, self._combine(rows), kept)
 
-    def _commit(self, label: str, rows: DataFrame, kept: dict[str, int]) -> None:
-        number = f"{self._log.count():0{NUMBER_WIDTH}}"
+    def _commit(self, position: int, label: str, rows: DataFrame, kept: dict[str, int]) -> None:
+        number = f"{position:0{NUMBER_WIDTH}}"
         name = f"{number}-{uuid.uuid4().hex}"
         ordered = rows.orderBy(self._clustered_by) if self._clustered_by else rows
         ordered.write.parquet(self._location(name))
@@ -134,13 +131,13 @@ class LakeTable:
         }
         self._log.create_text(_record_name(number, label), json.dumps(record))
 
-    def _last_record(self) -> tuple[StructType | None, dict[str, int]]:
+    def _last_record(self, records: list[str]) -> tuple[StructType | None, dict[str, int]]:
         """The table's schema and the bytes in each of its folders, oldest first."""
-        changes = self._log.count()
-        if changes == 0:
+        if not records:
             return None, {}
-        (name,) = self._log.names(f"{changes - 1:0{NUMBER_WIDTH}}-*")
-        record = json.loads(self._log.read_text(name))
+        if not records[-1].startswith(f"{len(records) - 1:0{NUMBER_WIDTH}}-"):
+            raise ValueError(f"The log of {self.path} has lost a record, or has one twice.")
+        record = json.loads(self._log.read_text(records[-1]))
         return StructType.fromJson(record["schema"]), record["folders"]
 
     def _scan(self, schema: StructType, folders: dict[str, int]) -> DataFrame:
@@ -152,3 +149,7 @@ class LakeTable:
 
 def _record_name(number: str, label: str) -> str:
     return f"{number}-{quote(label, safe='')}.json"
+
+
+def _labels(records: list[str]) -> list[str]:
+    return [unquote(name.removesuffix(".json").split("-", 1)[1]) for name in records]

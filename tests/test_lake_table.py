@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.sources import lake_table
+from claimloom.sources.files import Folder
 from claimloom.sources.lake_table import LakeTable
 from tests.support import assert_rows
 
@@ -20,6 +21,31 @@ def test_a_label_is_applied_once(spark, tmp_path):
     assert_rows(table.read(), [(0,), (0,)])
 
 
+def test_a_change_lists_the_log_once(spark, tmp_path, monkeypatch):
+    table, rows = LakeTable(spark, str(tmp_path), total), spark.range(1).withColumn("n", F.lit(1))
+    table.merge("first", rows)
+    listings, entries = [], Folder._entries
+    monkeypatch.setattr(Folder, "_entries", lambda *call: listings.append(call) or entries(*call))
+    table.merge("second", rows)
+    table.append("third", rows)
+    assert len(listings) == 2
+
+
+def test_a_log_with_a_gap_is_refused(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path))
+    table.append("first", spark.range(1))
+    (tmp_path / "log" / "0000000002-third.json").write_text("{}")
+    with pytest.raises(ValueError, match="lost a record"):
+        table.append("second", spark.range(1))
+
+
+def test_a_folder_gives_names_exactly_as_they_are(spark, tmp_path):
+    names = ["100%25 ñ", "a, b", "line\nbreak", "why?#"]
+    for name in [*names, "_hidden"]:
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == names
+
+
 def test_many_small_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lake_table, "MAX_SMALL_FOLDERS", 3)
     table = LakeTable(spark, str(tmp_path))
