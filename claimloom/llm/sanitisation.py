@@ -10,6 +10,9 @@ It is 1 if the term implies the entity and 0 if it says nothing. The probabiliti
 documents over the whole corpus. A term over the threshold is replaced with its generalisation, or
 removed if that is over the threshold too.
 
+Every entity is scored, however rare. To damp chance meetings, P(entity | term) is smoothed: each
+term counts as seen in another half document, which holds the entity with probability P(entity).
+
 A term co-occurs with an entity if it stands within a few words of it. So pairs grow with the
 mentions, not with mentions times vocabulary, even in a list of a million addresses.
 """
@@ -37,20 +40,19 @@ from claimloom.sources.scratch import Scratch
 CONTEXT = "row_key long, entity string, near array<struct<term: long, broader: long>>"
 SANITISED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 REMOVED = "[REMOVED]"
+PRIOR_DOCUMENTS = 0.5
 
 
 @dataclass(frozen=True)
 class Policy:
     """Which terms are too revealing, and what they become.
 
-    A term is at risk if it stands within `reach` words of an entity in at least `min_support`
-    documents and discloses `max_disclosure` of it. `taxonomy` maps single words to broader ones,
-    such as a town to its region; it travels with the tasks. Any other word is generalised to its
-    first two characters.
+    A term is at risk if it stands within `reach` words of an entity and discloses `max_disclosure`
+    of it. `taxonomy` maps single words to broader ones, such as a town to its region; it travels
+    with the tasks. Any other word is generalised to its first two characters.
     """
 
     max_disclosure: float = 0.8
-    min_support: int = 3
     reach: int = 10
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -105,23 +107,28 @@ def _disclosures(
     """The hashed pairs of an entity and a term or generalisation that discloses too much of it."""
     policy = reader.policy
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    entities = scratch.keep(entities.filter(F.col("with_entity") >= policy.min_support))
+    entities = scratch.keep(entities)
     terms = F.explode(F.array_union("near.term", "near.broader")).alias("term")
     pairs = join_few(contexts, entities).select(terms, "entity", "with_entity")
     pairs = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("together"))
-    pairs = scratch.keep(pairs.filter(F.col("together") >= policy.min_support))
+    pairs = scratch.keep(pairs)
 
     count = partial(reader.document_counts, Sieve(pairs, "term"))
     counts = map_texts(texts, count, "term long, documents long", _summed).groupBy("term")
     counts = scratch.keep(counts.agg(F.sum("documents").alias("with_term"))).frame
 
-    information = F.log(total / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    revealing = F.try_divide(mutual, information) >= policy.max_disclosure
+    revealing = _disclosure(F.col("together"), total) >= policy.max_disclosure
     disclosed = pairs.frame.join(counts, "term").filter(revealing)
     return disclosed.select(F.xxhash64("entity", "term").alias("pair"))
 
 
+def _disclosure(together: Column, total: int) -> Column:
+    """The share of an entity that a term discloses; null for an entity of every document."""
+    prior = F.col("with_entity") / total
+    given_term = (together + PRIOR_DOCUMENTS * prior) / (F.col("with_term") + PRIOR_DOCUMENTS)
+    return F.try_divide(F.log(given_term / prior), -F.log(prior))
+
+
 def _summed(counts: pa.Table) -> pa.Table:
     totals = counts.group_by("term", use_threads=False).aggregate([("documents", "sum")])
     return totals.select(["term", "documents_sum"]).rename_columns(counts.column_names)

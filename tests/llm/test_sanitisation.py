@@ -66,9 +66,9 @@ def corpus() -> list[tuple]:
 
 def test_revealing_terms_are_generalised_or_removed(spark, no_broadcast):
     texts = by_id(sanitise(documents(spark, corpus())), "text")
-    # Many documents have words in "qu". Only four have one in "ze", which still discloses 0.93.
+    # Many documents have words in "qu". Only four have one in "ze", which still discloses 0.90.
     assert texts[0] == "The baker Qu* of [REMOVED]: [EMAIL]. Ask QU*."
-    assert texts[3] == "The rare word xylo stands only twice beside [IP]"
+    assert texts[3] == f"The {'[REMOVED] ' * 7}[IP]"
     assert all(texts[key] == text for key, text in corpus()[5:])
 
 
@@ -86,6 +86,13 @@ def test_the_policy_sets_threshold_reach_and_generalisations(spark, policy, expe
     assert by_id(sanitise(documents(spark, corpus()), policy), "text")[0] == expected
 
 
+@pytest.mark.parametrize("mentions", [1, 2])
+def test_a_surname_beside_a_rare_address_is_sanitised(spark, mentions):
+    texts = ["Ask Quillon at q@mail.example"] * mentions + ["Ask at the quay"] * 100
+    expected = ["Ask Qu* at [EMAIL]"] * mentions + texts[mentions:]
+    assert by_id(sanitise(documents(spark, enumerate(texts))), "text") == dict(enumerate(expected))
+
+
 def test_an_entity_of_every_document_leaves_nothing_to_disclose(spark):
     docs = documents(spark, [(key, "Write to a@b.example") for key in range(4)])
     assert_rows(sanitise(docs).select("text"), [("Write to [EMAIL]",)] * 4)
