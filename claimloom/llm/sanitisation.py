@@ -1,4 +1,4 @@
-"""Mask personal identifiers, and the words around them that would give them away again.
+"""Mask personal identifiers, and the words of their documents that would give them away again.
 
 A rare surname that only ever stands beside one email address reveals that address after it has been
 masked. Following Sánchez and Batet (2016), a term's disclosure of an entity is their pointwise
@@ -13,8 +13,9 @@ removed if that is over the threshold too.
 Every entity is scored, however rare. To damp chance meetings, P(entity | term) is smoothed: each
 term counts as seen in another half document, which holds the entity with probability P(entity).
 
-A term co-occurs with an entity if it stands within a few words of it. So pairs grow with the
-mentions, not with mentions times vocabulary, even in a list of a million addresses.
+A term co-occurs with an entity if both stand anywhere in one document. Two things keep the pairs
+few and change no result: a term too frequent to reach the threshold is not paired, and entities
+that stand in the very same documents, as those of an address list do, are scored once for all.
 """
 
 from __future__ import annotations
@@ -26,18 +27,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import from_text, map_texts, row_key, texts_of, with_fields
-from claimloom.llm.hashing import Lexicon, distinct_per_row, mix
+from claimloom.llm.frames import from_text, map_texts, row_key, summarise, texts_of, with_fields
+from claimloom.llm.hashing import Lexicon, distinct_per_row, mix, offsets_of
 from claimloom.llm.identifiers import Span, find_identifiers
 from claimloom.llm.sieve import Sieve, annotate, join_few
 from claimloom.llm.tokens import SIGN, decoded, tokenize
+from claimloom.operators.balancing import FAN_OUT_SLICE_ROWS, balanced_join
 from claimloom.session import Stored, store
 from claimloom.sources.scratch import Scratch
 
-CONTEXT = "row_key long, entity string, near array<struct<term: long, broader: long>>"
+CONTEXT = "row_key long, entities array<string>, terms array<long>"
 SANITISED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 REMOVED = "[REMOVED]"
 PRIOR_DOCUMENTS = 0.5
@@ -47,13 +49,12 @@ PRIOR_DOCUMENTS = 0.5
 class Policy:
     """Which terms are too revealing, and what they become.
 
-    A term is at risk if it stands within `reach` words of an entity and discloses `max_disclosure`
-    of it. `taxonomy` maps single words to broader ones, such as a town to its region; it travels
-    with the tasks. Any other word is generalised to its first two characters.
+    A term is at risk if it shares a document with an entity and discloses `max_disclosure` of it.
+    `taxonomy` maps single words to broader ones, such as a town to its region; it travels with the
+    tasks. Any other word is generalised to its first two characters.
     """
 
     max_disclosure: float = 0.8
-    reach: int = 10
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -72,54 +73,62 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a `kind`, a `start` and an exclusive `end` in code points. Identifiers become
     `[EMAIL]`, `[IP]`, `[CARD]` and `[PHONE]`. A revealing term is sanitised throughout every
-    document in which it stands near its entity, so a document without an identifier is unchanged.
+    document that it shares with its entity, so a document without an identifier is unchanged.
     A null text becomes empty. Repeated rows all count as evidence, and a column that is already
     called `spans` is replaced.
     """
     reader = _Reader(policy)
     noted, note = annotate(docs, row_key(), _revealing_terms(docs, reader))
-    verdicts = (F.col(note)[name].alias(name) for name in ("risky", "removed"))
-    return with_fields(noted, from_text(reader.sanitised, SANITISED, *verdicts)).drop(note)
+    risky = F.col(note)["risky"].alias("risky")
+    return with_fields(noted, from_text(reader.sanitised, SANITISED, risky)).drop(note)
 
 
 def _revealing_terms(docs: DataFrame, reader: _Reader) -> Stored:
-    """Per affected document: its `risky` terms, and those of them that must be `removed`."""
-    texts = texts_of(docs, row_key().alias("row_key"))
+    """Per affected document: the terms and generalisations that are `risky` for an entity in it."""
+    texts, total = texts_of(docs, row_key().alias("row_key")), docs.count()
     with Scratch(docs.sparkSession) as scratch:
-        contexts = map_texts(texts, reader.contexts, CONTEXT)
-        contexts = scratch.keep(contexts.withColumn("entity", F.xxhash64("entity"))).frame
-        disclosures = scratch.keep(_disclosures(texts, contexts, reader, scratch, docs.count()))
-
-        near = contexts.select("row_key", "entity", F.inline("near"))
-        risky = join_few(near.withColumn("pair", F.xxhash64("entity", "term")), disclosures, "semi")
-        still_risky = disclosures.frame.select(F.col("pair").alias("broad_pair"))
-        judged = risky.join(
-            still_risky, F.xxhash64("entity", "broader") == F.col("broad_pair"), "left"
+        pairs = scratch.keep(_pairs(texts, reader, scratch, total)).frame
+        counted = pairs.groupBy("pair", "with_entity", "with_term").agg(
+            F.sum("copies").alias("together")
         )
-        removed = F.when(F.col("broad_pair").isNotNull(), F.col("term"))
-        terms = F.collect_set("term").alias("risky"), F.collect_set(removed).alias("removed")
-        return store(judged.groupBy("row_key").agg(*terms))
-
-
-def _disclosures(
-    texts: DataFrame, contexts: DataFrame, reader: _Reader, scratch: Scratch, total: int
-) -> DataFrame:
-    """The hashed pairs of an entity and a term or generalisation that discloses too much of it."""
-    policy = reader.policy
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    entities = scratch.keep(entities)
-    terms = F.explode(F.array_union("near.term", "near.broader")).alias("term")
-    pairs = join_few(contexts, entities).select(terms, "entity", "with_entity")
-    pairs = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("together"))
-    pairs = scratch.keep(pairs)
-
-    count = partial(reader.document_counts, Sieve(pairs, "term"))
+        revealing = _disclosure(F.col("together"), total) >= reader.policy.max_disclosure
+        risky = join_few(pairs, scratch.keep(counted.filter(revealing).select("pair")), "semi")
+        return store(risky.groupBy("row_key").agg(F.collect_set("term").alias("risky")))
+
+
+def _pairs(texts: DataFrame, reader: _Reader, scratch: Scratch, total: int) -> DataFrame:
+    """Each document's entities, paired with those of its terms that can reach the threshold."""
+
+    def may_reveal(with_entity: Column) -> Column:
+        """A more frequent term falls short even if it stands in every document of the entity."""
+        share = F.pow(with_entity / max(total, 1), reader.policy.max_disclosure)
+        return F.col("with_term") <= (total + PRIOR_DOCUMENTS) * share
+
+    contexts = map_texts(texts, reader.contexts, CONTEXT).groupBy("row_key")
+    lists = (F.first(name).alias(name) for name in ("entities", "terms"))
+    contexts = scratch.keep(contexts.agg(F.count("*").alias("copies"), *lists)).frame
+    mentions = scratch.keep(_mentions(contexts)).frame
+    commonest = mentions.agg(F.max("with_entity")).first()[0] or 0
+
+    terms = contexts.select("row_key", F.explode("terms").alias("term"))
+    wanted = Sieve(scratch.keep(terms.select("term").distinct()), "term")
+    count = partial(reader.document_counts, wanted)
     counts = map_texts(texts, count, "term long, documents long", _summed).groupBy("term")
-    counts = scratch.keep(counts.agg(F.sum("documents").alias("with_term"))).frame
+    counts = counts.agg(F.sum("documents").alias("with_term"))
+    counts = scratch.keep(counts.filter(may_reveal(F.lit(commonest))))
 
-    revealing = _disclosure(F.col("together"), total) >= policy.max_disclosure
-    disclosed = pairs.frame.join(counts, "term").filter(revealing)
-    return disclosed.select(F.xxhash64("entity", "term").alias("pair"))
+    candidates = scratch.keep(join_few(terms, counts))
+    pairs = balanced_join(mentions, candidates, ["row_key"], slice_rows=FAN_OUT_SLICE_ROWS)
+    pairs = pairs.filter(may_reveal(F.col("with_entity")))
+    return pairs.withColumn("pair", F.xxhash64("occurrences", "term")).drop("occurrences")
+
+
+def _mentions(contexts: DataFrame) -> DataFrame:
+    """A row per document and entity. Entities with the same documents, `occurrences`, share one."""
+    mentions = contexts.select("row_key", "copies", F.explode("entities").alias("entity"))
+    figures = F.sum("copies").alias("with_entity"), F.bit_xor("row_key").alias("occurrences")
+    entities = summarise(mentions, ["entity"], *figures)
+    return mentions.join(entities.hint("merge"), "entity").drop("entity").distinct()
 
 
 def _disclosure(together: Column, total: int) -> Column:
@@ -149,57 +158,55 @@ class _Reader:
         self._classes = classes.astype(np.uint64) + (1 << 32)
 
     def contexts(self, piece: pa.RecordBatch) -> dict:
-        """One row per document and entity in it, with the distinct terms near its mentions."""
+        """One row per document with an identifier: its entities, terms and generalisations."""
         texts = decoded(piece["text"])
         found = {row: spans for row, text in enumerate(texts) if (spans := find_identifiers(text))}
-        terms = self._terms([texts[row] for row in found], list(found.values()))
-        near: dict[tuple[int, str], set[tuple[int, int]]] = {}
-        for (row, spans), first, end in zip(found.items(), terms.bounds, terms.bounds[1:]):
-            for span in spans:
-                at = first + np.searchsorted(terms.starts[first:end], span.start)
-                around = slice(max(at - self.policy.reach, first), min(at + self.policy.reach, end))
-                pairs = zip(terms.hashes[around].tolist(), terms.broader[around].tolist())
-                near.setdefault((row, f"{span.kind}:{span.value}"), set()).update(pairs)
+        present, sizes = self._present([texts[row] for row in found], list(found.values()))
+        entities = ({f"{span.kind}:{span.value}" for span in spans} for spans in found.values())
         return {
-            "row_key": piece["row_key"].take(np.array([row for row, _ in near], int)),
-            "entity": [entity for _, entity in near],
-            "near": [list(pairs) for pairs in near.values()],
+            "row_key": piece["row_key"].take(np.array(list(found), int)),
+            "entities": [sorted(names) for names in entities],
+            "terms": pa.ListArray.from_arrays(offsets_of(sizes), present),
         }
 
     def document_counts(self, wanted: Sieve, piece: pa.RecordBatch) -> dict:
         """In how many of these documents each wanted term or generalisation occurs."""
         texts = decoded(piece["text"])
-        terms = self._terms(texts, [find_identifiers(text) for text in texts])
-        both = np.column_stack([terms.hashes, terms.broader]).ravel()
-        present, _ = distinct_per_row(both, 2 * np.diff(terms.bounds))
+        present, _ = self._present(texts, [find_identifiers(text) for text in texts])
         hashes, counts = np.unique(present, return_counts=True)
         passing = wanted.passing(hashes)
         return {"term": hashes[passing], "documents": counts[passing]}
 
     def sanitised(self, piece: pa.RecordBatch) -> dict:
         texts, listed = [], []
-        verdicts = zip(piece["risky"].to_pylist(), piece["removed"].to_pylist())
-        for text, (risky, removed) in zip(decoded(piece["text"]), verdicts):
+        for text, risky in zip(decoded(piece["text"]), piece["risky"].to_pylist()):
             spans = find_identifiers(text)
             masks = [span._replace(value=f"[{span.kind.upper()}]") for span in spans]
             if risky:
-                masks += self._term_masks(text, spans, risky, set(removed))
+                masks += self._term_masks(text, spans, risky)
                 masks.sort(key=Span.order)
             texts.append(_replaced(text, masks))
             listed.append([mask[:3] for mask in masks])
         return {"text": texts, "spans": listed}
 
-    def _term_masks(
-        self, text: str, identifiers: list[Span], risky: list[int], removed: set[int]
-    ) -> list[Span]:
+    def _term_masks(self, text: str, identifiers: list[Span], risky: list[int]) -> list[Span]:
         terms, masks = self._terms([text], [identifiers]), []
+        removed = np.isin(terms.broader, risky)
         for at in np.flatnonzero(np.isin(terms.hashes, risky)):
             word = text[terms.starts[at] : terms.ends[at]]
             broader = self._taxonomy.get(word.lower(), f"{word[:2]}*" if word[2:] else REMOVED)
-            mask = REMOVED if terms.hashes[at] in removed else broader
+            mask = REMOVED if removed[at] else broader
             masks.append(Span("term", int(terms.starts[at]), int(terms.ends[at]), mask))
         return masks
 
+    def _present(
+        self, texts: list[str], identifiers: list[list[Span]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms and generalisations of one text after the other, and their numbers."""
+        terms = self._terms(texts, identifiers)
+        both = np.column_stack([terms.hashes, terms.broader]).ravel()
+        return distinct_per_row(both, 2 * np.diff(terms.bounds))
+
     def _terms(self, texts: list[str], identifiers: list[list[Span]]) -> _Terms:
         tokens = tokenize([_blanked(text, spans) for text, spans in zip(texts, identifiers)])
         words = tokens.at(np.flatnonzero(tokens.shapes != SIGN))

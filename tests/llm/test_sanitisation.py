@@ -77,12 +77,12 @@ def test_revealing_terms_are_generalised_or_removed(spark, no_broadcast):
     [
         (Policy(max_disclosure=0.95), "The baker Qu* of Zembla: [EMAIL]. Ask QU*."),
         (
-            Policy(reach=1, taxonomy={"Zembla": "somewhere", "quay": "somewhere"}),
-            "The baker Quillon of somewhere: [EMAIL]. Ask QUILLON.",
+            Policy(taxonomy={"Zembla": "somewhere", "quay": "somewhere"}),
+            "The baker Qu* of somewhere: [EMAIL]. Ask QU*.",
         ),
     ],
 )
-def test_the_policy_sets_threshold_reach_and_generalisations(spark, policy, expected):
+def test_the_policy_sets_threshold_and_generalisations(spark, policy, expected):
     assert by_id(sanitise(documents(spark, corpus()), policy), "text")[0] == expected
 
 
@@ -93,6 +93,24 @@ def test_a_surname_beside_a_rare_address_is_sanitised(spark, mentions):
     assert by_id(sanitise(documents(spark, enumerate(texts))), "text") == dict(enumerate(expected))
 
 
+def test_a_term_counts_however_far_from_its_entity_it_stands(spark):
+    body = "the quay " * 50
+    far, near = f"{{}} {body}{{}}", f"{body}{{}} {{}}"
+    # Each repeat counts once, so Zembla meets the address in three documents of nine: too few.
+    letters = [(-1, f"{far} Zembla")] * 3 + [(-2, far), (-3, near)]
+    others = list(enumerate([body] * 100 + ["Zembla"] * 6))
+    before = [(key, text.format("Quillon", "q@mail.example")) for key, text in letters]
+    after = [(key, text.format("Qu*", "[EMAIL]")) for key, text in letters]
+    result = sanitise(documents(spark, before + others))
+    assert_rows(result.select("doc_id", "text"), after + others)
+
+
+def test_a_long_address_list_is_sanitised_whole(spark, no_broadcast):
+    listing = "\n".join(f"{number}: m{number}@mail.example" for number in range(10_000, 30_000))
+    docs = documents(spark, enumerate([listing, *["the quay"] * 100]))
+    assert by_id(sanitise(docs), "text")[0].split("\n") == ["[REMOVED]: [EMAIL]"] * 20_000
+
+
 def test_an_entity_of_every_document_leaves_nothing_to_disclose(spark):
     docs = documents(spark, [(key, "Write to a@b.example") for key in range(4)])
     assert_rows(sanitise(docs).select("text"), [("Write to [EMAIL]",)] * 4)
