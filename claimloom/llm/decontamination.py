@@ -11,6 +11,7 @@ in the task that reads them. A window that passes meets each distinct item that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,7 +38,8 @@ class Overlap:
     Shared windows of `window` terms must cover `min_terms` terms of the item, or all of a shorter
     one. A template says less than a literal text, so it must also cover `template_share` of the
     item, in windows with `plain_words` words that are not slots, and the share of its slots that
-    contradict no other must reach `consistency`.
+    contradict no other must reach `consistency`. An item shorter than a window is one window of
+    its own length.
     """
 
     window: int = 8
@@ -59,7 +61,7 @@ def contamination_report(
     That item has `item_id`, `coverage` (the share of its terms found) and `reparameterised`
     (whether a slot differs); these are null for a clean document. Of items that tie, or have the
     same text, the least id is named. `benchmark` has `item_id` and `text`. An item or a document
-    shorter than a window, or null, matches nothing. Each row is judged by its text alone.
+    without terms, or null, matches nothing. Each row is judged by its text alone.
     """
     keys = docs.select("doc_id", row_key().alias("row_key"))
     noted, note = annotate(keys, F.col("row_key"), _findings(docs, benchmark, rule))
@@ -82,11 +84,13 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> Stored:
     with Scratch(docs.sparkSession) as scratch:
         items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
         items = scratch.keep(items.withColumn("owner", F.xxhash64("text"))).frame
-        known = map_texts(items, partial(_windows, rule, None), WINDOW)
+        known = map_texts(items, partial(_windows, rule, range(1, rule.window), None), WINDOW)
         known = scratch.keep(known.join(items.select("owner", "item_id"), "owner"))
+        lengths = known.frame.select("terms").filter(F.col("terms") < rule.window).distinct()
+        short = [length for (length,) in lengths.collect()]
 
         texts = texts_of(docs, row_key().alias("owner"))
-        seen = map_texts(texts, partial(_windows, rule, Sieve(known, "window")), WINDOW)
+        seen = map_texts(texts, partial(_windows, rule, short, Sieve(known, "window")), WINDOW)
         seen = seen.select("window", F.struct("owner", "position", "slots").alias("doc"))
         held = _held_items(_alignments(seen.join(known.frame, "window")), rule)
 
@@ -96,21 +100,32 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> Stored:
         return store(found.select("row_key", "n_items", "best.*"))
 
 
-def _windows(rule: Overlap, sieve: Sieve | None, piece: pa.RecordBatch) -> dict:
-    """The windows of both readings that pass `sieve`, with the values of their slots."""
+def _windows(
+    rule: Overlap, short: Sequence[int], sieve: Sieve | None, piece: pa.RecordBatch
+) -> dict:
+    """The full and the `short` windows of both readings, with the values of their slots.
+
+    Documents give those that pass `sieve`. Items, which have no sieve, give a short window only
+    if it is the whole item.
+    """
     tokens, found = tokenize(decoded(piece["text"])), []
     for is_template, read in ((False, literal_reading), (True, template_reading)):
         reading = read(tokens)
-        windows = hash_windows(reading.terms, rule.window) ^ np.uint64(is_template)
-        starts = np.arange(len(windows)) if sieve is None else sieve.passing(windows)
-        spans = starts[:, None] + np.arange(rule.window)
-        in_one_text = reading.rows[starts] == reading.rows[spans[:, -1]]
-        spans = spans[in_one_text & (reading.is_plain[spans].sum(axis=1) >= rule.plain_words)]
-        starts, lengths = spans[:, 0], np.bincount(reading.rows, minlength=len(piece))
-        rows = reading.rows[starts]
-        positions, flags = starts - offsets_of(lengths)[rows], np.full(len(rows), is_template)
-        slots = reading.values[spans]
-        found.append((windows[starts], rows, flags, positions, lengths[rows], slots))
+        lengths = np.bincount(reading.rows, minlength=len(piece))
+        for size in (*short, rule.window):
+            windows = hash_windows(reading.terms, size) ^ np.uint64(2 * size + is_template)
+            starts = np.arange(len(windows)) if sieve is None else sieve.passing(windows)
+            if sieve is None and size < rule.window:
+                starts = starts[lengths[reading.rows[starts]] == size]
+            spans = starts[:, None] + np.arange(size)
+            usable = reading.rows[starts] == reading.rows[spans[:, -1]]
+            if is_template:
+                usable &= reading.is_plain[spans].sum(axis=1) >= rule.plain_words
+            starts, spans = starts[usable], spans[usable]
+            rows = reading.rows[starts]
+            positions, flags = starts - offsets_of(lengths)[rows], np.full(len(rows), is_template)
+            slots = np.pad(reading.values[spans], ((0, 0), (0, rule.window - size)))
+            found.append((windows[starts], rows, flags, positions, lengths[rows], slots))
 
     windows, rows, flags, positions, terms, slots = map(np.concatenate, zip(*found))
     return {
@@ -154,7 +169,8 @@ def _held_items(alignments: DataFrame, rule: Overlap) -> DataFrame:
     contradictions = F.size(F.filter(fillings, _contradicts_first_use))
     consistent = listed.filter(contradictions <= (1 - rule.consistency) * F.size(fillings))
 
-    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + rule.window - 1)))
+    size = F.least("terms", F.lit(rule.window))
+    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + size - 1)))
     changed = F.exists(fillings, lambda filling: filling["was"] != filling["now"])
     totals = consistent.groupBy("row_key", "owner", "item_id", "is_template", "terms").agg(
         F.size(_union(F.array_distinct(covered))).alias("covered"),

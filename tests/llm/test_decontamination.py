@@ -30,7 +30,7 @@ CASES = {
     "muddled": (MUDDLED.replace("3", "5").replace("12", "6").replace("her", "his"), None, None),
     "short item": (f"We asked: {SHORT}?", 9, False),
     "stock phrase": ("She goes to the market every morning, and Ivan walks with her.", None, None),
-    "tiny item": ("yes or no", None, None),
+    "tiny item": ("yes or no", 10, False),
     "empty": ("", None, None),
     "null": (None, None, None),
 }
@@ -65,6 +65,27 @@ def test_clean_documents_stay(docs, benchmark, no_broadcast):
     assert decontaminate(docs, benchmark.limit(0)).count() == len(CASES)
 
 
+def test_items_shorter_than_a_window_must_match_whole(spark):
+    items = [
+        (1, "Who wrote the novel Pride and Prejudice?"),
+        # Nine words and numbers, but six terms as a template.
+        (2, "Mary Ann paid 1,250.50 for the boat"),
+        (3, "xylophone"),
+    ]
+    cases = [
+        ("A quiz: who wrote the novel Pride and Prejudice? Tell us.", 1, 1.0, False),
+        ("Who wrote the novel War and Peace?", 1, 1.0, True),
+        ("Who wrote the novel Pride and", None, None, None),
+        ("Prejudice", None, None, None),
+        ("They say Omar paid 90 for the boat.", 2, 1.0, True),
+        ("She plays the XYLOPHONE.", 3, 1.0, False),
+    ]
+    docs = documents(spark, [(at, text) for at, (text, *_) in enumerate(cases)])
+    report = contamination_report(docs, literal_table(spark, items, "item_id long, text string"))
+    expected = [(at, *verdict) for at, (_, *verdict) in enumerate(cases)]
+    assert_rows(report.select("doc_id", "item_id", "coverage", "reparameterised"), expected)
+
+
 def test_a_passage_counts_from_thirteen_words_on_wherever_it_stands(spark):
     generator = random.Random(1)
     item = words(generator, 40)
