@@ -18,7 +18,7 @@ from claimloom.llm.mixing import mix_report, repeating_weights
 from claimloom.llm.near_dedup import near_duplicate_groups
 from claimloom.llm.quality import fit_grades, grade_documents
 from claimloom.llm.sanitisation import sanitise
-from claimloom.llm.sharding import assign_shards
+from claimloom.llm.sharding import store_shards
 from claimloom.operators.balancing import fill_cores
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
@@ -41,9 +41,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size in bytes and its shard."""
-    docs = _documents(spark, data_dir).withColumn("n_bytes", F.octet_length(whole_text()))
-    return assign_shards(docs).drop("text")
+    """Write the shards, and report each document's size in bytes and its shard from their files."""
+    written = store_shards(_documents(spark, data_dir))
+    size = F.octet_length(whole_text())
+    return written.withColumn("text", size).withColumnRenamed("text", "n_bytes")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

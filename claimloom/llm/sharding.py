@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.frames import unused_name, whole_text, with_fields
-from claimloom.llm.sieve import join_few
-from claimloom.session import Stored, store
+from claimloom.llm.sieve import annotate, join_few
+from claimloom.session import Stored, new_work_folder, store
 from claimloom.sources.scratch import Scratch
 
 SHARD_BYTES = 64 * 1024 * 1024
 HASH_BITS = 62
 # A page looks this many bits deeper than an even split of its largest bucket would need.
 SPARE_BITS = 4
+# Columns that describe a whole shard, and are not written into its file.
+FIGURES = ("shard_depth", "shard_bytes", "shard_rows", "oversized")
 
 
 class Page(NamedTuple):
@@ -56,11 +58,31 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0)
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, seed: int = 0) -> None:
     """Write one Parquet file per shard under a new `path`, its rows shuffled by their hashes."""
     assigned = assign_shards(docs, max_bytes, seed)
-    rows = assigned.drop("shard_depth", "shard_bytes", "shard_rows", "oversized")
+    rows = assigned.drop(*FIGURES)
     ordered = rows.repartition("shard_id").sortWithinPartitions("shard_id", _hash(seed))
     ordered.write.partitionBy("shard_id").parquet(path)
 
 
+def store_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0) -> DataFrame:
+    """Write the shards into the shared folder, and read the rows of `assign_shards` from there.
+
+    The shards' figures are counted from their files, which Spark does not remove.
+    """
+    path = new_work_folder(docs.sparkSession, "shards")
+    write_shards(docs, path, max_bytes, seed)
+    schema = docs.drop("shard_id", *FIGURES).withColumn("shard_id", F.lit(0).cast("long")).schema
+    rows = docs.sparkSession.read.schema(schema).parquet(path)
+    size = F.sum(F.octet_length(whole_text()))
+    figures = rows.groupBy("shard_id").agg(
+        (F.length(F.bin("shard_id")) - 1).alias("shard_depth"),
+        size.alias("shard_bytes"),
+        F.count("*").alias("shard_rows"),
+        (size > max_bytes).alias("oversized"),
+    )
+    noted, note = annotate(rows, F.col("shard_id"), store(figures))
+    return with_fields(noted, F.col(note)).drop(note)
+
+
 def shard_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0) -> list[Page]:
     """The directory's pages. Each document's hash has a slot on exactly one of them."""
     if max_bytes < 1:

@@ -14,8 +14,7 @@ from claimloom.llm.jobs import CLEAN, SOURCE_WEIGHTS, ratings
 from claimloom.llm.mixing import mix_sources, repeating_weights
 from claimloom.llm.near_dedup import drop_near_duplicates
 from claimloom.llm.quality import fit_grades, select_documents
-from claimloom.llm.sharding import assign_shards
-from claimloom.session import store_columns
+from claimloom.llm.sharding import store_shards
 from claimloom.sources.scratch import Scratch
 
 
@@ -40,8 +39,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's shard. The repeats of a document share one, and all count in its size."""
-    return assign_shards(docs)
+    """Write the shards and add each row's. A document's repeats share one and count in its size."""
+    return store_shards(docs)
 
 
 STAGES = [
@@ -60,4 +59,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir)).frame
-        return store_columns(last(spark, docs, sf_dir)).frame
+        return last(spark, docs, sf_dir)

@@ -67,10 +67,20 @@ def test_these_need_no_python_on_executors(spark, monkeypatch, job):
     assert len(tuples(job(spark, sample_data("sf0.001")))) == 200
 
 
+def test_the_shard_report_comes_from_files_that_hold_every_text(spark):
+    report = jobs.shards(spark, sample_data("sf0.01"))
+    files = report.inputFiles()
+    assert files and all("/shard_id=" in file for file in files)
+    texts = {key: text for key, (text, *_) in sample("documents").items()}
+    assert by_id(spark.read.parquet(*files), "text") == texts
+    assert by_id(report, "n_bytes") == {key: len(text.encode()) for key, text in texts.items()}
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark):
     result = corpus_pipeline.run(spark, sample_data("sf0.01"))
     rows, originals = tuples(result), sample("documents")
     assert result.columns[5] == "shard_id" and all(row[1:5] == originals[row[0]] for row in rows)
+    assert {file.split("/")[-2] for file in result.inputFiles()} == {"shard_id=1"}
 
     copies = Counter(row[0] for row in rows)
     assert len(copies) > 500 and 1 < max(copies.values()) <= 3

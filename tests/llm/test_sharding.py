@@ -5,7 +5,7 @@ import random
 import pytest
 
 from claimloom.llm import sharding
-from claimloom.llm.sharding import HASH_BITS, assign_shards, write_shards
+from claimloom.llm.sharding import HASH_BITS, assign_shards, store_shards, write_shards
 from tests.llm.support import by_id, documents
 from tests.support import assert_rows, tuples
 
@@ -40,6 +40,12 @@ def test_more_documents_only_split_shards(spark):
     assert 0 < sum(after[key] == shard for key, shard in before.items()) < 300
 
 
+def test_stored_shards_read_back_as_they_were_assigned(spark, no_broadcast):
+    docs = documents(spark, [*ROWS[:60], (-1, "x" * 2_000), (-2, None), (None, "a")]).drop("source")
+    expected = split(tuples(docs.withColumn("hash", sharding._hash(0))))
+    assert_rows(store_shards(docs, LIMIT).drop("text"), expected)
+
+
 def test_each_shard_is_one_file_and_nothing_is_lost(spark, tmp_path):
     write_shards(documents(spark, ROWS), f"{tmp_path}/shards", 4 * LIMIT)
     folders = list(tmp_path.glob("shards/shard_id=*"))
